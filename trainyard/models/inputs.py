@@ -33,22 +33,25 @@ class ModelInputs:
     def slot_count(self) -> int:
         return sum(self.wide.values())
 
-    def ids(self) -> list[str]:
-        """SQL for each wide id. A null id, or one outside its feature's slots, becomes 0."""
-        return [
-            f"if({quote(name)} BETWEEN 0 AND {width - 1}, bigint({quote(name)}), 0L)"
-            for name, width in self.wide.items()
-        ]
-
     def slots(self) -> list[str]:
-        """SQL for each feature's active slot among all ``slot_count``."""
+        """SQL for each feature's active slot. A null id, or one outside its slots, counts as 0."""
         starts = accumulate(self.wide.values(), initial=0)
-        return [f"{start} + {own_id}" for start, own_id in zip(starts, self.ids())]
+        return [
+            f"{start} + if({quote(name)} BETWEEN 0 AND {width - 1}, bigint({quote(name)}), 0L)"
+            for start, (name, width) in zip(starts, self.wide.items())
+        ]
 
     def is_usable(self) -> str:
-        """SQL for whether a row can be scored or trained on: its dense inputs must be finite."""
+        """SQL for whether a row can be scored: its dense inputs must be finite."""
         return " AND ".join(is_finite(quote(name)) for name in self.dense) or "true"
 
+    def is_trainable(self) -> str:
+        return f"{self.is_usable()} AND {quote(self.label)} IS NOT NULL"
+
+    def checked_label(self) -> str:
+        label = quote(self.label)
+        return f"if({label} IN (0, 1), {label}, raise_error('labels must be 0 or 1'))"
+
     def assemble(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns, the array wide_slots, the dense columns and, apart, the label."""
         return df.selectExpr(

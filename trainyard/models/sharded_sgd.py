@@ -59,13 +59,11 @@ class Shards:
 
     @classmethod
     def of(cls, df: DataFrame, inputs: ModelInputs, at_least: int, max_rows: int) -> Shards:
-        label = quote(inputs.label)
-        usable = df.where(f"{inputs.is_usable()} AND {label} IS NOT NULL")
+        usable = df.where(inputs.is_trainable())
         size = usable.count()
         if not size:
             raise ValueError("there are no usable training rows")
-        checked_label = f"if({label} IN (0, 1), {label}, raise_error('labels must be 0 or 1'))"
-        columns = [*inputs.slots(), *map(quote, inputs.dense), checked_label]
+        columns = [*inputs.slots(), *map(quote, inputs.dense), inputs.checked_label()]
         rows = usable.selectExpr(*(f"double({sql}) AS _{n}" for n, sql in enumerate(columns)))
         count = max(at_least, math.ceil(size / max_rows))
         return cls(materialize(rows.repartition(count)), count)

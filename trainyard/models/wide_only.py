@@ -2,44 +2,101 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param.shared import HasMaxIter, HasRegParam, HasTol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.functions.syntax import quote
+from trainyard.execution import materialize
 from trainyard.models.inputs import ModelInputs
 from trainyard.models.network import Network
 from trainyard.models.wide_deep import WideDeepModel
 
+# The curvature matrix has this many rows and columns at most: 128 MB.
+MAX_SLOTS = 4000
+
 
 class WideClassifier(Estimator, HasRegParam, HasMaxIter, HasTol):
-    """Minimises mean log loss plus ``regParam / 2`` times the squared weights; the bias is free."""
+    """Minimises mean log loss plus ``regParam / 2`` times the squared weights; the bias is free.
+
+    It uses Newton's method, in which each step is one aggregation over the table. That takes about
+    seven passes, where L-BFGS takes hundreds on unscaled one-hot inputs.
+    """
 
     def __init__(self, inputs: ModelInputs, **params: Any):
         super().__init__()
+        if inputs.slot_count > MAX_SLOTS:
+            raise ValueError(f"use WideDeepClassifier for more than {MAX_SLOTS} slots")
         self.inputs = ModelInputs(inputs.wide, (), inputs.label)
-        self._setDefault(regParam=0.001, maxIter=1000, tol=1e-12)
+        self._setDefault(regParam=0.001, maxIter=50, tol=1e-4)
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> WideDeepModel:
-        inputs = self.inputs
-        ids = [
-            F.expr(sql).alias(f"id_{n}", metadata={"ml_attr": {"type": "nominal", "num_vals": width}})
-            for n, (sql, width) in enumerate(zip(inputs.ids(), inputs.wide.values()))
-        ]
-        rows = dataset.select(*ids, F.expr(quote(inputs.label)).alias("label"))
-        names = rows.columns[:-1]
-        hot = [f"{name}_hot" for name in names]
-        rows = OneHotEncoder(inputCols=names, outputCols=hot, dropLast=False).fit(rows).transform(rows)
-        rows = VectorAssembler(inputCols=hot, outputCol="features").transform(rows)
-        params = {param.name: value for param, value in self.extractParamMap().items()}
-        fitted = LogisticRegression(standardization=False, **params).fit(rows)
-        self.iterations = fitted.summary.totalIterations
-        weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
-        return WideDeepModel(inputs, Network(inputs.slot_count, [0, 1], weights))
+        if self.getRegParam() <= 0:
+            raise ValueError("one-hot inputs have no single optimum without a penalty")
+        # The bias is one more slot, which is active in every row.
+        bias, size = self.inputs.slot_count, self.inputs.slot_count + 1
+        slots = (f"int({slot}) AS _{n}" for n, slot in enumerate([*self.inputs.slots(), bias]))
+        labelled = dataset.where(self.inputs.is_trainable())
+        rows = materialize(labelled.selectExpr(*slots, f"{self.inputs.checked_label()} AS label"))
+        penalty = np.append(np.full(bias, self.getRegParam()), 0.0)
+
+        weights, step, lowest = np.zeros(size), np.zeros(size), np.inf
+        for _ in range(self.getMaxIter()):
+            loss, gradient, curvature = _derivatives(rows, weights)
+            # With all weights 0, the slope of the bias is 1/2 less the share of positives.
+            if not weights.any() and abs(gradient[bias]) == 0.5:
+                raise ValueError("the training rows must have both labels")
+            objective = loss + penalty @ weights**2 / 2
+            if objective > lowest + 1e-12:
+                step /= 2
+                weights = weights - step
+                continue
+            seen = np.flatnonzero(curvature.diagonal() + np.abs(weights))
+            system = curvature[np.ix_(seen, seen)] + np.diag(penalty[seen])
+            step[seen] = np.linalg.solve(system, -(gradient + penalty * weights)[seen])
+            weights, lowest = weights + step, objective
+            if np.abs(step).max() < self.getTol():
+                return WideDeepModel(self.inputs, Network(bias, [0, 1], weights))
+        raise RuntimeError(f"no convergence within {self.getMaxIter()} passes")
+
+
+def _derivatives(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss of all rows, with its gradient and curvature."""
+    size = len(weights)
+    partial_sums = rows.mapInArrow(partial(_sum_partition, weights), "cell bigint, total double")
+    cells = partial_sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    if not cells.num_rows:
+        raise ValueError("there are no usable training rows")
+    sums = np.zeros((size + 2, size))
+    row, column = np.divmod(cells["cell"].to_numpy(), size)
+    totals, upper = cells["total"].to_numpy(), row < size
+    count = totals[(row == size + 1) & (column == 0)].item()
+    sums[row, column] = totals / count
+    sums[column[upper], row[upper]] = totals[upper] / count
+    return sums[-1, 1], sums[-2], sums[:-2]
+
+
+def _sum_partition(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The non-zero cells of: the upper half of the curvature, the gradient, and (count, loss)."""
+    size = len(weights)
+    sums = np.zeros((size + 2, size))
+    flat = sums.ravel()
+    for batch in batches:
+        *slots, labels = (column.to_numpy() for column in batch.columns)
+        logits = sum(weights[slot] for slot in slots)
+        chance = 0.5 + 0.5 * np.tanh(0.5 * logits)
+        variance = chance * (1 - chance)
+        for position, slot in enumerate(slots):
+            sums[-2] += np.bincount(slot, chance - labels, size)
+            for later in slots[position:]:
+                np.add.at(flat, slot * size + later, variance)
+        sums[-1, :2] += len(labels), (np.logaddexp(0, logits) - labels * logits).sum()
+    cells = np.flatnonzero(flat != 0)
+    yield pa.record_batch({"cell": cells, "total": flat[cells]})

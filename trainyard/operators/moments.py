@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trainyard.execution import broadcast_if_small
 from trainyard.functions.numeric import finite_or_null
 from trainyard.operators.quantiles import exact_quantiles
 
+# Each count, with the values that it counts.
 _COUNTS = {
-    "num_rows": "count(*)",
-    "num_missing": "count_if(value IS NULL)",
-    "num_nan": "count_if(isnan(value))",
-    "num_infinite": "count_if(abs(value) = double('inf'))",
-    "num_finite": "count(finite)",
-    "num_zeros": "count_if(value = 0)",
+    "num_rows": "true",
+    "num_missing": "value IS NULL",
+    "num_nan": "isnan(value)",
+    "num_infinite": "abs(value) = double('inf')",
+    "num_finite": "finite IS NOT NULL",
+    "num_zeros": "value = 0",
 }
 
 
@@ -30,7 +32,7 @@ def moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
         values.withColumn("finite", F.expr(finite_or_null("value")))
         .groupBy(*by)
         .agg(
-            *(F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()),
+            *(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items()),
             F.avg("finite").alias("mean"),
             F.stddev_pop("finite").alias("std_dev"),
             F.min("finite").alias("min_value"),
@@ -42,7 +44,7 @@ def moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The moments of each group from those of its parts.
 
-    Squares are taken around the merged mean, which keeps the deviation of large numbers exact.
+    Squares are taken around the merged mean, so large numbers lose no more digits.
     """
     group = Window.partitionBy(*by)
     merged_mean = F.try_divide(
@@ -63,27 +65,40 @@ def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def moments_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The moments of value counts.
+def numeric_stats(counts: DataFrame, by: Sequence[str], parts: int = 2) -> DataFrame:
+    """The ``moments`` of materialized value counts, with their exact ``median`` and ``cuts``.
 
-    Values of equal frequency are summarised together and then weighted. Among n values there are
-    fewer than ``sqrt(2 * n)`` different frequencies, so the merge is always small.
+    Sums are taken around the median. It is never further from the mean than one deviation, so the
+    deviation is accurate however large the numbers are.
     """
-    parts = moments(counts, [*by, "frequency"])
-    weighted = parts.withColumns({name: F.expr(f"{name} * frequency") for name in _COUNTS})
-    return merge_moments(weighted, by)
-
-
-def numeric_stats(counts: DataFrame, by: Sequence[str], parts: int = 2) -> DataFrame:
-    """The moments of materialized value counts, with their exact ``median`` and ``cuts``."""
     if parts % 2:
         raise ValueError("only an even number of parts has the median among its cuts")
     group = F.struct(*by).alias("group")
-    cuts = exact_quantiles(counts, by, parts).select(group, "cuts")
+    cuts = broadcast_if_small(exact_quantiles(counts, by, parts).select(group, "cuts"))
+    median = f"cuts[{parts // 2}]"
+    sums = (
+        counts.select(group, "*", F.expr(f"{finite_or_null('value')} AS finite"))
+        .join(cuts, "group", "left")
+        .groupBy(*by)
+        .agg(
+            *(F.expr(f"sum(if({test}, frequency, 0L)) AS {name}") for name, test in _COUNTS.items()),
+            F.expr(f"sum(frequency * (finite - {median})) AS offsets"),
+            F.expr(f"sum(frequency * pow(finite - {median}, 2)) AS squares"),
+            F.expr("min(finite) AS min_value"),
+            F.expr("max(finite) AS max_value"),
+        )
+    )
     return (
-        moments_of_counts(counts, by)
-        .select(group, "*")
+        sums.select(group, "*")
         .join(cuts, "group", "left")
-        .drop("group")
-        .withColumn("median", F.expr(f"cuts[{parts // 2}]"))
+        .selectExpr(
+            *by,
+            *_COUNTS,
+            f"{median} + try_divide(offsets, num_finite) AS mean",
+            "sqrt(try_divide(squares - try_divide(pow(offsets, 2), num_finite), num_finite)) AS std_dev",
+            "min_value",
+            "max_value",
+            f"{median} AS median",
+            "cuts",
+        )
     )
