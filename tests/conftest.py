@@ -27,9 +27,9 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     session = build_session(
         "trainyard-tests",
-        "local[*]",
+        # Each task gets a second attempt, as it would after the loss of an executor.
+        "local[*,2]",
         {
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows that no result depends on the session's zone.
@@ -58,3 +58,9 @@ def warehouse(request, data_folder):
     if request.param == "awkward":
         return request.getfixturevalue("awkward_warehouse")
     return str(data_folder / request.param)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """A path that does not exist yet. Its blank shows that paths are not mistaken for URLs."""
+    return str(tmp_path / "job output")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -93,6 +94,35 @@ def test_profile_example_files(spark, warehouse):
     assert_rows(result, expected)
 
 
+def test_example_file_histograms(spark, warehouse):
+    def equal_counts(values):
+        cuts = [values[max(-(-k * len(values) // 10) - 1, 0)] for k in range(11)]
+        return [(low, high, len(values) / 10) for low, high in pairwise(cuts)]
+
+    def equal_widths(values):
+        low, high = values[0], values[-1]
+        if low == high:
+            return [(low, high, len(values))]
+        counts = Counter(min(int(10 * (value - low) / (high - low)), 9) for value in values)
+        edges = [*(low + k * (high - low) / 10 for k in range(10)), high]
+        return [(*ends, counts[k]) for k, ends in enumerate(pairwise(edges))]
+
+    expected = []
+    for (split, name), kinds in lists_by_feature(warehouse)[0].items():
+        for kind, lists in kinds.items():
+            histograms = {"value_count": equal_counts(sorted(map(len, lists)))}
+            values = [] if kind == "bytes" else [float(value) for own in lists for value in own]
+            if numbers := sorted(filter(math.isfinite, values)):
+                histograms |= {"quantile": equal_counts(numbers), "equal_width": equal_widths(numbers)}
+            key = {"split": split, "feature": name, "kind": kind}
+            expected += [
+                key | {"histogram": sort, "bucket": k, "low": low, "high": high, "sample_count": n}
+                for sort, buckets in histograms.items()
+                for k, (low, high, n) in enumerate(buckets)
+            ]
+    assert_rows(profiles.example_file_histograms(spark, warehouse), expected)
+
+
 def test_schema_summary(spark, warehouse):
     found, records = lists_by_feature(warehouse)
     expected = []

@@ -115,6 +115,15 @@ def test_model_job_learns_from_example_files(spark, learnable):
     assert overall.average_loss < loss
 
 
+def test_trainer_job_learns_from_transformed_files(spark, learnable):
+    train, holdout = (scorable(plain.fitting_records(learnable, s)) for s in ("train", "eval"))
+    (row,) = training.train_on_transformed_examples(spark, learnable).collect()
+    area, loss = baselines(train, holdout)
+    assert row.example_count == len(holdout)
+    assert row.auc >= area - 0.02
+    assert row.average_loss < loss
+
+
 def test_model_job_survives_damaged_files(spark, awkward_warehouse):
     result = training.build_tip_model(spark, awkward_warehouse).where("NOT isnan(average_loss)")
     holdout = scorable(plain.fitting_records(awkward_warehouse, "eval"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+_NUMBERS = 16**13
+
 
 def md5_number(key: str) -> str:
     """The first 13 hex digits of the MD5 of ``key`` as text: 52 bits, which a double holds."""
@@ -10,4 +14,12 @@ def md5_number(key: str) -> str:
 
 def selection_chance(key: str) -> str:
     """A repeatable number in [0, 1) that depends on ``key`` alone; null for a null key."""
-    return f"({md5_number(key)} / {2**52}D)"
+    return f"({md5_number(key)} / {_NUMBERS}D)"
+
+
+def chance_is_below(key: str, bound: float) -> str:
+    """``selection_chance(key) < bound``. Comparing the hex digits as text is four times as fast."""
+    first_above = max(math.ceil(bound * _NUMBERS), 0)
+    if first_above >= _NUMBERS:
+        return f"nvl2({key}, true, NULL)"
+    return f"(md5(string({key})) < '{first_above:013x}')"

@@ -37,15 +37,8 @@ def ratio_label(part: str, whole: str, ratio: float) -> str:
 
 def bucket_of(value: str, boundaries: Sequence[float]) -> str:
     """How many of the ascending ``boundaries`` are at or below ``value``; for NaN all of them."""
-
-    def bisect(low: int, high: int) -> str:
-        if low == high:
-            return f"{low}L"
-        middle = (low + high) // 2
-        below = f"{value} < {double_literal(boundaries[middle])}"
-        return f"if({below}, {bisect(low, middle)}, {bisect(middle + 1, high)})"
-
-    return bisect(0, len(boundaries))
+    cases = " ".join(f"WHEN {value} < {double_literal(b)} THEN {n}L" for n, b in enumerate(boundaries))
+    return f"CASE {cases} ELSE {len(boundaries)}L END" if boundaries else "0L"
 
 
 def sigmoid(logit: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 
 def quote(name: str) -> str:
     """A column name, safe whatever dots, blanks or backticks it holds."""
@@ -14,4 +16,4 @@ def string_literal(text: str) -> str:
 
 def double_literal(number: float) -> str:
     """A double that reads back bit for bit; a bare ``0.1`` would be a decimal."""
-    return f"double('{float(number)!r}')"
+    return f"({float(number)!r}D)" if math.isfinite(number) else f"double('{number}')"

@@ -45,7 +45,9 @@ class ModelExport:
 
     def predictions(self, raw: DataFrame) -> DataFrame:
         """The input of an evaluation: the rows that have a score, with the label as ``label``."""
-        rows = self.transform.transform(raw)
+        return self.predictions_of_transformed(self.transform.transform(raw))
+
+    def predictions_of_transformed(self, rows: DataFrame) -> DataFrame:
         if isinstance(self.model, WideDeepModel):
             # A filter on the score itself would run the network twice.
             rows = rows.where(self.model.inputs.is_usable())

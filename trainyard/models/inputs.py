@@ -29,6 +29,10 @@ class ModelInputs:
         if not (self.wide or self.dense) or min(self.wide.values(), default=1) < 1:
             raise ValueError("a model needs inputs, and each wide one at least one slot")
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.wide, *self.dense, self.label]
+
     @property
     def slot_count(self) -> int:
         return sum(self.wide.values())

@@ -68,7 +68,7 @@ class Network:
             parts += [signal.sum(axis=0), (below.T @ signal).ravel()]
             signal = (signal @ matrix.T) * (below > 0)
         parts.append(np.bincount(slots.ravel(), errors.repeat(slots.shape[1]), self.slot_count))
-        return np.concatenate(parts[::-1])
+        return np.concatenate(parts[::-1], dtype=self.weights.dtype)
 
 
 def weight_count(slot_count: int, layer_sizes: Sequence[int]) -> int:

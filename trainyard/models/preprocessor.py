@@ -22,10 +22,13 @@ from trainyard.models.transform import (
     stages_to_json,
     step_inputs,
 )
-from trainyard.operators.quantiles import exact_quantiles, sketched_cuts
+from trainyard.operators.quantiles import exact_quantiles
 from trainyard.operators.statistics import most_frequent
 from trainyard.operators.values import count_values, feature_values
 
+# A sketched boundary is sure to be off by less than one in this many sorted positions.
+_ACCURACY = 1000
+
 
 class Preprocessor(Estimator, JsonStage):
     """A preprocessing definition: stages of steps, of which later ones can read earlier results.
@@ -84,7 +87,8 @@ def _fit_summaries(inputs: DataFrame, steps: list[ZScore | Buckets]) -> list[Ste
         value = quote(step.name)
         if isinstance(step, ZScore):
             return f"struct(avg({value}), var_pop({value}))"
-        return f"struct({sketched_cuts(value, step.count)}, count({value}))"
+        shares = ", ".join(f"{k}D / {step.count}" for k in range(1, step.count))
+        return f"struct(percentile_approx({value}, array({shares}), {_ACCURACY}), count({value}))"
 
     def frozen(step: ZScore | Buckets, first: Any, second: Any) -> Step:
         if isinstance(step, ZScore):

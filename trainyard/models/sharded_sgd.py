@@ -25,13 +25,17 @@ from trainyard.models.network import Network
 _UPDATE = "shard bigint, rows bigint, total binary"
 _BYTES_PER_SUM = 128 << 20
 _INITIAL_SQUARES = 0.01
-# One absurd amount must not swamp Adagrad's sums and freeze the network.
+# One absurd amount must neither overflow, nor swamp Adagrad's sums and so freeze the network.
+_MAX_INPUT = 1_000_000
 _MAX_GRADIENT_NORM = 5.0
 
 
 @dataclass(frozen=True)
 class Optimizer:
+    """Batches grow beyond ``batch_size`` if a shard would need over ``max_steps`` in a pass."""
+
     batch_size: int
+    max_steps: int
     wide_learning_rate: float
     deep_learning_rate: float
     seed: int
@@ -63,8 +67,9 @@ class Shards:
         size = usable.count()
         if not size:
             raise ValueError("there are no usable training rows")
-        columns = [*inputs.slots(), *map(quote, inputs.dense), inputs.checked_label()]
-        rows = usable.selectExpr(*(f"double({sql}) AS _{n}" for n, sql in enumerate(columns)))
+        dense = (f"least(greatest({quote(n)}, -{_MAX_INPUT}), {_MAX_INPUT})" for n in inputs.dense)
+        columns = [*inputs.slots(), *dense, inputs.checked_label()]
+        rows = usable.selectExpr(*(f"float({sql}) AS _{n}" for n, sql in enumerate(columns)))
         count = max(at_least, math.ceil(size / max_rows))
         return cls(materialize(rows.repartition(count)), count)
 
@@ -96,24 +101,29 @@ def _train_shard(
     # A shuffle delivers rows in any order, so they are sorted before they are mixed.
     sorted_order = rows.view(f"S{rows[0].nbytes}").ravel().argsort()
     rows = rows[random.permutation(sorted_order)]
+    total = np.append(*_run_adagrad(rows, state, optimizer)).astype(float) * len(rows)
+    yield pa.record_batch({"shard": [shard], "rows": [len(rows)], "total": [total.tobytes()]})
 
-    network = replace(state.network, weights=state.network.weights.copy())
-    weights, squares = network.weights, state.squares.copy()
-    is_wide = np.arange(len(weights)) < network.slot_count
-    rates = np.where(is_wide, optimizer.wide_learning_rate, optimizer.deep_learning_rate)
+
+def _run_adagrad(
+    rows: np.ndarray, state: TrainingState, optimizer: Optimizer
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and squares after these rows. Single precision is ample and twice as fast."""
+    weights, squares = state.network.weights.astype(np.float32), state.squares.astype(np.float32)
+    network = replace(state.network, weights=weights)
+    rates = np.full_like(weights, optimizer.deep_learning_rate)
+    rates[: network.slot_count] = optimizer.wide_learning_rate
     wide_inputs = rows.shape[1] - network.layer_sizes[0] - 1
-    for start in range(0, len(rows), optimizer.batch_size):
-        batch = rows[start : start + optimizer.batch_size]
+    batch_size = max(optimizer.batch_size, math.ceil(len(rows) / optimizer.max_steps))
+    for start in range(0, len(rows), batch_size):
+        batch = rows[start : start + batch_size]
         slots = batch[:, :wide_inputs].astype(np.intp)
         gradient = network.gradient(slots, batch[:, wide_inputs:-1], batch[:, -1])
         if (norm := math.sqrt(gradient @ gradient)) > _MAX_GRADIENT_NORM:
             gradient *= _MAX_GRADIENT_NORM / norm
         squares += gradient * gradient
-        gradient *= rates
-        gradient /= np.sqrt(squares)
-        weights -= gradient
-    total = np.append(weights, squares) * len(rows)
-    yield pa.record_batch({"shard": [shard], "rows": [len(rows)], "total": [total.tobytes()]})
+        weights -= rates * gradient / np.sqrt(squares)
+    return weights, squares
 
 
 def _sum_updates(updates: pa.Table) -> pa.Table:

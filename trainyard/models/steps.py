@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 from trainyard.functions.hashing import md5_number
 from trainyard.functions.numeric import bucket_of
-from trainyard.functions.syntax import double_literal, quote
+from trainyard.functions.syntax import double_literal, quote, string_literal
 
 # A fitted vocabulary is kept in memory and saved as one document.
 MAX_TOKENS = 1_000_000
+# Searching a list this short is quicker than a join.
+_MAX_SEARCHED_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -105,14 +107,22 @@ class Vocabulary(Step):
     def is_fitted(self) -> bool:
         return self.tokens is not None
 
+    @property
+    def needs_join(self) -> bool:
+        return len(self.tokens) > _MAX_SEARCHED_TOKENS
+
     @property
     def position_column(self) -> str:
         """The column in which the join with the tokens leaves a known token's position."""
         return f"_position_{self.name}"
 
     def sql(self, value: str) -> str:
+        position = quote(self.position_column)
+        if not self.needs_join:
+            tokens = f"CAST(array({', '.join(map(string_literal, self.tokens))}) AS array<string>)"
+            position = f"nullif(array_position({tokens}, string({value})), 0) - 1"
         overflow = f"{len(self.tokens)} + {md5_number(value)} % {self.overflow_buckets}"
-        return f"coalesce({quote(self.position_column)}, {overflow})"
+        return f"coalesce({position}, {overflow})"
 
 
 STEP_CLASSES = {kind.__name__: kind for kind in (Expression, Filled, ZScore, Buckets, Vocabulary)}

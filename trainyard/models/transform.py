@@ -58,11 +58,11 @@ class FeatureTransform(Model, JsonStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for stage in filter(None, self.stages):
             inputs = step_inputs(dataset, stage)
-            vocabularies = [step for step in stage if isinstance(step, Vocabulary)]
-            for step in vocabularies:
+            joined = [step for step in stage if isinstance(step, Vocabulary) and step.needs_join]
+            for step in joined:
                 dataset = _join_tokens(dataset, step, inputs[step.name])
             results = {step.name: F.expr(step.sql(inputs[step.name])) for step in stage}
-            dataset = dataset.withColumns(results).drop(*(v.position_column for v in vocabularies))
+            dataset = dataset.withColumns(results).drop(*(v.position_column for v in joined))
         return dataset
 
     def constants(self, spark: SparkSession) -> DataFrame:

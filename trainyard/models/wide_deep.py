@@ -82,7 +82,8 @@ class WideDeepClassifier(Estimator):
     hiddenUnits = _param("hiddenUnits", TypeConverters.toListInt, "layer sizes of a fresh network")
     passes = _param("passes", TypeConverters.toInt, "passes over the training rows")
     stopAfter = _param("stopAfter", TypeConverters.toInt, "pause once so many passes are done")
-    batchSize = _param("batchSize", TypeConverters.toInt, "rows per gradient step")
+    batchSize = _param("batchSize", TypeConverters.toInt, "least rows per gradient step")
+    maxSteps = _param("maxSteps", TypeConverters.toInt, "most gradient steps per shard and pass")
     wideLearningRate = _param("wideLearningRate", TypeConverters.toFloat, "of the linear part")
     deepLearningRate = _param("deepLearningRate", TypeConverters.toFloat, "of the network")
     minShards = _param("minShards", TypeConverters.toInt, "least number of parallel trainers")
@@ -100,6 +101,7 @@ class WideDeepClassifier(Estimator):
             hiddenUnits=[100, 70, 48, 34],
             passes=3,
             batchSize=40,
+            maxSteps=500,
             wideLearningRate=0.4,
             deepLearningRate=0.05,
             minShards=8,
@@ -128,7 +130,7 @@ class WideDeepClassifier(Estimator):
         if state.passes_done < passes:
             shards = Shards.of(dataset, self.inputs, params["minShards"], params["maxShardRows"])
             rates = params["wideLearningRate"], params["deepLearningRate"]
-            optimizer = Optimizer(params["batchSize"], *rates, params["seed"])
+            optimizer = Optimizer(params["batchSize"], params["maxSteps"], *rates, params["seed"])
             while state.passes_done < passes:
                 state = train_pass(shards, state, optimizer)
                 if folder:

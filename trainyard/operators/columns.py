@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,12 @@ def discard_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def without_null_elements(field: StructField) -> str:
     """The column as SQL, with the null elements dropped if it is a list."""
-    may_hold_nulls = isinstance(field.dataType, ArrayType) and field.dataType.containsNull
-    return f"array_compact({quote(field.name)})" if may_hold_nulls else quote(field.name)
+    column, data_type = quote(field.name), field.dataType
+    if not (isinstance(data_type, ArrayType) and data_type.containsNull):
+        return column
+    # A fruitless search gives false only in a list without nulls, and is cheaper than compacting.
+    unlikely = f"try_cast('-77' AS {data_type.elementType.simpleString()})"
+    return f"if(array_contains({column}, {unlikely}) IS FALSE, {column}, array_compact({column}))"
 
 
 def to_example_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,8 +89,19 @@ def map_rows(df: DataFrame, function: RowFunction, columns: StructType | str) ->
 
     def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [function(row) for row in batch.to_pylist()]
+            names, cells = batch.schema.names, map(_python_values, batch.columns)
+            rows = [function(dict(zip(names, row))) for row in zip(*cells)]
             values = {name: [row[name] for row in rows] for name in arrow_schema.names}
             yield pa.RecordBatch.from_pydict(values, arrow_schema)
 
     return df.mapInArrow(map_batches, schema)
+
+
+def _python_values(column: pa.Array) -> list:
+    """``column.to_pylist()``, by way of NumPy where that is many times faster."""
+    if pa.types.is_string(column.type) or pa.types.is_boolean(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
+        nulls = column.is_null().to_numpy(zero_copy_only=False)
+        return np.ma.array(column.fill_null(0).to_numpy(), mask=nulls).tolist()
+    return column.to_pylist()

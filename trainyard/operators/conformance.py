@@ -23,8 +23,14 @@ class Conformed(NamedTuple):
     set_aside: DataFrame
 
 
+def violation(feature: str, rule: str, num_values: str = "NULL") -> str:
+    """SQL for the struct of feature, violation and num_values that describes a fault."""
+    fields = f"'feature', {feature}, 'violation', {rule}, 'num_values', bigint({num_values})"
+    return f"named_struct({fields})"
+
+
 def first_violation(features: Sequence[Feature], prefix: str = "") -> str:
-    """SQL for the first rule that a row breaks: struct<feature, violation, num_values> or null.
+    """SQL for the ``violation`` of the first rule that a row breaks, or null.
 
     The list of each feature is the column of its name, after ``prefix``.
     """
@@ -45,10 +51,10 @@ def first_violation(features: Sequence[Feature], prefix: str = "") -> str:
                 if feature.scalar
                 else f"NOT is_valid_utf8(array_join(CAST({values} AS array<string>), ' '))"
             )
+        name = string_literal(feature.name)
         cases += [
-            f"WHEN {broken} THEN named_struct('feature', {string_literal(feature.name)}, "
-            f"'violation', '{violation}', 'num_values', bigint({size}))"
-            for violation, broken in rules.items()
+            f"WHEN {broken} THEN {violation(name, string_literal(rule), size)}"
+            for rule, broken in rules.items()
         ]
     return f"CASE {' '.join(cases)} END" if cases else _NO_VIOLATION
 

@@ -1,19 +1,15 @@
-"""The full profile of example files whose schema is unknown."""
+"""The profile of example files whose schema is unknown."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainyard.execution import materialize
 from trainyard.operators.histograms import BUCKETS, equal_width_histogram, quantile_histogram
 from trainyard.operators.moments import numeric_stats
-from trainyard.operators.quantiles import exact_quantiles
 from trainyard.operators.schema_inference import infer_features
-from trainyard.operators.statistics import domains, presence_stats, rank_histogram, string_stats
-from trainyard.operators.values import count_values
+from trainyard.operators.statistics import domains, list_aggregates, rank_histogram, text_aggregates
 
 _KEY = ["split", "feature", "kind"]
 
@@ -21,120 +17,120 @@ _KEY = ["split", "feature", "kind"]
 class ExampleProfile:
     """Statistics per split, feature and kind of list.
 
-    The scanned records are decoded once and tallied in a single aggregation. Everything else is
-    derived from that stored tally, which has a row per distinct value rather than per record.
+    The scanned records are decoded once and tallied. Everything else is derived from that stored
+    tally, which has a row per distinct value rather than per record.
     """
 
     def __init__(self, scanned: DataFrame, with_numbers: bool = True):
         """Without numbers the tally is much smaller, but only good for ``inferred_features``."""
-        entries = scanned.selectExpr(
-            "split",
-            "fault",
-            "nvl2(fault, file_path, NULL) AS file_path",
-            "record_no",
-            "posexplode_outer(features) AS (entry_no, entry)",
-        ).selectExpr(
-            "split",
-            "fault",
-            "file_path",
-            "record_no IS NOT NULL AND coalesce(entry_no, 0) = 0 AS opens_record",
-            "entry.*",
-            "bigint(coalesce(array_size(entry.int_values), array_size(entry.float_values), "
-            "array_size(entry.bytes_values))) AS length",
-        )
-        number = "coalesce(double(get(int_values, at)), double(get(float_values, at)))"
-        # The first value of a list also stands for the list, and that of a record for the record.
-        values = entries.selectExpr(
-            "*", "explode(sequence(0, int(greatest(length - 1, 0)))) AS at"
-        ).selectExpr(
-            *_KEY,
-            "fault",
-            "file_path",
-            "opens_record AND at = 0 AS opens_record",
-            "if(at = 0, length, NULL) AS length",
-            f"double({number if with_numbers else 'NULL'}) AS number",
-            "get(bytes_values, at) AS bytes",
-        )
-        self._tally = materialize(values.groupBy(*values.columns).count())
+        self._tally = materialize(_tally(scanned, with_numbers))
 
     def damaged_files(self) -> DataFrame:
-        return self._tally.where("fault IS NOT NULL").select("file_path", "split", "fault")
+        return self._tally.where("fault IS NOT NULL").selectExpr("file_path", "split", "fault")
 
-    def statistics(self) -> DataFrame:
-        """Presence for all kinds, moments and median for numbers, distinct count for bytes.
+    def statistics_and_histograms(self) -> tuple[DataFrame, DataFrame]:
+        """Two tables that share their quantiles.
 
-        A feature that never has a list appears once, with the kind 'none'.
+        The statistics give presence for all kinds, moments and median for numbers, and distinct
+        count and length for bytes. A feature that never has a list appears with the kind 'none'.
+        A ``histogram`` is 'equal_width' or 'quantile' of numbers, or 'value_count' of list lengths.
         """
-        numbers = numeric_stats(self._values("number"), _KEY).select(
+        key = [*_KEY, "of_lengths"]
+        measured = self._values("coalesce(number, length)", "length IS NOT NULL AS of_lengths")
+        measures = materialize(numeric_stats(measured, key, BUCKETS))
+        numbers = measures.where("NOT of_lengths").selectExpr(
             *_KEY, "num_nan", "num_zeros", "mean", "std_dev", "min_value", "max_value", "median"
         )
-        strings = string_stats(self._strings(), _KEY).select(*_KEY, "num_unique", "avg_length")
-        zero_if_none = {
-            "num_nan": "kind IN ('int', 'float')",
-            "num_zeros": "kind IN ('int', 'float')",
-            "num_unique": "kind = 'bytes'",
+        counts = {
+            name: F.expr(f"if(kind IN ('int', 'float'), coalesce({name}, 0L), NULL)")
+            for name in ("num_nan", "num_zeros")
         }
-        return (
-            self._presence()
-            .join(numbers, _KEY, "left")
-            .join(strings, _KEY, "left")
-            .withColumns(
-                {n: F.expr(f"if({has}, coalesce({n}, 0L), NULL)") for n, has in zero_if_none.items()}
-            )
-        )
+        statistics = self._lists().join(numbers, _KEY, "left").withColumns(counts)
 
-    def histograms(self) -> DataFrame:
-        """``histogram`` is 'equal_width' or 'quantile' for numbers, or 'value_count' for lists."""
-        numbers = self._values("number")
-        lengths = count_values(self._values("double(length)"), _KEY)
-        histograms = {
-            "equal_width": equal_width_histogram(numbers, _KEY),
-            "quantile": quantile_histogram(exact_quantiles(numbers, _KEY, BUCKETS), _KEY),
-            "value_count": quantile_histogram(exact_quantiles(lengths, _KEY, BUCKETS), _KEY),
-        }
-        named = (rows.withColumn("histogram", F.lit(name)) for name, rows in histograms.items())
-        return reduce(DataFrame.unionByName, named)
+        equal_counts = quantile_histogram(measures.where("cuts IS NOT NULL"), key).selectExpr(
+            "* EXCEPT (of_lengths)", "if(of_lengths, 'value_count', 'quantile') AS histogram"
+        )
+        equal_widths = equal_width_histogram(self._values("number"), _KEY, ranges=numbers)
+        histograms = equal_counts.unionByName(equal_widths.withColumn("histogram", F.lit("equal_width")))
+        return statistics.drop("num_not_text"), histograms
 
     def top_values(self) -> DataFrame:
         """The commonest bytes values by rank; bytes that are no text show as U+FFFD."""
-        ranked = rank_histogram(self._strings(), _KEY)
-        return ranked.withColumn("value", F.expr("make_valid_utf8(string(value))")).drop("kind")
+        ranked = rank_histogram(self._values("bytes"), ["split", "feature"])
+        return ranked.withColumn("value", F.expr("make_valid_utf8(string(value))"))
 
     def inferred_features(self) -> DataFrame:
         """``infer_features``, with a text ``domain`` and whether the bytes are mostly ``binary``."""
-        key, strings = ["split", "feature"], self._strings()
-        texts = string_stats(strings, key).select(*key, "num_not_text", "num_non_missing")
-        features = infer_features(self._presence().where("kind != 'none'"), ["split"])
-        is_text = "feature_type = 'BYTES' AND num_not_text = 0"
+        text = {
+            "all_text": "every(kind = 'bytes' AND num_not_text = 0)",
+            "binary": "max_by(2 * num_not_text > tot_num_values, struct(num_non_missing, kind))",
+        }
         return (
-            features.join(texts, key, "left")
-            .join(domains(strings, key), key, "left")
+            infer_features(self._lists().where("kind != 'none'"), ["split"], text)
+            .join(domains(self._values("bytes"), ["split", "feature"]), ["split", "feature"], "left")
+            .withColumn("domain", F.expr("if(all_text, CAST(domain AS array<string>), NULL)"))
+            .drop("all_text")
+        )
+
+    def _values(self, value: str, *more: str) -> DataFrame:
+        rows = self._tally.selectExpr(*_KEY, *more, f"{value} AS value", "frequency")
+        return rows.where("value IS NOT NULL")
+
+    def _lists(self) -> DataFrame:
+        groups = self._tally.groupBy(*_KEY).agg(
+            F.expr("sum(if(opens_record, frequency, 0L)) AS records"),
+            *list_aggregates("length"),
+            *text_aggregates("bytes"),
+        )
+        split = Window.partitionBy("split")
+        same_feature = split.orderBy("feature").rangeBetween(Window.currentRow, Window.currentRow)
+        return (
+            groups.withColumns(
+                {"num_examples": F.sum("records").over(split), "kinds": F.count("*").over(same_feature)}
+            )
+            .where("feature IS NOT NULL AND (kind != 'none' OR kinds = 1)")
             .selectExpr(
-                *features.columns,
-                "kind = 'bytes' AND (2 * num_not_text > num_non_missing) IS TRUE AS binary",
-                f"if({is_text}, CAST(domain AS array<string>), NULL) AS domain",
+                "* EXCEPT (records, kinds, num_unique)",
+                "num_examples - num_non_missing AS num_missing",
+                "if(kind = 'bytes', num_unique, NULL) AS num_unique",
             )
         )
 
-    def _values(self, value: str) -> DataFrame:
-        rows = self._tally.selectExpr(*_KEY, f"{value} AS value", "count AS frequency")
-        return rows.where("value IS NOT NULL")
 
-    def _strings(self) -> DataFrame:
-        return count_values(self._values("bytes"), _KEY)
+def _tally(scanned: DataFrame, with_numbers: bool) -> DataFrame:
+    """Each row gives the ``frequency`` of one thing, told by the column that is not null.
 
-    def _presence(self) -> DataFrame:
-        lengths = self._tally.selectExpr(*_KEY, "length AS value", "count AS frequency")
-        records = self._tally.where("opens_record").groupBy("split").agg(
-            F.sum("count").alias("num_examples")
+    That is a list ``length``, a ``number`` or ``bytes`` of a feature, the records of a split
+    (``opens_record``), or a damaged file (``fault``).
+    """
+    sizes = ", ".join(f"array_size(entry.{kind}_values)" for kind in ("int", "float", "bytes"))
+    number = "coalesce(double(get(int_values, at)), double(get(float_values, at)))"
+    # The first value of a list also stands for the list, and that of a record for the record.
+    values = (
+        scanned.selectExpr(
+            "split",
+            "fault",
+            "nvl2(fault, file_path, NULL) AS file_path",
+            "record_no",
+            "posexplode_outer(features) AS (entry_no, entry)",
         )
-        kinds = F.count("*").over(Window.partitionBy("split", "feature"))
-        return (
-            presence_stats(lengths.where("feature IS NOT NULL"), _KEY)
-            .drop("num_examples")
-            .withColumn("kinds", kinds)
-            .where("kind != 'none' OR kinds = 1")
-            .drop("kinds")
-            .join(records, "split")
-            .withColumn("num_missing", F.expr("num_examples - num_non_missing"))
+        .selectExpr("* EXCEPT (entry)", "entry.*", f"coalesce({sizes}) AS length")
+        .selectExpr("*", "explode(sequence(0, greatest(length - 1, 0))) AS at")
+        .selectExpr(
+            *_KEY,
+            "fault",
+            "file_path",
+            "record_no IS NOT NULL AND coalesce(entry_no, 0) = 0 AND at = 0 AS opens_record",
+            "if(at = 0, bigint(length), NULL) AS length",
+            f"double({number if with_numbers else 'NULL'}) AS number",
+            "get(bytes_values, at) AS bytes",
         )
+    )
+    things = [[*_KEY, column] for column in ("length", "number", "bytes")]
+    things += [["split", "opens_record"], ["split", "fault", "file_path"]]
+    return (
+        values.groupBy(*values.columns)
+        .count()
+        .groupingSets(things, *values.columns)
+        .agg(F.sum("count").alias("frequency"))
+    )

@@ -15,23 +15,26 @@ BUCKETS = 10
 
 
 def equal_width_histogram(
-    values: DataFrame, by: Sequence[str], buckets: int = BUCKETS, constant_margin: float = 0.0
+    values: DataFrame,
+    by: Sequence[str],
+    buckets: int = BUCKETS,
+    constant_margin: float = 0.0,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Exact counts of a value table's finite numbers in equal buckets from minimum to maximum.
 
     Empty buckets are included and the last one is closed. A group of equal numbers has one bucket,
-    unless ``constant_margin`` widens its range by that much on each side.
+    unless ``constant_margin`` widens its range by that much on each side. Passing the ``ranges``
+    of the groups, as min_value and max_value, saves the first of two passes.
     """
-    numbers = values.where(is_finite("value")).select(
-        F.struct(*by).alias("group"), "value", "frequency"
-    )
-    margin = f"if(min(value) = max(value), {double_literal(constant_margin)}, 0D)"
-    ranges = (
-        values.where(is_finite("value"))
-        .groupBy(*by)
-        .agg(F.expr(f"min(value) - {margin} AS least"), F.expr(f"max(value) + {margin} AS most"))
-        .select(F.struct(*by).alias("group"), "least", "most")
-    )
+    finite, group = values.where(is_finite("value")), f"struct({', '.join(by)}) AS group"
+    if ranges is None:
+        ranges = finite.groupBy(*by).agg(
+            F.min("value").alias("min_value"), F.max("value").alias("max_value")
+        )
+    margin = f"if(min_value = max_value, {double_literal(constant_margin)}, 0D)"
+    ranges = ranges.selectExpr(group, f"min_value - {margin} AS least", f"max_value + {margin} AS most")
+    numbers = finite.selectExpr(group, "value", "frequency")
     position = f"floor({buckets} * (value - least) / (most - least))"
     counted = (
         numbers.join(broadcast_if_small(ranges), "group")

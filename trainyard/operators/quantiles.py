@@ -1,8 +1,4 @@
-"""Quantiles of the finite numbers in a value table, from a sketch or exactly.
-
-Both operators give one row per group that has such numbers: ``num_finite`` and ``cuts``, an array
-of the minimum, the ``parts - 1`` inner quantiles and the maximum.
-"""
+"""Exact quantiles of groups of any size."""
 
 from __future__ import annotations
 
@@ -14,35 +10,15 @@ from pyspark.sql import functions as F
 from trainyard.execution import broadcast_if_small, materialize
 from trainyard.functions.numeric import BAND_RESOLUTIONS, is_finite, magnitude_band
 
-# A sketched quantile is off by at most one in this many sorted positions.
-SKETCH_ACCURACY = 1000
-
 ROWS_PER_SORT = 4_000_000
 
 
-def sketched_cuts(value: str, parts: int, accuracy: int = SKETCH_ACCURACY) -> str:
-    """Aggregate SQL for the inner quantiles; each is one of the values."""
-    shares = ", ".join(f"{k}D / {parts}" for k in range(1, parts))
-    return f"percentile_approx({value}, array({shares}), {accuracy})" if shares else "array()"
-
-
-def approximate_quantiles(values: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
-    """One pass over uncounted values; only sketches are shuffled. The two ends are exact."""
-    inner = sketched_cuts("value", parts)
-    return (
-        values.where(is_finite("value"))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("num_finite"),
-            F.expr(f"concat(array(min(value)), {inner}, array(max(value)))").alias("cuts"),
-        )
-    )
-
-
 def exact_quantiles(
     counts: DataFrame, by: Sequence[str], parts: int, rows_per_sort: int = ROWS_PER_SORT
 ) -> DataFrame:
-    """Cut k is the ``ceil(k * n / parts)``-th smallest of a group's n numbers.
+    """One row per group that has finite numbers: their count ``num_finite``, and ``cuts``.
+
+    Cut 0 is the minimum, and cut k up to ``parts`` the ``ceil(k * n / parts)``-th smallest of n.
 
     ``counts`` are value counts, best materialized because they are read more than once. While
     there are too many distinct values to sort in one task, they are summed into ordered bands,

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.functions.fingerprint import farm_fingerprint
-from trainyard.functions.hashing import selection_chance
+from trainyard.functions.hashing import chance_is_below
 from trainyard.functions.syntax import quote, string_literal
 from trainyard.operators.columns import require_columns
 
@@ -24,12 +25,16 @@ def fingerprint_chance(fingerprint: Column) -> Column:
     return F.abs(fingerprint.cast("double")) / float(2**63 - 1)
 
 
-# Ways to turn a key column into its selection chance. "md5" can be reproduced in any SQL engine,
-# "farm" keeps the members of datasets made in a warehouse, and "xxhash" is the fastest.
-KEY_HASHES: dict[str, Callable[[str], Column]] = {
-    "md5": lambda key: F.expr(selection_chance(key)),
-    "farm": lambda key: fingerprint_chance(farm_fingerprint(F.expr(key))),
-    "xxhash": lambda key: fingerprint_chance(F.expr(f"nvl2({key}, xxhash64(string({key})), NULL)")),
+def _xxhash(key: str) -> Column:
+    return F.expr(f"nvl2({key}, xxhash64(string({key})), NULL)")
+
+
+# Ways to tell whether a key's selection chance is below a bound. "md5" can be reproduced in any SQL
+# engine, "farm" keeps the members of datasets made in a warehouse, and "xxhash" is the fastest.
+KEY_HASHES: dict[str, Callable[[str, float], Column]] = {
+    "md5": lambda key, bound: F.expr(chance_is_below(key, bound)),
+    "farm": lambda key, bound: fingerprint_chance(farm_fingerprint(F.expr(key))) < bound,
+    "xxhash": lambda key, bound: fingerprint_chance(_xxhash(key)) < bound,
 }
 
 
@@ -51,29 +56,27 @@ class HashSplit:
         if self.key_hash not in KEY_HASHES:
             raise ValueError(f"the key hash must be one of {list(KEY_HASHES)}")
 
-    def place(self, chance: Column) -> Column:
-        """The split of a key that is in the sample."""
-        return F.when(chance > self.rate * self.train_fraction, EVAL).otherwise(TRAIN)
+    def place(self, is_below: Callable[[float], Column]) -> Column:
+        """The split of a sampled key, given a test of its chance. A tie goes to train."""
+        first_eval = math.nextafter(self.rate * self.train_fraction, math.inf)
+        return F.when(is_below(first_eval), TRAIN).otherwise(EVAL)
 
     def assign(self, df: DataFrame, key: str, column: str = "split") -> DataFrame:
         """The sampled rows with their split in ``column``. A null key is never sampled."""
         require_columns(df, [key])
-        chance = KEY_HASHES[self.key_hash](quote(key))
-        sampled = chance < self.rate if self.rate < 1 else f"{quote(key)} IS NOT NULL"
-        return df.where(sampled).withColumn(column, self.place(chance))
+        is_below = partial(KEY_HASHES[self.key_hash], quote(key))
+        return df.where(is_below(self.rate)).withColumn(column, self.place(is_below))
 
 
 def split_moves(df: DataFrame, key: str, splits: Mapping[str, HashSplit]) -> DataFrame:
     """Count rows and distinct keys by their place, 'out', 'train' or 'eval', under each split."""
-    keys = df.groupBy(F.expr(quote(key)).alias("key")).count()
-    hashes = {split.key_hash for split in splits.values()}
-    chances = keys.withColumns({name: KEY_HASHES[name]("key") for name in hashes})
 
     def place(split: HashSplit) -> Column:
-        chance = F.col(split.key_hash)
-        return F.when(chance < split.rate, split.place(chance)).otherwise("out")
+        is_below = partial(KEY_HASHES[split.key_hash], "key")
+        return F.when(is_below(split.rate), split.place(is_below)).otherwise("out")
 
-    return chances.groupBy(*(place(split).alias(name) for name, split in splits.items())).agg(
+    keys = df.groupBy(F.expr(quote(key)).alias("key")).count()
+    return keys.groupBy(*(place(split).alias(name) for name, split in splits.items())).agg(
         F.sum("count").alias("rows"), F.count("key").alias("distinct_keys")
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from trainyard.operators.values import feature_lengths
 from trainyard.schema import Feature, FeatureSchema, kind_of
 
 
-def infer_features(presence: DataFrame, by: Sequence[str]) -> DataFrame:
+def infer_features(
+    presence: DataFrame, by: Sequence[str], more: Mapping[str, str] | None = None
+) -> DataFrame:
     """Describe each feature from its presence statistics, which come in one row per ``kind``.
 
     - feature_type: the kind in upper case, or 'MIXED'; ``kind`` is then the commonest one.
@@ -23,6 +25,7 @@ def infer_features(presence: DataFrame, by: Sequence[str]) -> DataFrame:
     - valency: 'single' if every list has exactly one value, else 'variable'.
     - fixed_length: the length of a required feature's lists, if they agree and are not empty.
     - scalar: whether the longest list has one value.
+    - ``more``: further aggregates over the kinds, by name.
     """
     required = "sum(num_non_missing) = max(num_examples)"
     shortest, longest = "min(min_num_values)", "max(max_num_values)"
@@ -34,6 +37,7 @@ def infer_features(presence: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr(f"if({fixed}, {longest}, NULL) AS fixed_length"),
         F.expr("max_by(kind, struct(num_non_missing, kind)) AS kind"),
         F.expr(f"{longest} <=> 1 AS scalar"),
+        *(F.expr(sql).alias(name) for name, sql in (more or {}).items()),
     )
 
 

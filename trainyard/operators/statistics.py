@@ -1,52 +1,56 @@
-"""Presence, string and sketched statistics of features."""
+"""Presence statistics of all features, and frequency statistics of strings."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from trainyard.functions.numeric import finite_or_null
-from trainyard.functions.syntax import quote, string_literal
-from trainyard.operators.quantiles import sketched_cuts
 from trainyard.operators.ranking import top_k
 
 TOP_VALUES = 20
 RANKED_VALUES = 1000
 DOMAIN_LIMIT = 100
 
-# 2^15 registers give a distinct count with a standard error of about 0.6%.
-_SKETCH_REGISTER_BITS = 15
 
+def list_aggregates(length: str) -> list[Column]:
+    """How many lists there are and how long they are; an empty list is present, with no values."""
+    total = f"sum({length} * frequency)"
+    return [
+        F.expr(f"{_occurrences(length)} AS num_non_missing"),
+        F.expr(f"min({length}) AS min_num_values"),
+        F.expr(f"max({length}) AS max_num_values"),
+        F.expr(f"try_divide({total}, {_occurrences(length)}) AS avg_num_values"),
+        F.expr(f"coalesce({total}, 0L) AS tot_num_values"),
+    ]
 
-def presence_stats(lengths: DataFrame, by: Sequence[str]) -> DataFrame:
-    """From a value table of list lengths: how many examples have a feature, with how many values.
 
-    An empty list is present, with no values.
-    """
-    present = "sum(if(value IS NULL, 0L, frequency))"
+def text_aggregates(value: str) -> list[Column]:
+    """Over counted strings or bytes: the distinct ones, their mean length, and how many are no text."""
+    total = f"sum(octet_length({value}) * frequency)"
+    return [
+        F.expr(f"count({value}) AS num_unique"),
+        F.expr(f"try_divide({total}, {_occurrences(value)}) AS avg_length"),
+        F.expr(f"sum(if(NOT is_valid_utf8(string({value})), frequency, 0L)) AS num_not_text"),
+    ]
+
+
+def presence_stats(lengths: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From a value table of list lengths: how many examples have a feature, with how many values."""
     return lengths.groupBy(*by).agg(
         F.expr("sum(frequency) AS num_examples"),
-        F.expr(f"sum(frequency) - {present} AS num_missing"),
-        F.expr(f"{present} AS num_non_missing"),
-        F.expr("min(value) AS min_num_values"),
-        F.expr("max(value) AS max_num_values"),
-        F.expr(f"try_divide(sum(value * frequency), {present}) AS avg_num_values"),
-        F.expr("coalesce(sum(value * frequency), 0L) AS tot_num_values"),
+        F.expr(f"sum(frequency) - {_occurrences('value')} AS num_missing"),
+        *list_aggregates("value"),
     )
 
 
 def string_stats(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """From value counts: missing, present and distinct values, and the mean length in bytes."""
-    present = "sum(if(value IS NULL, 0L, frequency))"
     return counts.groupBy(*by).agg(
-        F.expr(f"sum(frequency) - {present} AS num_missing"),
-        F.expr(f"{present} AS num_non_missing"),
-        F.expr("count(value) AS num_unique"),
-        F.expr(f"try_divide(sum(octet_length(value) * frequency), {present}) AS avg_length"),
-        F.expr("sum(if(NOT is_valid_utf8(string(value)), frequency, 0L)) AS num_not_text"),
+        F.expr(f"sum(frequency) - {_occurrences('value')} AS num_missing"),
+        F.expr(f"{_occurrences('value')} AS num_non_missing"),
+        *text_aggregates("value"),
     )
 
 
@@ -80,28 +84,5 @@ def domains(counts: DataFrame, by: Sequence[str], limit: int = DOMAIN_LIMIT) ->
     return gathered.where(f"size(domain) <= {limit}")
 
 
-def sketch_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """A cheap first look at scalar columns: num_missing, approx_unique and approx_median.
-
-    It takes one scan and shuffles nothing but fixed-size sketches.
-    """
-
-    def sketch_input(name: str) -> str:
-        column = quote(name)
-        numeric = isinstance(df.schema[name].dataType, NumericType)
-        # Hashing first lets the sketch count doubles and '', and makes all NaN one value.
-        identity = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        number = f"double({finite_or_null(column) if numeric else 'NULL'})"
-        return f"{string_literal(name)}, {identity}, {number}"
-
-    inputs = ", ".join(map(sketch_input, features))
-    distinct = f"hll_sketch_estimate(hll_sketch_agg(identity, {_SKETCH_REGISTER_BITS}))"
-    return (
-        df.selectExpr(f"stack({len(features)}, {inputs}) AS (feature, identity, number)")
-        .groupBy("feature")
-        .agg(
-            F.expr("count_if(identity IS NULL) AS num_missing"),
-            F.expr(f"{distinct} AS approx_unique"),
-            F.expr(f"{sketched_cuts('number', 2)}[0] AS approx_median"),
-        )
-    )
+def _occurrences(value: str) -> str:
+    return f"sum(if({value} IS NULL, 0L, frequency))"

@@ -55,8 +55,8 @@ def build_model(
     transform = fit_on_examples(train, recipe.preprocessor, transform_folder, files=describe(train_files))
 
     def model() -> ModelExport:
-        raw = train.records([]), holdout.records([])
-        export = train_and_evaluate(*raw, transform, recipe.trainer, model_folder, schema)
+        rows = (transform.transform(examples.records([])) for examples in (train, holdout))
+        export = train_and_evaluate(*rows, transform, recipe.trainer, model_folder, schema)
         if evaluation_folder:
             store, model_id = EvaluationStore(spark, evaluation_folder), model_id_of(model_folder)
             if not store.holds(model_id):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote as escape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +56,18 @@ def profile_examples(spark: SparkSession, files: Files, output_folder: str) -> S
 
     def write(draft: str) -> None:
         profile = ExampleProfile(scan_records(spark, files))
+
+        def saving(name: str, table: DataFrame) -> Callable[[], None]:
+            return partial(save_table, table, f"{draft}/{name}", ["split"])
+
+        def save_numbers() -> None:
+            statistics, histograms = profile.statistics_and_histograms()
+            run_together(spark, saving("statistics", statistics), saving("histograms", histograms))
+
         run_together(
             spark,
-            lambda: save_table(profile.statistics(), f"{draft}/statistics", ["split"]),
-            lambda: save_table(profile.histograms(), f"{draft}/histograms", ["split"]),
-            lambda: save_table(profile.top_values(), f"{draft}/top_values", ["split"]),
+            save_numbers,
+            saving("top_values", profile.top_values()),
             lambda: save_table(profile.damaged_files(), f"{draft}/{REJECTED}"),
             lambda: _save_schemas(profile.inferred_features(), draft),
         )

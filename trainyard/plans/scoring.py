@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trainyard.execution import spread
 from trainyard.functions.syntax import quote
 from trainyard.plans.importing import describe, write_with_report
 from trainyard.plans.training import load_model
@@ -24,7 +23,7 @@ def score_table(
     spark = requests.sparkSession
 
     def write(draft: str) -> None:
-        scored = load_model(spark, model_folder).score(spread(requests))
+        scored = load_model(spark, model_folder).score(requests)
         save_table(scored.selectExpr(*map(quote, keep), *SCORES), draft)
 
     publish(spark, output_folder, write, {"model": model_folder, "keep": keep})

@@ -9,15 +9,18 @@ from typing import Any
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
+from trainyard.execution import run_together
 from trainyard.models.export import ModelExport
 from trainyard.models.persistence import load_stage
 from trainyard.models.transform import FeatureTransform
 from trainyard.models.wide_deep import WideDeepClassifier, WideDeepModel
 from trainyard.operators.curves import classifier_metrics
 from trainyard.operators.metric_export import metric_documents
-from trainyard.plans.transforming import digest, save_transform
+from trainyard.plans.importing import report
+from trainyard.plans.transforming import INPUT_SCHEMA, OUTPUT_SCHEMA, digest, save_transform
 from trainyard.schema import FeatureSchema
 from trainyard.sources import files
+from trainyard.sources.example_reader import Examples, Files
 from trainyard.sources.publish import is_published, publish
 
 
@@ -46,7 +49,7 @@ class ModelFolder:
 
 @dataclass(frozen=True)
 class Trainer:
-    """What to train and how to judge it.
+    """What to train and how to measure it.
 
     ``estimator`` is any ``pyspark.ml`` estimator over transformed rows, and ``hyperparameters``
     set its params by name. ``measure`` turns predictions into one row of metric columns, of which
@@ -62,6 +65,29 @@ class Trainer:
     outcomes: tuple[str, ...] = ()
 
 
+def train_on_files(
+    spark: SparkSession,
+    train_files: Files,
+    eval_files: Files,
+    transform_folder: str,
+    trainer: Trainer,
+    model_folder: str,
+) -> ModelExport:
+    """``train_and_evaluate`` on example files that were written with this saved transform.
+
+    Many models can be trained this way while the transform is fitted and applied only once.
+    """
+    raw_schema, schema = (
+        FeatureSchema.load(spark, f"{transform_folder}/{name}") for name in (INPUT_SCHEMA, OUTPUT_SCHEMA)
+    )
+    train, holdout = run_together(
+        spark, *(Examples.read(spark, own, schema).materialized for own in (train_files, eval_files))
+    )
+    report(train.rejected().union(holdout.rejected()), f"{model_folder}/inputs")
+    rows, transform = (train.records([]), holdout.records([])), load_stage(spark, transform_folder)
+    return train_and_evaluate(*rows, transform, trainer, model_folder, raw_schema)
+
+
 def train_and_evaluate(
     train: DataFrame,
     holdout: DataFrame,
@@ -70,11 +96,11 @@ def train_and_evaluate(
     model_folder: str,
     schema: FeatureSchema = FeatureSchema(),
 ) -> ModelExport:
-    """``train_model``, then measure the reloaded export on raw ``holdout`` rows for metrics.json."""
+    """``train_model``, then measure the reloaded export on ``holdout`` and write metrics.json."""
     spark, path = train.sparkSession, ModelFolder(model_folder).metrics
     export = train_model(train, transform, trainer, model_folder, schema)
     if not files.exists(spark, path):
-        write_metrics(trainer.measure(export.predictions(holdout)), trainer, model_folder)
+        _write_metrics(trainer.measure(export.predictions_of_transformed(holdout)), trainer, model_folder)
     return export
 
 
@@ -85,7 +111,7 @@ def train_model(
     model_folder: str,
     schema: FeatureSchema = FeatureSchema(),
 ) -> ModelExport:
-    """Train on raw rows, export the model with its transform, and return the reloaded export.
+    """Train on transformed rows, export the model with its transform, and return the reloaded export.
 
     A rerun resumes from the newest checkpoint, or does nothing if the model is exported.
     """
@@ -93,7 +119,7 @@ def train_model(
     estimator = _configure(spark, trainer, transform, folder)
 
     def write(draft: str) -> None:
-        model = estimator.fit(transform.transform(train))
+        model = estimator.fit(train)
         ModelExport(transform, model, trainer.label, schema, trainer.outcomes).save(spark, draft)
 
     publish(spark, folder.export, write, _plain_params(estimator))
@@ -105,7 +131,7 @@ def train_partly(
 ) -> WideDeepModel:
     """Stop a wide-and-deep run after ``passes``, leaving its checkpoint but no export."""
     estimator = _configure(train.sparkSession, trainer, transform, ModelFolder(model_folder))
-    return estimator.fit(transform.transform(train), {estimator.stopAfter: passes})
+    return estimator.fit(train, {estimator.stopAfter: passes})
 
 
 def stopped_run(spark: SparkSession, model_folder: str) -> tuple[FeatureTransform, Trainer]:
@@ -126,7 +152,7 @@ def load_model(spark: SparkSession, model_folder: str) -> ModelExport:
     return ModelExport.load(spark, ModelFolder(model_folder).export)
 
 
-def write_metrics(metrics: DataFrame, trainer: Trainer, model_folder: str) -> None:
+def _write_metrics(metrics: DataFrame, trainer: Trainer, model_folder: str) -> None:
     documents = metric_documents(metrics, [], trainer.metrics_to_export)
     ((document,),) = documents.selectExpr("to_json(struct(metrics))").take(2)
     files.update_bytes(metrics.sparkSession, ModelFolder(model_folder).metrics, document.encode())

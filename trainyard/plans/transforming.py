@@ -19,6 +19,7 @@ from trainyard.sources.example_reader import ORIGIN, Examples, Files
 from trainyard.sources.example_writer import write_shards
 from trainyard.sources.publish import deliver, publish
 
+INPUT_SCHEMA = "input_schema.json"
 OUTPUT_SCHEMA = "output_schema.json"
 
 
@@ -29,7 +30,7 @@ def fit_transform(
     preprocessor: Preprocessor,
     transform_folder: str,
 ) -> FeatureTransform:
-    """Fit a transform on example files and save it with its output schema. No row is written."""
+    """Fit a transform on example files and save it with its input and output schemas."""
     examples = _decode_once(spark, files, schema_path)
     return fit_on_examples(examples, preprocessor, transform_folder, files=describe(files))
 
@@ -83,6 +84,7 @@ def fit_on_examples(
         records = examples.records([])
         transform = preprocessor.fit(records)
         _save(transform, spark, draft)
+        examples.schema.save(spark, f"{draft}/{INPUT_SCHEMA}")
         outputs = transform.transform(records).selectExpr(*map(quote, transform.outputs))
         FeatureSchema.of_columns(outputs.schema).save(spark, f"{draft}/{OUTPUT_SCHEMA}")
 

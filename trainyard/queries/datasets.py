@@ -62,7 +62,7 @@ def warehouse_hash_split(spark: SparkSession, folder: str) -> DataFrame:
         keys.withColumn("fingerprint", fingerprint)
         .withColumn("selection_chance", fingerprint_chance(F.col("fingerprint")))
         .where(chance < DATASET_SAMPLE.rate)
-        .withColumn("split", DATASET_SAMPLE.place(chance))
+        .withColumn("split", DATASET_SAMPLE.place(lambda bound: chance < bound))
     )
 
 

@@ -10,13 +10,13 @@ from trainyard.execution import materialize
 from trainyard.functions.calendar import period_name
 from trainyard.operators.histograms import BUCKETS, equal_width_histogram, quantile_histogram
 from trainyard.operators.moments import numeric_stats
-from trainyard.operators.quantiles import approximate_quantiles, exact_quantiles
+from trainyard.operators.quantiles import exact_quantiles
+from trainyard.operators.sketches import approximate_quantiles, sketch_profile
 from trainyard.operators.statistics import (
     domains,
     most_frequent,
     presence_stats,
     rank_histogram,
-    sketch_profile,
     string_stats,
 )
 from trainyard.operators.values import count_values, feature_lengths, feature_values
@@ -60,6 +60,12 @@ def profile_example_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def example_file_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the example files, and return the saved histograms of numbers and of list lengths."""
+    files = Warehouse(spark, folder).example_files()
+    return profile_examples(spark, files, scratch_folder(spark, "profile")).table("histograms")
+
+
 def schema_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Type, presence, valency and domain of each feature in the example files of each split."""
     files = Warehouse(spark, folder).example_files()
@@ -80,7 +86,8 @@ def equal_width_histograms(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantile_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Ten buckets of about equal count of each numeric trip feature in each split."""
-    deciles = approximate_quantiles(_trip_numbers(spark, folder), _GROUP, BUCKETS)
+    raw = Warehouse(spark, folder).raw_trips()
+    deciles = approximate_quantiles(raw, ["split"], trips.NUMERIC_FEATURES, BUCKETS)
     return quantile_histogram(deciles, _GROUP)
 
 

@@ -10,6 +10,11 @@ import re
 from importlib.resources import files
 
 
+def names() -> list[str]:
+    found = (file.name for file in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql"))
+
+
 def statement(name: str) -> str:
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$(\w+)", lambda part: f"(\n{statement(f'parts/{part[1]}')})", text)

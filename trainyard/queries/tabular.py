@@ -112,13 +112,9 @@ def custom_preprocessing(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_trainer_birth_weight(spark: SparkSession, folder: str) -> DataFrame:
     """Run the trainer job with a linear model of birth weight, and measure it on every split."""
-    export = train_and_evaluate(
-        _weighed(spark, folder, "train"),
-        _weighed(spark, folder, "eval"),
-        FeatureTransform([IS_MALE]),
-        WEIGHT_TRAINER,
-        scratch_folder(spark, "weights"),
-    )
+    transform, output = FeatureTransform([IS_MALE]), scratch_folder(spark, "weights")
+    train, holdout = (transform.transform(_weighed(spark, folder, s)) for s in ("train", "eval"))
+    export = train_and_evaluate(train, holdout, transform, WEIGHT_TRAINER, output)
     scored = export.predictions(_weighed(spark, folder, *births.SPLITS))
     return regression_metrics(scored, ["split"])
 

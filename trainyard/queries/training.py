@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trainyard.execution import materialize
 from trainyard.functions.numeric import log_loss, sigmoid
 from trainyard.models.checkpoint import Checkpoint
+from trainyard.models.transform import FeatureTransform
 from trainyard.models.wide_deep import WideDeepClassifier, WideDeepModel
 from trainyard.models.wide_only import WideClassifier
+from trainyard.operators.curves import classifier_metrics
 from trainyard.operators.sampling import EVAL, TRAIN
 from trainyard.operators.slicing import SLICE_KEY
 from trainyard.plans.evaluation import EvaluationStore
@@ -17,71 +20,68 @@ from trainyard.plans.training import (
     stopped_run,
     train_and_evaluate,
     train_model,
+    train_on_files,
     train_partly,
 )
+from trainyard.plans.transforming import apply_transform, fit_and_apply_transform
 from trainyard.presets import trips
 from trainyard.queries.datasets import project_trip_features
 from trainyard.queries.warehouse import Warehouse
 from trainyard.schema import FeatureSchema
 from trainyard.session import scratch_folder
+from trainyard.sources.example_reader import shard_pattern
 
 
 def train_wide_deep(spark: SparkSession, folder: str) -> DataFrame:
     """Train, export and measure a fresh wide-and-deep model, and score the eval trips with it."""
-    warehouse = Warehouse(spark, folder)
-    train, holdout = _splits(warehouse)
-    export = train_and_evaluate(
-        train,
-        holdout,
-        warehouse.saved_transform(),
-        trips.trainer(),
-        scratch_folder(spark, "model"),
-        trips.RAW_SCHEMA,
-    )
-    return export.predictions(holdout).selectExpr(trips.KEY, "label", "probability")
+    warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "model")
+    transform = warehouse.saved_transform()
+    train, holdout = _transformed_splits(warehouse, transform)
+    export = train_and_evaluate(train, holdout, transform, trips.trainer(), output, trips.RAW_SCHEMA)
+    return export.predictions_of_transformed(holdout).selectExpr(trips.KEY, "label", "probability")
 
 
 def train_wide_only(spark: SparkSession, folder: str) -> DataFrame:
     """Train and export the linear baseline, and score the eval trips with it."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "model")
-    train, holdout = _splits(warehouse)
+    transform = warehouse.saved_transform()
+    train, holdout = _transformed_splits(warehouse, transform)
     trainer = trips.trainer(WideClassifier(trips.MODEL_INPUTS), regParam=0.001)
-    export = train_model(train, warehouse.saved_transform(), trainer, output, trips.RAW_SCHEMA)
-    return export.predictions(holdout).selectExpr(trips.KEY, "label", "probability")
+    export = train_model(train, transform, trainer, output, trips.RAW_SCHEMA)
+    return export.predictions_of_transformed(holdout).selectExpr(trips.KEY, "label", "probability")
 
 
 def warm_start_training(spark: SparkSession, folder: str) -> DataFrame:
     """Train the saved model further, and score the eval trips with the old and the new weights."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "model")
-    train, holdout = _splits(warehouse)
     earlier = warehouse.saved_model()
+    train, holdout = _transformed_splits(warehouse, earlier.transform)
     trainer = trips.trainer(WideDeepClassifier(trips.MODEL_INPUTS, warm_start=earlier.model))
     export = train_model(train, earlier.transform, trainer, output, earlier.schema)
-    return (
-        export.predictions(holdout)
-        .withColumn("start_logit", earlier.model.logit())
-        .selectExpr(trips.KEY, "label", f"{sigmoid('start_logit')} AS start_probability", "probability")
-    )
+    scored = export.predictions_of_transformed(holdout).withColumn("start", earlier.model.logit())
+    start = f"{sigmoid('start')} AS start_probability"
+    return scored.selectExpr(trips.KEY, "label", start, "probability")
 
 
 def resume_stopped_training(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run of four passes after two, finish it from its folder, and give each stage's loss."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "model")
-    train, _ = _splits(warehouse)
     earlier = warehouse.saved_model()
-    trainer = trips.trainer(WideDeepClassifier(trips.MODEL_INPUTS, earlier.model), passes=4)
+    train, _ = _transformed_splits(warehouse, earlier.transform)
+    inputs = trips.MODEL_INPUTS
+    rows = materialize(train.where(inputs.is_usable()).selectExpr(*inputs.columns))
+    trainer = trips.trainer(WideDeepClassifier(inputs, warm_start=earlier.model), passes=4)
 
     def checkpointed() -> tuple[int, WideDeepModel]:
         state = Checkpoint.load(spark, ModelFolder(output).checkpoint).state
-        return state.passes_done, WideDeepModel(trips.MODEL_INPUTS, state.network)
+        return state.passes_done, WideDeepModel(inputs, state.network)
 
     stages = {"initial": (0, earlier.model)}
-    stages["stopped"] = 2, train_partly(train, earlier.transform, trainer, output, passes=2)
+    stages["stopped"] = 2, train_partly(rows, earlier.transform, trainer, output, passes=2)
     stages["restored"] = checkpointed()
-    train_model(train, *stopped_run(spark, output), output)
+    train_model(rows, *stopped_run(spark, output), output)
     stages["finished"] = checkpointed()
 
-    rows = earlier.transform.transform(train).where(trips.MODEL_INPUTS.is_usable())
     logits = rows.withColumns({stage: model.logit() for stage, (_, model) in stages.items()})
     summaries = ", ".join(
         f"struct('{stage}', {passes}L, count(*), avg({log_loss(stage, trips.LABEL)}))"
@@ -92,6 +92,19 @@ def resume_stopped_training(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def train_on_transformed_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the transform jobs and then the trainer job on their files; one row of eval metrics."""
+    warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "model")
+    schema, transform = trips.RAW_SCHEMA.save(spark, f"{output}/schema.json"), f"{output}/transform"
+    raw_train, raw_eval = warehouse.example_files(TRAIN), warehouse.example_files(EVAL)
+    train, holdout = f"{output}/{TRAIN}", f"{output}/{EVAL}"
+    fit_and_apply_transform(spark, raw_train, schema, trips.PREPROCESSOR, f"{train}/part", transform)
+    eval_rows = apply_transform(spark, raw_eval, schema, transform, f"{holdout}/part")
+    patterns = shard_pattern(train), shard_pattern(holdout)
+    export = train_on_files(spark, *patterns, transform, trips.trainer(), f"{output}/model")
+    return classifier_metrics(export.predictions_of_transformed(eval_rows))
+
+
 def build_tip_model(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole model job on the example files, and show its saved metrics by slice."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "model")
@@ -127,6 +140,8 @@ def trips_to_evaluated_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _splits(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    raw = warehouse.raw_trips()
-    return raw.where("split = 'train'"), raw.where("split = 'eval'")
+def _transformed_splits(
+    warehouse: Warehouse, transform: FeatureTransform
+) -> tuple[DataFrame, DataFrame]:
+    rows = transform.transform(warehouse.raw_trips())
+    return rows.where("split = 'train'"), rows.where("split = 'eval'")

@@ -18,6 +18,8 @@ def build_session(
     builder = SparkSession.builder.appName(name).config(
         map={
             "spark.ui.enabled": "false",
+            # Checkpoints that no DataFrame uses any more are then removed by Spark.
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the call site of every Column triples the time it takes to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

@@ -27,7 +27,7 @@ def write_split_csv(df: DataFrame, folder: str, splits: Sequence[str]) -> None:
     numbered = as_lines(df).selectExpr(
         f"if(split IN ({names}), array_position(array({names}), split), {refusal}) AS number", "line"
     )
-    with files.WorkFolder(spark, folder) as work:
+    with files.work_folder(spark, folder) as work:
         numbered.write.partitionBy("number").csv(
             f"{work}/lines",
             # The line is one field, and a separator that it cannot hold keeps it unquoted.

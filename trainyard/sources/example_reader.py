@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import materialize, spread
 from trainyard.functions.syntax import quote, string_literal
-from trainyard.operators.conformance import first_violation, typed_value
+from trainyard.operators.conformance import first_violation, typed_value, violation
 from trainyard.schema import BYTES, VALUE_TYPES, FeatureSchema
 from trainyard.sources import files as storage
 from trainyard.sources.formats import file_access, tfrecord
@@ -96,14 +96,15 @@ class Examples:
     """Example files decoded with a schema."""
 
     rows: DataFrame
+    schema: FeatureSchema
 
     @classmethod
     def read(cls, spark: SparkSession, files: Files, schema: FeatureSchema) -> Examples:
-        return cls(_decode(list_example_files(spark, files), schema, keep_damaged=False))
+        return cls(_decode(list_example_files(spark, files), schema, keep_damaged=False), schema)
 
     def materialized(self) -> Examples:
         """Decode now and only once, for jobs that use the result several times."""
-        return Examples(materialize(self.rows.drop("payload_bytes")))
+        return Examples(materialize(self.rows.drop("payload_bytes")), self.schema)
 
     def records(self, origin: Sequence[str] = ORIGIN) -> DataFrame:
         """The fitting records: the chosen ``ORIGIN`` columns and a column per feature."""
@@ -112,7 +113,8 @@ class Examples:
 
     def rejected(self) -> DataFrame:
         """Damaged files, which have no record_no, and misfits with the feature at fault."""
-        return self.rows.where("fault IS NOT NULL").selectExpr(*ORIGIN, "fault", "feature")
+        faulty = self.rows.where("fault IS NOT NULL")
+        return faulty.selectExpr(*ORIGIN, "fault.violation AS fault", "fault.feature")
 
 
 def verify_files(spark: SparkSession, files: Files, schema: FeatureSchema) -> DataFrame:
@@ -122,10 +124,10 @@ def verify_files(spark: SparkSession, files: Files, schema: FeatureSchema) -> Da
     """
     rows = _decode(list_example_files(spark, files), schema, keep_damaged=True)
     totals = rows.groupBy("file_path", "split").agg(
-        F.expr("coalesce(max(fault) FILTER (WHERE record_no IS NULL), 'ok') AS status"),
+        F.expr("coalesce(max(nvl2(record_no, NULL, fault.violation)), 'ok') AS status"),
         F.expr("count(record_no) AS good_records"),
         F.expr("coalesce(sum(payload_bytes), 0L) AS payload_bytes"),
-        F.expr("count(feature) AS misfit_records"),
+        F.expr("count(fault.feature) AS misfit_records"),
     )
     return totals.withColumns(
         {
@@ -146,10 +148,15 @@ def _decode(files: DataFrame, schema: FeatureSchema, keep_damaged: bool) -> Data
     )
     prefix = "features.lists."
     values = ", ".join(f"{string_literal(f.name)}, {typed_value(f, prefix)}" for f in schema)
-    return scanned.selectExpr("*", f"{first_violation(schema.features, prefix)} AS broken").selectExpr(
-        *ORIGIN,
-        "payload_bytes",
-        "coalesce(fault, nvl2(features.wrong_kind, 'wrong_kind', broken.violation)) AS fault",
-        "coalesce(features.wrong_kind, broken.feature) AS feature",
-        f"named_struct({values}) AS features",
+    # array_compact keeps this projection out of whole-stage code generation, which would put the
+    # code of all features into one method that is too large for the JVM to compile.
+    damage = violation("string(NULL)", "get(array_compact(array(fault)), 0)")
+    wrong_kind = violation("features.wrong_kind", "'wrong_kind'")
+    fault = (
+        f"CASE WHEN record_no IS NULL THEN if(fault IS NULL, NULL, {damage}) "
+        f"WHEN features.wrong_kind IS NOT NULL THEN {wrong_kind} "
+        f"ELSE {first_violation(schema.features, prefix)} END"
+    )
+    return scanned.selectExpr(
+        *ORIGIN, "payload_bytes", f"{fault} AS fault", f"named_struct({values}) AS features"
     )

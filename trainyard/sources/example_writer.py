@@ -20,7 +20,7 @@ from trainyard.sources import files
 from trainyard.sources.formats import file_access, spans, tfrecord
 from trainyard.sources.formats.example_encoder import encode_examples
 
-_GZIP_LEVEL = 4
+_GZIP_LEVEL = 3
 
 
 def serialize(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +66,7 @@ def _write(rows: DataFrame, folder: str, targets: Mapping[str, str]) -> dict[str
     for path in targets.values():
         files.make_folder(spark, path)
     records = Counter()
-    with files.WorkFolder(spark, files.qualify(spark, folder)) as drafts:
+    with files.work_folder(spark, folder) as drafts:
         write = partial(_write_partition, targets, drafts)
         for shard in rows.mapInArrow(write, "target string, records bigint").collect():
             records[shard.target] += shard.records

@@ -3,92 +3,147 @@
 from __future__ import annotations
 
 import json
+import os
 import posixpath
+import shutil
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from trainyard.sources.formats.file_access import split_path
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    if system.getUri().getScheme() == "file":
-        # Without checksum side files, a saved schema can be edited by hand.
-        system = system.getRawFileSystem()
-    return system, system.makeQualified(location)
+
+class _MountedPath:
+    """A ``file:`` path. Going around Hadoop is far quicker and leaves no checksum side files."""
+
+    def __init__(self, path: str):
+        self._path = Path(os.path.abspath(path))
+        self.uri = f"file:{self._path}"
+        self.exists, self.is_folder = self._path.exists, self._path.is_dir
+        self.read = self._path.read_bytes
+
+    def children(self) -> dict[str, bool]:
+        return {child.name: child.is_dir() for child in self._path.iterdir()}
+
+    def make_folder(self) -> None:
+        self._path.mkdir(parents=True, exist_ok=True)
+
+    def create(self, content: bytes) -> None:
+        self._path.parent.mkdir(parents=True, exist_ok=True)
+        with self._path.open("xb") as file:
+            file.write(content)
+
+    def rename(self, target: _MountedPath) -> None:
+        self._path.replace(target._path)
+
+    def remove(self) -> None:
+        shutil.rmtree(self._path, ignore_errors=True)
+
+
+class _HadoopPath:
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(location)
+        self.uri = self._path.toString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
+    def children(self) -> dict[str, bool]:
+        listed = self._system.listStatus(self._path)
+        return {child.getPath().getName(): child.isDirectory() for child in listed}
+
+    def matching_folders(self) -> list[str]:
+        matches = self._system.globStatus(self._path) or []
+        return [match.getPath().toString() for match in matches if match.isDirectory()]
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def read(self) -> bytes:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create(self, content: bytes) -> None:
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(content)
+
+    def rename(self, target: _HadoopPath) -> None:
+        if not target.exists():
+            if not self._system.rename(self._path, target._path):
+                raise OSError(f"cannot rename {self.uri} to {target.uri}")
+            return
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path, target._path, options)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+
+def _locate(spark: SparkSession, path: str) -> _MountedPath | _HadoopPath:
+    scheme, _, inner = split_path(path)
+    if scheme is None:
+        scheme, _, _ = split_path(spark._jsc.hadoopConfiguration().get("fs.defaultFS"))
+    return _MountedPath(inner) if scheme == "file" else _HadoopPath(spark, path)
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same on every machine."""
-    return _locate(spark, path)[1].toString()
+    return _locate(spark, path).uri
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.exists(location)
+    return _locate(spark, path).exists()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return _locate(spark, path).is_folder()
 
 
 def children(spark: SparkSession, folder: str) -> dict[str, bool]:
     """The names in a folder, each with whether it is a folder itself; none if it is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return {}
-    return {item.getPath().getName(): item.isDirectory() for item in system.listStatus(location)}
+    location = _locate(spark, folder)
+    return location.children() if location.exists() else {}
 
 
 def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location) or []
-    return [match.getPath().toString() for match in matches if match.isDirectory()]
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.isDirectory(location)
+    return _HadoopPath(spark, pattern).matching_folders()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
+    _locate(spark, folder).make_folder()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename in one step. The target may be an earlier version of a file, or an empty folder."""
-    system, old = _locate(spark, source)
-    new = _locate(spark, target)[1]
-    if system.getUri().getScheme() == "file" or not system.exists(new):
-        if not system.rename(old, new):
-            raise OSError(f"cannot rename {source} to {target}")
-        return
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
+    _locate(spark, source).rename(_locate(spark, target))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
+    return _locate(spark, path).read()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    """Create a file, which must not exist yet."""
+    _locate(spark, path).create(content)
 
 
 def update_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Give a file new content so that a reader sees the old or the new, never a part."""
     folder, name = posixpath.split(path)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.partial"
+    draft = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}.partial")
     write_bytes(spark, draft, content)
     rename(spark, draft, path)
 
@@ -101,17 +156,25 @@ def write_json(spark: SparkSession, path: str, content: Any, indent: int | None
     write_bytes(spark, path, (json.dumps(content, indent=indent) + "\n").encode())
 
 
-class WorkFolder:
-    """A new hidden folder under ``parent``, removed when its ``with`` block ends."""
+class NewFolder:
+    """A folder that does not exist until this run makes it: all that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self._spark = spark
-        self._path = f"{parent}/_work-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, path: str):
+        self._location = _locate(spark, path)
+        if self._location.exists():
+            raise FileExistsError(f"{path} is not new")
+        self.path = self._location.uri
+
+    def remove(self) -> None:
+        self._location.remove()
 
-    def __enter__(self) -> str:
-        make_folder(self._spark, self._path)
-        return self._path
 
-    def __exit__(self, *failure) -> None:
-        system, location = _locate(self._spark, self._path)
-        system.delete(location, True)
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder under ``parent``, and remove it when the block ends."""
+    own = NewFolder(spark, f"{parent}/_work-{uuid.uuid4().hex}")
+    make_folder(spark, own.path)
+    try:
+        yield own.path
+    finally:
+        own.remove()

@@ -56,8 +56,10 @@ def crc32c(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     blocks[first] *= np.arange(_BLOCK) >= _BLOCK - lead[:, None]
 
     sums = np.zeros(len(blocks), "<u4")
-    for word in blocks.view("<u4").T:
-        sums = _advance(sums ^ word, _WORD_STEP)
+    low, high = (_WORD_STEP[1::2, :, None] ^ _WORD_STEP[::2, None, :]).reshape(2, -1)
+    for word in blocks.view("<u4").T.copy():
+        sums ^= word
+        sums = low.take(sums & 0xFFFF, mode="wrap") ^ high.take(sums >> 16, mode="wrap")
     sums[first] ^= _START[lead]
 
     step = _BLOCK_STEP

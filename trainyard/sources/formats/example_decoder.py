@@ -20,22 +20,22 @@ _VARINT, _FIXED64, _DELIMITED, _FIXED32 = 0, 1, 2, 5
 _VARINT_BYTES = 10
 
 
-class Entries(NamedTuple):
-    """The features of a batch of payloads: one entry per record and name, ordered by record."""
+class Features(NamedTuple):
+    """Distinct features: name, kind of list (0 for none), its length, and a column per kind."""
 
-    record: np.ndarray
     name_id: np.ndarray
     names: list[str]
     kind: np.ndarray
     length: np.ndarray
     lists: dict[int, pa.ListArray]
 
-    def where(self, keep: np.ndarray) -> Entries:
-        if keep.all():
-            return self
-        lists = {kind: values.filter(keep) for kind, values in self.lists.items()}
-        record, name_id = self.record[keep], self.name_id[keep]
-        return Entries(record, name_id, self.names, self.kind[keep], self.length[keep], lists)
+
+class Entries(NamedTuple):
+    """Which ``record`` holds which of the ``features``: one entry per name, ordered by record."""
+
+    record: np.ndarray
+    feature: np.ndarray
+    features: Features
 
 
 class _Fields(NamedTuple):
@@ -48,7 +48,10 @@ class _Fields(NamedTuple):
     end: np.ndarray
 
     def where(self, keep: np.ndarray) -> _Fields:
-        return self if keep.all() else _Fields(*(column[keep] for column in self))
+        if keep.all():
+            return self
+        kept = np.flatnonzero(keep)
+        return _Fields(*(column[kept] for column in self))
 
     def has(self, number: int, wire_type: int = _DELIMITED) -> np.ndarray:
         return self.tag == (number << 3 | wire_type)
@@ -58,22 +61,33 @@ def decode_examples(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[Entries, np.ndarray]:
     """The entries of the payloads ``data[start:end]``, and which payloads are no Example."""
-    data = np.pad(data, (0, 3 * _VARINT_BYTES))
-    malformed = np.zeros(len(starts), bool)
-    records = np.arange(len(starts))
-
-    fields = _children(data, _Fields(records, records, records, starts, ends), malformed)
+    data, fields, malformed = _open(data, starts, ends)
     fields = _children(data, fields.where(fields.has(1)), malformed)
     entries = fields.where(fields.has(1))
-    fields = _children(data, entries, malformed)
-    name_id, names = _names(data, entries, fields.where(fields.has(1)), malformed)
-    kind, length, lists = _lists(data, len(name_id), fields.where(fields.has(2)), malformed)
 
-    slot = entries.record * len(names) + name_id
+    # Most entries repeat within a batch, name and values alike, and are parsed only once.
+    distinct = spans.pick(data, entries.start, entries.end).dictionary_encode()
+    record, feature = entries.record, distinct.indices.to_numpy().astype(np.intp)
+    data, offsets = spans.layout(distinct.dictionary)
+    data, fields, broken = _open(data, offsets[:-1], offsets[1:])
+    features = Features(
+        *_names(data, offsets[:-1], fields.where(fields.has(1)), broken),
+        *_lists(data, len(broken), fields.where(fields.has(2)), broken),
+    )
+    malformed[record[broken[feature]]] = True
+
+    slot = record * len(features.names) + features.name_id[feature]
     order = np.argsort(slot, kind="stable")
-    latest = np.empty(len(slot), bool)
-    latest[order] = _ends_run(slot[order])
-    return Entries(entries.record, name_id, names, kind, length, lists).where(latest), malformed
+    latest = order[_ends_run(slot[order])]
+    return Entries(record[latest], feature[latest], features), malformed
+
+
+def _open(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    """The data with room to overrun, the fields of these messages, and which are malformed."""
+    data = np.pad(data, (0, 3 * _VARINT_BYTES))
+    malformed, numbers = np.zeros(len(starts), bool), np.arange(len(starts))
+    messages = _Fields(numbers, numbers, numbers, starts, ends)
+    return data, _children(data, messages, malformed), malformed
 
 
 def _children(data: np.ndarray, messages: _Fields, malformed: np.ndarray) -> _Fields:
@@ -129,15 +143,15 @@ def _ends_run(values: np.ndarray) -> np.ndarray:
     return np.diff(values, append=-1) != 0
 
 
-def _names(data, entries: _Fields, keys: _Fields, malformed) -> tuple[np.ndarray, list[str]]:
+def _names(data, entry_starts, keys: _Fields, malformed) -> tuple[np.ndarray, list[str]]:
     keys = keys.where(_ends_run(keys.parent))
-    start, end = entries.start.copy(), entries.start.copy()
+    start, end = entry_starts.copy(), entry_starts.copy()
     start[keys.parent], end[keys.parent] = keys.start, keys.end
     encoded = spans.pick(data, start, end).dictionary_encode()
     name_id, stored = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
     names = [name.decode(errors="replace") for name in stored]
     no_text = np.array([name.encode() != raw for name, raw in zip(names, stored)], bool)
-    malformed[entries.record[no_text[name_id]]] = True
+    malformed |= no_text[name_id]
     return name_id, names
 
 

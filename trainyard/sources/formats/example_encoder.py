@@ -19,17 +19,28 @@ BYTES_LIST, FLOAT_LIST, INT_LIST = 1, 2, 3
 def encode_examples(columns: pa.StructArray) -> pa.Array:
     """One payload per row of int64, float32 or string columns, or lists of these."""
     named = sorted(zip(columns.type.names, columns.flatten()), key=lambda pair: pair[0].encode())
-    entries = []
-    for name, column in named:
-        key = _field(1, pa.array([name.encode()], pa.large_binary()))[0].as_py()
-        entries.append(_field(1, spans.join(key, _field(2, _features(column)))))
-    return _field(1, spans.join(*entries))
+    return _field(1, spans.join(*(_entries(name, column) for name, column in named)))
+
+
+def _entries(name: str, column: pa.Array) -> pa.Array:
+    """The entry of each row. Scalars repeat a lot, so only the distinct ones are encoded."""
+    key = _field(1, pa.array([name.encode()], pa.large_binary()))[0].as_py()
+
+    def encode(rows: pa.Array) -> pa.Array:
+        return _field(1, spans.join(key, _field(2, _features(rows))))
+
+    if pa.types.is_nested(column.type):
+        return encode(column)
+    # Floats are told apart by their bits, which keeps the sign of zero.
+    exact = column.view(pa.int32()) if pa.types.is_floating(column.type) else column
+    distinct = exact.dictionary_encode(null_encoding="encode")
+    return encode(distinct.dictionary.view(column.type)).take(distinct.indices)
 
 
 def _features(column: pa.Array) -> pa.Array:
     """The Feature message of each row. A null has no list, so its message is empty."""
     present = column.is_valid()
-    if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
+    if pa.types.is_nested(column.type):
         values, lengths = column.flatten(), column.value_lengths().fill_null(0)
     else:
         values, lengths = column.drop_null(), present.cast(pa.int64())

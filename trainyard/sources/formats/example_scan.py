@@ -26,34 +26,43 @@ _KINDS = ("none", "bytes", "float", "int")
 
 def all_features(entries: Entries, records: int) -> pa.Array:
     """Per record, a list of every feature that it holds."""
-    features = pa.StructArray.from_arrays(
-        [
-            pa.array(entries.names, pa.string()).take(entries.name_id),
-            pa.array(_KINDS).take(entries.kind),
-            *(entries.lists[kind] for kind in (INT_LIST, FLOAT_LIST, BYTES_LIST)),
-        ],
-        ["feature", "kind", "int_values", "float_values", "bytes_values"],
-    )
+    features = entries.features
+    columns = {
+        "feature": pa.array(features.names, pa.string()).take(features.name_id),
+        "kind": pa.array(_KINDS).take(features.kind),
+        "int_values": features.lists[INT_LIST],
+        "float_values": features.lists[FLOAT_LIST],
+        "bytes_values": features.lists[BYTES_LIST],
+    }
     offsets = spans.offsets_of(np.bincount(entries.record, minlength=records))
-    return pa.ListArray.from_arrays(offsets, features)
+    return pa.ListArray.from_arrays(offsets, _struct(columns).take(entries.feature))
 
 
 def named_features(kinds: dict[str, str], entries: Entries, records: int) -> pa.Array:
     """Per record, the ``lists`` of the named features, and one that has the ``wrong_kind``."""
-    name_ids = {name: name_id for name_id, name in enumerate(entries.names)}
-    wrong_kind, lists = np.full(records, -1), []
-    for number, (name, kind_name) in enumerate(kinds.items()):
-        kind = _KINDS.index(kind_name)
-        found = np.flatnonzero(entries.name_id == name_ids.get(name, -1))
-        position = np.full(records, -1)
-        position[entries.record[found]] = found
-        lists.append(entries.lists[kind].take(pa.array(position, mask=position < 0)))
-        mistaken = found[(entries.kind[found] != kind) & (entries.length[found] > 0)]
-        wrong_kind[entries.record[mistaken]] = number
-    mistaken_name = pa.array(list(kinds)).take(pa.array(wrong_kind, mask=wrong_kind < 0))
-    return pa.StructArray.from_arrays(
-        [pa.StructArray.from_arrays(lists, list(kinds)), mistaken_name], ["lists", "wrong_kind"]
-    )
+    features = entries.features
+    numbers = {name: number for number, name in enumerate(kinds)}
+    # All other names share one spare row.
+    row_of_name = np.array([numbers.get(name, len(kinds)) for name in features.names], np.intp)
+    held = np.full((len(kinds) + 1, records), -1)
+    held[row_of_name[features.name_id][entries.feature], entries.record] = entries.feature
+
+    wrong_kind, lists = np.full(records, -1), {}
+    for name, number in numbers.items():
+        kind = _KINDS.index(kinds[name])
+        lists[name] = _take(features.lists[kind], held[number])
+        mistaken = np.append((features.kind != kind) & (features.length > 0), False)
+        wrong_kind[mistaken[held[number]]] = number
+    return _struct({"lists": _struct(lists), "wrong_kind": _take(pa.array(list(kinds)), wrong_kind)})
+
+
+def _take(values: pa.Array, positions: np.ndarray) -> pa.Array:
+    """A position of -1 gives null."""
+    return values.take(pa.array(positions, mask=positions < 0))
+
+
+def _struct(columns: dict[str, pa.Array]) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 @dataclass
@@ -85,7 +94,7 @@ class ExampleScan:
 
     shape: Callable[[Entries, int], pa.Array]
     keep_damaged: bool = False
-    piece_bytes: int = 2 << 20
+    piece_bytes: int = 4 << 20
     hold_bytes: int = 256 << 20
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

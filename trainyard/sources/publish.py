@@ -45,7 +45,7 @@ def publish(
         _log.info("%s is already complete and is kept", folder)
         return receipt["result"]
     _require_free(spark, folder)
-    with files.WorkFolder(spark, posixpath.dirname(folder)) as work:
+    with files.work_folder(spark, posixpath.dirname(folder)) as work:
         draft = f"{work}/output"
         files.make_folder(spark, draft)
         result = write(draft)

@@ -27,12 +27,12 @@ def stream_scores(
         return export.score(rows).select(key, *SCORES)
 
     def write(batch: DataFrame, draft: str) -> None:
-        fresh = batch.dropDuplicates([key])
+        fresh = scores(batch).dropDuplicates([key])
         known = load_table(batch.sparkSession, output_folder).select(key)
         if not known.isEmpty():
             low, high = batch.agg(F.min(key), F.max(key)).first()
             fresh = fresh.join(known.where(F.col(key).between(low, high)), key, "left_anti")
-        save_table(scores(fresh), draft)
+        save_table(fresh, draft)
 
     declare_table(scores(requests), output_folder)
     return append_files(requests, output_folder, write, interval)

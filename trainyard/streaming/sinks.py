@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from trainyard.sources import files
 from trainyard.sources.publish import deliver, is_published, publish
 from trainyard.sources.tables import declare_table, load_table, save_table
 
+SNAPSHOTS_KEPT = 3
+
 _SNAPSHOT = "snapshot-"
 _EMPTY = "empty"
 
@@ -35,16 +38,21 @@ def append_files(
 def keep_current(aggregates: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table in ``folder`` equal to a streaming aggregation that has few groups.
 
-    Each micro-batch publishes a whole snapshot, so ``current_table`` never sees a half update.
+    Each micro-batch publishes a whole snapshot, so ``current_table`` never sees a half update. Of
+    the snapshots that this run has made, only the last few are kept, for readers still at work.
     """
-    spark = aggregates.sparkSession
+    spark, own_snapshots = aggregates.sparkSession, deque()
 
     def replace(snapshot: DataFrame, batch_id: int) -> None:
-        target = f"{folder}/{_SNAPSHOT}{batch_id:08d}"
+        target = f"{folder}/{_SNAPSHOT}{batch_id:010d}"
         if is_published(spark, target):
             # Spark saves the state of a replayed batch only if that batch is run to its end.
             snapshot.write.format("noop").mode("append").save()
+            return
+        own_snapshots.append(files.NewFolder(spark, target))
         publish(spark, target, lambda draft: save_table(snapshot, draft))
+        if len(own_snapshots) > SNAPSHOTS_KEPT:
+            own_snapshots.popleft().remove()
 
     publish(spark, f"{folder}/{_EMPTY}", lambda draft: declare_table(aggregates, draft))
     return _start(aggregates, "complete", folder, replace, interval)
