@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -11,13 +12,23 @@ from tests.support import plain, wire
 from tests.support.compare import assert_rows, rows_of
 from trainyard.queries import examples, features, profiles, streams
 from trainyard.queries.warehouse import FLOAT_LISTS, INT_LISTS, LIST_FEATURES
+from trainyard.sources import example_files, example_reader
+from trainyard.sources.formats.example_scan import ExampleScan
 
 
-def test_read_example_files(spark, warehouse):
+@pytest.fixture(params=["whole files", "blocks"])
+def either_route(request, monkeypatch):
+    """Also take the route of outsized files, by shrinking what counts as one."""
+    if request.param == "blocks":
+        monkeypatch.setattr(example_files, "OUTSIZED_BOUNDS", (100, 100))
+        monkeypatch.setattr(example_reader, "ExampleScan", partial(ExampleScan, piece_bytes=3000))
+
+
+def test_read_example_files(spark, warehouse, either_route):
     assert_rows(examples.read_example_files(spark, warehouse), plain.fitting_records(warehouse))
 
 
-def test_scan_examples_untyped(spark, warehouse):
+def test_scan_examples_untyped(spark, warehouse, either_route):
     no_values = dict.fromkeys(["int_values", "float_values", "bytes_values"])
     expected = [
         {**record, **no_values, "feature": name, "kind": kind, f"{kind}_values": values}
@@ -27,7 +38,7 @@ def test_scan_examples_untyped(spark, warehouse):
     assert_rows(examples.scan_examples_untyped(spark, warehouse), expected)
 
 
-def test_verify_example_files(spark, warehouse):
+def test_verify_example_files(spark, warehouse, either_route):
     expected = []
     for file in plain.table(warehouse, "example_files"):
         status, payloads = wire.read_file(file["file_bytes"])

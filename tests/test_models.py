@@ -154,15 +154,22 @@ def test_a_warm_start_without_passes_changes_nothing(planted):
     assert (earlier.network.weights == before).all()
 
 
-def test_many_bounded_shards_are_summed_as_a_tree(planted):
-    shards = Shards.of(planted, INPUTS, at_least=2, max_rows=1200)
+def test_many_shards_are_summed_as_a_tree(planted):
+    shards = Shards.of(planted, INPUTS, at_least=2, block_rows=1200)
     state = TrainingState.start(Network.fresh(4, [1, 3, 1], seed=0))
-    optimizer = Optimizer(40, 500, 0.4, 0.05, seed=0)
+    optimizer = Optimizer(1200, 40, 500, 0.4, 0.05, seed=0)
     at_once, in_pairs = (train_pass(shards, state, optimizer, size) for size in (1 << 27, 1))
     assert shards.count == 7
     assert in_pairs.network.weights == pytest.approx(at_once.network.weights, abs=1e-12)
 
 
+def test_a_shard_larger_than_a_block_is_trained_on_in_full(spark):
+    rows = spark.range(200_000).selectExpr("id % 50000 AS kind", "1L AS label")
+    inputs = ModelInputs({"kind": 50_000}, [], "label")
+    model = WideDeepClassifier(inputs, hiddenUnits=[], passes=1, blockRows=5000, maxSteps=2).fit(rows)
+    assert (model.network.weights > 0).all()
+
+
 @pytest.mark.parametrize("rows, message", [("label = 1", "both labels"), ("false", "no usable")])
 def test_the_linear_model_needs_both_labels(planted, rows, message):
     with pytest.raises(ValueError, match=message):

@@ -28,7 +28,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A large input already has enough splits and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
+    if scan.rdd.getNumPartitions() * 2 > cores:
         return scan
     return scan.repartition(cores)
 

@@ -28,6 +28,7 @@ from trainyard.operators.values import count_values, feature_values
 
 # A sketched boundary is sure to be off by less than one in this many sorted positions.
 _ACCURACY = 1000
+_MAX_SKETCHING_TASKS = 20_000
 
 
 class Preprocessor(Estimator, JsonStage):
@@ -97,7 +98,8 @@ def _fit_summaries(inputs: DataFrame, steps: list[ZScore | Buckets]) -> list[Ste
 
     names = [quote(step.name) for step in steps]
     finite = inputs.selectExpr(*(f"{finite_or_null(f'double({n})')} AS {n}" for n in names))
-    (summaries,) = finite.selectExpr(*map(summary, steps)).collect()
+    # Each task's sketches meet in one final task, so a vast scan is packed into fewer tasks.
+    (summaries,) = finite.coalesce(_MAX_SKETCHING_TASKS).selectExpr(*map(summary, steps)).collect()
     return [frozen(step, *found) for step, found in zip(steps, summaries)]
 
 

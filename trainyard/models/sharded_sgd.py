@@ -21,6 +21,7 @@ from trainyard.execution import materialize
 from trainyard.functions.syntax import quote
 from trainyard.models.inputs import ModelInputs
 from trainyard.models.network import Network
+from trainyard.operators.shuffling import shuffle_rows
 
 _UPDATE = "shard bigint, rows bigint, total binary"
 _BYTES_PER_SUM = 128 << 20
@@ -32,8 +33,9 @@ _MAX_GRADIENT_NORM = 5.0
 
 @dataclass(frozen=True)
 class Optimizer:
-    """Batches grow beyond ``batch_size`` if a shard would need over ``max_steps`` in a pass."""
+    """A task holds ``block_rows`` at a time; batches grow if these need over ``max_steps``."""
 
+    block_rows: int
     batch_size: int
     max_steps: int
     wide_learning_rate: float
@@ -56,13 +58,14 @@ class TrainingState:
 
 @dataclass(frozen=True)
 class Shards:
-    """Training rows as slots, dense inputs and label, stored in even partitions of bounded size."""
+    """Training rows as slots, dense inputs and label, stored in even, mixed partitions."""
 
     rows: DataFrame
     count: int
 
     @classmethod
-    def of(cls, df: DataFrame, inputs: ModelInputs, at_least: int, max_rows: int) -> Shards:
+    def of(cls, df: DataFrame, inputs: ModelInputs, at_least: int, block_rows: int) -> Shards:
+        """One shard per block of rows, up to the number of shuffle partitions."""
         usable = df.where(inputs.is_trainable())
         size = usable.count()
         if not size:
@@ -70,8 +73,9 @@ class Shards:
         dense = (f"least(greatest({quote(n)}, -{_MAX_INPUT}), {_MAX_INPUT})" for n in inputs.dense)
         columns = [*inputs.slots(), *dense, inputs.checked_label()]
         rows = usable.selectExpr(*(f"float({sql}) AS _{n}" for n, sql in enumerate(columns)))
-        count = max(at_least, math.ceil(size / max_rows))
-        return cls(materialize(rows.repartition(count)), count)
+        at_most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = max(at_least, min(at_most, math.ceil(size / block_rows)))
+        return cls(materialize(shuffle_rows(rows, count)), count)
 
 
 def train_pass(
@@ -93,22 +97,31 @@ def train_pass(
 def _train_shard(
     state: TrainingState, optimizer: Optimizer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    blocks = [np.column_stack([column.to_numpy() for column in b.columns]) for b in batches]
-    if not blocks:
-        return
-    rows, shard = np.concatenate(blocks), TaskContext.get().partitionId()
+    shard, size = TaskContext.get().partitionId(), 0
     random = np.random.default_rng([optimizer.seed, state.passes_done, shard])
-    # A shuffle delivers rows in any order, so they are sorted before they are mixed.
-    sorted_order = rows.view(f"S{rows[0].nbytes}").ravel().argsort()
-    rows = rows[random.permutation(sorted_order)]
-    total = np.append(*_run_adagrad(rows, state, optimizer)).astype(float) * len(rows)
-    yield pa.record_batch({"shard": [shard], "rows": [len(rows)], "total": [total.tobytes()]})
-
-
-def _run_adagrad(
-    rows: np.ndarray, state: TrainingState, optimizer: Optimizer
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and squares after these rows. Single precision is ample and twice as fast."""
+    for rows in _blocks(batches, optimizer.block_rows):
+        # A shuffle delivers rows in any order, so they are sorted before they are mixed again.
+        sorted_order = rows.view(f"S{rows[0].nbytes}").ravel().argsort()
+        state = _run_adagrad(rows[random.permutation(sorted_order)], state, optimizer)
+        size += len(rows)
+    total = np.append(state.network.weights, state.squares).astype(float) * size
+    yield pa.record_batch({"shard": [shard], "rows": [size], "total": [total.tobytes()]})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[np.ndarray]:
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+        size += len(batch)
+        if size >= block_rows:
+            yield np.concatenate(parts)
+            parts, size = [], 0
+    if size:
+        yield np.concatenate(parts)
+
+
+def _run_adagrad(rows: np.ndarray, state: TrainingState, optimizer: Optimizer) -> TrainingState:
+    """The state after these rows. Single precision is ample and twice as fast."""
     weights, squares = state.network.weights.astype(np.float32), state.squares.astype(np.float32)
     network = replace(state.network, weights=weights)
     rates = np.full_like(weights, optimizer.deep_learning_rate)
@@ -123,11 +136,11 @@ def _run_adagrad(
             gradient *= _MAX_GRADIENT_NORM / norm
         squares += gradient * gradient
         weights -= rates * gradient / np.sqrt(squares)
-    return weights, squares
+    return replace(state, network=network, squares=squares)
 
 
 def _sum_updates(updates: pa.Table) -> pa.Table:
-    # Summing in a fixed order makes a run repeatable to the last bit.
+    # A fixed order keeps the sum independent of which task finished first.
     total = sum(np.frombuffer(each) for each in sorted(updates["total"].to_pylist()))
     rows = sum(updates["rows"].to_pylist())
     return pa.table({"shard": updates["shard"][:1], "rows": [rows], "total": [total.tobytes()]})

@@ -83,11 +83,11 @@ class WideDeepClassifier(Estimator):
     passes = _param("passes", TypeConverters.toInt, "passes over the training rows")
     stopAfter = _param("stopAfter", TypeConverters.toInt, "pause once so many passes are done")
     batchSize = _param("batchSize", TypeConverters.toInt, "least rows per gradient step")
-    maxSteps = _param("maxSteps", TypeConverters.toInt, "most gradient steps per shard and pass")
+    maxSteps = _param("maxSteps", TypeConverters.toInt, "most gradient steps per block of rows")
     wideLearningRate = _param("wideLearningRate", TypeConverters.toFloat, "of the linear part")
     deepLearningRate = _param("deepLearningRate", TypeConverters.toFloat, "of the network")
     minShards = _param("minShards", TypeConverters.toInt, "least number of parallel trainers")
-    maxShardRows = _param("maxShardRows", TypeConverters.toInt, "most rows that one task holds")
+    blockRows = _param("blockRows", TypeConverters.toInt, "rows that a task holds and mixes at a time")
     seed = _param("seed", TypeConverters.toInt, "seed of the fresh weights and the row order")
     checkpointFolder = _param("checkpointFolder", TypeConverters.toString, "where progress is kept")
 
@@ -105,7 +105,7 @@ class WideDeepClassifier(Estimator):
             wideLearningRate=0.4,
             deepLearningRate=0.05,
             minShards=8,
-            maxShardRows=1_000_000,
+            blockRows=1_000_000,
             seed=0,
         )
         self._set(**params)
@@ -128,9 +128,15 @@ class WideDeepClassifier(Estimator):
         state = self._starting_state(Checkpoint.load(spark, folder) if folder else None, settings)
 
         if state.passes_done < passes:
-            shards = Shards.of(dataset, self.inputs, params["minShards"], params["maxShardRows"])
-            rates = params["wideLearningRate"], params["deepLearningRate"]
-            optimizer = Optimizer(params["batchSize"], params["maxSteps"], *rates, params["seed"])
+            shards = Shards.of(dataset, self.inputs, params["minShards"], params["blockRows"])
+            optimizer = Optimizer(
+                block_rows=params["blockRows"],
+                batch_size=params["batchSize"],
+                max_steps=params["maxSteps"],
+                wide_learning_rate=params["wideLearningRate"],
+                deep_learning_rate=params["deepLearningRate"],
+                seed=params["seed"],
+            )
             while state.passes_done < passes:
                 state = train_pass(shards, state, optimizer)
                 if folder:

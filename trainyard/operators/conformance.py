@@ -62,9 +62,7 @@ def first_violation(features: Sequence[Feature], prefix: str = "") -> str:
 def typed_value(feature: Feature, prefix: str = "") -> str:
     """SQL for the feature's list as its declared type; a scalar without a value is null."""
     values = prefix + quote(feature.name)
-    if feature.scalar:
-        return f"CAST(get({values}, 0) AS {feature.value_type})"
-    return f"CAST({values} AS array<{feature.value_type}>)"
+    return f"CAST({f'get({values}, 0)' if feature.scalar else values} AS {feature.column_type})"
 
 
 def conform(examples: DataFrame, schema: FeatureSchema, keep: Sequence[str]) -> Conformed:

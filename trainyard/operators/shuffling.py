@@ -18,6 +18,9 @@ def shuffle_rows(df: DataFrame, shards: int | None = None, seed: int = 0) -> Dat
     Dealing, unlike hashing, also spreads the copies of one row, and Spark deals a retried task's
     rows the same way again. Without ``shards``, adaptive execution sizes the partitions.
     """
+    setting = df.sparkSession.conf.get
+    if not shards and setting("spark.sql.adaptive.enabled").lower() != "true":
+        shards = int(setting("spark.sql.shuffle.partitions"))
     dealt = df.repartition(shards) if shards else df.hint("rebalance")
     return dealt.sortWithinPartitions(F.rand(seed))
 

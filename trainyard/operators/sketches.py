@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,63 +16,82 @@ from trainyard.functions.syntax import quote, string_literal
 _QUANTILE_SKETCH_SIZE = 2000
 # 2^15 HyperLogLog registers give a distinct count with a standard error of about 0.6%.
 _DISTINCT_SKETCH_BITS = 15
+_TASKS_PER_MERGE = 500
 
 
-def approximate_quantiles(
-    df: DataFrame, by: Sequence[str], features: Sequence[str], parts: int
-) -> DataFrame:
+class _Mergeable(NamedTuple):
+    """An aggregate, and SQL that merges its results, with ``{}`` standing for their column."""
+
+    sql: str
+    merge: str
+
+
+def approximate_quantiles(df: DataFrame, by: Sequence[str], features: Sequence[str], parts: int) -> DataFrame:
     """Like ``exact_quantiles``, per group and ``feature``. Only the first and last cut are exact."""
 
-    def summary(name: str) -> dict[str, str]:
+    def summary(name: str) -> dict[str, _Mergeable]:
         number = _finite(name)
-        return {**_number_sketch(number), "least": f"min({number})", "most": f"max({number})"}
+        return {
+            **_number_sketch(number),
+            "least": _Mergeable(f"min({number})", "min({})"),
+            "most": _Mergeable(f"max({number})", "max({})"),
+        }
 
     cuts = f"concat(array(least), {_inner_cuts(parts)}, array(most)) AS cuts"
-    summaries = _summarise(df, by, features, summary).where("num_finite > 0")
-    return summaries.selectExpr(*by, "feature", "num_finite", cuts)
+    summaries = _summarise(df, by, {name: summary(name) for name in features})
+    return summaries.where("num_finite > 0").selectExpr(*by, "feature", "num_finite", cuts)
 
 
 def sketch_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """A cheap first look at each ``feature``: num_missing, approx_unique and approx_median."""
 
-    def summary(name: str) -> dict[str, str]:
+    def summary(name: str) -> dict[str, _Mergeable]:
         # Hashing first lets the sketch count doubles and '', and makes all NaN one value.
         identity = f"if({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))"
         numeric = isinstance(df.schema[name].dataType, NumericType)
         return {
-            "num_missing": f"count_if({quote(name)} IS NULL)",
-            "identities": f"hll_sketch_agg({identity}, {_DISTINCT_SKETCH_BITS})",
+            "num_missing": _Mergeable(f"count_if({quote(name)} IS NULL)", "sum({})"),
+            "seen": _Mergeable(f"hll_sketch_agg({identity}, {_DISTINCT_SKETCH_BITS})", "hll_union_agg({})"),
             **_number_sketch(_finite(name) if numeric else "double(NULL)"),
         }
 
-    return _summarise(df, [], features, summary).selectExpr(
+    return _summarise(df, [], {name: summary(name) for name in features}).selectExpr(
         "feature",
-        "num_missing",
-        "hll_sketch_estimate(identities) AS approx_unique",
+        "coalesce(num_missing, 0L) AS num_missing",
+        "hll_sketch_estimate(seen) AS approx_unique",
         f"if(num_finite > 0, {_inner_cuts(2)}[0], NULL) AS approx_median",
     )
 
 
-def _summarise(
-    df: DataFrame, by: Sequence[str], features: Sequence[str], summary: Callable[[str], dict[str, str]]
-) -> DataFrame:
-    """Aggregate the features side by side, which suits sketches, then make a row of each."""
-
-    def row(name: str) -> str:
-        results = "".join(f", '{field}', {sql}" for field, sql in summary(name).items())
-        return f"named_struct('feature', {string_literal(name)}{results})"
-
-    rows = F.expr(f"array({', '.join(map(row, features))}) AS rows")
-    return df.groupBy(*by).agg(rows).selectExpr(*by, "inline(rows)")
+def _summarise(df: DataFrame, by: Sequence[str], summaries: dict[str, dict[str, _Mergeable]]) -> DataFrame:
+    """Aggregate the features side by side, which suits sketches, then make a row of each.
+
+    Every task makes sketches. They are merged in two steps, so that no task receives them all.
+    """
+    aggregates, rows = [], []
+    for number, (feature, summary) in enumerate(summaries.items()):
+        aggregates += [F.expr(f"{part.sql} AS {name}_{number}") for name, part in summary.items()]
+        merged = (f"'{name}', {part.merge.format(f'{name}_{number}')}" for name, part in summary.items())
+        rows.append(f"named_struct('feature', {string_literal(feature)}, {', '.join(merged)})")
+    return (
+        df.groupBy(*by, F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
+        .agg(*aggregates)
+        .groupBy(*by)
+        .agg(F.expr(f"array({', '.join(rows)}) AS rows"))
+        .selectExpr(*by, "inline(rows)")
+    )
 
 
 def _finite(name: str) -> str:
     return finite_or_null(f"double({quote(name)})")
 
 
-def _number_sketch(number: str) -> dict[str, str]:
-    sketch = f"kll_sketch_agg_double({number}, {_QUANTILE_SKETCH_SIZE})"
-    return {"num_finite": f"count({number})", "numbers": sketch}
+def _number_sketch(number: str) -> dict[str, _Mergeable]:
+    size = _QUANTILE_SKETCH_SIZE
+    return {
+        "num_finite": _Mergeable(f"count({number})", "sum({})"),
+        "numbers": _Mergeable(f"kll_sketch_agg_double({number}, {size})", "kll_merge_agg_double({})"),
+    }
 
 
 def _inner_cuts(parts: int) -> str:

@@ -15,7 +15,8 @@ from trainyard.operators.curves import ScoreHistogram, every_step, metrics_with_
 from trainyard.operators.metric_export import DOCUMENT_COLUMNS, metric_documents
 from trainyard.operators.slicing import Slices, select_slice
 from trainyard.plans.training import load_model
-from trainyard.sources.example_reader import Examples, Files
+from trainyard.sources.example_files import Files
+from trainyard.sources.example_reader import Examples
 from trainyard.sources.publish import publish
 from trainyard.sources.result_store import ResultStore
 

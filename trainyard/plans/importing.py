@@ -13,13 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trainyard.execution import materialize, run_together
 from trainyard.operators.conformance import conform
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_reader import (
-    Examples,
-    Files,
-    damaged_files,
-    feature_rows,
-    scan_records,
-)
+from trainyard.sources.example_files import Files
+from trainyard.sources.example_reader import Examples, damaged_files, feature_rows, scan_records
 from trainyard.sources.publish import publish
 from trainyard.sources.tables import load_table, save_table
 

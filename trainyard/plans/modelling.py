@@ -17,8 +17,10 @@ from trainyard.plans.importing import describe
 from trainyard.plans.training import ModelFolder, Trainer, train_and_evaluate
 from trainyard.plans.transforming import fit_on_examples, write_transformed
 from trainyard.schema import FeatureSchema
+from trainyard.sources.example_files import Files
 from trainyard.sources.example_folder import ExampleFolder
-from trainyard.sources.example_reader import Examples, Files
+from trainyard.sources.example_reader import Examples
+from trainyard.sources.publish import is_published
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,11 @@ def build_model(
     """
     # The transform fills missing values, so eval may lack a feature that train always had.
     schema = schema.with_optional_scalars()
-    train, holdout = run_together(
-        spark,
-        Examples.read(spark, train_files, schema).materialized,
-        Examples.read(spark, eval_files, schema).materialized,
-    )
-    transform_folder = ModelFolder(model_folder).transform
-    transform = fit_on_examples(train, recipe.preprocessor, transform_folder, files=describe(train_files))
+    folder = ModelFolder(model_folder)
+    train, holdout = (Examples.read(spark, files, schema) for files in (train_files, eval_files))
+    if not is_published(spark, folder.export):
+        train, holdout = run_together(spark, train.materialized, holdout.materialized)
+    transform = fit_on_examples(train, recipe.preprocessor, folder.transform, files=describe(train_files))
 
     def model() -> ModelExport:
         rows = (transform.transform(examples.records([])) for examples in (train, holdout))

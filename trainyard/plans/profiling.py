@@ -23,7 +23,8 @@ from trainyard.operators.values import feature_values
 from trainyard.plans.importing import REJECTED, describe, report
 from trainyard.schema import FeatureSchema
 from trainyard.sources import files as storage
-from trainyard.sources.example_reader import Files, scan_records
+from trainyard.sources.example_files import Files
+from trainyard.sources.example_reader import scan_records
 from trainyard.sources.publish import is_published, publish
 from trainyard.sources.result_store import ResultStore
 from trainyard.sources.tables import load_table, save_table

@@ -20,7 +20,8 @@ from trainyard.plans.importing import report
 from trainyard.plans.transforming import INPUT_SCHEMA, OUTPUT_SCHEMA, digest, save_transform
 from trainyard.schema import FeatureSchema
 from trainyard.sources import files
-from trainyard.sources.example_reader import Examples, Files
+from trainyard.sources.example_files import Files
+from trainyard.sources.example_reader import Examples
 from trainyard.sources.publish import is_published, publish
 
 

@@ -15,9 +15,10 @@ from trainyard.models.transform import FeatureTransform
 from trainyard.operators.columns import to_example_columns
 from trainyard.plans.importing import describe, write_with_report
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_reader import ORIGIN, Examples, Files
+from trainyard.sources.example_files import Files
+from trainyard.sources.example_reader import ORIGIN, Examples
 from trainyard.sources.example_writer import write_shards
-from trainyard.sources.publish import deliver, publish
+from trainyard.sources.publish import deliver, is_delivered, is_published, publish
 
 INPUT_SCHEMA = "input_schema.json"
 OUTPUT_SCHEMA = "output_schema.json"
@@ -31,7 +32,7 @@ def fit_transform(
     transform_folder: str,
 ) -> FeatureTransform:
     """Fit a transform on example files and save it with its input and output schemas."""
-    examples = _decode_once(spark, files, schema_path)
+    examples = _open(spark, files, schema_path, finished=is_published(spark, transform_folder))
     return fit_on_examples(examples, preprocessor, transform_folder, files=describe(files))
 
 
@@ -43,7 +44,7 @@ def apply_transform(
     Returns the transformed examples, each with the place that it came from.
     """
     transform = load_stage(spark, transform_folder)
-    examples = _decode_once(spark, files, schema_path)
+    examples = _open(spark, files, schema_path, is_delivered(spark, *posixpath.split(output_prefix)))
     return write_transformed(examples, transform, output_prefix, files=describe(files))
 
 
@@ -56,7 +57,7 @@ def fit_and_apply_transform(
     transform_folder: str,
 ) -> DataFrame:
     """``fit_transform`` and ``apply_transform`` on the same files, which are decoded only once."""
-    examples = _decode_once(spark, files, schema_path)
+    examples = _open(spark, files, schema_path, is_delivered(spark, *posixpath.split(output_prefix)))
     transform = fit_on_examples(examples, preprocessor, transform_folder, files=describe(files))
     return write_transformed(examples, transform, output_prefix, files=describe(files))
 
@@ -97,9 +98,9 @@ def fit_on_examples(
     return load_stage(spark, folder)
 
 
-def transform_examples(examples: Examples, transform: FeatureTransform) -> DataFrame:
+def transform_records(records: DataFrame, transform: FeatureTransform) -> DataFrame:
     """The ``ORIGIN`` columns and the transform's outputs, in the types that example files hold."""
-    transformed = transform.transform(examples.records())
+    transformed = transform.transform(records)
     return to_example_columns(transformed.selectExpr(*ORIGIN, *map(quote, transform.outputs)), ORIGIN)
 
 
@@ -110,7 +111,7 @@ def write_transformed(
     folder, stem = posixpath.split(output_prefix)
     if not folder or not stem or stem.startswith(("_", ".")):
         raise ValueError(f"{output_prefix} must be a folder and the start of a visible file name")
-    transformed = transform_examples(examples, transform)
+    transformed = transform_records(examples.records(), transform)
 
     def write(draft: str) -> None:
         features = transformed.drop(*ORIGIN)
@@ -125,8 +126,10 @@ def digest(stage: JsonStage) -> str:
     return hashlib.sha256(json.dumps(stage.to_json()).encode()).hexdigest()[:16]
 
 
-def _decode_once(spark: SparkSession, files: Files, schema_path: str) -> Examples:
-    return Examples.read(spark, files, FeatureSchema.load(spark, schema_path)).materialized()
+def _open(spark: SparkSession, files: Files, schema_path: str, finished: bool) -> Examples:
+    """Decode once for all uses, but not at all for the rerun of a finished job."""
+    examples = Examples.read(spark, files, FeatureSchema.load(spark, schema_path))
+    return examples if finished else examples.materialized()
 
 
 def _save(transform: FeatureTransform, spark: SparkSession, folder: str) -> None:

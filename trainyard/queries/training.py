@@ -29,7 +29,7 @@ from trainyard.queries.datasets import project_trip_features
 from trainyard.queries.warehouse import Warehouse
 from trainyard.schema import FeatureSchema
 from trainyard.session import scratch_folder
-from trainyard.sources.example_reader import shard_pattern
+from trainyard.sources.example_files import shard_pattern
 
 
 def train_wide_deep(spark: SparkSession, folder: str) -> DataFrame:

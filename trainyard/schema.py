@@ -63,6 +63,10 @@ class Feature:
     def value_type(self) -> str:
         return "binary" if self.binary else VALUE_TYPES[self.kind]
 
+    @property
+    def column_type(self) -> str:
+        return self.value_type if self.scalar else f"array<{self.value_type}>"
+
 
 @dataclass(frozen=True, init=False)
 class FeatureSchema:

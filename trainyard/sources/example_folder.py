@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_reader import Examples, shard_pattern
+from trainyard.sources.example_files import shard_pattern
+from trainyard.sources.example_reader import Examples
 
 
 @dataclass(frozen=True)

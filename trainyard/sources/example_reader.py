@@ -1,8 +1,6 @@
 """Reading example files: gzip TFRecord files of Example messages.
 
-``files`` is either a path pattern, in which case a file's split is the name of its folder, or a
-DataFrame with file_path, split and optionally the content as file_bytes. Gzip cannot be split, so
-files are the unit of parallelism. Tasks only unpack bytes; the schema is applied in Spark SQL.
+Tasks only unpack bytes; the schema is applied in Spark SQL.
 
 A file is *damaged* if its compression, framing, a checksum or a payload is wrong. It then gives no
 records at all. A record that breaks the schema is a *misfit*. Neither stops a job.
@@ -10,76 +8,36 @@ records at all. A record that breaks the schema is a *misfit*. Neither stops a j
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
 from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import materialize, spread
+from trainyard.execution import materialize
 from trainyard.functions.syntax import quote, string_literal
 from trainyard.operators.conformance import first_violation, typed_value, violation
 from trainyard.schema import BYTES, VALUE_TYPES, FeatureSchema
-from trainyard.sources import files as storage
-from trainyard.sources.formats import file_access, tfrecord
+from trainyard.sources.example_files import Files, scan_files
+from trainyard.sources.formats import tfrecord
 from trainyard.sources.formats.example_scan import ExampleScan, all_features, named_features
 
-Files = str | DataFrame
-
 ORIGIN = ("file_path", "record_no", "split")
 
-_ENVELOPE = "file_path string, split string, record_no bigint, payload_bytes bigint, fault string"
 _ANY_FEATURE = (
     "struct<feature: string, kind: string, "
     "int_values: array<bigint>, float_values: array<float>, bytes_values: array<binary>>"
 )
 
 
-def shard_pattern(folder: str) -> str:
-    return f"{folder}/*{tfrecord.SUFFIX}"
-
-
-def list_example_files(spark: SparkSession, files: Files) -> DataFrame:
-    """The files as a DataFrame whose partitions are even shares of the work."""
-    if isinstance(files, DataFrame):
-        content = ["file_bytes"] if "file_bytes" in files.columns else []
-        return spread(files.select("file_path", "split", *content))
-    paths = spark.read.format("binaryFile").load(files).select("path")
-    if empty := _files_of_no_bytes(spark, files):
-        paths = paths.union(spark.createDataFrame(pa.table({"path": empty})))
-    return paths.selectExpr("path AS file_path", "element_at(split(path, '/'), -2) AS split")
-
-
-def _files_of_no_bytes(spark: SparkSession, pattern: str) -> list[str]:
-    """Spark's file scans skip these silently, but they are damaged and must be reported."""
-    folder_pattern, name_pattern = posixpath.split(pattern)
-    found = []
-    for folder in storage.matching_folders(spark, folder_pattern or "."):
-        system, inner_path = file_access.locate(folder)
-        found += [
-            f"{folder}/{file.base_name}"
-            for file in system.get_file_info(FileSelector(inner_path))
-            if file.size == 0
-            and fnmatchcase(file.base_name, name_pattern)
-            and not file.base_name.startswith(("_", "."))
-        ]
-    return found
-
-
 def scan_records(spark: SparkSession, files: Files) -> DataFrame:
     """Read without a schema.
 
     Gives a row per record of the undamaged files, with the array ``features``, and a closing row
     per file, which has no record_no and names the file's ``fault`` if it is damaged.
     """
-    return list_example_files(spark, files).mapInArrow(
-        ExampleScan(all_features), f"{_ENVELOPE}, features array<{_ANY_FEATURE}>"
-    )
+    return scan_files(spark, files, ExampleScan(all_features), f"array<{_ANY_FEATURE}>")
 
 
 def feature_rows(scanned: DataFrame) -> DataFrame:
@@ -100,7 +58,7 @@ class Examples:
 
     @classmethod
     def read(cls, spark: SparkSession, files: Files, schema: FeatureSchema) -> Examples:
-        return cls(_decode(list_example_files(spark, files), schema, keep_damaged=False), schema)
+        return cls(_decode(spark, files, schema, keep_damaged=False), schema)
 
     def materialized(self) -> Examples:
         """Decode now and only once, for jobs that use the result several times."""
@@ -117,12 +75,18 @@ class Examples:
         return faulty.selectExpr(*ORIGIN, "fault.violation AS fault", "fault.feature")
 
 
+def no_records(spark: SparkSession, schema: FeatureSchema) -> DataFrame:
+    """An empty table with the columns of ``Examples.records``."""
+    features = ", ".join(f"{quote(feature.name)} {feature.column_type}" for feature in schema)
+    return spark.createDataFrame([], f"file_path string, record_no bigint, split string, {features}")
+
+
 def verify_files(spark: SparkSession, files: Files, schema: FeatureSchema) -> DataFrame:
     """One row per file: its first fault or 'ok', and what it holds before that fault.
 
     Nothing that comes out of a broken gzip stream can be trusted, so its counts are 0.
     """
-    rows = _decode(list_example_files(spark, files), schema, keep_damaged=True)
+    rows = _decode(spark, files, schema, keep_damaged=True)
     totals = rows.groupBy("file_path", "split").agg(
         F.expr("coalesce(max(nvl2(record_no, NULL, fault.violation)), 'ok') AS status"),
         F.expr("count(record_no) AS good_records"),
@@ -137,15 +101,13 @@ def verify_files(spark: SparkSession, files: Files, schema: FeatureSchema) -> Da
     )
 
 
-def _decode(files: DataFrame, schema: FeatureSchema, keep_damaged: bool) -> DataFrame:
+def _decode(spark: SparkSession, files: Files, schema: FeatureSchema, keep_damaged: bool) -> DataFrame:
     if not schema:
         raise ValueError("the schema has no features")
     stored_types = {**VALUE_TYPES, BYTES: "binary"}
     lists = ", ".join(f"{quote(f.name)}: array<{stored_types[f.kind]}>" for f in schema)
-    scanned = files.mapInArrow(
-        ExampleScan(partial(named_features, {f.name: f.kind for f in schema}), keep_damaged),
-        f"{_ENVELOPE}, features struct<lists: struct<{lists}>, wrong_kind: string>",
-    )
+    scan = ExampleScan(partial(named_features, {f.name: f.kind for f in schema}), keep_damaged)
+    scanned = scan_files(spark, files, scan, f"struct<lists: struct<{lists}>, wrong_kind: string>")
     prefix = "features.lists."
     values = ", ".join(f"{string_literal(f.name)}, {typed_value(f, prefix)}" for f in schema)
     # array_compact keeps this projection out of whole-stage code generation, which would put the

@@ -68,6 +68,7 @@ def _write(rows: DataFrame, folder: str, targets: Mapping[str, str]) -> dict[str
     records = Counter()
     with files.work_folder(spark, folder) as drafts:
         write = partial(_write_partition, targets, drafts)
+        # Like Spark's own writers, each task reports back one small row per file.
         for shard in rows.mapInArrow(write, "target string, records bigint").collect():
             records[shard.target] += shard.records
     # An empty shard lets the usual file pattern match a split that has no rows.

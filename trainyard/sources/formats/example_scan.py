@@ -7,6 +7,7 @@ memory is bounded whatever their size.
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -20,6 +21,12 @@ from trainyard.sources.formats.example_decoder import Entries, decode_examples
 from trainyard.sources.formats.example_encoder import BYTES_LIST, FLOAT_LIST, INT_LIST
 from trainyard.sources.formats.tfrecord import Piece
 
+SCAN_COLUMNS = (
+    "file_path string, split string, record_no bigint, payload_bytes bigint, "
+    "fault string, good_records bigint"
+)
+BLOCK_COLUMNS = "file_path string, split string, file_bytes binary, first_record bigint, fault string"
+
 # The name of each kind of list, at the position of its field number.
 _KINDS = ("none", "bytes", "float", "int")
 
@@ -82,6 +89,24 @@ class _File:
         with stream:
             yield from tfrecord.read_pieces(stream, piece_bytes)
 
+    def block(self, records: bytes, fault: str | None = None) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "file_path": [self.path],
+                "split": pa.array([self.split], pa.string()),
+                "file_bytes": [gzip.compress(records, compresslevel=0, mtime=0)],
+                "first_record": [self.records],
+                "fault": pa.array([fault], pa.string()),
+            }
+        )
+
+
+def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[_File]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            start = row.get("first_record", 0), row.get("fault")
+            yield _File(row["file_path"], row["split"], row.get("file_bytes"), *start)
+
 
 @dataclass(frozen=True)
 class ExampleScan:
@@ -99,22 +124,28 @@ class ExampleScan:
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         small, small_bytes = [], 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                file = _File(row["file_path"], row["split"], row.get("file_bytes"))
-                pieces = file.pieces(self.piece_bytes)
-                first = next(pieces)
-                if not first.last:
-                    yield from self._large_file(file, chain([first], pieces))
-                    continue
-                small.append((file, first))
-                small_bytes += len(first.data)
-                if small_bytes >= self.piece_bytes:
-                    yield from self._small_files(small)
-                    small, small_bytes = [], 0
+        for file in _files(batches):
+            pieces = file.pieces(self.piece_bytes)
+            first = next(pieces)
+            if not first.last:
+                yield from self._large_file(file, chain([first], pieces))
+                continue
+            small.append((file, first))
+            small_bytes += len(first.data)
+            if small_bytes >= self.piece_bytes:
+                yield from self._small_files(small)
+                small, small_bytes = [], 0
         if small:
             yield from self._small_files(small)
 
+    def cut_into_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Map files to small files of whole records, and an empty one with any fault at the end."""
+        for file in _files(batches):
+            for piece in file.pieces(self.piece_bytes):
+                yield file.block(piece.data)
+                file.records += len(piece.record_sizes)
+            yield file.block(b"", piece.fault)
+
     def _small_files(self, whole: list[tuple[_File, Piece]]) -> Iterator[pa.RecordBatch]:
         records = self._decode(whole)
         yield records
@@ -175,6 +206,7 @@ class ExampleScan:
                 "record_no": record_no,
                 "payload_bytes": ends - starts,
                 "fault": pa.nulls(len(heads), pa.string()),
+                "good_records": pa.nulls(len(heads), pa.int64()),
                 "features": self.shape(entries, len(heads)),
             }
         )
@@ -182,5 +214,8 @@ class ExampleScan:
 
 
 def _closing_rows(files: list[_File], schema: pa.Schema) -> pa.RecordBatch:
-    rows = [{"file_path": file.path, "split": file.split, "fault": file.fault} for file in files]
+    rows = [
+        {"file_path": file.path, "split": file.split, "fault": file.fault, "good_records": file.records}
+        for file in files
+    ]
     return pa.RecordBatch.from_pylist(rows, schema)

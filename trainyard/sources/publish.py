@@ -67,12 +67,21 @@ def deliver(
     The delivery is first published out of sight. Its files then move to the same subfolders of
     ``folder``, renamed from ``part*`` to ``name*``; a rerun only moves those that are left.
     """
-    held = f"{folder}/_deliveries/{name}"
+    held = _holding_folder(folder, name)
     result = publish(spark, held, write, settings)
     _move_parts(spark, held, folder, name)
     return result
 
 
+def is_delivered(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the files of a delivery are all written, though maybe not yet all moved."""
+    return is_published(spark, _holding_folder(folder, name))
+
+
+def _holding_folder(folder: str, name: str) -> str:
+    return f"{folder}/_deliveries/{name}"
+
+
 def _move_parts(spark: SparkSession, source: str, target: str, name: str) -> None:
     files.make_folder(spark, target)
     for child, is_folder in files.children(spark, source).items():

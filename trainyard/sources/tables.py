@@ -30,8 +30,8 @@ def declare_table(df: DataFrame, folder: str) -> None:
 
 
 def save_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet into a new folder."""
-    declare_table(df, folder)
+    """Write Parquet with declared columns into a folder that holds no table yet."""
+    files.write_bytes(df.sparkSession, f"{folder}/{_COLUMNS}", df.schema.json().encode())
     df.write.mode("append").partitionBy(*partition_by).parquet(folder)
 
 

@@ -10,9 +10,9 @@ from trainyard.operators.sampling import EVAL, TRAIN, HashSplit
 from trainyard.operators.shuffling import shuffle_rows
 from trainyard.plans.dataset import sample_examples
 from trainyard.plans.importing import write_with_report
-from trainyard.plans.transforming import transform_examples
+from trainyard.plans.transforming import transform_records
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_reader import Examples
+from trainyard.sources.example_reader import Examples, no_records
 from trainyard.sources.example_writer import write_split_shards
 from trainyard.sources.tables import declare_table, save_table
 from trainyard.streaming.sinks import append_files
@@ -45,9 +45,8 @@ def stream_transformed(
 
     def write(batch: DataFrame, draft: str) -> None:
         examples = Examples.read(batch.sparkSession, batch, schema).materialized()
-        rows = transform_examples(examples, transform)
+        rows = transform_records(examples.records(), transform)
         write_with_report(lambda: save_table(rows, draft, ["split"]), examples.rejected(), draft)
 
-    planned = transform_examples(Examples.read(spark, arriving_files, schema), transform)
-    declare_table(planned, output_folder)
+    declare_table(transform_records(no_records(spark, schema), transform), output_folder)
     return append_files(arriving_files, output_folder, write, interval)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trainyard.execution import broadcast_if_small
 from trainyard.plans.scoring import SCORES
 from trainyard.plans.training import load_model
 from trainyard.sources.tables import declare_table, load_table, save_table
@@ -19,7 +20,7 @@ def stream_scores(
 
     A retry repeats its request and the model is frozen, so an upsert only has to insert unknown
     keys. The table itself tells which are known: a retry may come any time later without the
-    stream keeping state. Only the part of the table within the batch's range of keys is read.
+    stream keeping state. Of the table, only the keys in the batch's range are read, unshuffled.
     """
     export = load_model(requests.sparkSession, model_folder)
 
@@ -31,7 +32,9 @@ def stream_scores(
         known = load_table(batch.sparkSession, output_folder).select(key)
         if not known.isEmpty():
             low, high = batch.agg(F.min(key), F.max(key)).first()
-            fresh = fresh.join(known.where(F.col(key).between(low, high)), key, "left_anti")
+            keys = broadcast_if_small(batch.select(key).distinct())
+            retried = known.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
+            fresh = fresh.join(retried, key, "left_anti")
         save_table(fresh, draft)
 
     declare_table(scores(requests), output_folder)
