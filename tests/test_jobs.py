@@ -20,7 +20,7 @@ from trainyard.plans.evaluation import EvaluationStore
 from trainyard.plans.importing import import_examples, load_rejected
 from trainyard.plans.profiling import PeriodProfiles, profile_examples
 from trainyard.plans.tabular import prepare_births
-from trainyard.plans.training import Trainer, train_and_evaluate
+from trainyard.plans.training import Trainer, load_model, train_and_evaluate
 from trainyard.plans.transforming import OUTPUT_SCHEMA, apply_transform, fit_and_apply_transform
 from trainyard.presets import trips
 from trainyard.queries.datasets import project_trip_features
@@ -216,3 +216,20 @@ def test_the_command_line_runs_the_jobs_one_by_one(spark, data_folder, folder, c
     printed = capsys.readouterr().out
     assert "ok|" in printed and "Overall|" in printed
     assert load_table(spark, f"{folder}/scores").count() == spark.read.parquet(str(requests)).count()
+
+
+def test_the_recipe_in_the_readme_runs(spark, folder):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    spark.range(3000).selectExpr(
+        "id DIV 2 AS order_id",
+        "id * 1.5D AS price",
+        "id % 50 AS quantity",
+        "if(id % 3 = 0, 'open', 'shipped') AS status",
+        "if(id % 50 >= 40, 'R', 'N') AS flag",
+    ).createTempView("order_lines")
+    names = {"spark": spark, "base_folder": folder}
+    exec(readme.split("```python")[1].split("```")[0], names)
+    by_status = names["evaluation"].metrics("status").collect()
+    assert sorted(row.slice_value for row in by_status if row.auc > 0.95) == ["open", "shipped"]
+    unlabelled = spark.table("order_lines").drop("flag")
+    assert load_model(spark, f"{folder}/models/returns").score(unlabelled).first().prediction == 0

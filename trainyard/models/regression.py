@@ -7,12 +7,11 @@ from typing import Any
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasRegParam
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trainyard.functions.numeric import is_finite
 from trainyard.functions.syntax import double_literal, quote
 from trainyard.models.persistence import JsonStage
 
@@ -41,10 +40,10 @@ class LinearModel(Model, JsonStage):
 
 
 class LeastSquares(Estimator, HasRegParam):
-    """Linear regression on plain columns, by Spark's normal equation solver.
+    """Minimises the mean squared error plus ``regParam`` times the squared coefficients.
 
-    Without a penalty, constant or dependent features have many best fits. Spark would quietly pick
-    one of them; this fails instead.
+    One aggregation gives the means and covariances that decide the fit. Without a penalty, constant
+    or dependent features have many best fits; Spark's own estimator would quietly pick one.
     """
 
     def __init__(self, features: Sequence[str], label: str, **params: Any):
@@ -55,25 +54,26 @@ class LeastSquares(Estimator, HasRegParam):
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        columns = [f"double({quote(name)})" for name in self.features]
-        if not self.getRegParam():
-            _require_independent(dataset, columns)
-        rows = dataset.select(
-            array_to_vector(F.expr(f"array({', '.join(columns)})")).alias("features"),
-            F.expr(quote(self.label)).alias("label"),
+        columns = [quote(name) for name in (*self.features, self.label)]
+        means, cells = (
+            dataset.where(" AND ".join(map(is_finite, columns)))
+            .selectExpr(
+                f"array({', '.join(f'avg({a})' for a in columns)})",
+                f"array({', '.join(f'covar_pop({a}, {b})' for a in columns[:-1] for b in columns)})",
+            )
+            .first()
         )
-        fitted = LinearRegression(solver="normal", regParam=self.getRegParam()).fit(rows)
-        coefficients = fitted.coefficients.toArray().tolist()
-        return LinearModel(dict(zip(self.features, coefficients)), fitted.intercept)
-
-
-def _require_independent(df: DataFrame, columns: list[str]) -> None:
-    cells = ", ".join(f"covar_pop({a}, {b})" for a in columns for b in columns)
-    ((flat,),) = df.selectExpr(f"array({cells})").collect()
-    covariance = np.array(flat, float).reshape(len(columns), -1)
-    deviations = np.sqrt(covariance.diagonal())
-    if (deviations > 0).all():
-        correlation = covariance / np.outer(deviations, deviations)
-        if np.linalg.eigvalsh(correlation)[0] > _DEPENDENCE_TOLERANCE:
-            return
-    raise ValueError("the training rows do not determine the model")
+        covariances = np.array(cells, float).reshape(-1, len(columns))
+        system = covariances[:, :-1] + self.getRegParam() * np.eye(len(self.features))
+        if not _has_one_solution(system):
+            raise ValueError("the training rows do not determine the model")
+        coefficients = np.linalg.solve(system, covariances[:, -1])
+        intercept = float(means[-1] - coefficients @ means[:-1])
+        return LinearModel(dict(zip(self.features, coefficients.tolist())), intercept)
+
+
+def _has_one_solution(covariances: np.ndarray) -> bool:
+    deviations = np.sqrt(covariances.diagonal())
+    if not (deviations > 0).all():
+        return False
+    return np.linalg.eigvalsh(covariances / np.outer(deviations, deviations))[0] > _DEPENDENCE_TOLERANCE

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from trainyard.execution import materialize
 from trainyard.functions.syntax import quote
 from trainyard.models.inputs import ModelInputs
 from trainyard.models.network import Network
+from trainyard.models.packing import pack_rows, unpack_rows
 from trainyard.operators.shuffling import shuffle_rows
 
 _UPDATE = "shard bigint, rows bigint, total binary"
@@ -58,7 +58,7 @@ class TrainingState:
 
 @dataclass(frozen=True)
 class Shards:
-    """Training rows as slots, dense inputs and label, stored in even, mixed partitions."""
+    """Training rows as slots, dense inputs and label, packed in even, mixed partitions."""
 
     rows: DataFrame
     count: int
@@ -75,7 +75,7 @@ class Shards:
         rows = usable.selectExpr(*(f"float({sql}) AS _{n}" for n, sql in enumerate(columns)))
         at_most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         count = max(at_least, min(at_most, math.ceil(size / block_rows)))
-        return cls(materialize(shuffle_rows(rows, count)), count)
+        return cls(pack_rows(shuffle_rows(rows, count)), count)
 
 
 def train_pass(
@@ -110,9 +110,9 @@ def _train_shard(
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[np.ndarray]:
     parts, size = [], 0
-    for batch in batches:
-        parts.append(np.column_stack([column.to_numpy() for column in batch.columns]))
-        size += len(batch)
+    for matrix in unpack_rows(batches):
+        parts.append(matrix)
+        size += len(matrix)
         if size >= block_rows:
             yield np.concatenate(parts)
             parts, size = [], 0

@@ -13,9 +13,9 @@ from pyspark.ml.param.shared import HasMaxIter, HasRegParam, HasTol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.execution import materialize
 from trainyard.models.inputs import ModelInputs
 from trainyard.models.network import Network
+from trainyard.models.packing import pack_rows, unpack_rows
 from trainyard.models.wide_deep import WideDeepModel
 
 # The curvature matrix has this many rows and columns at most: 128 MB.
@@ -42,9 +42,9 @@ class WideClassifier(Estimator, HasRegParam, HasMaxIter, HasTol):
             raise ValueError("one-hot inputs have no single optimum without a penalty")
         # The bias is one more slot, which is active in every row.
         bias, size = self.inputs.slot_count, self.inputs.slot_count + 1
-        slots = (f"int({slot}) AS _{n}" for n, slot in enumerate([*self.inputs.slots(), bias]))
+        columns = [*self.inputs.slots(), bias, self.inputs.checked_label()]
         labelled = dataset.where(self.inputs.is_trainable())
-        rows = materialize(labelled.selectExpr(*slots, f"{self.inputs.checked_label()} AS label"))
+        rows = pack_rows(labelled.selectExpr(*(f"int({sql}) AS _{n}" for n, sql in enumerate(columns))))
         penalty = np.append(np.full(bias, self.getRegParam()), 0.0)
 
         weights, step, lowest = np.zeros(size), np.zeros(size), np.inf
@@ -88,8 +88,8 @@ def _sum_partition(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
     size = len(weights)
     sums = np.zeros((size + 2, size))
     flat = sums.ravel()
-    for batch in batches:
-        *slots, labels = (column.to_numpy() for column in batch.columns)
+    for matrix in unpack_rows(batches):
+        *slots, labels = matrix.T.astype(np.intp, order="C")
         logits = sum(weights[slot] for slot in slots)
         chance = 0.5 + 0.5 * np.tanh(0.5 * logits)
         variance = chance * (1 - chance)
