@@ -17,12 +17,12 @@ from trainyard.operators.metrics import regression_metrics
 from trainyard.plans import modelling
 from trainyard.plans.dataset import generate_examples
 from trainyard.plans.evaluation import EvaluationStore
-from trainyard.plans.importing import import_examples, load_rejected
+from trainyard.plans.importing import import_examples
 from trainyard.plans.profiling import PeriodProfiles, profile_examples
-from trainyard.plans.tabular import prepare_births
+from trainyard.plans.reports import load_rejected
 from trainyard.plans.training import Trainer, load_model, train_and_evaluate
 from trainyard.plans.transforming import OUTPUT_SCHEMA, apply_transform, fit_and_apply_transform
-from trainyard.presets import trips
+from trainyard.presets import births, trips
 from trainyard.queries.datasets import project_trip_features
 from trainyard.schema import BYTES, FLOAT, INT, Feature, FeatureSchema
 from trainyard.sources.tables import load_table
@@ -152,7 +152,7 @@ def test_profiling_a_period_again_replaces_only_that_period(spark, folder):
 
 def test_an_unknown_birth_split_is_rejected(spark, folder):
     with pytest.raises(ValueError, match="splits must be among"):
-        prepare_births(spark.range(1), folder, ["train", "validation"])
+        births.prepare_births(spark.range(1), folder, ["train", "validation"])
 
 
 def test_the_trainer_takes_any_spark_estimator(spark, folder):

@@ -12,7 +12,7 @@ from trainyard.operators.metrics import slice_metrics, usable_predictions
 from trainyard.operators.moments import moments
 from trainyard.operators.sampling import HashSplit
 from trainyard.operators.values import feature_values
-from trainyard.plans.importing import load_rejected
+from trainyard.plans.reports import load_rejected
 from trainyard.plans.training import export_model
 from trainyard.plans.transforming import save_transform
 from trainyard.presets import trips

@@ -17,11 +17,10 @@ from trainyard.plans import (
     modelling,
     profiling,
     scoring,
-    tabular,
     training,
     transforming,
 )
-from trainyard.presets import trips
+from trainyard.presets import births, trips
 from trainyard.schema import FeatureSchema
 from trainyard.session import build_session
 from trainyard.sources.example_reader import verify_files
@@ -119,7 +118,7 @@ def build_all(spark, source, dataset_id, model_id, base, rate=1.0, recipe=TIP_RE
 
 def prepare_births(spark, table, output, limit=0):
     """Write the valid birth records as CSV splits; a limit above 0 caps each split."""
-    tabular.prepare_births(read_table(spark, table), output, limit=limit or None)
+    births.prepare_births(read_table(spark, table), output, limit=limit or None)
 
 
 JOBS: tuple[Callable[..., None], ...] = (

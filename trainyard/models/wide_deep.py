@@ -98,6 +98,7 @@ class WideDeepClassifier(Estimator):
         self.inputs = inputs
         self.warm_start = warm_start
         self._setDefault(
+            # Four layers that shrink from 100 units by a factor of about 0.7.
             hiddenUnits=[100, 70, 48, 34],
             passes=3,
             batchSize=40,

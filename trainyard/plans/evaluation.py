@@ -22,6 +22,8 @@ from trainyard.sources.result_store import ResultStore
 
 MODEL_ID = "model_id"
 
+_GRID_OF_PLOT = {"curves": "step", "calibration": "bucket"}
+
 
 class EvaluationStore:
     """Sliced results by model. Evaluating a model again replaces its own results only.
@@ -37,20 +39,15 @@ class EvaluationStore:
         self,
         predictions: DataFrame,
         slices: Slices,
-        plots: bool = True,
+        plots: Sequence[str] = ("curves", "calibration"),
         rejected: DataFrame | None = None,
     ) -> None:
-        """Save the results of every ``model_id`` in ``predictions``, which are read once."""
+        """Save the metrics and ``plots`` of every model_id in ``predictions``, which are read once."""
+        grids = ["area_step", *(_GRID_OF_PLOT[plot] for plot in plots)]
+        histogram = ScoreHistogram.of(predictions, slices, [MODEL_ID], grids)
         if plots:
-            histogram = ScoreHistogram.of(predictions, slices, [MODEL_ID])
             histogram = replace(histogram, rows=materialize(histogram.rows))
-            tables = {
-                "metrics": histogram.metrics(),
-                "curves": histogram.curves(),
-                "calibration": histogram.calibration(),
-            }
-        else:
-            tables = {"metrics": metrics_with_areas(predictions, slices, [MODEL_ID])}
+        tables = {name: getattr(histogram, name)() for name in ("metrics", *plots)}
         self._store.save(tables if rejected is None else {**tables, "rejected": rejected})
 
     def holds(self, model_id: str) -> bool:

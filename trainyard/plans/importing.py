@@ -1,39 +1,20 @@
-"""Jobs that turn example files or list-valued tables into plain tables.
-
-Like all jobs that read example files, they list what they could not use in the Parquet table
-``_rejected`` inside their output.
-"""
+"""Jobs that turn example files or list-valued tables into plain tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trainyard.execution import materialize, run_together
+from trainyard.execution import materialize
 from trainyard.operators.conformance import conform
+from trainyard.plans.reports import publish_report, write_with_report
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_files import Files
+from trainyard.sources.example_files import Files, describe
 from trainyard.sources.example_reader import Examples, damaged_files, feature_rows, scan_records
 from trainyard.sources.publish import publish
 from trainyard.sources.tables import load_table, save_table
 
-REJECTED = "_rejected"
-
-
-def describe(files: Files) -> str:
-    """The input of a job, as it is noted among the settings of its output."""
-    return files if isinstance(files, str) else "a table of files"
-
-
-def write_with_report(write: Callable[[], object], rejected: DataFrame, folder: str) -> None:
-    """Write a job's result and, beside it, the report of what was left out."""
-    run_together(rejected.sparkSession, write, lambda: save_table(rejected, f"{folder}/{REJECTED}"))
-
-
-def load_rejected(spark: SparkSession, output_folder: str) -> DataFrame:
-    return load_table(spark, f"{output_folder}/{REJECTED}")
-
 
 def import_examples(
     spark: SparkSession, files: Files, schema_path: str, output_folder: str
@@ -53,7 +34,7 @@ def import_examples(
 def inspect_examples(spark: SparkSession, files: Files, report_folder: str) -> DataFrame:
     """Open example files of unknown schema as one row per record and feature."""
     scanned = materialize(scan_records(spark, files))
-    report(damaged_files(scanned), report_folder, files=describe(files))
+    publish_report(damaged_files(scanned), report_folder, files=describe(files))
     return feature_rows(scanned)
 
 
@@ -62,10 +43,5 @@ def conform_examples(
 ) -> DataFrame:
     """The examples that meet ``schema`` as dense columns; the others go to the report."""
     accepted, set_aside = conform(examples, schema, keep)
-    report(set_aside, report_folder, schema=schema.to_json())
+    publish_report(set_aside, report_folder, schema=schema.to_json())
     return accepted
-
-
-def report(rejected: DataFrame, folder: str, **settings: object) -> None:
-    """Publish a folder that holds only a report."""
-    publish(rejected.sparkSession, folder, lambda d: save_table(rejected, f"{d}/{REJECTED}"), settings)

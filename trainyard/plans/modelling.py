@@ -13,11 +13,10 @@ from trainyard.operators.sampling import EVAL, TRAIN
 from trainyard.operators.slicing import Slices
 from trainyard.plans.dataset import build_dataset
 from trainyard.plans.evaluation import EvaluationStore, evaluate_examples, model_id_of
-from trainyard.plans.importing import describe
-from trainyard.plans.training import ModelFolder, Trainer, train_and_evaluate
+from trainyard.plans.training import ModelFolder, Trainer, measure_model, train_model
 from trainyard.plans.transforming import fit_on_examples, write_transformed
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_files import Files
+from trainyard.sources.example_files import Files, describe
 from trainyard.sources.example_folder import ExampleFolder
 from trainyard.sources.example_reader import Examples
 from trainyard.sources.publish import is_published
@@ -54,21 +53,20 @@ def build_model(
         train, holdout = run_together(spark, train.materialized, holdout.materialized)
     transform = fit_on_examples(train, recipe.preprocessor, folder.transform, files=describe(train_files))
 
-    def model() -> ModelExport:
-        rows = (transform.transform(examples.records([])) for examples in (train, holdout))
-        export = train_and_evaluate(*rows, transform, recipe.trainer, model_folder, schema)
-        if evaluation_folder:
-            store, model_id = EvaluationStore(spark, evaluation_folder), model_id_of(model_folder)
-            if not store.holds(model_id):
-                evaluate_examples(export, model_id, holdout, recipe.slices, store)
-        return export
-
+    train_rows, eval_rows = (transform.transform(examples.records([])) for examples in (train, holdout))
     export, *_ = run_together(
         spark,
-        model,
+        lambda: train_model(train_rows, transform, recipe.trainer, model_folder, schema),
         lambda: write_transformed(train, transform, f"{model_folder}/transformed/{TRAIN}/part"),
         lambda: write_transformed(holdout, transform, f"{model_folder}/transformed/{EVAL}/part"),
     )
+
+    measurements = [lambda: measure_model(export, eval_rows, recipe.trainer, model_folder)]
+    if evaluation_folder:
+        store, model_id = EvaluationStore(spark, evaluation_folder), model_id_of(model_folder)
+        if not store.holds(model_id):
+            measurements.append(lambda: evaluate_examples(export, model_id, holdout, recipe.slices, store))
+    run_together(spark, *measurements)
     return export
 
 

@@ -20,10 +20,10 @@ from trainyard.operators.schema_inference import (
     to_schema,
 )
 from trainyard.operators.values import feature_values
-from trainyard.plans.importing import REJECTED, describe, report
+from trainyard.plans.reports import publish_report, save_rejected
 from trainyard.schema import FeatureSchema
 from trainyard.sources import files as storage
-from trainyard.sources.example_files import Files
+from trainyard.sources.example_files import Files, describe
 from trainyard.sources.example_reader import scan_records
 from trainyard.sources.publish import is_published, publish
 from trainyard.sources.result_store import ResultStore
@@ -69,7 +69,7 @@ def profile_examples(spark: SparkSession, files: Files, output_folder: str) -> S
             spark,
             save_numbers,
             saving("top_values", profile.top_values()),
-            lambda: save_table(profile.damaged_files(), f"{draft}/{REJECTED}"),
+            lambda: save_rejected(profile.damaged_files(), draft),
             lambda: _save_schemas(profile.inferred_features(), draft),
         )
 
@@ -80,7 +80,7 @@ def profile_examples(spark: SparkSession, files: Files, output_folder: str) -> S
 def summarise_schema(spark: SparkSession, files: Files, report_folder: str) -> DataFrame:
     """Type, presence, valency and domain of each feature in example files, without statistics."""
     profile = ExampleProfile(scan_records(spark, files), with_numbers=False)
-    report(profile.damaged_files(), report_folder, files=describe(files))
+    publish_report(profile.damaged_files(), report_folder, files=describe(files))
     return profile.inferred_features().selectExpr(
         "split", "feature", "feature_type", "presence", "valency", "array_join(domain, ', ') AS domain"
     )

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.functions.syntax import quote
-from trainyard.plans.importing import describe, write_with_report
+from trainyard.plans.reports import write_with_report
 from trainyard.plans.training import load_model
-from trainyard.sources.example_files import Files
+from trainyard.sources.example_files import Files, describe
 from trainyard.sources.example_reader import Examples
 from trainyard.sources.publish import publish
 from trainyard.sources.tables import load_table, save_table

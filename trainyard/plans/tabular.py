@@ -1,4 +1,4 @@
-"""The tabular job: prepared splits as CSV files for tools that read nothing else."""
+"""The tabular job: prepared splits as CSV files, for tools that read nothing else."""
 
 from __future__ import annotations
 
@@ -6,25 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trainyard.presets import births
 from trainyard.sources.csv_shards import write_split_csv
 from trainyard.sources.publish import publish
 
 
-def prepare_births(
-    records: DataFrame,
-    output_folder: str,
-    splits: Sequence[str] = births.SPLITS,
-    limit: int | None = None,
-) -> None:
-    """Filter birth records, split them by year, decode their codes and write CSV shards.
+def export_csv(table: DataFrame, output_folder: str, splits: Sequence[str], **settings: object) -> None:
+    """Write a table that has a ``split`` column as headerless CSV shards, a folder per split.
 
-    All splits come from one scan, without a shuffle. ``limit`` caps each split for a trial run.
+    All splits come from one scan, without a shuffle.
     """
-    prepared = births.decoded(births.valid_splits(records, splits, limit))
     publish(
-        records.sparkSession,
+        table.sparkSession,
         output_folder,
-        lambda draft: write_split_csv(prepared, draft, splits),
-        {"splits": splits, "limit": limit},
+        lambda draft: write_split_csv(table, draft, splits),
+        {"columns": table.dtypes, "splits": splits, **settings},
     )

@@ -9,14 +9,14 @@ from typing import Any
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from trainyard.execution import run_together
+from trainyard.execution import collect_small, run_together
 from trainyard.models.export import ModelExport
 from trainyard.models.persistence import load_stage
 from trainyard.models.transform import FeatureTransform
 from trainyard.models.wide_deep import WideDeepClassifier, WideDeepModel
 from trainyard.operators.curves import classifier_metrics
 from trainyard.operators.metric_export import metric_documents
-from trainyard.plans.importing import report
+from trainyard.plans.reports import publish_report
 from trainyard.plans.transforming import INPUT_SCHEMA, OUTPUT_SCHEMA, digest, save_transform
 from trainyard.schema import FeatureSchema
 from trainyard.sources import files
@@ -84,7 +84,7 @@ def train_on_files(
     train, holdout = run_together(
         spark, *(Examples.read(spark, own, schema).materialized for own in (train_files, eval_files))
     )
-    report(train.rejected().union(holdout.rejected()), f"{model_folder}/inputs")
+    publish_report(train.rejected().union(holdout.rejected()), f"{model_folder}/inputs")
     rows, transform = (train.records([]), holdout.records([])), load_stage(spark, transform_folder)
     return train_and_evaluate(*rows, transform, trainer, model_folder, raw_schema)
 
@@ -97,11 +97,9 @@ def train_and_evaluate(
     model_folder: str,
     schema: FeatureSchema = FeatureSchema(),
 ) -> ModelExport:
-    """``train_model``, then measure the reloaded export on ``holdout`` and write metrics.json."""
-    spark, path = train.sparkSession, ModelFolder(model_folder).metrics
+    """``train_model``, then ``measure_model`` on ``holdout``."""
     export = train_model(train, transform, trainer, model_folder, schema)
-    if not files.exists(spark, path):
-        _write_metrics(trainer.measure(export.predictions_of_transformed(holdout)), trainer, model_folder)
+    measure_model(export, holdout, trainer, model_folder)
     return export
 
 
@@ -123,10 +121,21 @@ def train_model(
         model = estimator.fit(train)
         ModelExport(transform, model, trainer.label, schema, trainer.outcomes).save(spark, draft)
 
-    publish(spark, folder.export, write, _plain_params(estimator))
+    publish(spark, folder.export, write, _run_settings(estimator))
     return ModelExport.load(spark, folder.export)
 
 
+def measure_model(export: ModelExport, holdout: DataFrame, trainer: Trainer, model_folder: str) -> None:
+    """Write the export's metrics on transformed ``holdout`` rows to metrics.json, unless that is done."""
+    spark, path = holdout.sparkSession, ModelFolder(model_folder).metrics
+    if files.exists(spark, path):
+        return
+    metrics = trainer.measure(export.predictions_of_transformed(holdout))
+    documents = metric_documents(metrics, [], trainer.metrics_to_export)
+    ((document,),) = collect_small(documents.selectExpr("to_json(struct(*))"), "row of metrics", 1)
+    files.update_bytes(spark, path, document.encode())
+
+
 def train_partly(
     train: DataFrame, transform: FeatureTransform, trainer: Trainer, model_folder: str, passes: int
 ) -> WideDeepModel:
@@ -153,12 +162,6 @@ def load_model(spark: SparkSession, model_folder: str) -> ModelExport:
     return ModelExport.load(spark, ModelFolder(model_folder).export)
 
 
-def _write_metrics(metrics: DataFrame, trainer: Trainer, model_folder: str) -> None:
-    documents = metric_documents(metrics, [], trainer.metrics_to_export)
-    ((document,),) = documents.selectExpr("to_json(struct(metrics))").take(2)
-    files.update_bytes(metrics.sparkSession, ModelFolder(model_folder).metrics, document.encode())
-
-
 def _configure(
     spark: SparkSession, trainer: Trainer, transform: FeatureTransform, folder: ModelFolder
 ) -> Estimator:
@@ -173,11 +176,14 @@ def _configure(
     return estimator.copy({estimator.getParam(name): value for name, value in params.items()})
 
 
-def _plain_params(estimator: Estimator) -> dict[str, Any]:
-    """The numeric params, which tell one run from another and are the same in every session."""
-
-    def is_numeric(value: Any) -> bool:
-        return all(isinstance(v, (int, float)) for v in (value if isinstance(value, list) else [value]))
-
-    params = {p.name: value for p, value in estimator.extractParamMap().items() if is_numeric(value)}
-    return {"estimator": type(estimator).__name__, **params}
+def _run_settings(estimator: Estimator) -> dict[str, Any]:
+    """What tells one run from another: the estimator, and its numeric params that are not defaults."""
+    defaults = estimator.copy()
+    for param in defaults.params:
+        defaults.clear(param)
+    settings = {"estimator": type(estimator).__name__}
+    for param, value in estimator.extractParamMap().items():
+        is_numeric = all(isinstance(v, (int, float)) for v in (value if isinstance(value, list) else [value]))
+        if is_numeric and value != defaults.extractParamMap().get(param):
+            settings[param.name] = value
+    return settings

@@ -13,9 +13,9 @@ from trainyard.models.persistence import JsonStage, load_stage
 from trainyard.models.preprocessor import Preprocessor
 from trainyard.models.transform import FeatureTransform
 from trainyard.operators.columns import to_example_columns
-from trainyard.plans.importing import describe, write_with_report
+from trainyard.plans.reports import write_with_report
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_files import Files
+from trainyard.sources.example_files import Files, describe
 from trainyard.sources.example_reader import ORIGIN, Examples
 from trainyard.sources.example_writer import write_shards
 from trainyard.sources.publish import deliver, is_delivered, is_published, publish

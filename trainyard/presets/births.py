@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trainyard.functions.text import decode_codes
 from trainyard.operators.columns import keep_positive
 from trainyard.operators.sampling import range_split
+from trainyard.plans.tabular import export_csv
 
 # The first and last year of each split.
 SPLIT_YEARS = {"train": (1980, 2004), "eval": (2005, 2007), "test": (2008, 2008)}
@@ -59,7 +60,13 @@ def valid_splits(
     return range_split(valid, "year", years, limit).selectExpr("split", *FIELDS)
 
 
-def decoded(records: DataFrame) -> DataFrame:
-    """The records with the name of mother_race in place of its code."""
-    name = decode_codes("mother_race", RACE_NAMES, UNKNOWN_RACE)
-    return records.withColumn("mother_race", F.expr(name))
+def prepare_births(
+    records: DataFrame, output_folder: str, splits: Sequence[str] = SPLITS, limit: int | None = None
+) -> None:
+    """Filter birth records, split them by year, decode their codes and write CSV shards.
+
+    ``limit`` caps each split for a trial run.
+    """
+    race = F.expr(decode_codes("mother_race", RACE_NAMES, UNKNOWN_RACE))
+    prepared = valid_splits(records, splits, limit).withColumn("mother_race", race)
+    export_csv(prepared, output_folder, splits, limit=limit)

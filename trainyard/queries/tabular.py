@@ -18,7 +18,6 @@ from trainyard.operators.metrics import regression_metrics
 from trainyard.operators.moments import moments
 from trainyard.operators.sampling import range_name
 from trainyard.operators.values import feature_values
-from trainyard.plans.tabular import prepare_births
 from trainyard.plans.training import Trainer, train_and_evaluate
 from trainyard.plans.transforming import fit_on_table
 from trainyard.presets import births
@@ -129,5 +128,5 @@ def _weighed(spark: SparkSession, folder: str, *splits: str) -> DataFrame:
 
 def _prepared_csv(spark: SparkSession, folder: str) -> str:
     output = scratch_folder(spark, "births")
-    prepare_births(_records(spark, folder), output)
+    births.prepare_births(_records(spark, folder), output)
     return output

@@ -20,6 +20,8 @@ def build_session(
             "spark.ui.enabled": "false",
             # Checkpoints that no DataFrame uses any more are then removed by Spark.
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # One profile or model job alone generates more classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             # Recording the call site of every Column triples the time it takes to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

@@ -47,7 +47,7 @@ class _MountedPath:
 class _HadoopPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(location)
         self.uri = self._path.toString()
@@ -131,6 +131,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     _locate(spark, source).rename(_locate(spark, target))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """``rename`` to a name that must be free."""
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists already")
+    rename(spark, source, target)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     return _locate(spark, path).read()
 

@@ -88,10 +88,7 @@ def _move_parts(spark: SparkSession, source: str, target: str, name: str) -> Non
         if is_folder:
             _move_parts(spark, f"{source}/{child}", f"{target}/{child}", name)
         elif child.startswith("part"):
-            path = f"{target}/{name}{child.removeprefix('part')}"
-            if files.exists(spark, path):
-                raise FileExistsError(f"{path} was not written by this job")
-            files.rename(spark, f"{source}/{child}", path)
+            files.move(spark, f"{source}/{child}", f"{target}/{name}{child.removeprefix('part')}")
 
 
 def _require_free(spark: SparkSession, folder: str) -> None:

@@ -9,7 +9,7 @@ from trainyard.models.persistence import load_stage
 from trainyard.operators.sampling import EVAL, TRAIN, HashSplit
 from trainyard.operators.shuffling import shuffle_rows
 from trainyard.plans.dataset import sample_examples
-from trainyard.plans.importing import write_with_report
+from trainyard.plans.reports import write_with_report
 from trainyard.plans.transforming import transform_records
 from trainyard.schema import FeatureSchema
 from trainyard.sources.example_reader import Examples, no_records
