@@ -10,9 +10,11 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests.support import wire
 from trainyard import cli
+from trainyard.models.inputs import ModelInputs
 from trainyard.models.preprocessor import Preprocessor
 from trainyard.models.steps import Expression, Vocabulary, ZScore
 from trainyard.models.transform import FeatureTransform
+from trainyard.models.wide_deep import WideDeepClassifier
 from trainyard.operators.metrics import regression_metrics
 from trainyard.plans import modelling
 from trainyard.plans.dataset import generate_examples
@@ -20,7 +22,7 @@ from trainyard.plans.evaluation import EvaluationStore
 from trainyard.plans.importing import import_examples
 from trainyard.plans.profiling import PeriodProfiles, profile_examples
 from trainyard.plans.reports import load_rejected
-from trainyard.plans.training import Trainer, load_model, train_and_evaluate
+from trainyard.plans.training import Trainer, load_model, resume_training, train_and_evaluate, train_partly
 from trainyard.plans.transforming import OUTPUT_SCHEMA, apply_transform, fit_and_apply_transform
 from trainyard.presets import births, trips
 from trainyard.queries.datasets import project_trip_features
@@ -168,6 +170,20 @@ def test_the_trainer_takes_any_spark_estimator(spark, folder):
         train_and_evaluate(rows, rows, FeatureTransform([Expression("x", "id")]), trainer, folder)
 
 
+def test_a_stopped_run_is_exported_from_its_folder_alone(spark, folder):
+    transform = FeatureTransform([Expression("x", "double(id)"), Expression("y", "bigint(id > 9)")])
+    rows = transform.transform(spark.range(20))
+    estimator = WideDeepClassifier(ModelInputs({}, ["x"], "y"), hiddenUnits=[2], minShards=2)
+    trainer = Trainer(estimator, "y", {"passes": 2}, outcomes=("payment",))
+    train_partly(rows, transform, trainer, folder, 1, SCHEMA)
+    assert resume_training(rows, folder).signature == trainer.signature(SCHEMA)
+
+    before = file_times(f"{folder}/checkpoint") | file_times(f"{folder}/export")
+    resume_training(rows, folder)
+    train_and_evaluate(rows, rows, transform, trainer, folder, SCHEMA)
+    assert before.items() < file_times(folder).items()
+
+
 def test_the_whole_run_keeps_finished_stages_after_a_stop(spark, data_folder, folder, monkeypatch):
     source = project_trip_features(spark, str(data_folder / "sf0.001"))
 

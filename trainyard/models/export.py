@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -13,20 +14,17 @@ from trainyard.models.wide_deep import WideDeepModel
 from trainyard.schema import FeatureSchema
 from trainyard.sources import files
 
-_SIGNATURE = "signature.json"
+_SIGNATURE_FILE = "signature.json"
 
 
 @dataclass(frozen=True)
-class ModelExport:
-    """Takes raw rows, so that scoring can never preprocess differently from training.
+class Signature:
+    """What a model expects of raw rows.
 
-    One export serves both scoring and evaluation. ``label`` is the label column after the
-    transform. ``schema`` decodes raw example files, and ``outcomes`` are those of its features that
-    only the label needs, which are unknown when a request is scored.
+    ``label`` is the label column after the transform. ``schema`` decodes raw example files, and
+    ``outcomes`` are those of its features that only the label needs, which a request does not have.
     """
 
-    transform: FeatureTransform
-    model: Model
     label: str
     schema: FeatureSchema = FeatureSchema()
     outcomes: tuple[str, ...] = ()
@@ -35,9 +33,27 @@ class ModelExport:
     def serving_schema(self) -> FeatureSchema:
         return self.schema.without(*self.outcomes)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        fields = {"label": self.label, "outcomes": self.outcomes, "schema": self.schema.to_json()}
+        files.update_bytes(spark, f"{folder}/{_SIGNATURE_FILE}", json.dumps(fields, indent=2).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Signature:
+        fields = files.read_json(spark, f"{folder}/{_SIGNATURE_FILE}")
+        return cls(fields["label"], FeatureSchema.from_json(fields["schema"]), tuple(fields["outcomes"]))
+
+
+@dataclass(frozen=True)
+class ModelExport:
+    """Takes raw rows, so that neither scoring nor evaluation can preprocess differently from training."""
+
+    transform: FeatureTransform
+    model: Model
+    signature: Signature
+
     def score(self, raw: DataFrame) -> DataFrame:
         """Add transformed features and the model's outputs to unlabelled rows, or to a stream."""
-        return self.model.transform(self.transform.without(self.label).transform(raw))
+        return self.model.transform(self.transform.without(self.signature.label).transform(raw))
 
     def score_labelled(self, raw: DataFrame) -> DataFrame:
         """Like ``score``, with the label too."""
@@ -52,21 +68,14 @@ class ModelExport:
             # A filter on the score itself would run the network twice.
             rows = rows.where(self.model.inputs.is_usable())
         scored = self.model.transform(rows)
-        return scored.withColumn("label", scored[self.label])
+        return scored.withColumn("label", scored[self.signature.label])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.transform.write().session(spark).save(f"{folder}/transform")
         self.model.write().session(spark).save(f"{folder}/model")
-        signature = {"label": self.label, "outcomes": self.outcomes, "schema": self.schema.to_json()}
-        files.write_json(spark, f"{folder}/{_SIGNATURE}", signature)
+        self.signature.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ModelExport:
-        signature = files.read_json(spark, f"{folder}/{_SIGNATURE}")
-        return cls(
-            load_stage(spark, f"{folder}/transform"),
-            load_stage(spark, f"{folder}/model"),
-            signature["label"],
-            FeatureSchema.from_json(signature["schema"]),
-            tuple(signature["outcomes"]),
-        )
+        transform, model = (load_stage(spark, f"{folder}/{part}") for part in ("transform", "model"))
+        return cls(transform, model, Signature.load(spark, folder))

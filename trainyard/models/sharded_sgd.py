@@ -22,6 +22,7 @@ from trainyard.models.inputs import ModelInputs
 from trainyard.models.network import Network
 from trainyard.models.packing import pack_rows, unpack_rows
 from trainyard.operators.shuffling import shuffle_rows
+from trainyard.session import shuffle_partitions
 
 _UPDATE = "shard bigint, rows bigint, total binary"
 _BYTES_PER_SUM = 128 << 20
@@ -73,8 +74,7 @@ class Shards:
         dense = (f"least(greatest({quote(n)}, -{_MAX_INPUT}), {_MAX_INPUT})" for n in inputs.dense)
         columns = [*inputs.slots(), *dense, inputs.checked_label()]
         rows = usable.selectExpr(*(f"float({sql}) AS _{n}" for n, sql in enumerate(columns)))
-        at_most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(at_least, min(at_most, math.ceil(size / block_rows)))
+        count = max(at_least, min(shuffle_partitions(df.sparkSession), math.ceil(size / block_rows)))
         return cls(pack_rows(shuffle_rows(rows, count)), count)
 
 

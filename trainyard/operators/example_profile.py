@@ -78,7 +78,7 @@ class ExampleProfile:
 
     def _lists(self) -> DataFrame:
         groups = self._tally.groupBy(*_KEY).agg(
-            F.expr("sum(if(opens_record, frequency, 0L)) AS records"),
+            F.expr("sum(records) AS records"),
             *list_aggregates("length"),
             *text_aggregates("bytes"),
         )
@@ -100,8 +100,8 @@ class ExampleProfile:
 def _tally(scanned: DataFrame, with_numbers: bool) -> DataFrame:
     """Each row gives the ``frequency`` of one thing, told by the column that is not null.
 
-    That is a list ``length``, a ``number`` or ``bytes`` of a feature, the records of a split
-    (``opens_record``), or a damaged file (``fault``).
+    That is a list ``length``, a ``number`` or ``bytes`` of a feature, or a damaged file's ``fault``.
+    The column ``records`` adds up to the number of records in a split.
     """
     sizes = ", ".join(f"array_size(entry.{kind}_values)" for kind in ("int", "float", "bytes"))
     number = "coalesce(double(get(int_values, at)), double(get(float_values, at)))"
@@ -117,20 +117,23 @@ def _tally(scanned: DataFrame, with_numbers: bool) -> DataFrame:
         .selectExpr("* EXCEPT (entry)", "entry.*", f"coalesce({sizes}) AS length")
         .selectExpr("*", "explode(sequence(0, greatest(length - 1, 0))) AS at")
         .selectExpr(
-            *_KEY,
-            "fault",
-            "file_path",
-            "record_no IS NOT NULL AND coalesce(entry_no, 0) = 0 AND at = 0 AS opens_record",
+            "* EXCEPT (length)",
             "if(at = 0, bigint(length), NULL) AS length",
             f"double({number if with_numbers else 'NULL'}) AS number",
             "get(bytes_values, at) AS bytes",
         )
     )
-    things = [[*_KEY, column] for column in ("length", "number", "bytes")]
-    things += [["split", "opens_record"], ["split", "fault", "file_path"]]
+    things = [*([*_KEY, column] for column in ("length", "number", "bytes")), ["split", "fault", "file_path"]]
+    columns = list(dict.fromkeys(column for thing in things for column in thing))
     return (
-        values.groupBy(*values.columns)
-        .count()
-        .groupingSets(things, *values.columns)
-        .agg(F.sum("count").alias("frequency"))
+        values.groupBy(*columns)
+        .agg(
+            F.expr("sum(copies) AS frequency"),
+            F.expr("count_if(record_no IS NOT NULL AND coalesce(entry_no, 0) = 0 AND at = 0) AS records"),
+        )
+        .groupingSets(things, *columns)
+        .agg(
+            F.expr("sum(frequency) AS frequency"),
+            F.expr("if(grouping(fault) = 0, sum(records), 0L) AS records"),
+        )
     )

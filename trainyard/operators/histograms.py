@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trainyard.execution import broadcast_if_small
 from trainyard.functions.numeric import is_finite
 from trainyard.functions.syntax import double_literal
+from trainyard.operators.joins import join_groups
 
 BUCKETS = 10
 
@@ -27,36 +28,31 @@ def equal_width_histogram(
     unless ``constant_margin`` widens its range by that much on each side. Passing the ``ranges``
     of the groups, as min_value and max_value, saves the first of two passes.
     """
-    finite, group = values.where(is_finite("value")), f"struct({', '.join(by)}) AS group"
+    finite = values.where(is_finite("value"))
     if ranges is None:
         ranges = finite.groupBy(*by).agg(
             F.min("value").alias("min_value"), F.max("value").alias("max_value")
         )
     margin = f"if(min_value = max_value, {double_literal(constant_margin)}, 0D)"
-    ranges = ranges.selectExpr(group, f"min_value - {margin} AS least", f"max_value + {margin} AS most")
-    numbers = finite.selectExpr(group, "value", "frequency")
+    ranges = broadcast_if_small(
+        ranges.selectExpr(*by, f"min_value - {margin} AS least", f"max_value + {margin} AS most")
+    )
     position = f"floor({buckets} * (value - least) / (most - least))"
     counted = (
-        numbers.join(broadcast_if_small(ranges), "group")
-        .selectExpr(
-            "group.*",
-            "least",
-            "most",
-            "frequency",
-            f"if(least = most, 0L, least({position}, {buckets - 1})) AS bucket",
-        )
-        .groupBy(*by, "least", "most", "bucket")
+        join_groups(finite, ranges, by)
+        .selectExpr("*", f"if(least = most, 0L, least({position}, {buckets - 1})) AS bucket")
+        .groupBy(*by, "bucket")
         .agg(F.sum("frequency").alias("frequency"))
-        .groupBy(*by, "least", "most")
+        .groupBy(*by)
         .agg(F.expr("map_from_entries(collect_list(struct(bucket, frequency))) AS counts"))
     )
 
     def edge(number: str) -> str:
         return f"if({number} = {buckets}, most, least + {number} * (most - least) / {buckets})"
 
-    return counted.selectExpr(
-        "*", f"explode(sequence(0L, if(least = most, 0L, {buckets - 1}L))) AS bucket"
-    ).selectExpr(
+    every_bucket = f"explode(sequence(0L, if(least = most, 0L, {buckets - 1}L))) AS bucket"
+    rows = join_groups(counted, ranges, by).selectExpr("*", every_bucket)
+    return rows.selectExpr(
         *by,
         "bucket",
         f"{edge('bucket')} AS low",

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from trainyard.functions.numeric import BAND_RESOLUTIONS, is_finite, log_loss, magnitude_band
+from trainyard.functions.syntax import quote
+from trainyard.operators.joins import join_groups
 from trainyard.operators.slicing import SLICE_KEY, Slices, aggregate_slices
 
 # ``loss`` is what a batch of this many examples sums up to on average.
@@ -67,18 +69,15 @@ def slice_metrics(
     aggregates = {n: m for n, m in (extra or {}).items() if isinstance(m, (Column, str))}
     rank_metrics = {n: m for n, m in (extra or {}).items() if n not in aggregates}
     totals = aggregate_slices(predictions, slices, by, {**TOTALS, **aggregates})
-    metrics = metrics_of_totals(totals, keys, *(f"`{name}`" for name in aggregates))
+    metrics = metrics_of_totals(totals, keys, *map(quote, aggregates))
     if not rank_metrics:
         return metrics
 
     labels = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
     scores = aggregate_slices(predictions, slices, [*by, "probability"], labels)
-    group = F.struct(*keys).alias("_group")
-    metrics = metrics.select(group, "*")
     for name, metric in rank_metrics.items():
-        values = metric(scores, keys).select(group, F.col("value").alias(name))
-        metrics = metrics.join(values, "_group", "left")
-    return metrics.drop("_group")
+        metrics = join_groups(metrics, metric(scores, keys).withColumnRenamed("value", name), keys, "left")
+    return metrics
 
 
 def exact_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import broadcast_if_small
 from trainyard.functions.numeric import finite_or_null
+from trainyard.operators.joins import join_groups
 from trainyard.operators.quantiles import exact_quantiles
 
 # Each count, with the values that it counts.
@@ -73,32 +74,25 @@ def numeric_stats(counts: DataFrame, by: Sequence[str], parts: int = 2) -> DataF
     """
     if parts % 2:
         raise ValueError("only an even number of parts has the median among its cuts")
-    group = F.struct(*by).alias("group")
-    cuts = broadcast_if_small(exact_quantiles(counts, by, parts).select(group, "cuts"))
+    cuts = broadcast_if_small(exact_quantiles(counts, by, parts).drop("num_finite"))
     median = f"cuts[{parts // 2}]"
     sums = (
-        counts.select(group, "*", F.expr(f"{finite_or_null('value')} AS finite"))
-        .join(cuts, "group", "left")
+        join_groups(counts, cuts, by, "left")
+        .selectExpr("*", f"{finite_or_null('value')} AS finite")
         .groupBy(*by)
         .agg(
             *(F.expr(f"sum(if({test}, frequency, 0L)) AS {name}") for name, test in _COUNTS.items()),
             F.expr(f"sum(frequency * (finite - {median})) AS offsets"),
             F.expr(f"sum(frequency * pow(finite - {median}, 2)) AS squares"),
-            F.expr("min(finite) AS min_value"),
-            F.expr("max(finite) AS max_value"),
         )
     )
-    return (
-        sums.select(group, "*")
-        .join(cuts, "group", "left")
-        .selectExpr(
-            *by,
-            *_COUNTS,
-            f"{median} + try_divide(offsets, num_finite) AS mean",
-            "sqrt(try_divide(squares - try_divide(pow(offsets, 2), num_finite), num_finite)) AS std_dev",
-            "min_value",
-            "max_value",
-            f"{median} AS median",
-            "cuts",
-        )
+    return join_groups(sums, cuts, by, "left").selectExpr(
+        *by,
+        *_COUNTS,
+        f"{median} + try_divide(offsets, num_finite) AS mean",
+        "sqrt(try_divide(squares - try_divide(pow(offsets, 2), num_finite), num_finite)) AS std_dev",
+        "cuts[0] AS min_value",
+        f"cuts[{parts}] AS max_value",
+        f"{median} AS median",
+        "cuts",
     )

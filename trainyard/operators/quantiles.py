@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import broadcast_if_small, materialize
 from trainyard.functions.numeric import BAND_RESOLUTIONS, is_finite, magnitude_band
+from trainyard.operators.joins import join_groups
 
 ROWS_PER_SORT = 4_000_000
 
@@ -35,15 +36,9 @@ def exact_quantiles(
         bands = banded.groupBy(*by, "before", "num_finite", "band").agg(
             F.sum("frequency").alias("frequency")
         )
-        wanted = _holding_a_cut(bands, by, "band", parts).select(
-            F.struct(*by, "before", "band").alias("band_key"), "start", "num_finite"
-        )
-        candidates = materialize(
-            banded.select(F.struct(*by, "before", "band").alias("band_key"), "value", "frequency")
-            .join(broadcast_if_small(wanted), "band_key")
-            .select("band_key.*", "value", "frequency", "start", "num_finite")
-            .selectExpr(*by, "value", "frequency", "start AS before", "num_finite")
-        )
+        wanted = broadcast_if_small(_holding_a_cut(bands, by, "band", parts).drop("frequency"))
+        kept = join_groups(banded.drop("num_finite"), wanted, [*by, "before", "band"])
+        candidates = materialize(kept.selectExpr(*by, "value", "frequency", "start AS before", "num_finite"))
     return (
         _holding_a_cut(candidates, by, "value", parts)
         .groupBy(*by, "num_finite")

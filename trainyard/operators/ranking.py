@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trainyard.session import shuffle_partitions
+
 _CANDIDATES_PER_TASK = 1_000_000
 _SALTS = 64
 
@@ -17,9 +19,9 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) ->
     For a small ``k`` Spark keeps only the first ``k`` of every partition before it shuffles. Where
     it would not, or where that still leaves many candidates, a salted heat runs before the final.
     """
-    setting = df.sparkSession.conf.get
-    trims_early = k <= int(setting("spark.sql.optimizer.windowGroupLimitThreshold"))
-    candidates = k * int(setting("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    trims_early = k <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    candidates = k * shuffle_partitions(spark)
 
     def first_rows(rows: DataFrame, *keys: str | Column) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import broadcast_if_small, materialize
 from trainyard.functions.syntax import quote
+from trainyard.session import shuffle_partitions
 
 # monotonically_increasing_id() keeps a row's number within its partition in this many low bits.
 _POSITION_BITS = 33
+_LANES_PER_PARTITION = 4
 
 
 def shuffle_rows(df: DataFrame, shards: int | None = None, seed: int = 0) -> DataFrame:
@@ -18,9 +20,8 @@ def shuffle_rows(df: DataFrame, shards: int | None = None, seed: int = 0) -> Dat
     Dealing, unlike hashing, also spreads the copies of one row, and Spark deals a retried task's
     rows the same way again. Without ``shards``, adaptive execution sizes the partitions.
     """
-    setting = df.sparkSession.conf.get
-    if not shards and setting("spark.sql.adaptive.enabled").lower() != "true":
-        shards = int(setting("spark.sql.shuffle.partitions"))
+    if not shards and df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        shards = shuffle_partitions(df.sparkSession)
     dealt = df.repartition(shards) if shards else df.hint("rebalance")
     return dealt.sortWithinPartitions(F.rand(seed))
 
@@ -45,13 +46,13 @@ def assign_batches(
     """
     if batch_size < 1 or epochs < 1:
         raise ValueError("the batch size and the number of epochs must be positive")
-    lanes = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     # Stored ids tell copies of a row apart and are the same for both readers below.
     rows = materialize(df.withColumn("_id", F.monotonically_increasing_id()))
     drawn = (
         rows.selectExpr("*", f"explode(sequence(0L, {epochs - 1}L)) AS epoch")
         .selectExpr("*", f"xxhash64(_id, epoch, {int(seed)}L) AS _draw")
-        .selectExpr("*", f"pmod(_draw, {4 * lanes}) AS _lane")
+        .selectExpr("*", f"pmod(_draw, {lanes}) AS _lane")
     )
     earlier_lanes = Window.partitionBy("epoch").orderBy("_lane")
     lane_starts = (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,44 +17,28 @@ _QUANTILE_SKETCH_SIZE = 2000
 _DISTINCT_SKETCH_BITS = 15
 _TASKS_PER_MERGE = 500
 
-
-class _Mergeable(NamedTuple):
-    """An aggregate, and SQL that merges its results, with ``{}`` standing for their column."""
-
-    sql: str
-    merge: str
+# Each summary as its aggregate over a feature's inputs, and the function that merges its results.
+_NUMBERS = {
+    "num_finite": ("count({number})", "sum"),
+    "numbers": (f"kll_sketch_agg_double({{number}}, {_QUANTILE_SKETCH_SIZE})", "kll_merge_agg_double"),
+}
+_RANGE = {"least": ("min({number})", "min"), "most": ("max({number})", "max")}
+_IDENTITIES = {
+    "num_missing": ("count_if({identity} IS NULL)", "sum"),
+    "seen": (f"hll_sketch_agg({{identity}}, {_DISTINCT_SKETCH_BITS})", "hll_union_agg"),
+}
 
 
 def approximate_quantiles(df: DataFrame, by: Sequence[str], features: Sequence[str], parts: int) -> DataFrame:
     """Like ``exact_quantiles``, per group and ``feature``. Only the first and last cut are exact."""
-
-    def summary(name: str) -> dict[str, _Mergeable]:
-        number = _finite(name)
-        return {
-            **_number_sketch(number),
-            "least": _Mergeable(f"min({number})", "min({})"),
-            "most": _Mergeable(f"max({number})", "max({})"),
-        }
-
+    summaries = _summarise(df, by, features, _NUMBERS | _RANGE).where("num_finite > 0")
     cuts = f"concat(array(least), {_inner_cuts(parts)}, array(most)) AS cuts"
-    summaries = _summarise(df, by, {name: summary(name) for name in features})
-    return summaries.where("num_finite > 0").selectExpr(*by, "feature", "num_finite", cuts)
+    return summaries.selectExpr(*by, "feature", "num_finite", cuts)
 
 
 def sketch_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """A cheap first look at each ``feature``: num_missing, approx_unique and approx_median."""
-
-    def summary(name: str) -> dict[str, _Mergeable]:
-        # Hashing first lets the sketch count doubles and '', and makes all NaN one value.
-        identity = f"if({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))"
-        numeric = isinstance(df.schema[name].dataType, NumericType)
-        return {
-            "num_missing": _Mergeable(f"count_if({quote(name)} IS NULL)", "sum({})"),
-            "seen": _Mergeable(f"hll_sketch_agg({identity}, {_DISTINCT_SKETCH_BITS})", "hll_union_agg({})"),
-            **_number_sketch(_finite(name) if numeric else "double(NULL)"),
-        }
-
-    return _summarise(df, [], {name: summary(name) for name in features}).selectExpr(
+    return _summarise(df, [], features, _NUMBERS | _IDENTITIES).selectExpr(
         "feature",
         "coalesce(num_missing, 0L) AS num_missing",
         "hll_sketch_estimate(seen) AS approx_unique",
@@ -63,18 +46,29 @@ def sketch_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _summarise(df: DataFrame, by: Sequence[str], summaries: dict[str, dict[str, _Mergeable]]) -> DataFrame:
+def _summarise(
+    df: DataFrame, by: Sequence[str], features: Sequence[str], summaries: dict[str, tuple[str, str]]
+) -> DataFrame:
     """Aggregate the features side by side, which suits sketches, then make a row of each.
 
     Every task makes sketches. They are merged in two steps, so that no task receives them all.
     """
-    aggregates, rows = [], []
-    for number, (feature, summary) in enumerate(summaries.items()):
-        aggregates += [F.expr(f"{part.sql} AS {name}_{number}") for name, part in summary.items()]
-        merged = (f"'{name}', {part.merge.format(f'{name}_{number}')}" for name, part in summary.items())
-        rows.append(f"named_struct('feature', {string_literal(feature)}, {', '.join(merged)})")
+    inputs, aggregates, rows = [], [], []
+    for n, feature in enumerate(features):
+        column = quote(feature)
+        is_numeric = isinstance(df.schema[feature].dataType, NumericType)
+        inputs.append(f"double({finite_or_null(column) if is_numeric else 'NULL'}) AS number_{n}")
+        # Hashing lets the sketch count doubles and '', and makes all NaN one value.
+        inputs.append(f"if({column} IS NULL, NULL, xxhash64({column})) AS identity_{n}")
+        fields = [f"'feature', {string_literal(feature)}"]
+        for name, (aggregate, merge) in summaries.items():
+            sql = aggregate.format(number=f"number_{n}", identity=f"identity_{n}")
+            aggregates.append(F.expr(f"{sql} AS {name}_{n}"))
+            fields.append(f"'{name}', {merge}({name}_{n})")
+        rows.append(f"named_struct({', '.join(fields)})")
     return (
-        df.groupBy(*by, F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
+        df.selectExpr(*by, f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS tasks", *inputs)
+        .groupBy(*by, "tasks")
         .agg(*aggregates)
         .groupBy(*by)
         .agg(F.expr(f"array({', '.join(rows)}) AS rows"))
@@ -82,18 +76,6 @@ def _summarise(df: DataFrame, by: Sequence[str], summaries: dict[str, dict[str,
     )
 
 
-def _finite(name: str) -> str:
-    return finite_or_null(f"double({quote(name)})")
-
-
-def _number_sketch(number: str) -> dict[str, _Mergeable]:
-    size = _QUANTILE_SKETCH_SIZE
-    return {
-        "num_finite": _Mergeable(f"count({number})", "sum({})"),
-        "numbers": _Mergeable(f"kll_sketch_agg_double({number}, {size})", "kll_merge_agg_double({})"),
-    }
-
-
 def _inner_cuts(parts: int) -> str:
     shares = ", ".join(f"{k}D / {parts}" for k in range(1, parts))
     return f"kll_sketch_get_quantile_double(numbers, array({shares}))" if shares else "array()"

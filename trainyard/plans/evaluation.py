@@ -78,7 +78,7 @@ def evaluate_model(
     Slices are by raw feature values. The results are kept under the name of the model's folder.
     """
     export = load_model(spark, model_folder)
-    examples = Examples.read(spark, files, export.schema).materialized()
+    examples = Examples.read(spark, files, export.signature.schema).materialized()
     store = EvaluationStore(spark, output_folder)
     evaluate_examples(export, model_id_of(model_folder), examples, slices, store)
     return store

@@ -56,7 +56,7 @@ def profile_examples(spark: SparkSession, files: Files, output_folder: str) -> S
     """Profile example files without a schema, each split on its own, and infer its schema."""
 
     def write(draft: str) -> None:
-        profile = ExampleProfile(scan_records(spark, files))
+        profile = ExampleProfile(scan_records(spark, files, merge_copies=True))
 
         def saving(name: str, table: DataFrame) -> Callable[[], None]:
             return partial(save_table, table, f"{draft}/{name}", ["split"])
@@ -79,7 +79,7 @@ def profile_examples(spark: SparkSession, files: Files, output_folder: str) -> S
 
 def summarise_schema(spark: SparkSession, files: Files, report_folder: str) -> DataFrame:
     """Type, presence, valency and domain of each feature in example files, without statistics."""
-    profile = ExampleProfile(scan_records(spark, files), with_numbers=False)
+    profile = ExampleProfile(scan_records(spark, files, merge_copies=True), with_numbers=False)
     publish_report(profile.damaged_files(), report_folder, files=describe(files))
     return profile.inferred_features().selectExpr(
         "split", "feature", "feature_type", "presence", "valency", "array_join(domain, ', ') AS domain"

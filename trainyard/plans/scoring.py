@@ -41,7 +41,7 @@ def score_examples(
 
     def write(draft: str) -> None:
         export = load_model(spark, model_folder)
-        examples = Examples.read(spark, files, export.serving_schema).materialized()
+        examples = Examples.read(spark, files, export.signature.serving_schema).materialized()
         origin = ["file_path", "record_no"]
         scored = export.score(examples.records(origin)).selectExpr(
             *origin, "nvl2(logit, 'ok', 'no_score') AS status", *SCORES

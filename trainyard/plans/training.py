@@ -10,7 +10,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.execution import collect_small, run_together
-from trainyard.models.export import ModelExport
+from trainyard.models.export import ModelExport, Signature
 from trainyard.models.persistence import load_stage
 from trainyard.models.transform import FeatureTransform
 from trainyard.models.wide_deep import WideDeepClassifier, WideDeepModel
@@ -55,7 +55,7 @@ class Trainer:
     ``estimator`` is any ``pyspark.ml`` estimator over transformed rows, and ``hyperparameters``
     set its params by name. ``measure`` turns predictions into one row of metric columns, of which
     ``metrics_to_export`` (None for all) go into the metrics file. ``label`` and ``outcomes`` are
-    described at ``ModelExport``.
+    described at ``Signature``.
     """
 
     estimator: Estimator
@@ -65,6 +65,9 @@ class Trainer:
     metrics_to_export: Sequence[str] | None = None
     outcomes: tuple[str, ...] = ()
 
+    def signature(self, schema: FeatureSchema) -> Signature:
+        return Signature(self.label, schema, self.outcomes)
+
 
 def train_on_files(
     spark: SparkSession,
@@ -115,11 +118,10 @@ def train_model(
     A rerun resumes from the newest checkpoint, or does nothing if the model is exported.
     """
     spark, folder = train.sparkSession, ModelFolder(model_folder)
-    estimator = _configure(spark, trainer, transform, folder)
+    estimator = _begin_run(spark, transform, trainer, folder, schema)
 
     def write(draft: str) -> None:
-        model = estimator.fit(train)
-        ModelExport(transform, model, trainer.label, schema, trainer.outcomes).save(spark, draft)
+        ModelExport(transform, estimator.fit(train), trainer.signature(schema)).save(spark, draft)
 
     publish(spark, folder.export, write, _run_settings(estimator))
     return ModelExport.load(spark, folder.export)
@@ -137,18 +139,25 @@ def measure_model(export: ModelExport, holdout: DataFrame, trainer: Trainer, mod
 
 
 def train_partly(
-    train: DataFrame, transform: FeatureTransform, trainer: Trainer, model_folder: str, passes: int
+    train: DataFrame,
+    transform: FeatureTransform,
+    trainer: Trainer,
+    model_folder: str,
+    passes: int,
+    schema: FeatureSchema = FeatureSchema(),
 ) -> WideDeepModel:
     """Stop a wide-and-deep run after ``passes``, leaving its checkpoint but no export."""
-    estimator = _configure(train.sparkSession, trainer, transform, ModelFolder(model_folder))
+    estimator = _begin_run(train.sparkSession, transform, trainer, ModelFolder(model_folder), schema)
     return estimator.fit(train, {estimator.stopAfter: passes})
 
 
-def stopped_run(spark: SparkSession, model_folder: str) -> tuple[FeatureTransform, Trainer]:
-    """The arguments that carry on a stopped wide-and-deep run, read from its folder alone."""
-    folder = ModelFolder(model_folder)
+def resume_training(train: DataFrame, model_folder: str) -> ModelExport:
+    """Finish and export a stopped wide-and-deep run. All but the rows is read from its folder."""
+    spark, folder = train.sparkSession, ModelFolder(model_folder)
+    signature = Signature.load(spark, model_folder)
     estimator = WideDeepClassifier.resuming(spark, folder.checkpoint)
-    return load_stage(spark, folder.transform), Trainer(estimator, estimator.inputs.label)
+    trainer = Trainer(estimator, signature.label, outcomes=signature.outcomes)
+    return train_model(train, load_stage(spark, folder.transform), trainer, model_folder, signature.schema)
 
 
 def export_model(spark: SparkSession, export: ModelExport, model_folder: str) -> str:
@@ -162,14 +171,20 @@ def load_model(spark: SparkSession, model_folder: str) -> ModelExport:
     return ModelExport.load(spark, ModelFolder(model_folder).export)
 
 
-def _configure(
-    spark: SparkSession, trainer: Trainer, transform: FeatureTransform, folder: ModelFolder
+def _begin_run(
+    spark: SparkSession,
+    transform: FeatureTransform,
+    trainer: Trainer,
+    folder: ModelFolder,
+    schema: FeatureSchema,
 ) -> Estimator:
-    """Weights only make sense with their transform, so it is pinned before any are saved."""
+    """Pin the transform, without which saved weights mean nothing, and set up the estimator."""
     if not is_published(spark, folder.transform):
         save_transform(spark, transform, folder.transform)
     elif digest(load_stage(spark, folder.transform)) != digest(transform):
         raise FileExistsError(f"{folder.path} belongs to a run with another transform")
+    if not is_published(spark, folder.export):
+        trainer.signature(schema).save(spark, folder.path)
     estimator, params = trainer.estimator, dict(trainer.hyperparameters)
     if estimator.hasParam("checkpointFolder"):
         params["checkpointFolder"] = folder.checkpoint

@@ -17,7 +17,7 @@ from trainyard.plans.evaluation import EvaluationStore
 from trainyard.plans.modelling import build_dataset_and_model, build_model
 from trainyard.plans.training import (
     ModelFolder,
-    stopped_run,
+    resume_training,
     train_and_evaluate,
     train_model,
     train_on_files,
@@ -57,7 +57,7 @@ def warm_start_training(spark: SparkSession, folder: str) -> DataFrame:
     earlier = warehouse.saved_model()
     train, holdout = _transformed_splits(warehouse, earlier.transform)
     trainer = trips.trainer(WideDeepClassifier(trips.MODEL_INPUTS, warm_start=earlier.model))
-    export = train_model(train, earlier.transform, trainer, output, earlier.schema)
+    export = train_model(train, earlier.transform, trainer, output, trips.RAW_SCHEMA)
     scored = export.predictions_of_transformed(holdout).withColumn("start", earlier.model.logit())
     start = f"{sigmoid('start')} AS start_probability"
     return scored.selectExpr(trips.KEY, "label", start, "probability")
@@ -77,9 +77,9 @@ def resume_stopped_training(spark: SparkSession, folder: str) -> DataFrame:
         return state.passes_done, WideDeepModel(inputs, state.network)
 
     stages = {"initial": (0, earlier.model)}
-    stages["stopped"] = 2, train_partly(rows, earlier.transform, trainer, output, passes=2)
+    stages["stopped"] = 2, train_partly(rows, earlier.transform, trainer, output, 2, trips.RAW_SCHEMA)
     stages["restored"] = checkpointed()
-    train_model(rows, *stopped_run(spark, output), output)
+    resume_training(rows, output)
     stages["finished"] = checkpointed()
 
     logits = rows.withColumns({stage: model.logit() for stage, (_, model) in stages.items()})

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.execution import run_together
-from trainyard.models.export import ModelExport
+from trainyard.models.export import ModelExport, Signature
 from trainyard.models.interchange import import_model, import_transform
 from trainyard.models.transform import FeatureTransform
 from trainyard.operators.sampling import HashSplit
@@ -98,7 +98,7 @@ class Warehouse:
             self.saved_transform,
             lambda: import_model(trips.MODEL_INPUTS, self.table("saved_weights"), trips.SUFFIX),
         )
-        return ModelExport(transform, model, trips.LABEL, trips.RAW_SCHEMA, trips.OUTCOMES)
+        return ModelExport(transform, model, Signature(trips.LABEL, trips.RAW_SCHEMA, trips.OUTCOMES))
 
 
 def _columns(table: str) -> str:

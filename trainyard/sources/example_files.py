@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import broadcast_if_small, materialize, spread
+from trainyard.session import shuffle_partitions
 from trainyard.sources import files as storage
 from trainyard.sources.formats import file_access, tfrecord
 from trainyard.sources.formats.example_scan import BLOCK_COLUMNS, SCAN_COLUMNS, ExampleScan
@@ -20,7 +21,7 @@ from trainyard.sources.formats.example_scan import BLOCK_COLUMNS, SCAN_COLUMNS,
 Files = str | DataFrame
 
 # A file is outsized if it is twice a core's share of the input, within these bounds in bytes.
-OUTSIZED_BOUNDS = (4 << 20, 512 << 20)
+OUTSIZED_BOUNDS = (4 << 20, 4 << 30)
 
 
 def shard_pattern(folder: str) -> str:
@@ -47,9 +48,9 @@ def scan_files(spark: SparkSession, files: Files, scan: ExampleScan, features_ty
     if (largest or 0) <= limit:
         return rows
     blocks = listed.where(f"size > {limit}").mapInArrow(scan.cut_into_blocks, BLOCK_COLUMNS)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    decoded = blocks.repartition(tasks, "file_path", "first_record").mapInArrow(scan, columns)
-    return rows.unionByName(_as_whole_files(materialize(decoded), scan.keep_damaged))
+    dealt = blocks.repartition(shuffle_partitions(spark), "file_path", "first_record")
+    decoded = materialize(dealt.mapInArrow(scan, columns))
+    return rows.unionByName(_as_whole_files(decoded, scan.keep_damaged))
 
 
 def _as_whole_files(rows: DataFrame, keep_damaged: bool) -> DataFrame:

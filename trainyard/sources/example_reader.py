@@ -21,28 +21,30 @@ from trainyard.operators.conformance import first_violation, typed_value, violat
 from trainyard.schema import BYTES, VALUE_TYPES, FeatureSchema
 from trainyard.sources.example_files import Files, scan_files
 from trainyard.sources.formats import tfrecord
-from trainyard.sources.formats.example_scan import ExampleScan, all_features, named_features
+from trainyard.sources.formats.example_scan import ExampleScan, all_features, merged_features, named_features
 
 ORIGIN = ("file_path", "record_no", "split")
 
 _ANY_FEATURE = (
-    "struct<feature: string, kind: string, "
-    "int_values: array<bigint>, float_values: array<float>, bytes_values: array<binary>>"
+    "struct<feature: string, kind: string, int_values: array<bigint>, float_values: array<float>, "
+    "bytes_values: array<binary>, copies: bigint>"
 )
 
 
-def scan_records(spark: SparkSession, files: Files) -> DataFrame:
+def scan_records(spark: SparkSession, files: Files, merge_copies: bool = False) -> DataFrame:
     """Read without a schema.
 
     Gives a row per record of the undamaged files, with the array ``features``, and a closing row
-    per file, which has no record_no and names the file's ``fault`` if it is damaged.
+    per file, which has no record_no and names the file's ``fault`` if it is damaged. For callers
+    that only count, ``merge_copies`` lets one feature stand for its ``copies`` in nearby records.
     """
-    return scan_files(spark, files, ExampleScan(all_features), f"array<{_ANY_FEATURE}>")
+    scan = ExampleScan(merged_features if merge_copies else all_features)
+    return scan_files(spark, files, scan, f"array<{_ANY_FEATURE}>")
 
 
 def feature_rows(scanned: DataFrame) -> DataFrame:
     """One row per scanned record and feature: its kind, and its values in that kind's column."""
-    return scanned.select("file_path", "record_no", F.inline("features"))
+    return scanned.selectExpr("file_path", "record_no", "inline(features)").drop("copies")
 
 
 def damaged_files(scanned: DataFrame) -> DataFrame:

@@ -37,6 +37,9 @@ class Entries(NamedTuple):
     feature: np.ndarray
     features: Features
 
+    def where(self, keep: np.ndarray) -> Entries:
+        return Entries(self.record[keep], self.feature[keep], self.features)
+
 
 class _Fields(NamedTuple):
     """Fields in stored order. ``parent`` is the position of the message that holds each."""
@@ -79,7 +82,7 @@ def decode_examples(
     slot = record * len(features.names) + features.name_id[feature]
     order = np.argsort(slot, kind="stable")
     latest = order[_ends_run(slot[order])]
-    return Entries(record[latest], feature[latest], features), malformed
+    return Entries(record, feature, features).where(latest), malformed
 
 
 def _open(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):

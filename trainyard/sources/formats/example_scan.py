@@ -33,16 +33,15 @@ _KINDS = ("none", "bytes", "float", "int")
 
 def all_features(entries: Entries, records: int) -> pa.Array:
     """Per record, a list of every feature that it holds."""
-    features = entries.features
-    columns = {
-        "feature": pa.array(features.names, pa.string()).take(features.name_id),
-        "kind": pa.array(_KINDS).take(features.kind),
-        "int_values": features.lists[INT_LIST],
-        "float_values": features.lists[FLOAT_LIST],
-        "bytes_values": features.lists[BYTES_LIST],
-    }
-    offsets = spans.offsets_of(np.bincount(entries.record, minlength=records))
-    return pa.ListArray.from_arrays(offsets, _struct(columns).take(entries.feature))
+    return _feature_lists(entries, records, copies=np.ones(len(entries.features.kind), np.int64))
+
+
+def merged_features(entries: Entries, records: int) -> pa.Array:
+    """Like ``all_features``, but of equal features in a batch only one is listed, with its ``copies``."""
+    copies = np.bincount(entries.feature, minlength=len(entries.features.kind))
+    chosen = np.zeros(len(copies), np.intp)
+    chosen[entries.feature] = np.arange(len(entries.feature))
+    return _feature_lists(entries.where(np.sort(chosen[copies > 0])), records, copies)
 
 
 def named_features(kinds: dict[str, str], entries: Entries, records: int) -> pa.Array:
@@ -63,6 +62,20 @@ def named_features(kinds: dict[str, str], entries: Entries, records: int) -> pa.
     return _struct({"lists": _struct(lists), "wrong_kind": _take(pa.array(list(kinds)), wrong_kind)})
 
 
+def _feature_lists(entries: Entries, records: int, copies: np.ndarray) -> pa.Array:
+    features = entries.features
+    columns = {
+        "feature": pa.array(features.names, pa.string()).take(features.name_id),
+        "kind": pa.array(_KINDS).take(features.kind),
+        "int_values": features.lists[INT_LIST],
+        "float_values": features.lists[FLOAT_LIST],
+        "bytes_values": features.lists[BYTES_LIST],
+        "copies": pa.array(copies),
+    }
+    offsets = spans.offsets_of(np.bincount(entries.record, minlength=records))
+    return pa.ListArray.from_arrays(offsets, _struct(columns).take(entries.feature))
+
+
 def _take(values: pa.Array, positions: np.ndarray) -> pa.Array:
     """A position of -1 gives null."""
     return values.take(pa.array(positions, mask=positions < 0))
@@ -74,6 +87,8 @@ def _struct(columns: dict[str, pa.Array]) -> pa.StructArray:
 
 @dataclass
 class _File:
+    """A file being read: ``records`` counts the good ones so far."""
+
     path: str
     split: str
     content: bytes | None
@@ -89,6 +104,20 @@ class _File:
         with stream:
             yield from tfrecord.read_pieces(stream, piece_bytes)
 
+    def advance(self, piece: Piece, intact: np.ndarray, malformed: np.ndarray) -> int:
+        """Note the next piece's fault, and return how many of its records precede the file's first."""
+        good = 0
+        if self.fault is None:
+            faulty = np.flatnonzero(~intact | malformed)
+            good, self.fault = len(intact), piece.fault
+            if len(faulty):
+                good = int(faulty[0])
+                self.fault = tfrecord.BAD_RECORD if intact[good] else tfrecord.BAD_CHECKSUM
+        if piece.fault == tfrecord.BAD_GZIP:
+            self.fault = piece.fault
+        self.records += good
+        return good
+
     def block(self, records: bytes, fault: str | None = None) -> pa.RecordBatch:
         return pa.record_batch(
             {
@@ -147,8 +176,10 @@ class ExampleScan:
             yield file.block(b"", piece.fault)
 
     def _small_files(self, whole: list[tuple[_File, Piece]]) -> Iterator[pa.RecordBatch]:
-        records = self._decode(whole)
-        yield records
+        # A batch holds one split only, so that features are never merged across splits.
+        for split in dict.fromkeys(file.split for file, _ in whole):
+            records = self._decode([(file, piece) for file, piece in whole if file.split == split])
+            yield records
         yield _closing_rows([file for file, _ in whole], records.schema)
 
     def _large_file(self, file: _File, pieces: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +202,7 @@ class ExampleScan:
         yield _closing_rows([file], records.schema)
 
     def _decode(self, pieces: list[tuple[_File, Piece]]) -> pa.RecordBatch:
-        """The records of these pieces that are to be kept; notes progress and faults per file."""
+        """The records of these pieces that are to be kept."""
         data = np.frombuffer(b"".join(piece.data for _, piece in pieces), np.uint8)
         bounds = spans.offsets_of([size for _, piece in pieces for size in piece.record_sizes])
         heads = bounds[:-1]
@@ -183,22 +214,12 @@ class ExampleScan:
         counts = [len(piece.record_sizes) for _, piece in pieces]
         record_no = np.full(len(heads), -1)
         for (file, piece), first, count in zip(pieces, spans.offsets_of(counts), counts):
-            good = 0
-            if file.fault is None:
-                own = slice(first, first + count)
-                faulty = np.flatnonzero(~intact[own] | malformed[own])
-                good = faulty[0] if len(faulty) else count
-                file.fault = piece.fault
-                if len(faulty):
-                    parsed = intact[first + good]
-                    file.fault = tfrecord.BAD_RECORD if parsed else tfrecord.BAD_CHECKSUM
-            if piece.fault == tfrecord.BAD_GZIP:
-                file.fault = piece.fault
+            own, numbered_from = slice(first, first + count), file.records
+            good = file.advance(piece, intact[own], malformed[own])
             if self.keep_damaged or file.fault is None:
-                record_no[first : first + good] = file.records + np.arange(good)
-            file.records += good
+                record_no[first : first + good] = numbered_from + np.arange(good)
 
-        owner = np.repeat(np.arange(len(pieces)), counts)
+        owner, kept = np.repeat(np.arange(len(pieces)), counts), record_no >= 0
         records = pa.record_batch(
             {
                 "file_path": pa.array([file.path for file, _ in pieces], pa.string()).take(owner),
@@ -207,10 +228,10 @@ class ExampleScan:
                 "payload_bytes": ends - starts,
                 "fault": pa.nulls(len(heads), pa.string()),
                 "good_records": pa.nulls(len(heads), pa.int64()),
-                "features": self.shape(entries, len(heads)),
+                "features": self.shape(entries.where(kept[entries.record]), len(heads)),
             }
         )
-        return records if record_no.min(initial=0) >= 0 else records.filter(record_no >= 0)
+        return records if kept.all() else records.filter(kept)
 
 
 def _closing_rows(files: list[_File], schema: pa.Schema) -> pa.RecordBatch:

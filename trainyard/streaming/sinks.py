@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trainyard.session import PARTITIONS_SETTING, shuffle_partitions
 from trainyard.sources import files
 from trainyard.sources.publish import deliver, is_published, publish
 from trainyard.sources.tables import declare_table, load_table, save_table
@@ -16,6 +17,7 @@ SNAPSHOTS_KEPT = 3
 
 _SNAPSHOT = "snapshot-"
 _EMPTY = "empty"
+_STATE_PARTITIONS = 8
 
 
 def append_files(
@@ -55,7 +57,13 @@ def keep_current(aggregates: DataFrame, folder: str, interval: str | None = None
             own_snapshots.popleft().remove()
 
     publish(spark, f"{folder}/{_EMPTY}", lambda draft: declare_table(aggregates, draft))
-    return _start(aggregates, "complete", folder, replace, interval)
+    # A stream copies this setting as it starts, and then commits that many state files per batch.
+    partitions = shuffle_partitions(spark)
+    spark.conf.set(PARTITIONS_SETTING, min(partitions, _STATE_PARTITIONS))
+    try:
+        return _start(aggregates, "complete", folder, replace, interval)
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, partitions)
 
 
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
