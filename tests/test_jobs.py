@@ -110,6 +110,17 @@ def test_import_reports_what_it_leaves_out(spark, pattern, schema_path, folder):
     assert faults(spark, folder) == REJECTED
 
 
+def test_a_folder_stands_for_its_shards(spark, pattern, schema_path, folder):
+    assert import_examples(spark, pattern.split("*")[0] + "train", schema_path, folder).count() == 2
+    assert faults(spark, folder) == REJECTED
+
+
+@pytest.mark.parametrize("typo", ["tfrecord", "raw files"])
+def test_a_pattern_that_matches_nothing_is_an_error(spark, pattern, schema_path, folder, typo):
+    with pytest.raises(FileNotFoundError, match="no files match"):
+        import_examples(spark, pattern.replace(typo, "typo"), schema_path, folder)
+
+
 def test_a_profile_saves_a_schema_that_reads_all_its_records(spark, pattern, folder):
     profile = profile_examples(spark, pattern, folder)
     assert profile.schema("train").features == (

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
 
 from tests.support import wire
+from trainyard.execution import materialize
 from trainyard.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from trainyard.sources import files
 from trainyard.sources.csv_shards import read_split_csv, write_split_csv
@@ -132,8 +134,16 @@ def test_a_query_sees_its_tables_and_leaves_no_views(spark):
     assert not spark.catalog.tableExists("numbers")
 
 
-def test_scratch_data_goes_to_the_shared_folder(spark):
-    assert scratch_folder(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
+def test_intermediate_data_follows_the_shared_folder_setting(spark, folder):
+    earlier = spark.conf.get(SHARED_FOLDER_SETTING)
+    SparkSession.builder.config(SHARED_FOLDER_SETTING, folder).getOrCreate()
+    try:
+        assert scratch_folder(spark, "x").startswith(folder)
+        kept = [materialize(spark.range(3)) for _ in range(2)]
+    finally:
+        SparkSession.builder.config(SHARED_FOLDER_SETTING, earlier).getOrCreate()
+    (checkpoints,) = Path(folder).iterdir()
+    assert len(list(checkpoints.iterdir())) == len(kept)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -17,8 +17,8 @@ from trainyard.functions.syntax import double_literal, quote, string_literal
 
 # A fitted vocabulary is kept in memory and saved as one document.
 MAX_TOKENS = 1_000_000
-# Searching a list this short is quicker than a join.
-_MAX_SEARCHED_TOKENS = 32
+# Searching a list this short, commonest token first, is quicker than a join.
+_MAX_SEARCHED_TOKENS = 100
 
 
 @dataclass(frozen=True)

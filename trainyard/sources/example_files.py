@@ -41,6 +41,8 @@ def scan_files(spark: SparkSession, files: Files, scan: ExampleScan, features_ty
     """
     listed, columns = _list(spark, files), f"{SCAN_COLUMNS}, features {features_type}"
     total, largest = listed.agg(F.sum("size"), F.max("size")).first()
+    if total is None and isinstance(files, str):
+        raise FileNotFoundError(f"no files match {files}")
     share = (total or 0) // spark.sparkContext.defaultParallelism
     limit = min(max(2 * share, OUTSIZED_BOUNDS[0]), OUTSIZED_BOUNDS[1])
     ordinary = listed.where(f"size <= {limit}")
@@ -76,18 +78,20 @@ def _list(spark: SparkSession, files: Files) -> DataFrame:
     if isinstance(files, DataFrame):
         return files.selectExpr("file_path", "split", "file_bytes", "length(file_bytes) AS size")
     pattern = shard_pattern(files) if storage.is_folder(spark, files) else files
-    paths = spark.read.format("binaryFile").load(pattern).selectExpr("path", "length")
-    if empty := _files_of_no_bytes(spark, pattern):
+    folder_pattern, name_pattern = posixpath.split(pattern)
+    folders = storage.matching_folders(spark, folder_pattern or ".")
+    found = spark.read.load(folders, "binaryFile", pathGlobFilter=name_pattern)
+    paths = found.selectExpr("path", "length")
+    if empty := _files_of_no_bytes(folders, name_pattern):
         paths = paths.union(spark.createDataFrame(pa.table({"path": empty, "length": [0] * len(empty)})))
     split = "element_at(split(path, '/'), -2) AS split"
     return paths.selectExpr("path AS file_path", split, "length AS size")
 
 
-def _files_of_no_bytes(spark: SparkSession, pattern: str) -> list[str]:
+def _files_of_no_bytes(folders: list[str], name_pattern: str) -> list[str]:
     """Spark's file scans skip these silently, but they are damaged and must be reported."""
-    folder_pattern, name_pattern = posixpath.split(pattern)
     found = []
-    for folder in storage.matching_folders(spark, folder_pattern or "."):
+    for folder in folders:
         system, inner_path = file_access.locate(folder)
         found += [
             f"{folder}/{file.base_name}"
