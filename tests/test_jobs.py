@@ -103,10 +103,12 @@ def test_an_unfit_query_fails_before_anything_is_written(spark, tmp_path, query,
     assert not list(tmp_path.iterdir())
 
 
-def test_import_reports_what_it_leaves_out(spark, pattern, schema_path, folder):
+def test_import_reports_what_it_leaves_out(spark, pattern, schema_path, folder, caplog):
+    caplog.set_level("INFO", "trainyard")
     table = import_examples(spark, pattern, schema_path, folder).drop("file_path")
     assert sorted(table.collect()) == [(0, "train", 1, "Cash"), (2, "train", 3, "Card")]
     assert Path(folder, "split=train").is_dir()
+    assert "3 damaged files or unfit records" in caplog.text
     assert faults(spark, folder) == REJECTED
 
 

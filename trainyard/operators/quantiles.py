@@ -11,7 +11,8 @@ from trainyard.execution import broadcast_if_small, materialize
 from trainyard.functions.numeric import BAND_RESOLUTIONS, is_finite, magnitude_band
 from trainyard.operators.joins import join_groups
 
-ROWS_PER_SORT = 4_000_000
+# Above this many distinct values, narrowing them down is quicker than sorting them.
+ROWS_PER_SORT = 500_000
 
 
 def exact_quantiles(

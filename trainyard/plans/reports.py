@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from trainyard.sources.tables import load_table, save_table
 
 REJECTED = "_rejected"
 
+_log = logging.getLogger(__name__)
+
 
 def write_with_report(write: Callable[[], object], rejected: DataFrame, folder: str) -> None:
     """Write a job's result and, beside it, the report of what was left out."""
@@ -21,6 +24,9 @@ def write_with_report(write: Callable[[], object], rejected: DataFrame, folder:
 def save_rejected(rejected: DataFrame, output_folder: str) -> None:
     # Nearly every partition rejects a few rows, which would each become a tiny file.
     save_table(rejected.hint("rebalance"), f"{output_folder}/{REJECTED}")
+    if _log.isEnabledFor(logging.INFO):
+        count = load_rejected(rejected.sparkSession, output_folder).count()
+        _log.info("%d damaged files or unfit records are listed in %s", count, REJECTED)
 
 
 def load_rejected(spark: SparkSession, output_folder: str) -> DataFrame:
