@@ -197,6 +197,24 @@ def test_a_stopped_run_is_exported_from_its_folder_alone(spark, folder):
     assert before.items() < file_times(folder).items()
 
 
+def test_a_new_model_is_evaluated_only_on_request_and_even_under_an_old_name(spark, pattern, folder):
+    steps = Preprocessor([ZScore("x", "fare"), Expression("y", "bigint(payment = 'Card')")])
+    estimator = WideDeepClassifier(ModelInputs({}, ["x"], "y"), hiddenUnits=[], minShards=1)
+
+    def build(version, passes, results=None):
+        recipe = modelling.ModelRecipe(steps, Trainer(estimator, "y", {"passes": passes}))
+        modelling.build_model(spark, pattern, pattern, SCHEMA, recipe, f"{folder}/{version}/model", results)
+
+    build("old", passes=0)
+    assert [path.name for path in Path(folder).iterdir()] == ["old"]
+    losses = []
+    for version, passes in (("old", 0), ("new", 1)):
+        build(version, passes, f"{folder}/results")
+        (row,) = EvaluationStore(spark, f"{folder}/results").metrics().collect()
+        losses.append(row.average_loss)
+    assert losses[1] < losses[0]
+
+
 def test_the_whole_run_keeps_finished_stages_after_a_stop(spark, data_folder, folder, monkeypatch):
     source = project_trip_features(spark, str(data_folder / "sf0.001"))
 

@@ -38,6 +38,12 @@ def test_a_score_on_a_threshold_does_not_pass_it(spark):
     assert sorted(found) == [(step, step + 1, step) for step in range(10_001)]
 
 
+def test_a_slicing_column_may_share_its_name_with_a_result(spark):
+    rows = predictions(spark, [1], [0.25]).selectExpr("*", "'gold' AS bucket")
+    found = curves.calibration_histogram(rows, [("bucket",)]).collect()
+    assert found == [("bucket", "gold", 2501, 1, 1, 0.25)]
+
+
 def test_exact_auc_of_doubles_that_lie_very_close(spark):
     draw = random.Random(2)
     scores = [draw.choice([0.0, 0.3, draw.random()]) + draw.randrange(5) * 1e-15 for _ in range(900)]

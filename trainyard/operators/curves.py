@@ -56,8 +56,10 @@ class ScoreHistogram:
         by: Sequence[str] = (),
         grids: Sequence[str] = tuple(GRIDS),
     ) -> ScoreHistogram:
-        placed = predictions.withColumns({grid: F.expr(GRIDS[grid]) for grid in grids})
-        return cls(aggregate_slices(placed, slices, [*by, *grids], TOTALS), [*by, *SLICE_KEY], grids)
+        # The underscore keeps the cells apart from raw features that have the name of a grid.
+        cells = {f"_{grid}": F.expr(GRIDS[grid]) for grid in grids}
+        rows = aggregate_slices(predictions.withColumns(cells), slices, [*by, *cells], TOTALS)
+        return cls(rows.withColumnsRenamed(dict(zip(cells, grids))), [*by, *SLICE_KEY], grids)
 
     def metrics(self) -> DataFrame:
         """The ``METRICS``, positives, negatives, auc and auc_precision_recall.

@@ -49,7 +49,8 @@ def build_model(
     schema = schema.with_optional_scalars()
     folder = ModelFolder(model_folder)
     train, holdout = (Examples.read(spark, files, schema) for files in (train_files, eval_files))
-    if not is_published(spark, folder.export):
+    trained_earlier = is_published(spark, folder.export)
+    if not trained_earlier:
         train, holdout = run_together(spark, train.materialized, holdout.materialized)
     transform = fit_on_examples(train, recipe.preprocessor, folder.transform, files=describe(train_files))
 
@@ -64,7 +65,7 @@ def build_model(
     measurements = [lambda: measure_model(export, eval_rows, recipe.trainer, model_folder)]
     if evaluation_folder:
         store, model_id = EvaluationStore(spark, evaluation_folder), model_id_of(model_folder)
-        if not store.holds(model_id):
+        if not (trained_earlier and store.holds(model_id)):
             measurements.append(lambda: evaluate_examples(export, model_id, holdout, recipe.slices, store))
     run_together(spark, *measurements)
     return export
