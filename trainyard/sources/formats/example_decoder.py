@@ -1,7 +1,8 @@
 """Example messages to Arrow columns, one nesting level of a whole batch at a time.
 
 The usual protocol buffer rules apply: unknown fields are skipped, repeated messages merge, and
-the last name or kind wins. The obsolete group wire types count as malformed.
+the last name or kind wins. The obsolete group wire types count as malformed. The helpers never
+raise; they mark bad messages in the array ``malformed`` that they are given.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def decode_examples(
     return Entries(record, feature, features).where(latest), malformed
 
 
-def _open(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+def _open(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, _Fields, np.ndarray]:
     """The data with room to overrun, the fields of these messages, and which are malformed."""
     data = np.pad(data, (0, 3 * _VARINT_BYTES))
     malformed, numbers = np.zeros(len(starts), bool), np.arange(len(starts))
@@ -146,7 +147,10 @@ def _ends_run(values: np.ndarray) -> np.ndarray:
     return np.diff(values, append=-1) != 0
 
 
-def _names(data, entry_starts, keys: _Fields, malformed) -> tuple[np.ndarray, list[str]]:
+def _names(
+    data: np.ndarray, entry_starts: np.ndarray, keys: _Fields, malformed: np.ndarray
+) -> tuple[np.ndarray, list[str]]:
+    """Each entry's position among the distinct names, and these names; no key is the name ''."""
     keys = keys.where(_ends_run(keys.parent))
     start, end = entry_starts.copy(), entry_starts.copy()
     start[keys.parent], end[keys.parent] = keys.start, keys.end
@@ -158,7 +162,9 @@ def _names(data, entry_starts, keys: _Fields, malformed) -> tuple[np.ndarray, li
     return name_id, names
 
 
-def _lists(data, count: int, features: _Fields, malformed):
+def _lists(
+    data: np.ndarray, count: int, features: _Fields, malformed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, dict[int, pa.ListArray]]:
     """For ``count`` entries: the kind of list (0 for none), its length, and a column per kind."""
     lists = _children(data, features, malformed)
     lists = lists.where(lists.has(BYTES_LIST) | lists.has(FLOAT_LIST) | lists.has(INT_LIST))
@@ -189,11 +195,12 @@ def _lists(data, count: int, features: _Fields, malformed):
     return kind, length, columns
 
 
-def _read_bytes(data, items: _Fields, malformed) -> tuple[pa.Array, np.ndarray]:
+def _read_bytes(data: np.ndarray, items: _Fields, malformed: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Like the two readers below, gives the values of these fields and the list that each is in."""
     return spans.pick(data, items.start, items.end).cast(pa.binary()), items.parent
 
 
-def _read_floats(data, items: _Fields, malformed) -> tuple[pa.Array, np.ndarray]:
+def _read_floats(data: np.ndarray, items: _Fields, malformed: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     whole = (items.end - items.start) & 3 == 0
     malformed[items.record[~whole]] = True
     items = items.where(whole)
@@ -201,7 +208,7 @@ def _read_floats(data, items: _Fields, malformed) -> tuple[pa.Array, np.ndarray]
     return pa.array(octets.view("<f4")), np.repeat(items.parent, (items.end - items.start) >> 2)
 
 
-def _read_ints(data, items: _Fields, malformed) -> tuple[pa.Array, np.ndarray]:
+def _read_ints(data: np.ndarray, items: _Fields, malformed: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     whole = (items.start == items.end) | (data[items.end - 1] < 0x80)
     malformed[items.record[~whole]] = True
     items = items.where(whole)
