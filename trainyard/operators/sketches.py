@@ -1,4 +1,7 @@
-"""Approximate statistics of scalar columns. They take one scan and shuffle only small sketches."""
+"""Approximate statistics of scalar columns. They take one scan and shuffle only small sketches.
+
+The quantile sketch is randomised, so two runs may pick different values within its error.
+"""
 
 from __future__ import annotations
 
