@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -10,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.session import shared_folder
+from trainyard.session import scratch_folder, shared_folder
 
 SMALL_TABLE_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
@@ -22,6 +23,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame, parent: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller, and later reads skip what they do not need.
+
+    The table gets a new folder under ``parent``, by default under the shared folder.
+    """
+    spark = df.sparkSession
+    folder = f"{parent}/staged-{uuid.uuid4().hex}" if parent else scratch_folder(spark, "staged")
+    df.write.parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the work that follows.
 
@@ -36,12 +48,12 @@ def spread(scan: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Prepare the summary side of a join: broadcast if it proves small, else left to a shuffle.
 
-    In the shuffled case adaptive execution splits the partitions of hot keys.
+    It is computed once and measured on the executors. In the shuffled case adaptive execution
+    splits the partitions of hot keys.
     """
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    df = materialize(df)
+    rows, size = df.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= BROADCAST_BYTES else df
 
 
 def collect_small(df: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
