@@ -17,10 +17,17 @@ SMALL_TABLE_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    With ``free_shuffles`` Spark releases the shuffle files behind it now, not at some later garbage
+    collection. A job of many large steps then needs disk for only one of them.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    if free_shuffles:
+        df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return kept
 
 
 def stage(df: DataFrame, parent: str | None = None) -> DataFrame:
