@@ -1,15 +1,19 @@
-"""Helpers for the NumPy code that runs on Arrow batches inside tasks."""
+"""Helpers for the Python code that runs on Arrow batches inside tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
+_ROWS_AT_ONCE = 512
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -34,8 +38,37 @@ def each_text(texts: pa.Array) -> Iterator[str]:
         yield from texts[rows].fill_null("").to_pylist()
 
 
+def map_rows(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], columns: str) -> DataFrame:
+    """Stream the rows of each partition through a generator, moving them in small Arrow batches."""
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, characters = [], 0
+        for row in function(each_row(batches)):
+            held.append(row)
+            characters += sum(len(value) for value in row.values() if isinstance(value, str))
+            if len(held) >= _ROWS_AT_ONCE or characters >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, characters = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return df.mapInArrow(run, schema)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     changes = np.ones(len(values), bool)
     changes[1:] = values[1:] != values[:-1]
     return np.flatnonzero(changes)
+
+
+def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The values between neighbouring offsets as Arrow lists."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from trainyard.execution import materialize
 from trainyard.functions.syntax import double_literal, quote
 from trainyard.llm.batches import run_starts
-from trainyard.llm.vectors import block_of, every_block, is_finite
+from trainyard.llm.tiling import block_of, every_block
+from trainyard.llm.vectors import is_finite
 from trainyard.operators.ranking import top_k
 from trainyard.sources.formats.spans import offsets_of
 

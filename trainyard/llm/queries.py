@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import materialize, spread
 from trainyard.llm import corpus
 from trainyard.llm.embedding_dedup import near_duplicate_embeddings
 from trainyard.llm.exact_search import quantize, top_inner_products
+from trainyard.llm.jaccard_join import near_duplicate_groups
+from trainyard.llm.language_id import fit_language_identifier
 from trainyard.llm.mixing import plan_mixture, word_count
 from trainyard.llm.packing import cut_documents, place_pieces
+from trainyard.llm.page_differencing import extract_main_text
+from trainyard.llm.pii.detector import default_detector
+from trainyard.llm.pii.patterns import BASE_KINDS
 from trainyard.llm.token_store import write_token_store
 from trainyard.llm.tokenization import ID_TYPE
 from trainyard.session import scratch_folder
@@ -39,17 +44,48 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, and the page that it was differenced against."""
+    return extract_main_text(spread(corpus.table(spark, sf_dir, "pages"))).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "partner_id", "n_shared_lines"
+    )
+
+
 def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding, in steps of 1/64."""
     vectors = corpus.table(spark, sf_dir, "embeddings").withColumn("weights", quantize("embedding", 64))
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.75 on five-word shingles."""
+    return near_duplicate_groups(spread(corpus.table(spark, sf_dir, "documents")), threshold=0.75, width=5)
+
+
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of embeddings with one label and a cosine of at least 0.98."""
     return near_duplicate_embeddings(corpus.table(spark, sf_dir, "embeddings"), 0.98, within="label")
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the fixed patterns' matches, and all spans found."""
+    found = default_detector(spark).find(spread(corpus.table(spark, sf_dir, "documents")))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place and checksum of every piece when all documents are packed into sequences."""
     pieces = cut_documents(
@@ -60,3 +96,11 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), corpus.WINDOW)
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predicted language of every document, from a model that never saw a quarter of them."""
+    documents = corpus.table(spark, sf_dir, "documents")
+    documents = documents.withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 = 2"))
+    model = fit_language_identifier(documents.where("NOT held_out"))
+    return model.transform(spread(documents)).select("doc_id", "held_out", "lang_pred", "score")

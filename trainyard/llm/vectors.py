@@ -10,13 +10,3 @@ def is_finite(vector: str) -> Column:
     """Whether a vector is there and holds only finite numbers; never null."""
     finite = f"forall({vector}, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return F.expr(f"coalesce({finite}, false)")
-
-
-def block_of(key: str, blocks: Column) -> Column:
-    """One of ``blocks`` even blocks. It depends on the key alone, so a retried task agrees."""
-    return F.pmod(F.xxhash64(key), blocks).cast("int")
-
-
-def every_block(blocks: Column) -> Column:
-    """One row for each of ``blocks`` blocks."""
-    return F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int")))
