@@ -22,15 +22,15 @@ Source = str | None
 
 # A document's turn is a random number of this many bits, searched one byte at a time.
 _TURN_BITS = 56
-_LATE = 1 << _TURN_BITS - 1
 
 
 @dataclass(frozen=True)
 class SourcePlan:
-    """Every document is taken ``epochs`` times, and once more if its turn is before a cut.
+    """Every document is taken ``epochs`` times, and some once more for the fraction that remains.
 
-    The first cut takes documents for as long as they fit, which leaves ``gap``. The second takes
-    more from the rest, beginning with those that fit into the gap, while that gets nearer.
+    These are all documents whose turn is before ``first_cut``, which leaves ``gap``; then, up to
+    ``second_cut``, those that are no larger than the gap; and the one at ``last_turn``, whose size
+    is nearest to what is still missing.
     """
 
     source_size: int = 0
@@ -39,6 +39,7 @@ class SourcePlan:
     first_cut: int = 0
     gap: float = 0.0
     second_cut: int = 0
+    last_turn: int = -1
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,7 @@ class Mixture:
     def annotate(self, documents: DataFrame) -> DataFrame:
         """Add ``copies``, and the ``source_size`` and ``target`` of the document's source."""
         draws = _with_plan(documents.withColumn("_draw", self._draw()), "_draw.source", self.sources)
-        second_turn = _second_turn("_draw.turn", "_draw.size")
-        once_more = f"_draw.turn < _plan.first_cut OR {second_turn} < _plan.second_cut"
+        once_more = _once_more("_draw.turn", "_draw.size")
         return draws.withColumns(
             {
                 "source_size": F.col("_plan.source_size"),
@@ -75,7 +75,7 @@ class Mixture:
         return F.expr(
             f"struct({quote(self.key)} AS key, string({quote(self.source)}) AS source,"
             f" greatest(bigint({quote(self.size)}), 0L) AS size,"
-            f" xxhash64({int(self.seed)}L, {quote(self.key)}) & {_LATE - 1}L AS turn)"
+            f" xxhash64({int(self.seed)}L, {quote(self.key)}) & {2**_TURN_BITS - 1}L AS turn)"
         )
 
 
@@ -115,16 +115,15 @@ def plan_mixture(
     for name, target in water_fill(sizes, weights, budget, max_epochs).items():
         epochs, rest = divmod(target, sizes[name] or 1)
         plans[name] = SourcePlan(sizes[name], float(target), int(epochs), gap=float(rest))
-    for name, (turn, before, _) in _crossings(draws, plans).items():
+    for name, (turn, before) in _crossings(draws, plans).items():
         plans[name] = replace(plans[name], first_cut=turn, gap=plans[name].gap - before)
 
-    second_draws = _with_plan(draws, "source", plans).selectExpr(
-        "source", "size", f"{_second_turn('turn', 'size')} AS turn"
-    )
-    crossings = _crossings(second_draws, plans)
+    fitting = _with_plan(draws, "source", plans).where("turn >= _plan.first_cut AND size <= _plan.gap")
+    cuts = {name: turn for name, (turn, _) in _crossings(fitting, plans).items()}
     for name, plan in plans.items():
-        turn, before, amount = crossings.get(name, (2 * _LATE, 0, 0))
-        plans[name] = replace(plan, second_cut=turn + (before + amount / 2 < plan.gap))
+        plans[name] = replace(plan, second_cut=cuts.get(name, 2**_TURN_BITS if plan.gap else 0))
+    for name, turn in _nearest_to_the_rest(draws, plans).items():
+        plans[name] = replace(plans[name], last_turn=turn)
     return replace(mixture, sources=plans)
 
 
@@ -152,11 +151,28 @@ def water_fill(
     return targets
 
 
-def _second_turn(turn: str, size: str) -> str:
-    """The turn of a document at the gap; null if it is taken already or would overshoot too far."""
-    return (
-        f"CASE WHEN {turn} < _plan.first_cut OR {size} >= 2 * _plan.gap THEN NULL"
-        f" WHEN {size} <= _plan.gap THEN {turn} ELSE {turn} + {_LATE}L END"
+def _once_more(turn: str, size: str) -> str:
+    fills_gap = f"{turn} < _plan.second_cut AND {size} <= _plan.gap"
+    return f"({turn} < _plan.first_cut OR ({fills_gap}) OR {turn} = _plan.last_turn)"
+
+
+def _nearest_to_the_rest(draws: DataFrame, plans: Mapping[Source, SourcePlan]) -> dict[Source, int]:
+    """Per source, the turn of the further document that gets nearest to the target, if any gets nearer."""
+    once_more = _once_more("turn", "size")
+    missing = F.expr(f"max(_plan.target) - sum(size * (_plan.epochs + int({once_more})))")
+    planned = _with_plan(draws, "source", plans).where("_plan.gap > 0")
+    rests = {name: _Search(rest) for name, rest in planned.groupBy("source").agg(missing).collect()}
+    if not rests:
+        return {}
+    return dict(
+        _with_plan(planned.where(f"NOT {once_more}"), "source", rests)
+        .where("size > 0 AND size < 2 * _plan.gap")
+        .groupBy("source", "turn", "_plan.gap")
+        .agg(F.sum("size").alias("size"))
+        .where("size < 2 * gap")
+        .groupBy("source")
+        .agg(F.expr("min(struct(abs(size - gap), turn)).turn"))
+        .collect()
     )
 
 
@@ -169,8 +185,8 @@ class _Search:
     before: int = 0
 
 
-def _crossings(draws: DataFrame, plans: Mapping[Source, SourcePlan]) -> dict[Source, tuple[int, int, int]]:
-    """Per source, the turn at which the running size exceeds the gap, the size before it, and its own.
+def _crossings(draws: DataFrame, plans: Mapping[Source, SourcePlan]) -> dict[Source, tuple[int, int]]:
+    """Per source, the turn at which the running size exceeds the gap, and the size before it.
 
     Each pass sums sizes in 256 bands of turns and narrows the search to one band, so the documents
     of a source are neither sorted nor gathered. A source that never exceeds its gap is left out.
@@ -189,7 +205,7 @@ def _crossings(draws: DataFrame, plans: Mapping[Source, SourcePlan]) -> dict[Sou
             .where("before <= gap AND before + amount > gap")
             .collect()
         )
-        found |= {row.source: (row.low, row.before, row.amount) for row in crossed if row.low == row.high}
+        found |= {row.source: (row.low, row.before) for row in crossed if row.low == row.high}
         searches = {row.source: _Search(row.gap, row.band, row.before) for row in crossed if row.low < row.high}
     return found
 
