@@ -40,6 +40,8 @@ _FURNITURE_WORDS = set(
 _DESCRIBING_WORDS = {"category", "has", "is", "no", "tag", "with", "without"}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Eight digits tell as much as any more, which Python would refuse to convert.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _MENU_LINK_SHARE = 0.8
 
 
@@ -58,7 +60,7 @@ def page_lines(html: str) -> list[Line]:
     every line outside it is furniture.
     """
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     depth = max((scope for line, scope in parser.lines if line.kind != FURNITURE), default=0)
     return [line if scope == depth else line._replace(kind=FURNITURE) for line, scope in parser.lines]
