@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = stage(links.mapInArrow(_contract, "node long, root long"), work)
             if _is_forest_of_stars(links):
                 return materialize(links.distinct())
-            links = _small_stars(_large_stars(links))
+            links = _small_stars(stage(_large_stars(links), work))
 
 
 def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -74,7 +74,8 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 
 
 def _lowest(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
+    """Each node's smallest neighbour. It is stored, as only then will a join with it split hot nodes."""
+    return materialize(links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest")))
 
 
 def _large_stars(links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.execution import materialize
+from trainyard.execution import broadcast_if_small, materialize
 from trainyard.functions.syntax import quote
 from trainyard.llm.components import connected_components, smallest_reachable
 from trainyard.llm.tiling import block_of, every_block
@@ -112,15 +112,18 @@ def near_duplicate_embeddings(
 def _compare_in_tiles(distinct: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     vectors = distinct.select("label", F.size("vector").alias("width"), "node", "copies", "vector")
     groups = vectors.groupBy("label", "width").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    tile = ["label", "width", "low", "high"]
     return (
-        vectors.join(groups, ["label", "width"])
+        vectors.join(broadcast_if_small(groups), ["label", "width"])
         .withColumn("own", block_of("node", F.col("blocks")))
         .withColumn("other", every_block(F.col("blocks")))
         .selectExpr(
             *vectors.columns, "least(own, other) AS low", "greatest(own, other) AS high", "own AS block"
         )
-        .groupBy("label", "width", "low", "high")
-        .applyInArrow(lambda tile: _compare_tile(tile, threshold), "node long, links long, root long")
+        # After a join by label, Spark would be content to leave all tiles of a label in one task.
+        .repartition(*tile)
+        .groupBy(*tile)
+        .applyInArrow(lambda rows: _compare_tile(rows, threshold), "node long, links long, root long")
     )
 
 
