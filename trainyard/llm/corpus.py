@@ -6,6 +6,7 @@ import os
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trainyard.execution import collect_small
 from trainyard.llm.mixing import Source
@@ -25,7 +26,8 @@ SOURCE_WEIGHTS, MAX_EPOCHS = (1, 2, 3), 3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(folder, name), TABLES[name])
+    """The columns that ``TABLES`` lists. They may be stored in wider types."""
+    return read_table(spark, table_path(folder, name)).select(*StructType.fromDDL(TABLES[name]).names)
 
 
 def tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> SharedTokenizer:
