@@ -2,6 +2,7 @@
 
 import gzip
 import struct
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -173,3 +174,12 @@ def test_an_unreachable_file_fails_the_task_instead_of_counting_as_damaged(tmp_p
 )
 def test_split_path(path, parts):
     assert split_path(path) == parts
+
+
+def test_one_record_with_a_very_long_list_decodes_quickly():
+    words = [f"word {number}" for number in range(100_000)]
+    payload = np.frombuffer(wire.example([("words", wire.feature("bytes", words))]), np.uint8)
+    began = time.process_time()
+    entries, malformed = decode_examples(payload, np.array([0]), np.array([len(payload)]))
+    assert time.process_time() - began < 0.5
+    assert not malformed.any() and entries.features.length.tolist() == [len(words)]

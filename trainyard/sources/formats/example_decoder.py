@@ -19,6 +19,8 @@ from trainyard.sources.formats.example_encoder import BYTES_LIST, FLOAT_LIST, IN
 _VARINT, _FIXED64, _DELIMITED, _FIXED32 = 0, 1, 2, 5
 
 _VARINT_BYTES = 10
+# With fewer messages than this still open, a step over all of them costs more than a plain loop.
+_FEW_MESSAGES = 24
 
 
 class Features(NamedTuple):
@@ -99,7 +101,7 @@ def _children(data: np.ndarray, messages: _Fields, malformed: np.ndarray) -> _Fi
     parent = np.flatnonzero(messages.start < messages.end)
     at, limit = messages.start[parent], messages.end[parent]
     found = []
-    while not found or len(parent):
+    while not found or len(parent) >= _FEW_MESSAGES:
         tag, start = _read_varints(data, at)
         number, after = _read_varints(data, start)
         wire_type = tag & 7
@@ -117,6 +119,10 @@ def _children(data: np.ndarray, messages: _Fields, malformed: np.ndarray) -> _Fi
         found.append((parent, tag, start, end))
         more = end < limit
         parent, at, limit = parent[more], end[more], limit[more]
+    for message, position, stop in zip(parent.tolist(), at.tolist(), limit.tolist()):
+        fields, is_sound = _walk(data.data, position, stop)
+        malformed[messages.record[message]] |= not is_sound
+        found.append((np.full(len(fields), message), *fields.T))
 
     columns = found[0]
     if len(found) > 1:
@@ -126,6 +132,35 @@ def _children(data: np.ndarray, messages: _Fields, malformed: np.ndarray) -> _Fi
     return _Fields(messages.record[columns[0]], *columns)
 
 
+def _walk(data: memoryview, at: int, limit: int) -> tuple[np.ndarray, bool]:
+    """Tag, start and end of the remaining fields of one message, and whether all are sound."""
+    fields: list[int] = []
+    while at < limit:
+        tag, start = _read_varint(data, at)
+        number, after = _read_varint(data, start)
+        if tag & 7 == _DELIMITED:
+            start, end = after, after + number
+        else:
+            end = {_VARINT: after, _FIXED32: start + 4, _FIXED64: start + 8}.get(tag & 7, len(data))
+        if end > limit or not 8 <= tag < 2**32:
+            break
+        fields += tag, start, end
+        at = end
+    return np.array(fields, np.int64).reshape(-1, 3), at == limit
+
+
+def _read_varint(data: memoryview, at: int) -> tuple[int, int]:
+    value = data[at]
+    if value < 0x80:
+        return value, at + 1
+    value = 0
+    for size, octet in enumerate(data[at : at + _VARINT_BYTES]):
+        value |= (octet & 0x7F) << 7 * size
+        if octet < 0x80:
+            return value % 2**64, at + size + 1
+    return 0, len(data) - 1
+
+
 def _read_varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The varint at each position and the position after it, past all payloads if overlong."""
     octets = data[at]
