@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,13 @@ def fingerprint_chance(fingerprint: Column) -> Column:
     return F.abs(fingerprint.cast("double")) / float(2**63 - 1)
 
 
-def _xxhash(key: str) -> Column:
-    return F.expr(f"nvl2({key}, xxhash64(string({key})), NULL)")
-
-
-# Ways to tell whether a key's selection chance is below a bound. "md5" can be reproduced in any SQL
-# engine, "farm" keeps the members of datasets made in a warehouse, and "xxhash" is the fastest.
-KEY_HASHES: dict[str, Callable[[str, float], Column]] = {
-    "md5": lambda key, bound: F.expr(chance_is_below(key, bound)),
-    "farm": lambda key, bound: fingerprint_chance(farm_fingerprint(F.expr(key))) < bound,
-    "xxhash": lambda key, bound: fingerprint_chance(_xxhash(key)) < bound,
+# Signed 64-bit hashes of a key. "farm" keeps the members of datasets made in a warehouse, and
+# "xxhash" is the fastest. The default, "md5", can be reproduced in any SQL engine.
+_FINGERPRINTS: dict[str, Callable[[str], Column]] = {
+    "farm": lambda key: farm_fingerprint(F.expr(key)),
+    "xxhash": lambda key: F.expr(f"nvl2({key}, xxhash64(string({key})), NULL)"),
 }
+KEY_HASHES = ("md5", *_FINGERPRINTS)
 
 
 @dataclass(frozen=True)
@@ -61,18 +57,36 @@ class HashSplit:
         first_eval = math.nextafter(self.rate * self.train_fraction, math.inf)
         return F.when(is_below(first_eval), TRAIN).otherwise(EVAL)
 
-    def assign(self, df: DataFrame, key: str, column: str = "split") -> DataFrame:
-        """The sampled rows with their split in ``column``. A null key is never sampled."""
+    def chance_test(self, key: str) -> Callable[[float], Column]:
+        """Whether the selection chance of ``key``, which is SQL, is below a bound."""
+        if self.key_hash == "md5":
+            return lambda bound: F.expr(chance_is_below(key, bound))
+        return lambda bound: fingerprint_chance(_FINGERPRINTS[self.key_hash](key)) < bound
+
+    def assign(
+        self, df: DataFrame, key: str, column: str = "split", fingerprint: str | None = None
+    ) -> DataFrame:
+        """The sampled rows with their split in ``column``. A null key is never sampled.
+
+        With a 64-bit hash, ``fingerprint`` names a column that keeps it.
+        """
         require_columns(df, [key])
-        is_below = partial(KEY_HASHES[self.key_hash], quote(key))
-        return df.where(is_below(self.rate)).withColumn(column, self.place(is_below))
+        if self.key_hash == "md5":
+            is_below = self.chance_test(quote(key))
+            return df.where(is_below(self.rate)).withColumn(column, self.place(is_below))
+        name = fingerprint or "_fingerprint"
+        # A filter is not pushed below a generator, so the hash is computed only once.
+        hashed = df.withColumn(name, F.explode(F.array(_FINGERPRINTS[self.key_hash](quote(key)))))
+        chance = fingerprint_chance(F.col(quote(name)))
+        sampled = hashed.where(chance < self.rate).withColumn(column, self.place(lambda bound: chance < bound))
+        return sampled if fingerprint else sampled.drop(name)
 
 
 def split_moves(df: DataFrame, key: str, splits: Mapping[str, HashSplit]) -> DataFrame:
     """Count rows and distinct keys by their place, 'out', 'train' or 'eval', under each split."""
 
     def place(split: HashSplit) -> Column:
-        is_below = partial(KEY_HASHES[split.key_hash], "key")
+        is_below = split.chance_test("key")
         return F.when(is_below(split.rate), split.place(is_below)).otherwise("out")
 
     keys = df.groupBy(F.expr(quote(key)).alias("key")).count()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.functions.fingerprint import farm_fingerprint
 from trainyard.functions.numeric import finite_or_null
 from trainyard.operators.sampling import HashSplit, fingerprint_chance, split_moves
 from trainyard.operators.shuffling import assign_batches
@@ -55,15 +56,9 @@ def tip_rate_by_split_and_hour(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_hash_split(spark: SparkSession, folder: str) -> DataFrame:
     """Sample and split trips by FarmHash, so that datasets made in SQL keep their members."""
     keys = Warehouse(spark, folder).table("taxi_trips").select(trips.KEY)
-    # A filter is not pushed below a generator, so the fingerprint is computed only once.
-    fingerprint = F.explode(F.array(farm_fingerprint(keys[trips.KEY])))
-    chance = F.col("selection_chance")
-    return (
-        keys.withColumn("fingerprint", fingerprint)
-        .withColumn("selection_chance", fingerprint_chance(F.col("fingerprint")))
-        .where(chance < DATASET_SAMPLE.rate)
-        .withColumn("split", DATASET_SAMPLE.place(lambda bound: chance < bound))
-    )
+    sampled = replace(DATASET_SAMPLE, key_hash="farm").assign(keys, trips.KEY, fingerprint="fingerprint")
+    chance = fingerprint_chance(F.col("fingerprint"))
+    return sampled.select(trips.KEY, "fingerprint", chance.alias("selection_chance"), "split")
 
 
 def split_moves_between_rates(spark: SparkSession, folder: str) -> DataFrame:
