@@ -8,8 +8,10 @@ from dataclasses import replace
 from functools import partial
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trainyard.execution import materialize, run_together
 from trainyard.functions.numeric import finite_or_null
@@ -23,13 +25,10 @@ from trainyard.models.transform import (
     step_inputs,
 )
 from trainyard.operators.quantiles import exact_quantiles
+from trainyard.operators.sketches import QUANTILE_SKETCH, TASK_GROUP, inner_cuts
 from trainyard.operators.statistics import most_frequent
 from trainyard.operators.values import count_values, feature_values
 
-# A sketched boundary is sure to be off by less than one in this many sorted positions.
-_ACCURACY = 1000
-_MAX_SKETCHING_TASKS = 20_000
-
 
 class Preprocessor(Estimator, JsonStage):
     """A preprocessing definition: stages of steps, of which later ones can read earlier results.
@@ -84,23 +83,32 @@ def _pass_for(step: Step) -> Callable[[DataFrame, list], list[Step]] | None:
 
 
 def _fit_summaries(inputs: DataFrame, steps: list[ZScore | Buckets]) -> list[Step]:
-    def summary(step: ZScore | Buckets) -> str:
-        value = quote(step.name)
+    """Summarise each group of tasks, then merge the groups."""
+    finite, of_group, merged = [], [], []
+    for number, step in enumerate(steps):
+        value, part = f"value_{number}", f"part_{number}"
+        finite.append(f"{finite_or_null(f'double({quote(step.name)})')} AS {value}")
         if isinstance(step, ZScore):
-            return f"struct(avg({value}), var_pop({value}))"
-        shares = ", ".join(f"{k}D / {step.count}" for k in range(1, step.count))
-        return f"struct(percentile_approx({value}, array({shares}), {_ACCURACY}), count({value}))"
+            summary = f"avg({value}), var_pop({value})"
+            merged.append(f"sort_array(collect_list({part}) FILTER (WHERE {part}.size > 0))")
+        else:
+            summary = f"{QUANTILE_SKETCH.format(number=value)} AS sketch"
+            cuts = inner_cuts(f"kll_merge_agg_double({part}.sketch)", step.count)
+            merged.append(f"if(sum({part}.size) > 0, struct({cuts}, sum({part}.size)), NULL)")
+        of_group.append(F.expr(f"struct(count({value}) AS size, {summary}) AS {part}"))
+    groups = inputs.selectExpr(f"{TASK_GROUP} AS tasks", *finite).groupBy("tasks").agg(*of_group)
+    (summaries,) = groups.selectExpr(*merged).collect()
+    return [
+        _with_moments(step, found) if isinstance(step, ZScore) else _with_cuts(step, *(found or ([], 0)))
+        for step, found in zip(steps, summaries)
+    ]
 
-    def frozen(step: ZScore | Buckets, first: Any, second: Any) -> Step:
-        if isinstance(step, ZScore):
-            return replace(step, mean=first or 0.0, variance=second or 0.0)
-        return _with_cuts(step, first or [], second)
-
-    names = [quote(step.name) for step in steps]
-    finite = inputs.selectExpr(*(f"{finite_or_null(f'double({n})')} AS {n}" for n in names))
-    # Each task's sketches meet in one final task, so a vast scan is packed into fewer tasks.
-    (summaries,) = finite.coalesce(_MAX_SKETCHING_TASKS).selectExpr(*map(summary, steps)).collect()
-    return [frozen(step, *found) for step, found in zip(steps, summaries)]
+
+def _with_moments(step: ZScore, groups: list[tuple[int, float, float]]) -> ZScore:
+    sizes, means, variances = np.array(groups or [(1, 0.0, 0.0)]).T
+    mean = means[0] + np.average(means - means[0], weights=sizes)
+    variance = np.average(variances + (means - mean) ** 2, weights=sizes)
+    return replace(step, mean=float(mean), variance=float(variance))
 
 
 def _fit_exact_buckets(inputs: DataFrame, steps: list[Buckets]) -> list[Step]:

@@ -20,11 +20,12 @@ _QUANTILE_SKETCH_SIZE = 2000
 _DISTINCT_SKETCH_BITS = 15
 _TASKS_PER_MERGE = 500
 
+# Sketches are merged first within such a group of tasks, so that no task receives them all.
+TASK_GROUP = f"spark_partition_id() DIV {_TASKS_PER_MERGE}"
+QUANTILE_SKETCH = f"kll_sketch_agg_double({{number}}, {_QUANTILE_SKETCH_SIZE})"
+
 # Each summary as its aggregate over a feature's inputs, and the function that merges its results.
-_NUMBERS = {
-    "num_finite": ("count({number})", "sum"),
-    "numbers": (f"kll_sketch_agg_double({{number}}, {_QUANTILE_SKETCH_SIZE})", "kll_merge_agg_double"),
-}
+_NUMBERS = {"num_finite": ("count({number})", "sum"), "numbers": (QUANTILE_SKETCH, "kll_merge_agg_double")}
 _RANGE = {"least": ("min({number})", "min"), "most": ("max({number})", "max")}
 _IDENTITIES = {
     "num_missing": ("count_if({identity} IS NULL)", "sum"),
@@ -35,7 +36,7 @@ _IDENTITIES = {
 def approximate_quantiles(df: DataFrame, by: Sequence[str], features: Sequence[str], parts: int) -> DataFrame:
     """Like ``exact_quantiles``, per group and ``feature``. Only the first and last cut are exact."""
     summaries = _summarise(df, by, features, _NUMBERS | _RANGE).where("num_finite > 0")
-    cuts = f"concat(array(least), {_inner_cuts(parts)}, array(most)) AS cuts"
+    cuts = f"concat(array(least), {inner_cuts('numbers', parts)}, array(most)) AS cuts"
     return summaries.selectExpr(*by, "feature", "num_finite", cuts)
 
 
@@ -45,7 +46,7 @@ def sketch_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
         "feature",
         "coalesce(num_missing, 0L) AS num_missing",
         "hll_sketch_estimate(seen) AS approx_unique",
-        f"if(num_finite > 0, {_inner_cuts(2)}[0], NULL) AS approx_median",
+        f"if(num_finite > 0, {inner_cuts('numbers', 2)}[0], NULL) AS approx_median",
     )
 
 
@@ -70,7 +71,7 @@ def _summarise(
             fields.append(f"'{name}', {merge}({name}_{n})")
         rows.append(f"named_struct({', '.join(fields)})")
     return (
-        df.selectExpr(*by, f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS tasks", *inputs)
+        df.selectExpr(*by, f"{TASK_GROUP} AS tasks", *inputs)
         .groupBy(*by, "tasks")
         .agg(*aggregates)
         .groupBy(*by)
@@ -79,6 +80,7 @@ def _summarise(
     )
 
 
-def _inner_cuts(parts: int) -> str:
+def inner_cuts(sketch: str, parts: int) -> str:
+    """SQL for the values that cut a non-empty sketch into ``parts`` of equal count."""
     shares = ", ".join(f"{k}D / {parts}" for k in range(1, parts))
-    return f"kll_sketch_get_quantile_double(numbers, array({shares}))" if shares else "array()"
+    return f"kll_sketch_get_quantile_double({sketch}, array({shares}))" if shares else "array()"
