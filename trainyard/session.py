@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -13,6 +14,8 @@ from trainyard.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+_log = logging.getLogger(__name__)
+
 
 def build_session(
     name: str = "trainyard", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,6 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="trainyard-")
+        _log.warning("%s is not set, so intermediate data is left in %s", SHARED_FOLDER_SETTING, folder)
     # Spark itself only follows the setting if it is there when the session starts.
     if not (in_use or "").startswith(files.qualify(spark, folder)):
         context.setCheckpointDir(folder)
