@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +12,15 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
-def assert_rows(df: DataFrame, expected: list[dict], tolerance: float = 1e-9) -> None:
-    """The expected rows may have more keys than ``df`` has columns.
+def assert_rows(
+    df: DataFrame, expected: list[dict], columns: Iterable[str] | None = None, tolerance: float = 1e-9
+) -> None:
+    """``df`` must have exactly the named ``columns``, by default all keys of the expected rows.
 
     Doubles must agree within ``tolerance`` and 32-bit floats to six digits; all else must be equal.
     """
+    if columns or expected:
+        assert sorted(df.columns) == sorted(columns or expected[0])
     tolerances = {name: 1e-6 if "float" in kind else tolerance for name, kind in df.dtypes}
     exact_first = [name for name, kind in sorted(df.dtypes, key=lambda c: c[1] in ("float", "double"))]
 

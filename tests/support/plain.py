@@ -24,6 +24,10 @@ RAW_KINDS = {
     **dict.fromkeys(["trip_miles", "fare", "tips", *COORDINATES], "float"),
     **dict.fromkeys(TOKENS, "bytes"),
 }
+TRANSFORMED = [f"{name}_xf" for name in RAW_KINDS if name != "trip_start_timestamp"]
+RECORD = ["file_path", "record_no"]
+SCORES = ["logit", "probability", "prediction"]
+SLICE = ["slice_column", "slice_value"]
 
 
 @cache

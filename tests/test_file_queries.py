@@ -25,17 +25,19 @@ def either_route(request, monkeypatch):
 
 
 def test_read_example_files(spark, warehouse, either_route):
-    assert_rows(examples.read_example_files(spark, warehouse), plain.fitting_records(warehouse))
+    columns = [*plain.RECORD, "split", *plain.RAW_KINDS]
+    assert_rows(examples.read_example_files(spark, warehouse), plain.fitting_records(warehouse), columns)
 
 
 def test_scan_examples_untyped(spark, warehouse, either_route):
     no_values = dict.fromkeys(["int_values", "float_values", "bytes_values"])
+    columns = [*plain.RECORD, "feature", "kind", *no_values]
     expected = [
         {**record, **no_values, "feature": name, "kind": kind, f"{kind}_values": values}
         for record in plain.file_records(warehouse)
         for name, (kind, values) in record["features"].items()
     ]
-    assert_rows(examples.scan_examples_untyped(spark, warehouse), expected)
+    assert_rows(examples.scan_examples_untyped(spark, warehouse), expected, columns)
 
 
 def test_verify_example_files(spark, warehouse, either_route):
@@ -44,7 +46,8 @@ def test_verify_example_files(spark, warehouse, either_route):
         status, payloads = wire.read_file(file["file_bytes"])
         misfits = sum(plain.as_trip(wire.parse_example(payload)) is None for payload in payloads)
         sizes = {"good_records": len(payloads), "payload_bytes": sum(map(len, payloads))}
-        expected.append({**file, **sizes, "status": status, "misfit_records": misfits})
+        origin = {"file_path": file["file_path"], "split": file["split"]}
+        expected.append({**origin, **sizes, "status": status, "misfit_records": misfits})
     assert_rows(examples.verify_example_files(spark, warehouse), expected)
 
 
@@ -59,7 +62,7 @@ def test_serialize_examples(spark, warehouse):
     for row in plain.table(warehouse, "trip_feature_lists"):
         payload = wire.example([feature(name, row[name]) for name in sorted(LIST_FEATURES)])
         expected.append({**row, "payload": payload, "payload_crc": wire.masked_crc(payload)})
-    assert_rows(examples.serialize_examples(spark, warehouse), expected)
+    assert_rows(examples.serialize_examples(spark, warehouse), expected, ["example_id", "payload", "payload_crc"])
 
 
 def lists_by_feature(warehouse):
@@ -71,8 +74,15 @@ def lists_by_feature(warehouse):
     return found, Counter(record["split"] for record in plain.file_records(warehouse))
 
 
+def due_quantile(found, ascending, tenths):
+    """The exact quantile while a sketch holds every value; beyond that, the one found if it is near."""
+    if len(ascending) > 2000 and plain.is_near_quantile(found, list(ascending), tenths / 10):
+        return found
+    return ascending[max(-(-tenths * len(ascending) // 10) - 1, 0)]
+
+
 def test_profile_example_files(spark, warehouse):
-    def value_stats(kind, values):
+    def value_stats(kind, values, median):
         if kind == "bytes":
             mean_length = np.mean([len(value) for value in values]) if values else None
             return {"num_unique": len(set(values)), "avg_length": mean_length}
@@ -80,13 +90,14 @@ def test_profile_example_files(spark, warehouse):
         stats = {"num_nan": sum(map(math.isnan, values)), "num_zeros": values.count(0)}
         if len(finite):
             stats |= {"mean": finite.mean(), "min_value": finite[0], "max_value": finite[-1]}
-            stats |= {"std_dev": (finite - finite[0]).std(), "median": finite[(len(finite) - 1) // 2]}
+            stats |= {"std_dev": (finite - finite[0]).std(), "median": due_quantile(median, finite, 5)}
         return stats
 
     result = profiles.profile_example_files(spark, warehouse)
+    medians = {(row.split, row.feature, row.kind): row.median for row in result.collect()}
     found, records = lists_by_feature(warehouse)
     expected = [
-        dict.fromkeys(result.columns)
+        dict.fromkeys("num_nan num_zeros mean std_dev min_value max_value median num_unique avg_length".split())
         | {
             "split": split,
             "feature": name,
@@ -97,7 +108,7 @@ def test_profile_example_files(spark, warehouse):
             "min_values": min(map(len, lists)),
             "max_values": max(map(len, lists)),
             "total_values": sum(map(len, lists)),
-            **value_stats(kind, [value for values in lists for value in values]),
+            **value_stats(kind, [value for values in lists for value in values], medians[split, name, kind]),
         }
         for (split, name), kinds in found.items()
         for kind, lists in kinds.items()
@@ -106,8 +117,14 @@ def test_profile_example_files(spark, warehouse):
 
 
 def test_example_file_histograms(spark, warehouse):
-    def equal_counts(values):
+    result = profiles.example_file_histograms(spark, warehouse)
+    sketched = result.where("histogram = 'quantile'").collect()
+    lows = {(row.split, row.feature, row.kind, row.bucket): row.low for row in sketched}
+
+    def equal_counts(values, *key):
         cuts = [values[max(-(-k * len(values) // 10) - 1, 0)] for k in range(11)]
+        if key:
+            cuts[1:-1] = [due_quantile(lows[*key, k], values, k) for k in range(1, 10)]
         return [(low, high, len(values) / 10) for low, high in pairwise(cuts)]
 
     def equal_widths(values):
@@ -124,14 +141,15 @@ def test_example_file_histograms(spark, warehouse):
             histograms = {"value_count": equal_counts(sorted(map(len, lists)))}
             values = [] if kind == "bytes" else [float(value) for own in lists for value in own]
             if numbers := sorted(filter(math.isfinite, values)):
-                histograms |= {"quantile": equal_counts(numbers), "equal_width": equal_widths(numbers)}
+                histograms["quantile"] = equal_counts(numbers, split, name, kind)
+                histograms["equal_width"] = equal_widths(numbers)
             key = {"split": split, "feature": name, "kind": kind}
             expected += [
                 key | {"histogram": sort, "bucket": k, "low": low, "high": high, "sample_count": n}
                 for sort, buckets in histograms.items()
                 for k, (low, high, n) in enumerate(buckets)
             ]
-    assert_rows(profiles.example_file_histograms(spark, warehouse), expected)
+    assert_rows(result, expected)
 
 
 def test_schema_summary(spark, warehouse):
@@ -179,7 +197,7 @@ def test_fit_and_transform_examples(spark, warehouse):
     train = plain.fitting_records(warehouse, "train")
     result = features.fit_and_transform_examples(spark, warehouse)
     found = {(row["file_path"], row["record_no"]): row for row in rows_of(result)}
-    constants = exact_constants(train)
+    constants, columns = exact_constants(train), [*plain.RECORD, *plain.TRANSFORMED]
     # A boundary is one of the values, so it is the least value of the bucket above it.
     for name in plain.COORDINATES:
         members = defaultdict(list)
@@ -188,7 +206,7 @@ def test_fit_and_transform_examples(spark, warehouse):
                 members[found[trip["file_path"], trip["record_no"]][f"{name}_xf"]].append(value)
         constants[name] = sorted(min(values) for bucket, values in members.items() if bucket)
         assert plain.are_near_deciles(constants[name], plain.finite_values(train, name))
-    assert_rows(result, [trip | plain.transformed(trip, constants) for trip in train])
+    assert_rows(result, [trip | plain.transformed(trip, constants) for trip in train], columns)
 
 
 @pytest.mark.parametrize(
@@ -199,5 +217,5 @@ def test_saved_transform_on_files(spark, warehouse, query, split):
     constants = plain.SavedModel(warehouse).constants
     trips = plain.fitting_records(warehouse, split)
     result = query(spark, warehouse)
-    assert sum(name.endswith("_xf") for name in result.columns) == 17
-    assert_rows(result, [trip | plain.transformed(trip, constants) for trip in trips])
+    columns = [*plain.RECORD, *plain.TRANSFORMED, *([] if split else ["split"])]
+    assert_rows(result, [trip | plain.transformed(trip, constants) for trip in trips], columns)

@@ -20,9 +20,10 @@ from trainyard.plans import modelling
 from trainyard.plans.dataset import generate_examples
 from trainyard.plans.evaluation import EvaluationStore
 from trainyard.plans.importing import import_examples
+from trainyard.plans.model_folder import load_model
 from trainyard.plans.profiling import PeriodProfiles, profile_examples
 from trainyard.plans.reports import load_rejected
-from trainyard.plans.training import Trainer, load_model, resume_training, train_and_evaluate, train_partly
+from trainyard.plans.training import Trainer, resume_training, train_and_evaluate, train_partly
 from trainyard.plans.transforming import OUTPUT_SCHEMA, apply_transform, fit_and_apply_transform
 from trainyard.presets import births, trips
 from trainyard.queries.datasets import project_trip_features
@@ -186,7 +187,7 @@ def test_the_trainer_takes_any_spark_estimator(spark, folder):
 def test_a_stopped_run_is_exported_from_its_folder_alone(spark, folder):
     transform = FeatureTransform([Expression("x", "double(id)"), Expression("y", "bigint(id > 9)")])
     rows = transform.transform(spark.range(20))
-    estimator = WideDeepClassifier(ModelInputs({}, ["x"], "y"), hiddenUnits=[2], minShards=2)
+    estimator = WideDeepClassifier(ModelInputs({}, ["x"], "y"), hiddenUnits=[2], shards=2)
     trainer = Trainer(estimator, "y", {"passes": 2}, outcomes=("payment",))
     train_partly(rows, transform, trainer, folder, 1, SCHEMA)
     assert resume_training(rows, folder).signature == trainer.signature(SCHEMA)
@@ -199,11 +200,12 @@ def test_a_stopped_run_is_exported_from_its_folder_alone(spark, folder):
 
 def test_a_new_model_is_evaluated_only_on_request_and_even_under_an_old_name(spark, pattern, folder):
     steps = Preprocessor([ZScore("x", "fare"), Expression("y", "bigint(payment = 'Card')")])
-    estimator = WideDeepClassifier(ModelInputs({}, ["x"], "y"), hiddenUnits=[], minShards=1)
+    estimator = WideDeepClassifier(ModelInputs({}, ["x"], "y"), hiddenUnits=[], shards=1)
 
     def build(version, passes, results=None):
         recipe = modelling.ModelRecipe(steps, Trainer(estimator, "y", {"passes": passes}))
-        modelling.build_model(spark, pattern, pattern, SCHEMA, recipe, f"{folder}/{version}/model", results)
+        model_folder = f"{folder}/{version}/model"
+        modelling.build_model(spark, pattern, pattern, SCHEMA, recipe, model_folder, results, "model")
 
     build("old", passes=0)
     assert [path.name for path in Path(folder).iterdir()] == ["old"]
@@ -242,8 +244,8 @@ def test_the_whole_run_keeps_finished_stages_after_a_stop(spark, data_folder, fo
 
 
 def test_the_command_line_runs_the_jobs_one_by_one(spark, data_folder, folder, capsys):
-    def run(job, **options):
-        cli.main([job, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    def run(*words, **options):
+        cli.main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
     tables, model = data_folder / "sf0.001", f"{folder}/model"
     train, holdout = (f"{folder}/raw/{split}/*.gz" for split in ("train", "eval"))
@@ -254,14 +256,19 @@ def test_the_command_line_runs_the_jobs_one_by_one(spark, data_folder, folder, c
     run("fit-transform", files=train, output_prefix=f"{folder}/xf/train", **saved)
     run("apply-transform", files=holdout, output_prefix=f"{folder}/xf/eval", **saved)
     transformed = {f"{split}_files": f"{folder}/xf/{split}-*" for split in ("train", "eval")}
-    run("train", transform=saved["transform"], model=model, **transformed)
+    transformed |= {"transform": saved["transform"], "hyperparameters": '{"passes": 1}'}
+    run("train", model=f"{folder}/first", **transformed)
+    run("train", "--history", model=model, warm_start=f"{folder}/first", metrics="accuracy", **transformed)
+    run("show-history", model=model)
     run("evaluate", model=model, files=holdout, output=f"{folder}/results")
     run("show-metrics", results=f"{folder}/results")
     requests = tables / "score_requests.parquet"
     run("score", model=model, table=requests, keep="request_id", output=f"{folder}/scores")
 
     printed = capsys.readouterr().out
-    assert "ok|" in printed and "Overall|" in printed
+    assert "ok|" in printed and "Overall|" in printed and "examples_seen" in printed
+    (exported,) = json.loads(Path(model, "metrics.json").read_text())["metrics"]
+    assert exported["name"] == "accuracy"
     assert load_table(spark, f"{folder}/scores").count() == spark.read.parquet(str(requests)).count()
 
 

@@ -10,8 +10,9 @@ from trainyard.models.inputs import ModelInputs
 from trainyard.models.network import Network
 from trainyard.models.preprocessor import Preprocessor
 from trainyard.models.regression import LeastSquares
-from trainyard.models.sharded_sgd import Optimizer, Shards, TrainingState, train_pass
+from trainyard.models.sharded_sgd import Optimizer, TrainingState, train_period
 from trainyard.models.steps import Buckets, Expression, Vocabulary, ZScore
+from trainyard.models.training_blocks import TrainingBlocks
 from trainyard.models.wide_deep import WideDeepClassifier
 from trainyard.models.wide_only import WideClassifier
 
@@ -26,7 +27,7 @@ def planted(spark):
 
 
 def classifier(**params):
-    return WideDeepClassifier(INPUTS, **{"hiddenUnits": [16, 8], "minShards": 2, **params})
+    return WideDeepClassifier(INPUTS, **{"hiddenUnits": [16, 8], "shards": 2, **params})
 
 
 def column(df, name):
@@ -126,7 +127,7 @@ def test_an_absurd_amount_does_not_wreck_training(spark, planted):
 def test_a_resumed_run_ends_with_the_weights_of_an_unbroken_one(spark, planted, folder):
     unbroken = classifier(passes=3).fit(planted).network.weights
     classifier(passes=3, stopAfter=1, checkpointFolder=folder).fit(planted)
-    assert Checkpoint.load(spark, folder).state.passes_done == 1
+    assert Checkpoint.load(spark, folder).state.progress.passes_done == 1
 
     resumed = WideDeepClassifier.resuming(spark, folder)
     assert (resumed.fit(planted).network.weights == unbroken).all()
@@ -137,6 +138,22 @@ def test_a_resumed_run_ends_with_the_weights_of_an_unbroken_one(spark, planted,
         classifier(hiddenUnits=[3], checkpointFolder=folder).fit(planted)
 
 
+def test_a_run_stopped_inside_a_pass_resumes_whatever_the_partitioning(spark, planted, folder):
+    params = {"passes": 1, "checkpointSteps": 32}
+    unbroken = classifier(**params).fit(planted).network.weights
+    classifier(**params, stopAfter=0.5, checkpointFolder=folder).fit(planted)
+    assert Checkpoint.load(spark, folder).state.progress.passes_done == 0.5
+
+    with pytest.raises(ValueError, match="other rows"):
+        WideDeepClassifier.resuming(spark, folder).fit(planted.where("x > 0"))
+    with pytest.raises(ValueError, match="other params"):
+        classifier(**params, wideLearningRate=0.1, checkpointFolder=folder).fit(planted)
+    other_session = spark.newSession()
+    other_session.conf.set("spark.sql.shuffle.partitions", 3)
+    reordered = other_session.createDataFrame(planted.orderBy("x").toArrow())
+    assert (WideDeepClassifier.resuming(spark, folder).fit(reordered).network.weights == unbroken).all()
+
+
 def test_a_half_written_checkpoint_is_ignored(spark, folder):
     Checkpoint(TrainingState.start(Network.fresh(4, [1, 1], seed=0)), {}).save(spark, folder)
     file = Path(folder, CHECKPOINT_FILE)
@@ -154,22 +171,45 @@ def test_a_warm_start_without_passes_changes_nothing(planted):
     assert (earlier.network.weights == before).all()
 
 
-def test_many_shards_are_summed_as_a_tree(planted):
-    shards = Shards.of(planted, INPUTS, at_least=2, block_rows=1200)
+def test_many_shards_are_summed_as_a_tree(planted, folder):
+    blocks = TrainingBlocks.of(planted, INPUTS, shards=7, parts=1, max_rows=2000, folder=folder)
     state = TrainingState.start(Network.fresh(4, [1, 3, 1], seed=0))
-    optimizer = Optimizer(1200, 40, 500, 0.4, 0.05, seed=0)
-    at_once, in_pairs = (train_pass(shards, state, optimizer, size) for size in (1 << 27, 1))
-    assert shards.count == 7
+    optimizer = Optimizer(1, 40, 0.4, 0.05, 5.0, seed=0)
+    at_once, in_pairs = (train_period(blocks, state, optimizer, size) for size in (1 << 27, 1))
+    assert at_once.progress == in_pairs.progress and at_once.progress.examples_seen == 8000
     assert in_pairs.network.weights == pytest.approx(at_once.network.weights, abs=1e-12)
 
 
-def test_a_shard_larger_than_a_block_is_trained_on_in_full(spark):
-    rows = spark.range(200_000).selectExpr("id % 50000 AS kind", "1L AS label")
-    inputs = ModelInputs({"kind": 50_000}, [], "label")
-    model = WideDeepClassifier(inputs, hiddenUnits=[], passes=1, blockRows=5000, maxSteps=2).fit(rows)
+def test_batches_keep_their_size_in_a_large_shard(spark):
+    rows = spark.range(25_001).selectExpr("id % 4 AS kind", "double(id) AS x", "id % 2 AS label")
+    *_, (progress, _) = classifier(shards=1, passes=1).fit_in_parts(rows)
+    assert (progress.examples_seen, progress.steps_done) == (25_001, 626)
+
+
+def test_blocks_stay_small_though_a_third_of_the_rows_are_copies(spark, folder):
+    rows = spark.range(30_000).selectExpr("0 AS kind", "if(id % 3 = 0, 0D, id) AS x", "1 AS label")
+    blocks = TrainingBlocks.of(rows, INPUTS, shards=3, parts=2, max_rows=1000, folder=folder)
+    sizes = column(blocks.blocks.selectExpr("length(matrix) DIV 24 AS size"), "size")
+    assert blocks.periods % 2 == 0 and len(sizes) == 3 * blocks.periods
+    assert sum(sizes) == 30_000 and max(sizes) <= 1000
+
+
+def test_a_pass_of_several_periods_trains_on_every_row(spark):
+    rows = spark.range(20_000).selectExpr("id AS kind", "1L AS label")
+    inputs = ModelInputs({"kind": 20_000}, [], "label")
+    model = WideDeepClassifier(inputs, hiddenUnits=[], passes=1, batchSize=500, checkpointSteps=2).fit(rows)
     assert (model.network.weights > 0).all()
 
 
+def test_the_linear_model_reaches_its_optimum_with_ten_thousand_slots(spark):
+    rows = spark.range(20_000).selectExpr("id % 9990 AS a", "id % 7 AS b", "bigint(sin(id * id) > 0.3) AS label")
+    weights = WideClassifier(ModelInputs({"a": 9990, "b": 10}, [], "label")).fit(rows).network.weights
+    a, b, labels = (values.to_numpy() for values in rows.toArrow().columns)
+    errors = 1 / (1 + np.exp(-weights[a] - weights[9990 + b] - weights[-1])) - labels
+    slopes = np.bincount(np.append(a, 9990 + b), np.tile(errors, 2), 10_000) / 20_000 + 0.001 * weights[:-1]
+    assert np.abs(np.append(slopes, errors.mean())).max() < 1e-8
+
+
 @pytest.mark.parametrize("rows, message", [("label = 1", "both labels"), ("false", "no usable")])
 def test_the_linear_model_needs_both_labels(planted, rows, message):
     with pytest.raises(ValueError, match=message):

@@ -9,9 +9,7 @@ import pytest
 
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
-from trainyard.presets import births
 from trainyard.queries import datasets, features, profiles, tabular
-from trainyard.queries.warehouse import Warehouse
 
 
 def finite(rows, name):
@@ -32,7 +30,7 @@ def test_warehouse_hash_split_agrees_with_guava(spark, warehouse):
 def test_shards_hold_every_row_once_and_are_even(spark, warehouse):
     result = datasets.shuffle_into_shards(spark, warehouse)
     trips = plain.table(warehouse, "taxi_trips")
-    assert_rows(result.select("unique_key", "company"), trips)
+    assert_rows(result.select("unique_key", "company"), trips, ["unique_key", "company"])
     positions = defaultdict(list)
     for row in rows_of(result):
         positions[row["shard"]].append(row["position"])
@@ -42,12 +40,16 @@ def test_shards_hold_every_row_once_and_are_even(spark, warehouse):
         assert len(own) == pytest.approx(len(trips) / 16, rel=0.05)
 
 
-def test_shards_show_no_trace_of_time(spark, data_folder):
+def test_shards_show_no_trace_of_time_or_company(spark, data_folder):
     folder = str(data_folder / "sf0.01")
     start = {trip["unique_key"]: trip["trip_start_timestamp"] for trip in plain.raw_trips(folder)}
     rows = rows_of(datasets.shuffle_into_shards(spark, folder).orderBy("shard", "position"))
     times = [start[row["unique_key"]] for row in rows if start[row["unique_key"]]]
     assert 0.45 < np.mean([a < b for a, b in pairwise(times) if a != b]) < 0.55
+    overall = Counter(row["company"] for row in rows)
+    for shard in range(16):
+        own = Counter(row["company"] for row in rows if row["shard"] == shard)
+        assert all(trips / own.total() <= overall[name] / len(rows) + 0.1 for name, trips in own.items())
 
 
 def test_batches_are_full_and_cover_each_epoch(spark, warehouse):
@@ -74,11 +76,18 @@ def test_batches_are_drawn_anew_for_each_epoch(spark, data_folder):
 
 
 def test_preview_takes_up_to_100_real_rows_of_each_split(spark, warehouse):
-    kept = Counter(births.valid_splits(Warehouse(spark, warehouse).table("births")).collect())
-    preview = Counter(tabular.preview_birth_splits(spark, warehouse).collect())
+    splits = dict.fromkeys(range(1980, 2005), "train") | dict.fromkeys(range(2005, 2008), "eval") | {2008: "test"}
+    measures = ["weight_pounds", "mother_age", "plurality", "gestation_weeks"]
+    fields = [*measures, "is_male", "mother_race"]
+    kept = Counter(
+        (splits[birth["year"]], *(birth[name] for name in fields))
+        for birth in plain.table(warehouse, "births")
+        if birth["year"] in splits and all((birth[name] or 0) > 0 for name in (*measures, "month"))
+    )
+    preview = Counter(map(tuple, tabular.preview_birth_splits(spark, warehouse).select("split", *fields).collect()))
     assert preview <= kept
-    sizes = Counter(row.split for row in kept.elements())
-    assert Counter(row.split for row in preview.elements()) == {s: min(n, 100) for s, n in sizes.items()}
+    sizes = Counter(row[0] for row in kept.elements())
+    assert Counter(row[0] for row in preview.elements()) == {s: min(n, 100) for s, n in sizes.items()}
 
 
 def test_quantile_histograms(spark, warehouse):

@@ -77,7 +77,7 @@ def test_a_file_is_updated_in_one_step(spark, any_folder):
 
 
 def test_a_delivery_that_stops_halfway_is_completed_without_doubling(spark, folder, monkeypatch):
-    renames = iter([files.rename, files.rename, stop])
+    renames = iter([files.rename, files.rename, stop, stop])
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(files, "rename", lambda *arguments: next(renames)(*arguments))
         deliver(spark, folder, "first", write_parts(spark))

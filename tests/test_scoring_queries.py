@@ -14,13 +14,13 @@ def model(warehouse):
 
 def test_score_raw_requests(spark, warehouse, model):
     expected = [model.scored(request) for request in plain.table(warehouse, "score_requests")]
-    assert_rows(scoring.score_raw_requests(spark, warehouse), expected)
+    assert_rows(scoring.score_raw_requests(spark, warehouse), expected, ["request_id", *plain.SCORES])
 
 
 def test_stream_score_requests(spark, warehouse, model):
     distinct = {row["request_id"]: row for row in plain.table(warehouse, "score_requests")}
     expected = [model.scored(request) for request in distinct.values()]
-    assert_rows(streams.stream_score_requests(spark, warehouse), expected)
+    assert_rows(streams.stream_score_requests(spark, warehouse), expected, ["request_id", *plain.SCORES])
 
 
 def test_score_example_files(spark, warehouse, model):
@@ -31,21 +31,24 @@ def test_score_example_files(spark, warehouse, model):
             expected.append(record | row | {"status": "no_score" if row["logit"] is None else "ok"})
         else:
             expected.append(record | {"status": "misfit", "probability": None, "prediction": None})
-    assert_rows(scoring.score_example_files(spark, warehouse), expected)
+    columns = [*plain.RECORD, "status", "probability", "prediction"]
+    assert_rows(scoring.score_example_files(spark, warehouse), expected, columns)
 
 
 def test_score_for_evaluation(spark, warehouse, model):
     result = scoring.score_for_evaluation(spark, warehouse)
-    assert len(result.columns) == 1 + 18 + 17 + 2
-    assert_rows(result, [model.scored(trip) for trip in plain.raw_trips(warehouse)])
+    columns = ["unique_key", *plain.RAW_KINDS, *plain.TRANSFORMED, "logit", "probability"]
+    assert_rows(result, [model.scored(trip) for trip in plain.raw_trips(warehouse)], columns)
 
 
 def test_holdout_evaluation(spark, warehouse, model):
     expected = plain.metrics(model.predictions(plain.raw_trips(warehouse, "eval")))
-    assert_rows(evaluation.holdout_evaluation(spark, warehouse), [expected])
+    columns = ["example_count", "average_loss", "loss", "accuracy", "auc", "auc_precision_recall"]
+    assert_rows(evaluation.holdout_evaluation(spark, warehouse), [expected], columns)
 
 
 def test_evaluate_model_by_slice(spark, warehouse, model):
     predictions = model.predictions(plain.fitting_records(warehouse, "eval"))
     expected = [key | plain.metrics(rows) for key, rows in plain.by_hour(predictions)]
-    assert_rows(evaluation.evaluate_model_by_slice(spark, warehouse), expected)
+    columns = expected[0].keys() - {"loss", "auc_precision_recall"}
+    assert_rows(evaluation.evaluate_model_by_slice(spark, warehouse), expected, columns)

@@ -1,8 +1,10 @@
 """Streams that arrive in several batches and are stopped at the worst moment."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,15 +14,16 @@ from trainyard.operators.metrics import slice_metrics, usable_predictions
 from trainyard.operators.moments import moments
 from trainyard.operators.sampling import HashSplit
 from trainyard.operators.values import feature_values
+from trainyard.plans.model_folder import export_model
 from trainyard.plans.reports import load_rejected
-from trainyard.plans.training import export_model
-from trainyard.plans.transforming import save_transform
+from trainyard.plans.transforming import OUTPUT_SCHEMA, save_transform
 from trainyard.presets import trips
 from trainyard.queries.warehouse import Warehouse
+from trainyard.schema import FeatureSchema
 from trainyard.sources.example_folder import ExampleFolder
 from trainyard.sources.example_reader import Examples
 from trainyard.sources.tables import load_table, stream_table
-from trainyard.streaming.examples import stream_examples, stream_transformed
+from trainyard.streaming.examples import stream_examples, stream_transformed, stream_transformed_examples
 from trainyard.streaming.monitoring import stream_metrics, stream_moments
 from trainyard.streaming.scoring import stream_scores
 from trainyard.streaming.sinks import SNAPSHOTS_KEPT, current_table
@@ -61,16 +64,22 @@ def test_examples(spark, source, run_in_parts, folder):
 
     run_in_parts("taxi_trips", start)
     written = ExampleFolder(spark, folder, ["train", "eval"], trips.RAW_SCHEMA)
-    assert_rows(written.read(), plain.raw_trips(source.folder))
+    assert_rows(written.read(), plain.raw_trips(source.folder), ["split", *plain.RAW_KINDS])
 
 
-def test_transformed_files(spark, source, run_in_parts, folder, tmp_path):
+@pytest.mark.parametrize("job", [stream_transformed, stream_transformed_examples])
+def test_transformed_files(spark, source, run_in_parts, folder, tmp_path, job):
     schema = trips.RAW_SCHEMA.save(spark, f"{tmp_path}/schema.json")
-    transform = save_transform(spark, source.saved_transform(), f"{tmp_path}/transform")
-    run_in_parts("example_files", lambda files: stream_transformed(files, schema, transform, folder))
-
-    model = plain.SavedModel(source.folder)
-    assert_rows(load_table(spark, folder), list(map(model.scored, plain.fitting_records(source.folder))))
+    transform = save_transform(spark, source.saved_transform(), f"{tmp_path}/transform", trips.RAW_SCHEMA)
+    run_in_parts("example_files", lambda files: job(files, schema, transform, folder))
+
+    expected = list(map(plain.SavedModel(source.folder).scored, plain.fitting_records(source.folder)))
+    if job is stream_transformed:
+        assert_rows(load_table(spark, folder), expected, [*plain.RECORD, "split", *plain.TRANSFORMED])
+    else:
+        features = FeatureSchema.load(spark, f"{transform}/{OUTPUT_SCHEMA}")
+        written = ExampleFolder(spark, folder, ["train", "eval"], features)
+        assert_rows(written.read(), expected, ["split", *plain.TRANSFORMED])
     rejected = Examples.read(spark, source.example_files(), trips.RAW_SCHEMA).rejected()
     assert Counter(load_rejected(spark, folder).collect()) == Counter(rejected.collect())
 
@@ -80,16 +89,31 @@ def test_retries_in_later_batches_add_nothing(spark, source, run_in_parts, folde
     run_in_parts("score_requests", lambda rows: stream_scores(rows, "request_id", model, folder))
     distinct = {row["request_id"]: row for row in plain.table(source.folder, "score_requests")}
     expected = map(plain.SavedModel(source.folder).scored, distinct.values())
-    assert_rows(load_table(spark, folder), list(expected))
+    assert_rows(load_table(spark, folder), list(expected), ["request_id", *plain.SCORES])
 
 
-def test_moments_and_the_pruning_of_snapshots(spark, source, run_in_parts, folder):
+def test_moments(spark, source, run_in_parts, folder):
     by, features = ["payment_type"], ["fare", "trip_seconds"]
-    run_in_parts("taxi_trips", lambda rows: stream_moments(rows, by, features, folder), parts=6)
+    run_in_parts("taxi_trips", lambda rows: stream_moments(rows, by, features, folder))
     values = feature_values(source.table("taxi_trips"), by, features, "double")
     assert_rows(current_table(spark, folder), rows_of(moments(values, [*by, "feature"])))
-    from_the_first_run = 1
-    assert len(list(Path(folder).glob("snapshot-*"))) == from_the_first_run + SNAPSHOTS_KEPT
+
+
+def test_a_late_row_rewrites_only_its_own_period_and_unused_snapshots_go(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    batches = [[("a", "Monday"), ("b", "Monday"), ("a", "Tuesday")], *[[("a", "Monday")]] * 5]
+    for number, rows in enumerate(batches):
+        shop, day = map(list, zip(*rows))
+        pq.write_table(pa.table({"shop": shop, "day": day, "x": [1.0] * len(rows)}), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (number + 1, number + 1))
+    arriving = stream_table(spark, str(inbox), "shop string, day string, x double", files_per_batch=1)
+    stream_moments(arriving, ["shop", "day"], ["x"], folder).awaitTermination()
+
+    counts = sorted(current_table(spark, folder).select("shop", "day", "num_rows").collect())
+    assert counts == [("a", "Monday", 6), ("a", "Tuesday", 1), ("b", "Monday", 1)]
+    parts = [len(list(snapshot.glob("_part=*"))) for snapshot in sorted(Path(folder).glob("snapshot-*"))]
+    assert parts == [2] + [1] * SNAPSHOTS_KEPT
 
 
 def test_metrics(spark, source, run_in_parts, folder):

@@ -10,6 +10,8 @@ from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
 from trainyard.queries import tabular, training
 
+LABELLED = ["unique_key", "label"]
+
 
 @pytest.fixture
 def learnable(data_folder):
@@ -52,13 +54,14 @@ def test_wide_deep_beats_the_baselines(spark, learnable):
 
 def test_wide_deep_scores_every_scorable_eval_trip(spark, warehouse):
     result = training.train_wide_deep(spark, warehouse).where("probability BETWEEN 0 AND 1")
-    assert_rows(result.drop("probability"), scorable(plain.raw_trips(warehouse, "eval")))
+    assert_rows(result.drop("probability"), scorable(plain.raw_trips(warehouse, "eval")), LABELLED)
 
 
 def test_warm_start_improves_on_the_saved_model(spark, learnable):
     result = training.warm_start_training(spark, learnable)
     saved = plain.SavedModel(learnable).predictions(plain.raw_trips(learnable, "eval"))
-    assert_rows(result.drop("probability"), [r | {"start_probability": r["probability"]} for r in saved])
+    expected = [row | {"start_probability": row["probability"]} for row in saved]
+    assert_rows(result.drop("probability"), expected, [*LABELLED, "start_probability"])
     columns = result.toArrow().to_pydict()
     before, after = (clipped_loss(columns["label"], columns[n]) for n in result.columns[-2:])
     assert after < before - 0.05
@@ -75,6 +78,71 @@ def test_resumed_training_carries_on(spark, learnable):
     assert loss["finished"] < loss["restored"] == loss["stopped"] < loss["initial"]
 
 
+def test_the_history_has_a_falling_loss_for_each_quarter_pass(spark, learnable):
+    rows = sorted(training.training_history(spark, learnable).collect())
+    model = plain.SavedModel(learnable)
+    size = len(scorable(plain.raw_trips(learnable, "train")))
+    saved = plain.metrics(model.predictions(plain.raw_trips(learnable, "eval")))
+    assert [row.quarter for row in rows] == list(range(9))
+    assert [row.examples_seen for row in rows[::4]] == [0, size, 2 * size]
+    assert all(abs(row.examples_seen - row.quarter * size / 4) <= 0.05 * size for row in rows)
+    assert {row.eval_count for row in rows} == {saved["example_count"]}
+    first, *later = (row.average_loss for row in rows)
+    assert first == pytest.approx(saved["average_loss"], abs=1e-9)
+    assert len(set(later)) == 8 and max(later) < first and later[-1] < 0.9 * first
+
+
+@pytest.mark.parametrize("tables", ["learnable", "awkward_warehouse"])
+def test_a_model_is_refreshed_from_streamed_files(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = {row.split: row for row in training.stream_refresh_model(spark, folder).collect()}
+    assert sorted(rows) == ["eval", "train"]
+    for split, row in rows.items():
+        records = plain.fitting_records(folder, split)
+        saved = plain.metrics(plain.SavedModel(folder).predictions(records))
+        assert (row.num_written, row.example_count) == (len(records), saved["example_count"])
+        assert (row.label_mean, row.start_loss) == pytest.approx((saved["label_mean"], saved["average_loss"]))
+        assert row.average_loss < (0.95 * row.start_loss if tables == "learnable" else math.inf)
+
+
+def logistic_optimum(x, y):
+    """The weights of least mean log loss plus 0.0005 times their squares; the first is a free bias."""
+    weights, penalty = np.zeros(x.shape[1]), np.diag([0] + [0.001] * (x.shape[1] - 1))
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-x @ weights))
+        curvature = (x.T * (p * (1 - p))) @ x / len(y) + penalty
+        weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(y) + penalty @ weights)
+    return weights
+
+
+def test_a_callers_own_classifier_and_metric(spark, learnable):
+    hasher = spark._jvm.com.google.common.hash.Hashing.farmHashFingerprint64()
+    trips = plain.raw_trips(learnable)
+    keys = [trip["unique_key"] if trip["company"] is None else trip["company"] for trip in trips]
+    chance = {key: abs(hasher.hashBytes(key.encode()).asLong()) / (2**63 - 1) for key in set(keys)}
+    is_train = np.array([chance[key] <= 0.75 for key in keys])
+    columns = [np.ones(len(trips)), [trip["payment_type"] == "Cash" for trip in trips]]
+    for name in ("trip_miles", "fare"):
+        values = np.array([plain.filled(trip, name) for trip in trips])
+        fitted = values[is_train & np.isfinite(values)]
+        columns.append((values - fitted.mean()) / fitted.std())
+    x, y = np.column_stack(columns), np.array(list(map(plain.label, trips)))
+    usable = np.isfinite(x).all(axis=1)
+    logits = x @ logistic_optimum(x[usable & is_train], y[usable & is_train])
+    holdout = [trips[row] | {"row": row} for row in np.flatnonzero(usable & ~is_train)]
+    expected = []
+    for key, members in plain.by_hour(holdout):
+        z, labels = (values[[trip["row"] for trip in members]] for values in (logits, y))
+        measures = {
+            "example_count": len(members),
+            "label_mean": labels.mean(),
+            "average_loss": (np.logaddexp(0, z) - labels * z).mean(),
+            "brier_score": ((1 / (1 + np.exp(-z)) - labels) ** 2).mean(),
+        }
+        expected.append(key | measures)
+    assert_rows(training.query_to_custom_model(spark, learnable), expected, tolerance=1e-6)
+
+
 def test_wide_only_reaches_the_optimum(spark, warehouse):
     model = plain.SavedModel(warehouse)
     names = [*plain.TOKENS, *plain.COORDINATES, *plain.CALENDAR]
@@ -87,15 +155,9 @@ def test_wide_only_reaches_the_optimum(spark, warehouse):
     inputs = np.hstack(blocks)
     is_train = np.array([trip["split"] == "train" for trip in trips])
     x, y = inputs[is_train], np.array([trip["label"] for trip in trips])[is_train]
-    weights, penalty = np.zeros(x.shape[1]), np.diag([0] + [0.001] * (x.shape[1] - 1))
-    for _ in range(12):
-        p = 1 / (1 + np.exp(-x @ weights))
-        curvature = (x.T * (p * (1 - p))) @ x / len(y) + penalty
-        weights -= np.linalg.solve(curvature, x.T @ (p - y) / len(y) + penalty @ weights)
-
-    chances = 1 / (1 + np.exp(-inputs @ weights))
+    chances = 1 / (1 + np.exp(-inputs @ logistic_optimum(x, y)))
     expected = [t | {"probability": p} for t, p in zip(trips, chances) if t["split"] == "eval"]
-    assert_rows(training.train_wide_only(spark, warehouse), expected, tolerance=1e-7)
+    assert_rows(training.train_wide_only(spark, warehouse), expected, [*LABELLED, "probability"], 1e-7)
 
 
 def sliced_labels(trips):
@@ -138,6 +200,13 @@ def test_trips_to_evaluated_model(spark, warehouse):
     assert row.auc > 0.6
 
 
+def test_the_whole_run_beats_the_baselines(spark, learnable):
+    (row,) = training.trips_to_evaluated_model(spark, learnable).collect()
+    area, loss = trip_baselines(learnable)
+    assert row.auc >= area
+    assert row.average_loss < loss
+
+
 def test_birth_weight_model_is_the_least_squares_fit(spark, warehouse):
     rows = rows_of(tabular.read_birth_csv(spark, warehouse).where("weight_pounds < double('inf')"))
     columns = ("is_male", "mother_age", "plurality", "gestation_weeks")

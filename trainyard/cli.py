@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from trainyard.plans import (
     dataset,
     evaluation,
     importing,
+    model_folder,
     modelling,
     profiling,
     scoring,
@@ -35,6 +38,11 @@ _OPTION_HELP = {
     "recipe": "module:function that returns a ModelRecipe",
     "key_hash": "md5, farm or xxhash",
     "keep": "the columns to keep beside the scores, separated by commas",
+    "hyperparameters": 'params of the estimator as JSON, such as \'{"passes": 5}\'',
+    "metrics": "the metrics to write to metrics.json, separated by commas",
+    "warm_start": "the folder of a model to train further",
+    "history": "measure the model while it trains, and save its learning curve",
+    "model_id": "the name under which results are kept",
 }
 
 
@@ -79,14 +87,32 @@ def apply_transform(spark, files, schema, transform, output_prefix):
     transforming.apply_transform(spark, files, schema, transform, output_prefix)
 
 
-def train(spark, train_files, eval_files, transform, model, recipe=TIP_RECIPE):
+def train(
+    spark,
+    train_files,
+    eval_files,
+    transform,
+    model,
+    recipe=TIP_RECIPE,
+    hyperparameters="{}",
+    metrics="",
+    warm_start="",
+    history=False,
+):
     """Train, export and measure a model on transformed example files."""
-    training.train_on_files(spark, train_files, eval_files, transform, _recipe(recipe).trainer, model)
+    trainer = _recipe(recipe, hyperparameters, metrics, warm_start, history).trainer
+    training.train_on_files(spark, train_files, eval_files, transform, trainer, model)
 
 
-def evaluate(spark, model, files, output, recipe=TIP_RECIPE):
+def show_history(spark, model, rows=100):
+    """Print the learning curve that a training run saved."""
+    model_folder.load_history(spark, model).orderBy("passes_done").show(rows)
+
+
+def evaluate(spark, model, files, output, model_id="", recipe=TIP_RECIPE):
     """Save an exported model's metrics and plots by slice, from raw example files."""
-    evaluation.evaluate_model(spark, model, files, output, _recipe(recipe).slices)
+    chosen = _recipe(recipe)
+    evaluation.evaluate_model(spark, model, files, output, chosen.slices, chosen.extra_metrics, model_id or None)
 
 
 def show_metrics(spark, results, column="", rows=100):
@@ -104,16 +130,46 @@ def score_examples(spark, model, files, output):
     scoring.score_examples(spark, files, model, output)
 
 
-def build_model(spark, train_files, eval_files, schema, model, results="", recipe=TIP_RECIPE):
+def build_model(
+    spark,
+    train_files,
+    eval_files,
+    schema,
+    model,
+    results="",
+    model_id="",
+    recipe=TIP_RECIPE,
+    hyperparameters="{}",
+    metrics="",
+    warm_start="",
+    history=False,
+):
     """Transform, train and export; with a results folder, also evaluate by slice."""
     features = FeatureSchema.load(spark, schema)
-    modelling.build_model(spark, train_files, eval_files, features, _recipe(recipe), model, results)
-
-
-def build_all(spark, source, dataset_id, model_id, base, rate=1.0, recipe=TIP_RECIPE):
+    chosen = _recipe(recipe, hyperparameters, metrics, warm_start, history)
+    modelling.build_model(spark, train_files, eval_files, features, chosen, model, results, model_id or None)
+
+
+def build_all(
+    spark,
+    source,
+    dataset_id,
+    model_id,
+    base,
+    rate=1.0,
+    train_fraction=0.75,
+    key_hash="md5",
+    recipe=TIP_RECIPE,
+    hyperparameters="{}",
+    metrics="",
+    warm_start="",
+    history=False,
+):
     """Build a dataset and an evaluated model under a base folder."""
-    rows = _source(spark, source)
-    modelling.build_dataset_and_model(spark, rows, _recipe(recipe), dataset_id, model_id, base, rate)
+    rows, chosen = _source(spark, source), _recipe(recipe, hyperparameters, metrics, warm_start, history)
+    modelling.build_dataset_and_model(
+        spark, rows, chosen, dataset_id, model_id, base, rate, train_fraction, key_hash
+    )
 
 
 def prepare_births(spark, table, output, limit=0):
@@ -130,6 +186,7 @@ JOBS: tuple[Callable[..., None], ...] = (
     fit_transform,
     apply_transform,
     train,
+    show_history,
     evaluate,
     show_metrics,
     score,
@@ -150,12 +207,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         for option in list(inspect.signature(job).parameters.values())[1:]:
             required = option.default is option.empty
+            kind = str if required else type(option.default)
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 required=required,
                 default=None if required else option.default,
-                type=str if required else type(option.default),
                 help=_OPTION_HELP.get(option.name),
+                **({"action": "store_true"} if kind is bool else {"type": kind}),
             )
     options = vars(parser.parse_args(arguments))
     logging.basicConfig()
@@ -169,5 +227,17 @@ def _source(spark: SparkSession, source: str) -> str | DataFrame:
     return trips.project_features(read_table(spark, source), f"{trips.KEY} AS {dataset.ROW_ID}")
 
 
-def _recipe(name: str) -> modelling.ModelRecipe:
-    return pkgutil.resolve_name(name)()
+def _recipe(
+    name: str, hyperparameters: str = "{}", metrics: str = "", warm_start: str = "", history: bool = False
+) -> modelling.ModelRecipe:
+    """The named recipe, with the options that were given in place of its own."""
+    recipe = pkgutil.resolve_name(name)()
+    own = recipe.trainer
+    trainer = replace(
+        own,
+        hyperparameters={**own.hyperparameters, **json.loads(hyperparameters)},
+        metrics_to_export=metrics.split(",") if metrics else own.metrics_to_export,
+        warm_start_folder=warm_start or own.warm_start_folder,
+        keep_history=history or own.keep_history,
+    )
+    return replace(recipe, trainer=trainer)

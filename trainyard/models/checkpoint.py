@@ -6,14 +6,14 @@ import io
 import json
 import logging
 import zipfile
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 from trainyard.models.network import Network
-from trainyard.models.sharded_sgd import TrainingState
+from trainyard.models.sharded_sgd import Progress, TrainingState
 from trainyard.sources import files
 
 CHECKPOINT_FILE = "checkpoint.npz"
@@ -32,7 +32,7 @@ class Checkpoint:
         """Take the place of the previous checkpoint in one step, once completely written."""
         network = self.state.network
         header = {
-            "passes_done": self.state.passes_done,
+            "progress": asdict(self.state.progress),
             "slot_count": network.slot_count,
             "layer_sizes": list(network.layer_sizes),
             "settings": self.settings,
@@ -56,5 +56,5 @@ class Checkpoint:
             return None
         header = json.loads(saved["header"].item())
         network = Network(header["slot_count"], header["layer_sizes"], saved["weights"])
-        state = TrainingState(network, saved["squares"], header["passes_done"])
+        state = TrainingState(network, saved["squares"], Progress(**header["progress"]))
         return cls(state, header["settings"])

@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trainyard.models.persistence import load_stage
 from trainyard.models.transform import FeatureTransform
@@ -15,6 +18,8 @@ from trainyard.schema import FeatureSchema
 from trainyard.sources import files
 
 _SIGNATURE_FILE = "signature.json"
+# A tree can be certain. Its logit is taken at this distance from certainty, so that it is finite.
+_LEAST_PROBABILITY = 1e-15
 
 
 @dataclass(frozen=True)
@@ -53,11 +58,11 @@ class ModelExport:
 
     def score(self, raw: DataFrame) -> DataFrame:
         """Add transformed features and the model's outputs to unlabelled rows, or to a stream."""
-        return self.model.transform(self.transform.without(self.signature.label).transform(raw))
+        return self._with_scores(self.transform.without(self.signature.label).transform(raw))
 
     def score_labelled(self, raw: DataFrame) -> DataFrame:
         """Like ``score``, with the label too."""
-        return self.model.transform(self.transform.transform(raw))
+        return self._with_scores(self.transform.transform(raw))
 
     def predictions(self, raw: DataFrame) -> DataFrame:
         """The input of an evaluation: the rows that have a score, with the label as ``label``."""
@@ -67,7 +72,7 @@ class ModelExport:
         if isinstance(self.model, WideDeepModel):
             # A filter on the score itself would run the network twice.
             rows = rows.where(self.model.inputs.is_usable())
-        scored = self.model.transform(rows)
+        scored = self._with_scores(rows)
         return scored.withColumn("label", scored[self.signature.label])
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -79,3 +84,21 @@ class ModelExport:
     def load(cls, spark: SparkSession, folder: str) -> ModelExport:
         transform, model = (load_stage(spark, f"{folder}/{part}") for part in ("transform", "model"))
         return cls(transform, model, Signature.load(spark, folder))
+
+    def _with_scores(self, rows: DataFrame) -> DataFrame:
+        """A binary classifier of Spark's own gives plain logit, probability and prediction too."""
+        scored, last = self.model.transform(rows), final_stage(self.model)
+        if not isinstance(last, ProbabilisticClassificationModel) or last.numClasses != 2:
+            return scored
+        chances = vector_to_array(last.getProbabilityCol())
+        if isinstance(last, LogisticRegressionModel) and last.getFamily() != "multinomial":
+            logit = vector_to_array(last.getRawPredictionCol())[1]
+        else:
+            against, in_favour = (F.greatest(chances[n], F.lit(_LEAST_PROBABILITY)) for n in (0, 1))
+            logit = F.log(in_favour / against)
+        prediction = F.col(last.getPredictionCol()).cast("bigint")
+        return scored.withColumns({"logit": logit, "probability": chances[1], "prediction": prediction})
+
+
+def final_stage(model: Model) -> Model:
+    return final_stage(model.stages[-1]) if isinstance(model, PipelineModel) else model

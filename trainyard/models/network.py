@@ -11,7 +11,8 @@ import numpy as np
 # Every task gets a copy of the weights, so their number is bounded.
 MAX_WEIGHTS = 4_000_000
 
-_SCORING_ROWS = 512
+# A multiple of the tile heights of the usual BLAS kernels, also when threads share a block.
+_SCORING_ROWS = 768
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,7 +68,8 @@ class Network:
         for (matrix, _), below in zip(reversed(layers), reversed(inputs)):
             parts += [signal.sum(axis=0), (below.T @ signal).ravel()]
             signal = (signal @ matrix.T) * (below > 0)
-        parts.append(np.bincount(slots.ravel(), errors.repeat(slots.shape[1]), self.slot_count))
+        slot_errors = errors.astype(float).repeat(slots.shape[1])
+        parts.append(np.bincount(slots.ravel(), slot_errors, self.slot_count))
         return np.concatenate(parts[::-1], dtype=self.weights.dtype)
 
 

@@ -1,8 +1,8 @@
 """Data-parallel training by iterative parameter mixing.
 
-In each pass every shard runs Adagrad over its own rows, all from the same weights, and the results
-are averaged (McDonald, Hall and Mann 2010; Zinkevich et al. 2010). A pass is one Spark job, however
-many batches it has, and only weights leave the executors.
+In each period every shard runs Adagrad over its own block of rows, all from the same weights, and
+the results are averaged (McDonald, Hall and Mann 2010; Zinkevich et al. 2010). The periods of a
+pass together use every row once, and only weights leave the executors.
 """
 
 from __future__ import annotations
@@ -14,133 +14,107 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
-from trainyard.functions.syntax import quote
-from trainyard.models.inputs import ModelInputs
 from trainyard.models.network import Network
-from trainyard.models.packing import pack_rows, unpack_rows
-from trainyard.operators.shuffling import shuffle_rows
-from trainyard.session import shuffle_partitions
+from trainyard.models.summing import BYTES_PER_SUM, SUMMAND_COLUMNS, add_up, summand
+from trainyard.models.training_blocks import TrainingBlocks
 
-_UPDATE = "shard bigint, rows bigint, total binary"
-_BYTES_PER_SUM = 128 << 20
 _INITIAL_SQUARES = 0.01
-# One absurd amount must neither overflow, nor swamp Adagrad's sums and so freeze the network.
-_MAX_INPUT = 1_000_000
-_MAX_GRADIENT_NORM = 5.0
 
 
 @dataclass(frozen=True)
 class Optimizer:
-    """A task holds ``block_rows`` at a time; batches grow if these need over ``max_steps``."""
-
-    block_rows: int
+    wide_inputs: int
     batch_size: int
-    max_steps: int
     wide_learning_rate: float
     deep_learning_rate: float
+    max_gradient_norm: float
     seed: int
 
 
+@dataclass(frozen=True)
+class Progress:
+    """Periods, rows and gradient steps are counted from the start of the run, over all shards."""
+
+    periods_per_pass: int = 1
+    periods_done: int = 0
+    examples_seen: int = 0
+    steps_done: int = 0
+
+    @property
+    def passes_done(self) -> float:
+        return self.periods_done / self.periods_per_pass
+
+
 @dataclass(frozen=True, eq=False)
 class TrainingState:
-    """All that the next pass needs; ``squares`` are Adagrad's sums of squared gradients."""
+    """All that the next period needs; ``squares`` are Adagrad's sums of squared gradients."""
 
     network: Network
     squares: np.ndarray
-    passes_done: int
+    progress: Progress = Progress()
 
     @classmethod
     def start(cls, network: Network) -> TrainingState:
-        return cls(network, np.full(len(network.weights), _INITIAL_SQUARES), 0)
-
+        return cls(network, np.full(len(network.weights), _INITIAL_SQUARES))
 
-@dataclass(frozen=True)
-class Shards:
-    """Training rows as slots, dense inputs and label, packed in even, mixed partitions."""
 
-    rows: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, df: DataFrame, inputs: ModelInputs, at_least: int, block_rows: int) -> Shards:
-        """One shard per block of rows, up to the number of shuffle partitions."""
-        usable = df.where(inputs.is_trainable())
-        size = usable.count()
-        if not size:
-            raise ValueError("there are no usable training rows")
-        dense = (f"least(greatest({quote(n)}, -{_MAX_INPUT}), {_MAX_INPUT})" for n in inputs.dense)
-        columns = [*inputs.slots(), *dense, inputs.checked_label()]
-        rows = usable.selectExpr(*(f"float({sql}) AS _{n}" for n, sql in enumerate(columns)))
-        count = max(at_least, min(shuffle_partitions(df.sparkSession), math.ceil(size / block_rows)))
-        return cls(pack_rows(shuffle_rows(rows, count)), count)
-
-
-def train_pass(
-    shards: Shards, state: TrainingState, optimizer: Optimizer, bytes_per_sum: int = _BYTES_PER_SUM
+def train_period(
+    blocks: TrainingBlocks, state: TrainingState, optimizer: Optimizer, bytes_per_sum: int = BYTES_PER_SUM
 ) -> TrainingState:
-    """Train on every row once. Many shards are summed as a tree, ``bytes_per_sum`` at a time."""
-    updates = shards.rows.mapInArrow(partial(_train_shard, state, optimizer), _UPDATE)
-    fan_in = max(2, bytes_per_sum // (2 * state.squares.nbytes))
-    remaining = shards.count
-    while remaining > fan_in:
-        merged = updates.selectExpr(f"shard DIV {fan_in} AS shard", "rows", "total")
-        updates = merged.groupBy("shard").applyInArrow(_sum_updates, _UPDATE)
-        remaining = math.ceil(remaining / fan_in)
-    (update,) = _sum_updates(updates.toArrow()).to_pylist()
-    weights, squares = np.frombuffer(update["total"]).reshape(2, -1) / update["rows"]
-    return TrainingState(replace(state.network, weights=weights), squares, state.passes_done + 1)
-
-
-def _train_shard(
+    """Train on the blocks of the next period, and average the shards by their numbers of rows."""
+    done = state.progress
+    own_blocks = blocks.of_period(done.periods_done % blocks.periods)
+    updates = own_blocks.mapInArrow(partial(_train_blocks, state, optimizer), SUMMAND_COLUMNS)
+    totals = add_up(updates, blocks.shards, 2 + 2 * len(state.squares), bytes_per_sum)
+    rows, steps = map(int, totals[:2])
+    progress = Progress(
+        blocks.periods, done.periods_done + 1, done.examples_seen + rows, done.steps_done + steps
+    )
+    if not rows:
+        return replace(state, progress=progress)
+    weights, squares = totals[2:].reshape(2, -1) / rows
+    return TrainingState(replace(state.network, weights=weights), squares, progress)
+
+
+def _train_blocks(
     state: TrainingState, optimizer: Optimizer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    shard, size = TaskContext.get().partitionId(), 0
-    random = np.random.default_rng([optimizer.seed, state.passes_done, shard])
-    for rows in _blocks(batches, optimizer.block_rows):
-        # A shuffle delivers rows in any order, so they are sorted before they are mixed again.
-        sorted_order = rows.view(f"S{rows[0].nbytes}").ravel().argsort()
-        state = _run_adagrad(rows[random.permutation(sorted_order)], state, optimizer)
-        size += len(rows)
-    total = np.append(state.network.weights, state.squares).astype(float) * size
-    yield pa.record_batch({"shard": [shard], "rows": [size], "total": [total.tobytes()]})
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[np.ndarray]:
-    parts, size = [], 0
-    for matrix in unpack_rows(batches):
-        parts.append(matrix)
-        size += len(matrix)
-        if size >= block_rows:
-            yield np.concatenate(parts)
-            parts, size = [], 0
-    if size:
-        yield np.concatenate(parts)
-
-
-def _run_adagrad(rows: np.ndarray, state: TrainingState, optimizer: Optimizer) -> TrainingState:
-    """The state after these rows. Single precision is ample and twice as fast."""
+    width = optimizer.wide_inputs + state.network.layer_sizes[0] + 1
+    for batch in batches:
+        for block in batch.to_pylist():
+            random = np.random.default_rng([optimizer.seed, state.progress.periods_done, block["shard"]])
+            rows = random.permutation(np.frombuffer(block["matrix"]).reshape(-1, width))
+            with np.errstate(over="ignore", invalid="ignore"):
+                trained = np.concatenate(_run_adagrad(rows, state, optimizer), dtype=float)
+            counts = [len(rows), math.ceil(len(rows) / optimizer.batch_size)]
+            yield summand(block["shard"], np.append(counts, trained * len(rows)))
+
+
+def _run_adagrad(rows: np.ndarray, state: TrainingState, optimizer: Optimizer) -> tuple[np.ndarray, ...]:
+    """The weights and squares after these rows. Single precision is ample and twice as fast."""
     weights, squares = state.network.weights.astype(np.float32), state.squares.astype(np.float32)
     network = replace(state.network, weights=weights)
     rates = np.full_like(weights, optimizer.deep_learning_rate)
     rates[: network.slot_count] = optimizer.wide_learning_rate
-    wide_inputs = rows.shape[1] - network.layer_sizes[0] - 1
-    batch_size = max(optimizer.batch_size, math.ceil(len(rows) / optimizer.max_steps))
-    for start in range(0, len(rows), batch_size):
-        batch = rows[start : start + batch_size]
-        slots = batch[:, :wide_inputs].astype(np.intp)
-        gradient = network.gradient(slots, batch[:, wide_inputs:-1], batch[:, -1])
-        if (norm := math.sqrt(gradient @ gradient)) > _MAX_GRADIENT_NORM:
-            gradient *= _MAX_GRADIENT_NORM / norm
+    slots, values = rows[:, : optimizer.wide_inputs].astype(np.intp), rows[:, optimizer.wide_inputs :]
+    narrow_values = values.astype(np.float32)
+    for start in range(0, len(rows), optimizer.batch_size):
+        batch = slice(start, start + optimizer.batch_size)
+        gradient = network.gradient(slots[batch], narrow_values[batch, :-1], narrow_values[batch, -1])
+        norm = math.sqrt(gradient @ gradient)
+        if not math.isfinite(norm):
+            gradient, norm = _huge_gradient(network, slots[batch], values[batch])
+        if norm > optimizer.max_gradient_norm:
+            gradient *= optimizer.max_gradient_norm / norm
         squares += gradient * gradient
         weights -= rates * gradient / np.sqrt(squares)
-    return replace(state, network=network, squares=squares)
+    return weights, squares
 
 
-def _sum_updates(updates: pa.Table) -> pa.Table:
-    # A fixed order keeps the sum independent of which task finished first.
-    total = sum(np.frombuffer(each) for each in sorted(updates["total"].to_pylist()))
-    rows = sum(updates["rows"].to_pylist())
-    return pa.table({"shard": updates["shard"][:1], "rows": [rows], "total": [total.tobytes()]})
+def _huge_gradient(network: Network, slots: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
+    """The gradient and its norm in the widest floats, for a batch that overflows narrow ones."""
+    wide_network = replace(network, weights=network.weights.astype(np.longdouble))
+    gradient = wide_network.gradient(slots, values[:, :-1].astype(np.longdouble), values[:, -1])
+    largest = np.abs(gradient).max() or 1.0
+    return gradient, largest * np.linalg.norm(gradient / largest)

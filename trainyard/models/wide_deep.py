@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict
 from typing import Any
 
@@ -18,7 +19,14 @@ from trainyard.models.checkpoint import Checkpoint
 from trainyard.models.inputs import ModelInputs
 from trainyard.models.network import Network
 from trainyard.models.persistence import JsonStage
-from trainyard.models.sharded_sgd import Optimizer, Shards, TrainingState, train_pass
+from trainyard.models.sharded_sgd import Optimizer, Progress, TrainingState, train_period
+from trainyard.models.training_blocks import TrainingBlocks
+from trainyard.session import shared_folder
+from trainyard.sources import files
+from trainyard.sources.identity import digest
+
+# Params that say where and how far a run goes, but not what it learns.
+RUN_CONTROLS = ("checkpointFolder", "stopAfter")
 
 
 class WideDeepModel(Model, JsonStage):
@@ -76,18 +84,25 @@ class WideDeepClassifier(Estimator):
     """Trains the linear part and the ReLU network jointly, for log loss.
 
     Training starts from the checkpoint in ``checkpointFolder`` if there is one, else from the
-    ``warm_start`` model, else from fresh weights. Rows that could not be scored are left out.
+    ``warm_start`` model, else from fresh weights. A checkpoint that was made with other params,
+    rows or starting weights is refused. Rows that could not be scored are left out; if none remain,
+    a warm start keeps its weights and a fresh one fails.
+
+    The method is the same at every size, and the weights depend on no session setting. Choose
+    ``shards`` for the cluster: that many tasks train at a time. ``maxGradientNorm`` keeps a batch
+    with an absurd amount from swamping Adagrad's sums, which would freeze the network.
     """
 
     hiddenUnits = _param("hiddenUnits", TypeConverters.toListInt, "layer sizes of a fresh network")
     passes = _param("passes", TypeConverters.toInt, "passes over the training rows")
-    stopAfter = _param("stopAfter", TypeConverters.toInt, "pause once so many passes are done")
-    batchSize = _param("batchSize", TypeConverters.toInt, "least rows per gradient step")
-    maxSteps = _param("maxSteps", TypeConverters.toInt, "most gradient steps per block of rows")
+    stopAfter = _param("stopAfter", TypeConverters.toFloat, "pause after so many passes, such as 1.5")
+    batchSize = _param("batchSize", TypeConverters.toInt, "rows per gradient step")
+    shards = _param("shards", TypeConverters.toInt, "models that train side by side and are averaged")
+    checkpointSteps = _param("checkpointSteps", TypeConverters.toInt, "most steps between two averagings")
+    partsPerPass = _param("partsPerPass", TypeConverters.toInt, "reports of progress in each pass")
     wideLearningRate = _param("wideLearningRate", TypeConverters.toFloat, "of the linear part")
     deepLearningRate = _param("deepLearningRate", TypeConverters.toFloat, "of the network")
-    minShards = _param("minShards", TypeConverters.toInt, "least number of parallel trainers")
-    blockRows = _param("blockRows", TypeConverters.toInt, "rows that a task holds and mixes at a time")
+    maxGradientNorm = _param("maxGradientNorm", TypeConverters.toFloat, "longer gradients are scaled to it")
     seed = _param("seed", TypeConverters.toInt, "seed of the fresh weights and the row order")
     checkpointFolder = _param("checkpointFolder", TypeConverters.toString, "where progress is kept")
 
@@ -96,17 +111,19 @@ class WideDeepClassifier(Estimator):
         if warm_start and _layout(asdict(warm_start.inputs)) != _layout(asdict(inputs)):
             raise ValueError("the warm start model has other inputs")
         self.inputs = inputs
-        self.warm_start = warm_start
+        self.warm_start_digest = warm_start and digest(warm_start.network.weights.tobytes())
+        self._warm_start = warm_start
         self._setDefault(
             # Four layers that shrink from 100 units by a factor of about 0.7.
             hiddenUnits=[100, 70, 48, 34],
             passes=3,
             batchSize=40,
-            maxSteps=500,
+            shards=8,
+            checkpointSteps=999,
+            partsPerPass=1,
             wideLearningRate=0.4,
             deepLearningRate=0.05,
-            minShards=8,
-            blockRows=1_000_000,
+            maxGradientNorm=5.0,
             seed=0,
         )
         self._set(**params)
@@ -118,45 +135,95 @@ class WideDeepClassifier(Estimator):
         if checkpoint is None:
             raise FileNotFoundError(f"{checkpoint_folder} holds no checkpoint")
         inputs, params = checkpoint.settings["inputs"], checkpoint.settings["params"]
-        return cls(ModelInputs(**inputs), checkpointFolder=checkpoint_folder, **params)
+        estimator = cls(ModelInputs(**inputs), checkpointFolder=checkpoint_folder, **params)
+        estimator.warm_start_digest = checkpoint.settings["warm_start"]
+        return estimator
+
+    def starting_from(self, model: WideDeepModel) -> WideDeepClassifier:
+        """The same estimator with a warm start."""
+        return WideDeepClassifier(self.inputs, model, **self._params_by_name())
+
+    def fit_in_parts(self, dataset: DataFrame) -> Iterator[tuple[Progress, WideDeepModel]]:
+        """The model at the start and after each of ``partsPerPass``; the last is that of ``fit``.
+
+        A part is reported once its checkpoint is saved, and a resumed run reports the part that it
+        stopped at again. Whoever records the reports therefore misses none.
+        """
+        params = self._params_by_name()
+        for state in self._states(dataset):
+            progress = state.progress
+            ends_part = progress.periods_done * params["partsPerPass"] % progress.periods_per_pass == 0
+            if ends_part or progress.passes_done >= self._goal():
+                yield progress, WideDeepModel(self.inputs, state.network)
 
     def _fit(self, dataset: DataFrame) -> WideDeepModel:
-        spark = dataset.sparkSession
-        params = {param.name: value for param, value in self.extractParamMap().items()}
-        folder = params.pop("checkpointFolder", None)
-        passes = min(params["passes"], params.pop("stopAfter", params["passes"]))
-        settings = {"inputs": asdict(self.inputs), "params": params}
-        state = self._starting_state(Checkpoint.load(spark, folder) if folder else None, settings)
-
-        if state.passes_done < passes:
-            shards = Shards.of(dataset, self.inputs, params["minShards"], params["blockRows"])
-            optimizer = Optimizer(
-                block_rows=params["blockRows"],
-                batch_size=params["batchSize"],
-                max_steps=params["maxSteps"],
-                wide_learning_rate=params["wideLearningRate"],
-                deep_learning_rate=params["deepLearningRate"],
-                seed=params["seed"],
-            )
-            while state.passes_done < passes:
-                state = train_pass(shards, state, optimizer)
+        for state in self._states(dataset):
+            network = state.network
+        return WideDeepModel(self.inputs, network)
+
+    def _states(self, dataset: DataFrame) -> Iterator[TrainingState]:
+        spark, params = dataset.sparkSession, self._params_by_name()
+        if min(params[name] for name in ("batchSize", "shards", "checkpointSteps", "partsPerPass")) < 1:
+            raise ValueError("batchSize, shards, checkpointSteps and partsPerPass must be positive")
+        folder = params.get("checkpointFolder")
+        checkpoint = Checkpoint.load(spark, folder) if folder else None
+        state = self._starting_state(checkpoint)
+        if state.progress.passes_done >= self._goal():
+            yield state
+            return
+
+        with files.work_folder(spark, shared_folder(spark)) as work:
+            layout = params["shards"], params["partsPerPass"], params["batchSize"] * params["checkpointSteps"]
+            blocks = TrainingBlocks.of(dataset, self.inputs, *layout, f"{work}/blocks")
+            if not blocks.rows and not self.warm_start_digest:
+                raise ValueError("there are no usable training rows")
+            if checkpoint and checkpoint.settings["rows"] != blocks.checksum:
+                raise ValueError("the checkpoint belongs to a run on other rows")
+            yield state
+            while state.progress.passes_done < self._goal():
+                state = train_period(blocks, state, self._optimizer())
                 if folder:
-                    Checkpoint(state, settings).save(spark, folder)
-        return WideDeepModel(self.inputs, state.network)
+                    Checkpoint(state, self._settings() | {"rows": blocks.checksum}).save(spark, folder)
+                yield state
 
-    def _starting_state(self, checkpoint: Checkpoint | None, settings: dict) -> TrainingState:
+    def _starting_state(self, checkpoint: Checkpoint | None) -> TrainingState:
+        settings = self._settings()
         params = settings["params"]
         if checkpoint:
             earlier = checkpoint.settings
             same_inputs = _layout(earlier["inputs"]) == _layout(settings["inputs"])
             if not same_inputs or earlier["params"]["hiddenUnits"] != params["hiddenUnits"]:
                 raise ValueError("the checkpoint belongs to a model of another shape")
+            if (earlier["params"], earlier["warm_start"]) != (params, settings["warm_start"]):
+                raise ValueError("the checkpoint belongs to a run with other params or starting weights")
             return checkpoint.state
-        if self.warm_start:
-            return TrainingState.start(self.warm_start.network)
+        if self._warm_start:
+            return TrainingState.start(self._warm_start.network)
         sizes = [len(self.inputs.dense), *params["hiddenUnits"], 1]
         return TrainingState.start(Network.fresh(self.inputs.slot_count, sizes, params["seed"]))
 
+    def _params_by_name(self) -> dict[str, Any]:
+        return {param.name: value for param, value in self.extractParamMap().items()}
+
+    def _goal(self) -> float:
+        params = self._params_by_name()
+        return min(params["passes"], params.get("stopAfter", params["passes"]))
+
+    def _settings(self) -> dict[str, Any]:
+        params = {name: value for name, value in self._params_by_name().items() if name not in RUN_CONTROLS}
+        return {"inputs": asdict(self.inputs), "params": params, "warm_start": self.warm_start_digest}
+
+    def _optimizer(self) -> Optimizer:
+        params = self._params_by_name()
+        return Optimizer(
+            wide_inputs=len(self.inputs.wide),
+            batch_size=params["batchSize"],
+            wide_learning_rate=params["wideLearningRate"],
+            deep_learning_rate=params["deepLearningRate"],
+            max_gradient_norm=params["maxGradientNorm"],
+            seed=params["seed"],
+        )
+
 
 def _layout(inputs: dict[str, Any]) -> tuple[list, list]:
     return list(inputs["wide"].items()), list(inputs["dense"])

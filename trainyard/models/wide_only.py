@@ -2,101 +2,121 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasMaxIter, HasRegParam, HasTol
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trainyard.models.inputs import ModelInputs
 from trainyard.models.network import Network
 from trainyard.models.packing import pack_rows, unpack_rows
+from trainyard.models.summing import SUMMAND_COLUMNS, add_up, summand
 from trainyard.models.wide_deep import WideDeepModel
 
-# The curvature matrix has this many rows and columns at most: 128 MB.
-MAX_SLOTS = 4000
+_REMEMBERED_STEPS = 30
+_ROUNDING = 1e-14
 
 
 class WideClassifier(Estimator, HasRegParam, HasMaxIter, HasTol):
     """Minimises mean log loss plus ``regParam / 2`` times the squared weights; the bias is free.
 
-    It uses Newton's method, in which each step is one aggregation over the table. That takes about
-    seven passes, where L-BFGS takes hundreds on unscaled one-hot inputs.
+    Each pass is one aggregation of the gradient, and memory is linear in the number of slots. The
+    steps are those of L-BFGS, scaled by each slot's own curvature. Spark's ``LogisticRegression``
+    scales by deviation instead, which on rare one-hot slots takes ten times as many passes.
     """
 
     def __init__(self, inputs: ModelInputs, **params: Any):
         super().__init__()
-        if inputs.slot_count > MAX_SLOTS:
-            raise ValueError(f"use WideDeepClassifier for more than {MAX_SLOTS} slots")
         self.inputs = ModelInputs(inputs.wide, (), inputs.label)
-        self._setDefault(regParam=0.001, maxIter=50, tol=1e-4)
+        self._setDefault(regParam=0.001, maxIter=500, tol=1e-8)
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> WideDeepModel:
-        if self.getRegParam() <= 0:
+        penalty = self.getRegParam()
+        if penalty <= 0:
             raise ValueError("one-hot inputs have no single optimum without a penalty")
-        # The bias is one more slot, which is active in every row.
-        bias, size = self.inputs.slot_count, self.inputs.slot_count + 1
+        # The bias is one more feature, whose only slot is active in every row.
+        bias, widths = self.inputs.slot_count, [*self.inputs.wide.values(), 1]
+        feature_of = np.repeat(np.arange(len(widths)), widths)
         columns = [*self.inputs.slots(), bias, self.inputs.checked_label()]
         labelled = dataset.where(self.inputs.is_trainable())
         rows = pack_rows(labelled.selectExpr(*(f"int({sql}) AS _{n}" for n, sql in enumerate(columns))))
-        penalty = np.append(np.full(bias, self.getRegParam()), 0.0)
-
-        weights, step, lowest = np.zeros(size), np.zeros(size), np.inf
-        for _ in range(self.getMaxIter()):
-            loss, gradient, curvature = _derivatives(rows, weights)
-            # With all weights 0, the slope of the bias is 1/2 less the share of positives.
-            if not weights.any() and abs(gradient[bias]) == 0.5:
-                raise ValueError("the training rows must have both labels")
-            objective = loss + penalty @ weights**2 / 2
-            if objective > lowest + 1e-12:
-                step /= 2
-                weights = weights - step
-                continue
-            seen = np.flatnonzero(curvature.diagonal() + np.abs(weights))
-            system = curvature[np.ix_(seen, seen)] + np.diag(penalty[seen])
-            step[seen] = np.linalg.solve(system, -(gradient + penalty * weights)[seen])
-            weights, lowest = weights + step, objective
-            if np.abs(step).max() < self.getTol():
-                return WideDeepModel(self.inputs, Network(bias, [0, 1], weights))
-        raise RuntimeError(f"no convergence within {self.getMaxIter()} passes")
-
-
-def _derivatives(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean log loss of all rows, with its gradient and curvature."""
-    size = len(weights)
-    partial_sums = rows.mapInArrow(partial(_sum_partition, weights), "cell bigint, total double")
-    cells = partial_sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    if not cells.num_rows:
+        tasks = rows.rdd.getNumPartitions()
+
+        def centred(weights: np.ndarray) -> np.ndarray:
+            return weights - (np.bincount(feature_of, weights) / widths)[feature_of]
+
+        def derivatives(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            # A feature's mean weight can move to the bias for free, so only the rest is penalised.
+            loss, gradient, curvature = _mean_derivatives(rows, tasks, weights)
+            spread = centred(weights)
+            return loss + penalty / 2 * spread @ spread, gradient + penalty * spread, curvature + penalty
+
+        found = _minimise(derivatives, np.zeros(bias + 1), self.getMaxIter(), self.getTol())
+        weights = centred(found)
+        weights[bias] = (np.bincount(feature_of, found) / widths).sum()
+        return WideDeepModel(self.inputs, Network(bias, [0, 1], weights))
+
+
+def _minimise(derivatives: Callable, weights: np.ndarray, max_passes: int, tolerance: float) -> np.ndarray:
+    objective, gradient, curvature = derivatives(weights)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    step = -gradient / curvature
+    for _ in range(max_passes):
+        if np.abs(step).max() < tolerance:
+            return weights + step
+        tried, new_gradient, curvature = derivatives(weights + step)
+        if tried > objective + _ROUNDING:
+            step = step / 4
+            continue
+        history.append((step, new_gradient - gradient))
+        weights, objective, gradient = weights + step, tried, new_gradient
+        step = _next_step(gradient, curvature, history)
+    raise RuntimeError(f"no convergence within {max_passes} passes")
+
+
+def _next_step(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+    """The two-loop recursion of Nocedal (1980) over earlier steps and their changes of the gradient."""
+    direction, shares = -gradient, []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction = direction - shares[-1] * change
+    step, change = history[-1]
+    direction = direction / curvature * (step @ change) / (change @ (change / curvature))
+    for (step, change), share in zip(history, reversed(shares)):
+        direction = direction + (share - change @ direction / (step @ change)) * step
+    return direction
+
+
+def _mean_derivatives(rows: DataFrame, tasks: int, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss of all rows, with its gradient and the diagonal of its curvature."""
+    sums = rows.mapInArrow(partial(_sum_partition, weights), SUMMAND_COLUMNS)
+    totals = add_up(sums, tasks, 3 + 2 * len(weights))
+    count, positives, loss = totals[:3]
+    if not count:
         raise ValueError("there are no usable training rows")
-    sums = np.zeros((size + 2, size))
-    row, column = np.divmod(cells["cell"].to_numpy(), size)
-    totals, upper = cells["total"].to_numpy(), row < size
-    count = totals[(row == size + 1) & (column == 0)].item()
-    sums[row, column] = totals / count
-    sums[column[upper], row[upper]] = totals[upper] / count
-    return sums[-1, 1], sums[-2], sums[:-2]
+    if positives in (0, count):
+        raise ValueError("the training rows must have both labels")
+    return loss / count, *(totals[3:].reshape(2, -1) / count)
 
 
 def _sum_partition(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero cells of: the upper half of the curvature, the gradient, and (count, loss)."""
-    size = len(weights)
-    sums = np.zeros((size + 2, size))
-    flat = sums.ravel()
+    sums = np.zeros(3 + 2 * len(weights))
+    gradient, curvature = sums[3:].reshape(2, -1)
     for matrix in unpack_rows(batches):
         *slots, labels = matrix.T.astype(np.intp, order="C")
         logits = sum(weights[slot] for slot in slots)
         chance = 0.5 + 0.5 * np.tanh(0.5 * logits)
-        variance = chance * (1 - chance)
-        for position, slot in enumerate(slots):
-            sums[-2] += np.bincount(slot, chance - labels, size)
-            for later in slots[position:]:
-                np.add.at(flat, slot * size + later, variance)
-        sums[-1, :2] += len(labels), (np.logaddexp(0, logits) - labels * logits).sum()
-    cells = np.flatnonzero(flat != 0)
-    yield pa.record_batch({"cell": cells, "total": flat[cells]})
+        sums[:3] += len(labels), labels.sum(), (np.logaddexp(0, logits) - labels * logits).sum()
+        errors, variances = chance - labels, chance * (1 - chance)
+        for slot in slots:
+            np.add.at(gradient, slot, errors)
+            np.add.at(curvature, slot, variances)
+    yield summand(TaskContext.get().partitionId(), sums)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trainyard.execution import materialize
-from trainyard.operators.histograms import BUCKETS, equal_width_histogram, quantile_histogram
-from trainyard.operators.moments import numeric_stats
+from trainyard.execution import SMALL_TABLE_ROWS, materialize, stage
+from trainyard.functions.numeric import finite_or_null
+from trainyard.operators.histograms import BUCKETS, count_in_ranges, quantile_histogram
 from trainyard.operators.schema_inference import infer_features
+from trainyard.operators.sketches import QUANTILE_SKETCH, TASK_GROUP, inner_cuts
 from trainyard.operators.statistics import domains, list_aggregates, rank_histogram, text_aggregates
 
 _KEY = ["split", "feature", "kind"]
@@ -17,77 +18,74 @@ _KEY = ["split", "feature", "kind"]
 class ExampleProfile:
     """Statistics per split, feature and kind of list.
 
-    The scanned records are decoded once and tallied. Everything else is derived from that stored
-    tally, which has a row per distinct value rather than per record.
+    The scanned records are decoded once. Bytes and list lengths are tallied exactly. Numbers are
+    never shuffled: each task turns them into moments and a quantile sketch, which are then merged.
     """
 
     def __init__(self, scanned: DataFrame, with_numbers: bool = True):
-        """Without numbers the tally is much smaller, but only good for ``inferred_features``."""
-        self._tally = materialize(_tally(scanned, with_numbers))
+        """Without numbers nothing is staged, but the profile is only good for ``inferred_features``."""
+        values = stage(_values(scanned)) if with_numbers else _values(scanned)
+        self._numbers = values.selectExpr(*_KEY, "number AS value", "frequency").where("value IS NOT NULL")
+        self._tally = materialize(_tally(values))
+        summary = _summarise_lists(self._tally)
+        if with_numbers:
+            summary = summary.unionByName(_summarise_numbers(self._numbers), allowMissingColumns=True)
+        self._summary = _gathered(summary)
 
     def damaged_files(self) -> DataFrame:
         return self._tally.where("fault IS NOT NULL").selectExpr("file_path", "split", "fault")
 
-    def statistics_and_histograms(self) -> tuple[DataFrame, DataFrame]:
-        """Two tables that share their quantiles.
+    def statistics(self) -> DataFrame:
+        """Presence for all kinds, moments and median for numbers, distinct count and length for bytes.
 
-        The statistics give presence for all kinds, moments and median for numbers, and distinct
-        count and length for bytes. A feature that never has a list appears with the kind 'none'.
-        A ``histogram`` is 'equal_width' or 'quantile' of numbers, or 'value_count' of list lengths.
+        The median is sketched and all else is exact. A feature that never has a list appears with
+        the kind 'none'.
         """
-        key = [*_KEY, "of_lengths"]
-        measured = self._values("coalesce(number, length)", "length IS NOT NULL AS of_lengths")
-        measures = materialize(numeric_stats(measured, key, BUCKETS))
-        numbers = measures.where("NOT of_lengths").selectExpr(
-            *_KEY, "num_nan", "num_zeros", "mean", "std_dev", "min_value", "max_value", "median"
-        )
         counts = {
             name: F.expr(f"if(kind IN ('int', 'float'), coalesce({name}, 0L), NULL)")
             for name in ("num_nan", "num_zeros")
         }
-        statistics = self._lists().join(numbers, _KEY, "left").withColumns(counts)
+        statistics = self._features().withColumns({**counts, "median": F.col("cuts")[BUCKETS // 2]})
+        return statistics.drop("num_not_text", "num_finite", "cuts", "lengths", "domain")
+
+    def histograms(self) -> DataFrame:
+        """A ``histogram`` is 'equal_width' or 'quantile' of numbers, or 'value_count' of list lengths.
 
-        equal_counts = quantile_histogram(measures.where("cuts IS NOT NULL"), key).selectExpr(
-            "* EXCEPT (of_lengths)", "if(of_lengths, 'value_count', 'quantile') AS histogram"
+        The quantiles of numbers are sketched; the other two are exact.
+        """
+        numbers = self._summary.where("num_finite > 0")
+        ranges = F.broadcast(numbers.selectExpr(*_KEY, "min_value AS least", "max_value AS most"))
+        lengths = self._summary.where("num_non_missing > 0").selectExpr(
+            *_KEY, "num_non_missing AS num_finite", f"{_exact_cuts('lengths', 'num_non_missing')} AS cuts"
+        )
+        return (
+            count_in_ranges(self._numbers, ranges, _KEY)
+            .withColumn("histogram", F.lit("equal_width"))
+            .unionByName(quantile_histogram(numbers, _KEY).withColumn("histogram", F.lit("quantile")))
+            .unionByName(quantile_histogram(lengths, _KEY).withColumn("histogram", F.lit("value_count")))
         )
-        equal_widths = equal_width_histogram(self._values("number"), _KEY, ranges=numbers)
-        histograms = equal_counts.unionByName(equal_widths.withColumn("histogram", F.lit("equal_width")))
-        return statistics.drop("num_not_text"), histograms
 
     def top_values(self) -> DataFrame:
         """The commonest bytes values by rank; bytes that are no text show as U+FFFD."""
-        ranked = rank_histogram(self._values("bytes"), ["split", "feature"])
+        ranked = rank_histogram(_bytes(self._tally), ["split", "feature"])
         return ranked.withColumn("value", F.expr("make_valid_utf8(string(value))"))
 
     def inferred_features(self) -> DataFrame:
         """``infer_features``, with a text ``domain`` and whether the bytes are mostly ``binary``."""
+        all_text = "every(kind = 'bytes' AND num_not_text = 0)"
         text = {
-            "all_text": "every(kind = 'bytes' AND num_not_text = 0)",
+            "domain": f"if({all_text}, CAST(max(domain) AS array<string>), NULL)",
             "binary": "max_by(2 * num_not_text > tot_num_values, struct(num_non_missing, kind))",
         }
-        return (
-            infer_features(self._lists().where("kind != 'none'"), ["split"], text)
-            .join(domains(self._values("bytes"), ["split", "feature"]), ["split", "feature"], "left")
-            .withColumn("domain", F.expr("if(all_text, CAST(domain AS array<string>), NULL)"))
-            .drop("all_text")
-        )
-
-    def _values(self, value: str, *more: str) -> DataFrame:
-        rows = self._tally.selectExpr(*_KEY, *more, f"{value} AS value", "frequency")
-        return rows.where("value IS NOT NULL")
+        return infer_features(self._features().where("kind != 'none'"), ["split"], text)
 
-    def _lists(self) -> DataFrame:
-        groups = self._tally.groupBy(*_KEY).agg(
-            F.expr("sum(records) AS records"),
-            *list_aggregates("length"),
-            *text_aggregates("bytes"),
-        )
-        split = Window.partitionBy("split")
-        same_feature = split.orderBy("feature").rangeBetween(Window.currentRow, Window.currentRow)
+    def _features(self) -> DataFrame:
+        known = (F.first(name, ignorenulls=True).alias(name) for name in self._summary.drop(*_KEY).columns)
+        split, same_feature = Window.partitionBy("split"), Window.partitionBy("split", "feature")
         return (
-            groups.withColumns(
-                {"num_examples": F.sum("records").over(split), "kinds": F.count("*").over(same_feature)}
-            )
+            self._summary.groupBy(*_KEY)
+            .agg(*known)
+            .withColumns({"num_examples": F.sum("records").over(split), "kinds": F.count("*").over(same_feature)})
             .where("feature IS NOT NULL AND (kind != 'none' OR kinds = 1)")
             .selectExpr(
                 "* EXCEPT (records, kinds, num_unique)",
@@ -97,43 +95,106 @@ class ExampleProfile:
         )
 
 
-def _tally(scanned: DataFrame, with_numbers: bool) -> DataFrame:
-    """Each row gives the ``frequency`` of one thing, told by the column that is not null.
+def _values(scanned: DataFrame) -> DataFrame:
+    """A row per ``number`` or ``bytes`` in a list, which occurs ``frequency`` times.
 
-    That is a list ``length``, a ``number`` or ``bytes`` of a feature, or a damaged file's ``fault``.
-    The column ``records`` adds up to the number of records in a split.
+    The first value of a list also gives the list's ``length``, and that of a record counts it in
+    ``records``. An empty list or record, and a damaged file with its ``fault``, have one row too.
     """
     sizes = ", ".join(f"array_size(entry.{kind}_values)" for kind in ("int", "float", "bytes"))
-    number = "coalesce(double(get(int_values, at)), double(get(float_values, at)))"
-    # The first value of a list also stands for the list, and that of a record for the record.
-    values = (
+    return (
         scanned.selectExpr(
-            "split",
-            "fault",
-            "nvl2(fault, file_path, NULL) AS file_path",
-            "record_no",
-            "posexplode_outer(features) AS (entry_no, entry)",
+            "split", "fault", "file_path", "record_no", "posexplode_outer(features) AS (entry_no, entry)"
         )
         .selectExpr("* EXCEPT (entry)", "entry.*", f"coalesce({sizes}) AS length")
         .selectExpr("*", "explode(sequence(0, greatest(length - 1, 0))) AS at")
         .selectExpr(
-            "* EXCEPT (length)",
+            *_KEY,
             "if(at = 0, bigint(length), NULL) AS length",
-            f"double({number if with_numbers else 'NULL'}) AS number",
+            "coalesce(double(get(int_values, at)), double(get(float_values, at))) AS number",
             "get(bytes_values, at) AS bytes",
+            "fault",
+            "nvl2(fault, file_path, NULL) AS file_path",
+            "copies AS frequency",
+            "int(record_no IS NOT NULL AND coalesce(entry_no, 0) = 0 AND at = 0) AS records",
         )
     )
-    things = [*([*_KEY, column] for column in ("length", "number", "bytes")), ["split", "fault", "file_path"]]
-    columns = list(dict.fromkeys(column for thing in things for column in thing))
-    return (
-        values.groupBy(*columns)
-        .agg(
-            F.expr("sum(copies) AS frequency"),
-            F.expr("count_if(record_no IS NOT NULL AND coalesce(entry_no, 0) = 0 AND at = 0) AS records"),
-        )
-        .groupingSets(things, *columns)
-        .agg(
-            F.expr("sum(frequency) AS frequency"),
-            F.expr("if(grouping(fault) = 0, sum(records), 0L) AS records"),
-        )
+
+
+def _tally(values: DataFrame) -> DataFrame:
+    """Each row gives the ``frequency`` of one thing, told by the column that is not null.
+
+    That is a list ``length`` or the ``bytes`` of a feature, or a damaged file's ``fault``. The
+    column ``records`` adds up to the number of records in a split.
+    """
+    things = [[*_KEY, "length"], [*_KEY, "bytes"], ["split", "fault", "file_path"]]
+    return values.groupingSets(things, *_KEY, "length", "bytes", "fault", "file_path").agg(
+        F.expr("sum(frequency) AS frequency"), F.expr("if(grouping(fault) = 0, sum(records), 0L) AS records")
+    )
+
+
+def _bytes(tally: DataFrame) -> DataFrame:
+    return tally.selectExpr(*_KEY, "bytes AS value", "frequency").where("value IS NOT NULL")
+
+
+def _summarise_lists(tally: DataFrame) -> DataFrame:
+    lengths = "collect_list(struct(length AS value, frequency)) FILTER (WHERE length IS NOT NULL)"
+    lists = tally.groupBy(*_KEY).agg(
+        F.expr("sum(records) AS records"),
+        *list_aggregates("length"),
+        *text_aggregates("bytes"),
+        F.expr(f"sort_array({lengths}) AS lengths"),
     )
+    return lists.unionByName(domains(_bytes(tally), _KEY), allowMissingColumns=True)
+
+
+def _summarise_numbers(numbers: DataFrame) -> DataFrame:
+    """Moments and deciles, merged first within groups of tasks and then across them."""
+    each = numbers.selectExpr(
+        *_KEY,
+        f"{TASK_GROUP} AS tasks",
+        "value",
+        f"{finite_or_null('value')} + 0D AS finite",
+        "explode(array_repeat(0, int(frequency)))",
+    )
+    groups = each.groupBy(*_KEY, "tasks").agg(
+        F.expr("count_if(isnan(value)) AS num_nan"),
+        F.expr("count_if(value = 0) AS num_zeros"),
+        F.expr("struct(count(finite) AS size, avg(finite) AS mean, var_pop(finite) AS variance) AS part"),
+        F.expr("min(finite) AS min_value"),
+        F.expr("max(finite) AS max_value"),
+        F.expr(f"{QUANTILE_SKETCH.format(number='finite')} AS sketch"),
+    )
+    merged = groups.groupBy(*_KEY).agg(
+        F.expr("sum(num_nan) AS num_nan"),
+        F.expr("sum(num_zeros) AS num_zeros"),
+        F.expr("sum(part.size) AS num_finite"),
+        F.expr("try_divide(sum(part.size * part.mean), sum(part.size)) AS mean"),
+        F.expr("min(min_value) AS min_value"),
+        F.expr("max(max_value) AS max_value"),
+        F.expr("collect_list(part) FILTER (WHERE part.size > 0) AS parts"),
+        F.expr("kll_merge_agg_double(sketch) AS sketch"),
+    )
+    squares = "aggregate(parts, 0D, (total, p) -> total + p.size * (p.variance + pow(p.mean - mean, 2)))"
+    cuts = f"concat(array(min_value), {inner_cuts('sketch', BUCKETS)}, array(max_value))"
+    return merged.selectExpr(
+        "* EXCEPT (parts, sketch)",
+        f"if(min_value = max_value, 0D, sqrt(try_divide({squares}, num_finite))) AS std_dev",
+        f"if(num_finite > 0, {cuts}, NULL) AS cuts",
+    )
+
+
+def _exact_cuts(counted: str, total: str) -> str:
+    """SQL for the deciles of a sorted array of ``value`` and ``frequency`` that add up to ``total``."""
+    rank = f"greatest((k * {total} + {BUCKETS - 1}) DIV {BUCKETS}, 1)"
+    step = f"if(at.seen >= {rank}, at, named_struct('seen', at.seen + next.frequency, 'value', next.value))"
+    cut = f"aggregate({counted}, named_struct('seen', 0L, 'value', 0L), (at, next) -> {step}).value"
+    return f"transform(sequence(0, {BUCKETS}), k -> double({cut}))"
+
+
+def _gathered(summary: DataFrame) -> DataFrame:
+    """A few rows per feature, as small as the schema, in one partition that needs no more shuffles."""
+    rows = summary.limit(SMALL_TABLE_ROWS + 1).toArrow()
+    if rows.num_rows > SMALL_TABLE_ROWS:
+        raise ValueError(f"the summaries of the features fill more than {SMALL_TABLE_ROWS} rows")
+    return summary.sparkSession.createDataFrame(rows, summary.schema).coalesce(1)

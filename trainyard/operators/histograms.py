@@ -16,48 +16,40 @@ BUCKETS = 10
 
 
 def equal_width_histogram(
-    values: DataFrame,
-    by: Sequence[str],
-    buckets: int = BUCKETS,
-    constant_margin: float = 0.0,
-    ranges: DataFrame | None = None,
+    values: DataFrame, by: Sequence[str], buckets: int = BUCKETS, constant_margin: float = 0.0
 ) -> DataFrame:
     """Exact counts of a value table's finite numbers in equal buckets from minimum to maximum.
 
     Empty buckets are included and the last one is closed. A group of equal numbers has one bucket,
-    unless ``constant_margin`` widens its range by that much on each side. Passing the ``ranges``
-    of the groups, as min_value and max_value, saves the first of two passes.
+    unless ``constant_margin`` widens its range by that much on each side.
     """
-    finite = values.where(is_finite("value"))
-    if ranges is None:
-        ranges = finite.groupBy(*by).agg(
-            F.min("value").alias("min_value"), F.max("value").alias("max_value")
-        )
-    margin = f"if(min_value = max_value, {double_literal(constant_margin)}, 0D)"
-    ranges = broadcast_if_small(
-        ranges.selectExpr(*by, f"min_value - {margin} AS least", f"max_value + {margin} AS most")
-    )
+    margin = f"if(min(value) = max(value), {double_literal(constant_margin)}, 0D)"
+    ends = F.expr(f"min(value) - {margin} AS least"), F.expr(f"max(value) + {margin} AS most")
+    ranges = values.where(is_finite("value")).groupBy(*by).agg(*ends)
+    return count_in_ranges(values, broadcast_if_small(ranges), by, buckets)
+
+
+def count_in_ranges(values: DataFrame, ranges: DataFrame, by: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+    """The second pass of ``equal_width_histogram``, given ``least`` and ``most`` of each group."""
     position = f"floor({buckets} * (value - least) / (most - least))"
+    sums = ", ".join(f"sum(if(bucket = {number}, frequency, 0L))" for number in range(buckets))
     counted = (
-        join_groups(finite, ranges, by)
+        join_groups(values.where(is_finite("value")), ranges, by)
         .selectExpr("*", f"if(least = most, 0L, least({position}, {buckets - 1})) AS bucket")
-        .groupBy(*by, "bucket")
-        .agg(F.sum("frequency").alias("frequency"))
-        .groupBy(*by)
-        .agg(F.expr("map_from_entries(collect_list(struct(bucket, frequency))) AS counts"))
+        .groupBy(*by, "least", "most")
+        .agg(F.expr(f"array({sums}) AS counts"))
     )
 
     def edge(number: str) -> str:
         return f"if({number} = {buckets}, most, least + {number} * (most - least) / {buckets})"
 
     every_bucket = f"explode(sequence(0L, if(least = most, 0L, {buckets - 1}L))) AS bucket"
-    rows = join_groups(counted, ranges, by).selectExpr("*", every_bucket)
-    return rows.selectExpr(
+    return counted.selectExpr("*", every_bucket).selectExpr(
         *by,
         "bucket",
         f"{edge('bucket')} AS low",
         f"{edge('(bucket + 1)')} AS high",
-        "coalesce(counts[bucket], 0L) AS sample_count",
+        "counts[bucket] AS sample_count",
     )
 
 

@@ -43,6 +43,7 @@ METRICS = {
 # A metric that needs the order of the scores. It gets the positives and negatives of each distinct
 # probability and the names of the group columns, and returns these columns and ``value``.
 RankMetric = Callable[[DataFrame, Sequence[str]], DataFrame]
+ExtraMetrics = Mapping[str, Column | str | RankMetric]
 
 
 def usable_predictions(log: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def slice_metrics(
     predictions: DataFrame,
     slices: Slices,
     by: Sequence[str] = (),
-    extra: Mapping[str, Column | str | RankMetric] | None = None,
+    extra: ExtraMetrics | None = None,
 ) -> DataFrame:
     """The ``METRICS`` of each group and slice, and a column for each ``extra`` metric.
 

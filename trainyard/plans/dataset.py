@@ -13,6 +13,7 @@ from trainyard.operators.shuffling import number_shards, shuffle_rows
 from trainyard.plans.profiling import SavedProfile, profile_examples
 from trainyard.sources.example_folder import ExampleFolder
 from trainyard.sources.example_writer import write_split_shards
+from trainyard.sources.identity import table_identity
 from trainyard.sources.publish import publish
 from trainyard.sources.tables import load_table, run_query, save_table
 
@@ -41,9 +42,9 @@ def generate_examples(
     split. An absent ``row_id`` or an unsupported type fails before anything is written.
     """
     split = HashSplit(sample_rate, train_fraction, key_hash)
-    query = source if isinstance(source, str) else None
-    examples = sample_examples(run_query(spark, query) if query else source, split)
-    return _export(examples, output_folder, (TRAIN, EVAL), shards, query=query, **asdict(split))
+    rows = run_query(spark, source) if isinstance(source, str) else source
+    examples = sample_examples(rows, split)
+    return _export(examples, output_folder, (TRAIN, EVAL), shards, input=table_identity(rows), **asdict(split))
 
 
 def export_examples(
@@ -55,7 +56,7 @@ def export_examples(
 ) -> ExampleFolder:
     """Write a table that has a ``split`` column as shuffled example files, a folder per split."""
     examples = to_example_columns(discard_columns(table, discard), ["split"])
-    return _export(examples, output_folder, splits, shards)
+    return _export(examples, output_folder, splits, shards, input=table_identity(table))
 
 
 def _export(
@@ -90,7 +91,7 @@ def shuffle_table(table: DataFrame, shards: int, output_folder: str, seed: int =
     Each row carries its ``shard`` and its ``position`` in that file.
     """
     shuffled = number_shards(shuffle_rows(table, shards, seed))
-    settings = {"columns": table.dtypes, "shards": shards, "seed": seed}
+    settings = {"input": table_identity(table), "shards": shards, "seed": seed}
     spark = table.sparkSession
     publish(spark, output_folder, lambda draft: save_table(shuffled, draft), settings)
     return load_table(spark, output_folder)

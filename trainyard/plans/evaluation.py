@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -10,13 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import materialize
+from trainyard.functions.syntax import quote
+from trainyard.models.description import describe
 from trainyard.models.export import ModelExport
 from trainyard.operators.curves import ScoreHistogram, every_step, metrics_with_areas
+from trainyard.operators.joins import join_groups
 from trainyard.operators.metric_export import DOCUMENT_COLUMNS, metric_documents
-from trainyard.operators.slicing import Slices, select_slice
-from trainyard.plans.training import load_model
+from trainyard.operators.metrics import ExtraMetrics, slice_metrics
+from trainyard.operators.slicing import SLICE_KEY, Slices, select_slice
+from trainyard.plans.model_folder import export_identity, load_model
+from trainyard.sources import files as storage
 from trainyard.sources.example_files import Files
 from trainyard.sources.example_reader import Examples
+from trainyard.sources.identity import digest, table_identity
 from trainyard.sources.publish import publish
 from trainyard.sources.result_store import ResultStore
 
@@ -40,20 +45,31 @@ class EvaluationStore:
         predictions: DataFrame,
         slices: Slices,
         plots: Sequence[str] = ("curves", "calibration"),
-        rejected: DataFrame | None = None,
+        extra: ExtraMetrics | None = None,
+        **more_tables: DataFrame,
     ) -> None:
-        """Save the metrics and ``plots`` of every model_id in ``predictions``, which are read once."""
+        """Save the metrics and ``plots`` of every model_id in ``predictions``, which are read once.
+
+        ``extra`` metrics, as ``slice_metrics`` takes them, need a second pass and become further
+        columns of the metrics.
+        """
         grids = ["area_step", *(_GRID_OF_PLOT[plot] for plot in plots)]
         histogram = ScoreHistogram.of(predictions, slices, [MODEL_ID], grids)
         if plots:
             histogram = replace(histogram, rows=materialize(histogram.rows))
         tables = {name: getattr(histogram, name)() for name in ("metrics", *plots)}
-        self._store.save(tables if rejected is None else {**tables, "rejected": rejected})
-
-    def holds(self, model_id: str) -> bool:
-        if not self._store.revisions():
+        if extra:
+            key = [MODEL_ID, *SLICE_KEY]
+            own = slice_metrics(predictions, slices, [MODEL_ID], extra).select(*key, *map(quote, extra))
+            tables["metrics"] = join_groups(tables["metrics"], own, key, "left")
+        self._store.save(tables | more_tables)
+
+    def holds(self, model_id: str, identity: str) -> bool:
+        """Whether a model's current results were made from the export and examples of this identity."""
+        if not self._store.has("inputs"):
             return False
-        return not self.table("metrics").where(F.col(MODEL_ID) == model_id).isEmpty()
+        is_same = (F.col(MODEL_ID) == model_id) & (F.col("identity") == identity)
+        return not self.table("inputs").where(is_same).isEmpty()
 
     def table(self, name: str) -> DataFrame:
         """All of metrics, curves, calibration or rejected."""
@@ -71,29 +87,43 @@ class EvaluationStore:
 
 
 def evaluate_model(
-    spark: SparkSession, model_folder: str, files: Files, output_folder: str, slices: Slices
+    spark: SparkSession,
+    model_folder: str,
+    files: Files,
+    output_folder: str,
+    slices: Slices,
+    extra: ExtraMetrics | None = None,
+    model_id: str | None = None,
 ) -> EvaluationStore:
     """Run an exported model over raw example files, and save metrics and plots of every slice.
 
-    Slices are by raw feature values. The results are kept under the name of the model's folder.
+    Slices are by raw feature values. The results are kept under ``model_id``, by default the full
+    path of the model's folder. They replace earlier ones of that id, unless those are the same.
     """
-    export = load_model(spark, model_folder)
-    examples = Examples.read(spark, files, export.signature.schema).materialized()
-    store = EvaluationStore(spark, output_folder)
-    evaluate_examples(export, model_id_of(model_folder), examples, slices, store)
+    export, store = load_model(spark, model_folder), EvaluationStore(spark, output_folder)
+    examples = Examples.read(spark, files, export.signature.schema)
+    model_id = storage.qualify(spark, model_folder) if model_id is None else model_id
+    identity = digest(export_identity(spark, model_folder), examples.identity, describe([slices, extra]))
+    if not store.holds(model_id, identity):
+        _evaluate_examples(export, examples.staged(), slices, extra, store, model_id, identity)
     return store
 
 
-def evaluate_examples(
-    export: ModelExport, model_id: str, examples: Examples, slices: Slices, store: EvaluationStore
+def _evaluate_examples(
+    export: ModelExport,
+    examples: Examples,
+    slices: Slices,
+    extra: ExtraMetrics | None,
+    store: EvaluationStore,
+    model_id: str,
+    identity: str,
 ) -> None:
-    predictions = export.predictions(examples.records([])).withColumn(MODEL_ID, F.lit(model_id))
-    rejected = examples.rejected().withColumn(MODEL_ID, F.lit(model_id))
-    store.evaluate(predictions, slices, rejected=rejected)
-
+    def own(table: DataFrame) -> DataFrame:
+        return table.withColumn(MODEL_ID, F.lit(model_id))
 
-def model_id_of(model_folder: str) -> str:
-    return posixpath.basename(model_folder.rstrip("/"))
+    inputs = examples.rows.sparkSession.range(1, numPartitions=1).select(F.lit(identity).alias("identity"))
+    predictions = export.predictions(examples.records([]))
+    store.evaluate(own(predictions), slices, extra=extra, rejected=own(examples.rejected()), inputs=own(inputs))
 
 
 def export_model_metrics(
@@ -110,7 +140,7 @@ def export_model_metrics(
         documents = metric_documents(overall, [MODEL_ID], chosen)
         documents.write.mode("append").partitionBy(MODEL_ID).json(draft)
 
-    publish(spark, output_folder, write, {"metrics": chosen})
+    publish(spark, output_folder, write, {"metrics": chosen, "input": table_identity(predictions)})
     documents = spark.read.json(output_folder, f"{DOCUMENT_COLUMNS}, {MODEL_ID} string")
     # Spark reads the folder of an empty name back as null.
     return documents.selectExpr(

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trainyard.execution import materialize
+from trainyard.execution import stage
 from trainyard.operators.conformance import conform
-from trainyard.plans.reports import publish_report, write_with_report
+from trainyard.plans.reports import publish_report, save_table_and_report
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_files import Files, describe
+from trainyard.sources.example_files import Files, list_files
 from trainyard.sources.example_reader import Examples, damaged_files, feature_rows, scan_records
+from trainyard.sources.identity import table_identity
 from trainyard.sources.publish import publish
 from trainyard.sources.tables import load_table, save_table
 
@@ -19,22 +20,22 @@ from trainyard.sources.tables import load_table, save_table
 def import_examples(
     spark: SparkSession, files: Files, schema_path: str, output_folder: str
 ) -> DataFrame:
-    """Decode example files with a saved schema into a Parquet table divided by split."""
-    schema = FeatureSchema.load(spark, schema_path)
-
-    def write(draft: str) -> None:
-        examples = Examples.read(spark, files, schema).materialized()
-        records = examples.records()
-        write_with_report(lambda: save_table(records, draft, ["split"]), examples.rejected(), draft)
-
-    publish(spark, output_folder, write, {"files": describe(files), "schema": schema.to_json()})
+    """Decode example files with a saved schema into a Parquet table divided by split, in one pass."""
+    examples = Examples.read(spark, files, FeatureSchema.load(spark, schema_path))
+    publish(
+        spark,
+        output_folder,
+        lambda draft: save_table_and_report(examples.with_rejected(), draft, ["split"]),
+        {"input": examples.identity},
+    )
     return load_table(spark, output_folder)
 
 
 def inspect_examples(spark: SparkSession, files: Files, report_folder: str) -> DataFrame:
     """Open example files of unknown schema as one row per record and feature."""
-    scanned = materialize(scan_records(spark, files))
-    publish_report(damaged_files(scanned), report_folder, files=describe(files))
+    files = list_files(spark, files)
+    scanned = stage(scan_records(spark, files))
+    publish_report(damaged_files(scanned), report_folder, input=files.identity)
     return feature_rows(scanned)
 
 
@@ -43,5 +44,5 @@ def conform_examples(
 ) -> DataFrame:
     """The examples that meet ``schema`` as dense columns; the others go to the report."""
     accepted, set_aside = conform(examples, schema, keep)
-    publish_report(set_aside, report_folder, schema=schema.to_json())
+    publish_report(set_aside, report_folder, schema=schema.to_json(), input=table_identity(examples))
     return accepted

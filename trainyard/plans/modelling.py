@@ -9,26 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from trainyard.execution import run_together
 from trainyard.models.export import ModelExport
 from trainyard.models.preprocessor import Preprocessor
+from trainyard.operators.metrics import ExtraMetrics
 from trainyard.operators.sampling import EVAL, TRAIN
 from trainyard.operators.slicing import Slices
 from trainyard.plans.dataset import build_dataset
-from trainyard.plans.evaluation import EvaluationStore, evaluate_examples, model_id_of
-from trainyard.plans.training import ModelFolder, Trainer, measure_model, train_model
-from trainyard.plans.transforming import fit_on_examples, write_transformed
+from trainyard.plans.evaluation import EvaluationStore, evaluate_model
+from trainyard.plans.model_folder import ModelFolder, load_model
+from trainyard.plans.training import Trainer, measure_model, train_model
+from trainyard.plans.transforming import (
+    OUTPUT_SCHEMA,
+    fit_on_examples,
+    read_for,
+    save_transform,
+    write_transformed,
+)
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_files import Files, describe
+from trainyard.sources.example_files import Files
 from trainyard.sources.example_folder import ExampleFolder
 from trainyard.sources.example_reader import Examples
-from trainyard.sources.publish import is_published
 
 
 @dataclass(frozen=True)
 class ModelRecipe:
-    """All that is particular to one model: its features, its training and its evaluation slices."""
+    """All that is particular to one model: its features, its training and how it is evaluated."""
 
     preprocessor: Preprocessor
     trainer: Trainer
     slices: Slices = ((),)
+    extra_metrics: ExtraMetrics | None = None
 
 
 def build_model(
@@ -39,35 +47,40 @@ def build_model(
     recipe: ModelRecipe,
     model_folder: str,
     evaluation_folder: str | None = None,
+    model_id: str | None = None,
 ) -> ModelExport:
     """Fit the transform on train, write both splits transformed, then train, export and measure.
 
-    The train ``schema`` decodes both splits. Metrics and plots by slice are saved only if there is
-    an ``evaluation_folder``. A rerun keeps every finished stage.
+    The train ``schema`` decodes both splits, and the model learns from the transformed files. A
+    warm start keeps the transform of its model instead of fitting one. Metrics and plots by slice
+    are saved only if there is an ``evaluation_folder``; see ``evaluate_model`` for ``model_id``.
+    A rerun keeps every finished stage.
     """
-    # The transform fills missing values, so eval may lack a feature that train always had.
-    schema = schema.with_optional_scalars()
-    folder = ModelFolder(model_folder)
-    train, holdout = (Examples.read(spark, files, schema) for files in (train_files, eval_files))
-    trained_earlier = is_published(spark, folder.export)
-    if not trained_earlier:
-        train, holdout = run_together(spark, train.materialized, holdout.materialized)
-    transform = fit_on_examples(train, recipe.preprocessor, folder.transform, files=describe(train_files))
-
-    train_rows, eval_rows = (transform.transform(examples.records([])) for examples in (train, holdout))
-    export, *_ = run_together(
-        spark,
-        lambda: train_model(train_rows, transform, recipe.trainer, model_folder, schema),
-        lambda: write_transformed(train, transform, f"{model_folder}/transformed/{TRAIN}/part"),
-        lambda: write_transformed(holdout, transform, f"{model_folder}/transformed/{EVAL}/part"),
-    )
+    folder, trainer = ModelFolder(model_folder), recipe.trainer
+    if trainer.warm_start_folder:
+        transform = load_model(spark, trainer.warm_start_folder).transform
+        raw_train = read_for(transform, spark, train_files, schema)
+        save_transform(spark, transform, folder.transform, schema)
+    else:
+        raw_train = read_for(recipe.preprocessor, spark, train_files, schema)
+        transform, raw_train = fit_on_examples(raw_train, recipe.preprocessor, folder.transform)
+    raw_eval = Examples.read(spark, eval_files, raw_train.schema)
+    written_schema = FeatureSchema.load(spark, f"{folder.transform}/{OUTPUT_SCHEMA}")
+
+    def transformed(raw: Examples, split: str) -> Examples:
+        write_transformed(raw, transform, f"{model_folder}/transformed/{split}/part")
+        return Examples.read(spark, f"{model_folder}/transformed/{split}", written_schema)
 
-    measurements = [lambda: measure_model(export, eval_rows, recipe.trainer, model_folder)]
-    if evaluation_folder:
-        store, model_id = EvaluationStore(spark, evaluation_folder), model_id_of(model_folder)
-        if not (trained_earlier and store.holds(model_id)):
-            measurements.append(lambda: evaluate_examples(export, model_id, holdout, recipe.slices, store))
-    run_together(spark, *measurements)
+    def evaluate() -> None:
+        if evaluation_folder:
+            by_slice = recipe.slices, recipe.extra_metrics, model_id
+            evaluate_model(spark, model_folder, raw_eval.files, evaluation_folder, *by_slice)
+
+    train, holdout = run_together(
+        spark, lambda: transformed(raw_train, TRAIN), lambda: transformed(raw_eval, EVAL)
+    )
+    export = train_model(train, transform, trainer, model_folder, raw_train.schema, holdout)
+    run_together(spark, lambda: measure_model(export, holdout, trainer, model_folder), evaluate)
     return export
 
 
@@ -80,6 +93,7 @@ def build_dataset_and_model(
     base_folder: str,
     sample_rate: float = 1.0,
     train_fraction: float = 0.75,
+    key_hash: str = "md5",
 ) -> tuple[ExampleFolder, EvaluationStore]:
     """Run the dataset job and then the model job, which reads its files and its train schema.
 
@@ -91,7 +105,7 @@ def build_dataset_and_model(
             raise ValueError(f"{name!r} cannot name a folder")
     dataset = f"{base_folder}/datasets/{dataset_id}"
     examples, profile = build_dataset(
-        spark, source, f"{dataset}/examples", f"{dataset}/statistics", sample_rate, train_fraction
+        spark, source, f"{dataset}/examples", f"{dataset}/statistics", sample_rate, train_fraction, key_hash
     )
     evaluation_folder = f"{base_folder}/evaluations/{model_id}"
     build_model(
@@ -102,5 +116,6 @@ def build_dataset_and_model(
         recipe,
         f"{base_folder}/models/{model_id}",
         evaluation_folder,
+        model_id,
     )
     return examples, EvaluationStore(spark, evaluation_folder)

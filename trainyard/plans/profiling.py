@@ -23,8 +23,9 @@ from trainyard.operators.values import feature_values
 from trainyard.plans.reports import publish_report, save_rejected
 from trainyard.schema import FeatureSchema
 from trainyard.sources import files as storage
-from trainyard.sources.example_files import Files, describe
+from trainyard.sources.example_files import Files, list_files
 from trainyard.sources.example_reader import scan_records
+from trainyard.sources.identity import table_identity
 from trainyard.sources.publish import is_published, publish
 from trainyard.sources.result_store import ResultStore
 from trainyard.sources.tables import load_table, save_table
@@ -54,6 +55,7 @@ class SavedProfile:
 
 def profile_examples(spark: SparkSession, files: Files, output_folder: str) -> SavedProfile:
     """Profile example files without a schema, each split on its own, and infer its schema."""
+    files = list_files(spark, files)
 
     def write(draft: str) -> None:
         profile = ExampleProfile(scan_records(spark, files, merge_copies=True))
@@ -61,26 +63,24 @@ def profile_examples(spark: SparkSession, files: Files, output_folder: str) -> S
         def saving(name: str, table: DataFrame) -> Callable[[], None]:
             return partial(save_table, table, f"{draft}/{name}", ["split"])
 
-        def save_numbers() -> None:
-            statistics, histograms = profile.statistics_and_histograms()
-            run_together(spark, saving("statistics", statistics), saving("histograms", histograms))
-
         run_together(
             spark,
-            save_numbers,
+            saving("statistics", profile.statistics()),
+            saving("histograms", profile.histograms()),
             saving("top_values", profile.top_values()),
             lambda: save_rejected(profile.damaged_files(), draft),
             lambda: _save_schemas(profile.inferred_features(), draft),
         )
 
-    publish(spark, output_folder, write, {"files": describe(files)})
+    publish(spark, output_folder, write, {"input": files.identity})
     return SavedProfile(spark, output_folder)
 
 
 def summarise_schema(spark: SparkSession, files: Files, report_folder: str) -> DataFrame:
     """Type, presence, valency and domain of each feature in example files, without statistics."""
+    files = list_files(spark, files)
     profile = ExampleProfile(scan_records(spark, files, merge_copies=True), with_numbers=False)
-    publish_report(profile.damaged_files(), report_folder, files=describe(files))
+    publish_report(profile.damaged_files(), report_folder, input=files.identity)
     return profile.inferred_features().selectExpr(
         "split", "feature", "feature_type", "presence", "valency", "array_join(domain, ', ') AS domain"
     )
@@ -89,7 +89,7 @@ def summarise_schema(spark: SparkSession, files: Files, report_folder: str) -> D
 def infer_table_schemas(table: DataFrame, features: Sequence[str], output_folder: str) -> DataFrame:
     """Infer and save a schema for each ``split`` of a table, and return the inferred features."""
     inferred = materialize(infer_table_features(table, ["split"], features))
-    settings = {"features": features}
+    settings = {"features": features, "input": table_identity(table)}
     publish(table.sparkSession, output_folder, lambda draft: _save_schemas(inferred, draft), settings)
     return inferred
 

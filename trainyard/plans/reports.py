@@ -3,36 +3,89 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import posixpath
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trainyard.execution import run_together
+from trainyard.sources import files
+from trainyard.sources.example_reader import FAULT, FAULTY_FEATURE, ORIGIN
+from trainyard.sources.example_writer import SideTable, write_shards, write_split_shards
 from trainyard.sources.publish import publish
-from trainyard.sources.tables import load_table, save_table
+from trainyard.sources.tables import declare_table, load_table, save_table
 
 REJECTED = "_rejected"
+REPORT_COLUMNS = (*ORIGIN, FAULT, FAULTY_FEATURE)
 
 _log = logging.getLogger(__name__)
 
 
+def save_table_and_report(
+    rows: DataFrame, draft: str, partition_by: Sequence[str] = (), kept: str = f"{FAULT} IS NULL"
+) -> None:
+    """Write the ``kept`` rows as a table and those with a fault as its report, in one pass.
+
+    ``rows`` have the ``REPORT_COLUMNS``, and ``draft`` is an empty folder. The two tables are
+    partitions of one write, and each then moves into place as a whole.
+    """
+    spark = rows.sparkSession
+    tables = f"if({FAULT} IS NULL, array('kept'), if({kept}, array('kept', 'report'), array('report')))"
+    with files.work_folder(spark, posixpath.dirname(draft)) as work:
+        routed = rows.withColumn("_table", F.expr(f"explode({tables})"))
+        routed.write.partitionBy("_table", *partition_by).parquet(f"{work}/both")
+        for table, target in (("kept", draft), ("report", f"{draft}/{REJECTED}")):
+            if files.exists(spark, f"{work}/both/_table={table}"):
+                files.rename(spark, f"{work}/both/_table={table}", target)
+    declare_table(rows.drop(FAULT, FAULTY_FEATURE), draft)
+    _finish_report(rows, draft)
+
+
+def write_shards_and_report(rows: DataFrame, draft: str, splits: Sequence[str] = ()) -> None:
+    """Write the rows without a fault as example files and the others as their report, in one pass.
+
+    The ``REPORT_COLUMNS`` are no features. With ``splits``, each split gets a folder.
+    """
+    report = SideTable(F.when(F.col(FAULT).isNotNull(), F.struct(*REPORT_COLUMNS)), f"{draft}/{REJECTED}")
+    if splits:
+        write_split_shards(rows, draft, splits, skip=REPORT_COLUMNS, aside=report)
+    else:
+        write_shards(rows, draft, skip=REPORT_COLUMNS, aside=report)
+    _finish_report(rows, draft)
+
+
 def write_with_report(write: Callable[[], object], rejected: DataFrame, folder: str) -> None:
-    """Write a job's result and, beside it, the report of what was left out."""
+    """Write the result of a job of several passes and, beside it, the report of what was left out."""
     run_together(rejected.sparkSession, write, lambda: save_rejected(rejected, folder))
 
 
 def save_rejected(rejected: DataFrame, output_folder: str) -> None:
-    # Nearly every partition rejects a few rows, which would each become a tiny file.
-    save_table(rejected.hint("rebalance"), f"{output_folder}/{REJECTED}")
-    if _log.isEnabledFor(logging.INFO):
-        count = load_rejected(rejected.sparkSession, output_folder).count()
-        _log.info("%d damaged files or unfit records are listed in %s", count, REJECTED)
+    save_table(rejected, f"{output_folder}/{REJECTED}")
+    _log_count(rejected.sparkSession, output_folder)
+
+
+def declare_report(rows: DataFrame, output_folder: str) -> None:
+    """Make the report of a folder that deliveries add to readable, even while it is empty."""
+    declare_table(rows.select(*REPORT_COLUMNS), f"{output_folder}/{REJECTED}")
 
 
 def load_rejected(spark: SparkSession, output_folder: str) -> DataFrame:
-    return load_table(spark, f"{output_folder}/{REJECTED}")
+    report = load_table(spark, f"{output_folder}/{REJECTED}")
+    return report.withColumnsRenamed({FAULT: "fault", FAULTY_FEATURE: "feature"})
 
 
 def publish_report(rejected: DataFrame, folder: str, **settings: object) -> None:
     """Publish a folder that holds only a report."""
     publish(rejected.sparkSession, folder, lambda draft: save_rejected(rejected, draft), settings)
+
+
+def _finish_report(rows: DataFrame, draft: str) -> None:
+    declare_report(rows, draft)
+    _log_count(rows.sparkSession, draft)
+
+
+def _log_count(spark: SparkSession, output_folder: str) -> None:
+    if _log.isEnabledFor(logging.INFO):
+        count = load_rejected(spark, output_folder).count()
+        _log.info("%d damaged files or unfit records are listed in %s", count, REJECTED)

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.functions.syntax import quote
-from trainyard.plans.reports import write_with_report
-from trainyard.plans.training import load_model
-from trainyard.sources.example_files import Files, describe
-from trainyard.sources.example_reader import Examples
+from trainyard.plans.model_folder import export_identity, load_model
+from trainyard.plans.reports import REPORT_COLUMNS, save_table_and_report
+from trainyard.sources.example_files import Files, list_files
+from trainyard.sources.example_reader import FAULT, Examples
+from trainyard.sources.identity import table_identity
 from trainyard.sources.publish import publish
 from trainyard.sources.tables import load_table, save_table
 
@@ -27,7 +28,8 @@ def score_table(
         scored = load_model(spark, model_folder).score(requests)
         save_table(scored.selectExpr(*map(quote, keep), *SCORES), draft)
 
-    publish(spark, output_folder, write, {"model": model_folder, "keep": keep})
+    settings = {"model": export_identity(spark, model_folder), "input": table_identity(requests), "keep": keep}
+    publish(spark, output_folder, write, settings)
     return load_table(spark, output_folder)
 
 
@@ -38,19 +40,17 @@ def score_examples(
 
     ``status`` is 'ok', or says why a record has no scores: 'misfit' or 'no_score'.
     """
+    files = list_files(spark, files)
 
     def write(draft: str) -> None:
         export = load_model(spark, model_folder)
-        examples = Examples.read(spark, files, export.signature.serving_schema).materialized()
-        origin = ["file_path", "record_no"]
-        scored = export.score(examples.records(origin)).selectExpr(
-            *origin, "nvl2(logit, 'ok', 'no_score') AS status", *SCORES
+        examples = Examples.read(spark, files, export.signature.serving_schema)
+        rows = export.score(examples.with_rejected()).selectExpr(
+            *REPORT_COLUMNS,
+            f"if({FAULT} IS NULL, nvl2(logit, 'ok', 'no_score'), 'misfit') AS status",
+            *(f"if({FAULT} IS NULL, {score}, NULL) AS {score}" for score in SCORES),
         )
-        misfits = examples.rejected().where("record_no IS NOT NULL")
-        rows = scored.unionByName(
-            misfits.selectExpr(*origin, "'misfit' AS status"), allowMissingColumns=True
-        )
-        write_with_report(lambda: save_table(rows, draft), examples.rejected(), draft)
+        save_table_and_report(rows, draft, kept="record_no IS NOT NULL")
 
-    publish(spark, output_folder, write, {"model": model_folder, "files": describe(files)})
+    publish(spark, output_folder, write, {"model": export_identity(spark, model_folder), "input": files.identity})
     return load_table(spark, output_folder)

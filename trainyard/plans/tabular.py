@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from trainyard.sources.csv_shards import write_split_csv
+from trainyard.sources.identity import table_identity
 from trainyard.sources.publish import publish
 
 
@@ -19,5 +20,5 @@ def export_csv(table: DataFrame, output_folder: str, splits: Sequence[str], **se
         table.sparkSession,
         output_folder,
         lambda draft: write_split_csv(table, draft, splits),
-        {"columns": table.dtypes, "splits": splits, **settings},
+        {"input": table_identity(table), "splits": splits, **settings},
     )

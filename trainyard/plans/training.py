@@ -2,50 +2,40 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trainyard.execution import collect_small, run_together
-from trainyard.models.export import ModelExport, Signature
+from trainyard.execution import collect_small, run_together, stage
+from trainyard.models.description import describe
+from trainyard.models.export import ModelExport, Signature, final_stage
 from trainyard.models.persistence import load_stage
+from trainyard.models.sharded_sgd import Progress
 from trainyard.models.transform import FeatureTransform
 from trainyard.models.wide_deep import WideDeepClassifier, WideDeepModel
 from trainyard.operators.curves import classifier_metrics
 from trainyard.operators.metric_export import metric_documents
+from trainyard.plans.model_folder import ModelFolder, load_model, publish_export
 from trainyard.plans.reports import publish_report
-from trainyard.plans.transforming import INPUT_SCHEMA, OUTPUT_SCHEMA, digest, save_transform
+from trainyard.plans.transforming import INPUT_SCHEMA, OUTPUT_SCHEMA, save_transform
 from trainyard.schema import FeatureSchema
 from trainyard.sources import files
 from trainyard.sources.example_files import Files
 from trainyard.sources.example_reader import Examples
+from trainyard.sources.identity import digest, table_identity
 from trainyard.sources.publish import is_published, publish
 
+# Transformed rows, as a table or as decoded example files.
+Rows = DataFrame | Examples
 
-@dataclass(frozen=True)
-class ModelFolder:
-    """Where a training run keeps its parts."""
-
-    path: str
-
-    @property
-    def transform(self) -> str:
-        return f"{self.path}/transform"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.path}/checkpoint"
-
-    @property
-    def export(self) -> str:
-        return f"{self.path}/export"
-
-    @property
-    def metrics(self) -> str:
-        return f"{self.path}/metrics.json"
+_METRICS_RECEIPT = "_metrics_input"
 
 
 @dataclass(frozen=True)
@@ -53,9 +43,12 @@ class Trainer:
     """What to train and how to measure it.
 
     ``estimator`` is any ``pyspark.ml`` estimator over transformed rows, and ``hyperparameters``
-    set its params by name. ``measure`` turns predictions into one row of metric columns, of which
-    ``metrics_to_export`` (None for all) go into the metrics file. ``label`` and ``outcomes`` are
-    described at ``Signature``.
+    set its params by name, in a pipeline those of the last stage that has them. ``measure`` turns
+    predictions into one row of metric columns, of which ``metrics_to_export`` (None for all) go
+    into the metrics file. ``label`` and ``outcomes`` are described at ``Signature``.
+
+    A wide-and-deep run can start from the model in ``warm_start_folder``. With ``keep_history``
+    it is measured on the holdout rows after each part of a pass; see ``load_history``.
     """
 
     estimator: Estimator
@@ -64,6 +57,8 @@ class Trainer:
     measure: Callable[[DataFrame], DataFrame] = classifier_metrics
     metrics_to_export: Sequence[str] | None = None
     outcomes: tuple[str, ...] = ()
+    warm_start_folder: str | None = None
+    keep_history: bool = False
 
     def signature(self, schema: FeatureSchema) -> Signature:
         return Signature(self.label, schema, self.outcomes)
@@ -84,121 +79,178 @@ def train_on_files(
     raw_schema, schema = (
         FeatureSchema.load(spark, f"{transform_folder}/{name}") for name in (INPUT_SCHEMA, OUTPUT_SCHEMA)
     )
-    train, holdout = run_together(
-        spark, *(Examples.read(spark, own, schema).materialized for own in (train_files, eval_files))
-    )
-    publish_report(train.rejected().union(holdout.rejected()), f"{model_folder}/inputs")
-    rows, transform = (train.records([]), holdout.records([])), load_stage(spark, transform_folder)
-    return train_and_evaluate(*rows, transform, trainer, model_folder, raw_schema)
+    train, holdout = (Examples.read(spark, own, schema) for own in (train_files, eval_files))
+    if not is_published(spark, ModelFolder(model_folder).export):
+        train, holdout = run_together(spark, train.staged, holdout.staged)
+    inputs = {"train": train.identity, "eval": holdout.identity}
+    publish_report(train.rejected().union(holdout.rejected()), f"{model_folder}/inputs", **inputs)
+    transform = load_stage(spark, transform_folder)
+    return train_and_evaluate(train, holdout, transform, trainer, model_folder, raw_schema)
 
 
 def train_and_evaluate(
-    train: DataFrame,
-    holdout: DataFrame,
+    train: Rows,
+    holdout: Rows,
     transform: FeatureTransform,
     trainer: Trainer,
     model_folder: str,
     schema: FeatureSchema = FeatureSchema(),
 ) -> ModelExport:
     """``train_model``, then ``measure_model`` on ``holdout``."""
-    export = train_model(train, transform, trainer, model_folder, schema)
+    export = train_model(train, transform, trainer, model_folder, schema, holdout)
     measure_model(export, holdout, trainer, model_folder)
     return export
 
 
 def train_model(
-    train: DataFrame,
+    train: Rows,
     transform: FeatureTransform,
     trainer: Trainer,
     model_folder: str,
     schema: FeatureSchema = FeatureSchema(),
+    holdout: Rows | None = None,
 ) -> ModelExport:
     """Train on transformed rows, export the model with its transform, and return the reloaded export.
 
-    A rerun resumes from the newest checkpoint, or does nothing if the model is exported.
+    A rerun resumes from the newest checkpoint, or does nothing if the model is exported. It fails
+    if the folder belongs to other rows, params or starting weights. ``holdout`` is only read for
+    the history.
     """
-    spark, folder = train.sparkSession, ModelFolder(model_folder)
-    estimator = _begin_run(spark, transform, trainer, folder, schema)
-
-    def write(draft: str) -> None:
-        ModelExport(transform, estimator.fit(train), trainer.signature(schema)).save(spark, draft)
-
-    publish(spark, folder.export, write, _run_settings(estimator))
-    return ModelExport.load(spark, folder.export)
-
-
-def measure_model(export: ModelExport, holdout: DataFrame, trainer: Trainer, model_folder: str) -> None:
-    """Write the export's metrics on transformed ``holdout`` rows to metrics.json, unless that is done."""
-    spark, path = holdout.sparkSession, ModelFolder(model_folder).metrics
-    if files.exists(spark, path):
+    spark = _table(train).sparkSession
+    run = _Run.begin(spark, transform, trainer, ModelFolder(model_folder), schema)
+    settings = {"estimator": describe(run.estimator), "input": _identity(train)}
+    publish_export(spark, model_folder, lambda: run.export_of(run.fit(train, holdout)), settings)
+    return load_model(spark, model_folder)
+
+
+def measure_model(export: ModelExport, holdout: Rows, trainer: Trainer, model_folder: str) -> None:
+    """Write the export's metrics on ``holdout`` to metrics.json, unless these very ones are there."""
+    spark, receipt = _table(holdout).sparkSession, f"{model_folder}/{_METRICS_RECEIPT}"
+    asked = digest(_identity(holdout), describe([trainer.measure, trainer.metrics_to_export])).encode()
+    if files.exists(spark, receipt) and files.read_bytes(spark, receipt) == asked:
         return
-    metrics = trainer.measure(export.predictions_of_transformed(holdout))
+    metrics = trainer.measure(export.predictions_of_transformed(_table(holdout)))
     documents = metric_documents(metrics, [], trainer.metrics_to_export)
     ((document,),) = collect_small(documents.selectExpr("to_json(struct(*))"), "row of metrics", 1)
-    files.update_bytes(spark, path, document.encode())
+    # A stop between the two files must not leave the old receipt beside the new metrics.
+    files.update_bytes(spark, receipt, b"")
+    files.update_bytes(spark, ModelFolder(model_folder).metrics, document.encode())
+    files.update_bytes(spark, receipt, asked)
 
 
 def train_partly(
-    train: DataFrame,
+    train: Rows,
     transform: FeatureTransform,
     trainer: Trainer,
     model_folder: str,
-    passes: int,
+    passes: float,
     schema: FeatureSchema = FeatureSchema(),
+    holdout: Rows | None = None,
 ) -> WideDeepModel:
-    """Stop a wide-and-deep run after ``passes``, leaving its checkpoint but no export."""
-    estimator = _begin_run(train.sparkSession, transform, trainer, ModelFolder(model_folder), schema)
-    return estimator.fit(train, {estimator.stopAfter: passes})
+    """Stop a wide-and-deep run after ``passes``, such as 1.25, leaving its checkpoint but no export."""
+    run = _Run.begin(_table(train).sparkSession, transform, trainer, ModelFolder(model_folder), schema)
+    run.estimator.set(run.estimator.stopAfter, passes)
+    return run.fit(train, holdout)
+
 
+def resume_training(train: Rows, model_folder: str, holdout: Rows | None = None) -> ModelExport:
+    """Finish and export a stopped wide-and-deep run. All but the rows is read from its folder.
 
-def resume_training(train: DataFrame, model_folder: str) -> ModelExport:
-    """Finish and export a stopped wide-and-deep run. All but the rows is read from its folder."""
-    spark, folder = train.sparkSession, ModelFolder(model_folder)
+    With ``holdout`` rows, the history goes on too.
+    """
+    spark, folder = _table(train).sparkSession, ModelFolder(model_folder)
     signature = Signature.load(spark, model_folder)
     estimator = WideDeepClassifier.resuming(spark, folder.checkpoint)
-    trainer = Trainer(estimator, signature.label, outcomes=signature.outcomes)
-    return train_model(train, load_stage(spark, folder.transform), trainer, model_folder, signature.schema)
-
-
-def export_model(spark: SparkSession, export: ModelExport, model_folder: str) -> str:
-    """Save a model that was trained elsewhere, and return its model folder."""
-    settings = {"transform": digest(export.transform), "model": digest(export.model)}
-    publish(spark, ModelFolder(model_folder).export, lambda draft: export.save(spark, draft), settings)
-    return model_folder
-
+    trainer = Trainer(estimator, signature.label, outcomes=signature.outcomes, keep_history=holdout is not None)
+    transform = load_stage(spark, folder.transform)
+    return train_model(train, transform, trainer, model_folder, signature.schema, holdout)
 
-def load_model(spark: SparkSession, model_folder: str) -> ModelExport:
-    return ModelExport.load(spark, ModelFolder(model_folder).export)
 
+@dataclass(frozen=True)
+class _Run:
+    folder: ModelFolder
+    transform: FeatureTransform
+    trainer: Trainer
+    signature: Signature
+    estimator: Estimator
 
-def _begin_run(
-    spark: SparkSession,
-    transform: FeatureTransform,
-    trainer: Trainer,
-    folder: ModelFolder,
-    schema: FeatureSchema,
-) -> Estimator:
-    """Pin the transform, without which saved weights mean nothing, and set up the estimator."""
-    if not is_published(spark, folder.transform):
-        save_transform(spark, transform, folder.transform)
-    elif digest(load_stage(spark, folder.transform)) != digest(transform):
-        raise FileExistsError(f"{folder.path} belongs to a run with another transform")
-    if not is_published(spark, folder.export):
-        trainer.signature(schema).save(spark, folder.path)
-    estimator, params = trainer.estimator, dict(trainer.hyperparameters)
-    if estimator.hasParam("checkpointFolder"):
-        params["checkpointFolder"] = folder.checkpoint
-    return estimator.copy({estimator.getParam(name): value for name, value in params.items()})
-
-
-def _run_settings(estimator: Estimator) -> dict[str, Any]:
-    """What tells one run from another: the estimator, and its numeric params that are not defaults."""
-    defaults = estimator.copy()
-    for param in defaults.params:
-        defaults.clear(param)
-    settings = {"estimator": type(estimator).__name__}
-    for param, value in estimator.extractParamMap().items():
-        is_numeric = all(isinstance(v, (int, float)) for v in (value if isinstance(value, list) else [value]))
-        if is_numeric and value != defaults.extractParamMap().get(param):
-            settings[param.name] = value
-    return settings
+    @classmethod
+    def begin(
+        cls,
+        spark: SparkSession,
+        transform: FeatureTransform,
+        trainer: Trainer,
+        folder: ModelFolder,
+        schema: FeatureSchema,
+    ) -> _Run:
+        """Set up the estimator, and pin the transform, without which saved weights mean nothing."""
+        estimator, params = trainer.estimator, dict(trainer.hyperparameters)
+        if (trainer.warm_start_folder or trainer.keep_history) and not isinstance(estimator, WideDeepClassifier):
+            raise ValueError("only a wide-and-deep run has a warm start or a history")
+        if trainer.warm_start_folder:
+            earlier = load_model(spark, trainer.warm_start_folder)
+            if describe(earlier.transform) != describe(transform):
+                raise ValueError(f"the model in {trainer.warm_start_folder} has another transform")
+            estimator = estimator.starting_from(earlier.model)
+        if estimator.hasParam("checkpointFolder"):
+            params["checkpointFolder"] = folder.checkpoint
+        estimator = estimator.copy({_param_of(estimator, name): value for name, value in params.items()})
+
+        if not is_published(spark, folder.transform):
+            save_transform(spark, transform, folder.transform)
+        elif describe(load_stage(spark, folder.transform)) != describe(transform):
+            raise FileExistsError(f"{folder.path} belongs to a run with another transform")
+        if not is_published(spark, folder.export):
+            trainer.signature(schema).save(spark, folder.path)
+        return cls(folder, transform, trainer, trainer.signature(schema), estimator)
+
+    def export_of(self, model: Model) -> ModelExport:
+        return ModelExport(self.transform, model, self.signature)
+
+    def fit(self, train: Rows, holdout: Rows | None) -> Model:
+        if not self.trainer.keep_history:
+            return _checked(self.estimator.fit(_table(train)))
+        if holdout is None:
+            raise ValueError("a history needs holdout rows")
+        measured, identity = stage(_table(holdout)), _identity(holdout)
+        for progress, model in self.estimator.fit_in_parts(_table(train)):
+            self._record(progress, self.export_of(model).predictions_of_transformed(measured), identity)
+        return model
+
+    def _record(self, progress: Progress, predictions: DataFrame, holdout_identity: str) -> None:
+        row = self.trainer.measure(predictions).select(
+            F.lit(progress.passes_done).alias("passes_done"),
+            F.lit(progress.examples_seen).cast("bigint").alias("examples_seen"),
+            F.lit(progress.steps_done).cast("bigint").alias("steps_done"),
+            "*",
+        )
+        publish(
+            row.sparkSession,
+            f"{self.folder.history}/period-{progress.periods_done:08d}",
+            lambda draft: row.write.mode("append").parquet(draft),
+            {"estimator": describe(self.estimator), "holdout": holdout_identity},
+        )
+
+
+def _table(rows: Rows) -> DataFrame:
+    return rows.records([]) if isinstance(rows, Examples) else rows
+
+
+def _identity(rows: Rows) -> str:
+    return rows.identity if isinstance(rows, Examples) else table_identity(rows)
+
+
+def _param_of(estimator: Estimator, name: str) -> Param:
+    stages = estimator.getStages() if isinstance(estimator, Pipeline) else []
+    for owner in (*reversed(stages), estimator):
+        if owner.hasParam(name):
+            return owner.getParam(name)
+    raise ValueError(f"the estimator has no hyperparameter {name}")
+
+
+def _checked(model: Model) -> Model:
+    """Given one label only, Spark's logistic regression merely warns and makes its bias infinite."""
+    last = final_stage(model)
+    if isinstance(last, LogisticRegressionModel) and not all(map(math.isfinite, last.interceptVector)):
+        raise ValueError("the training rows must have both labels")
+    return model

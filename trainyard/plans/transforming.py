@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.functions.syntax import quote
-from trainyard.models.persistence import JsonStage, load_stage
+from trainyard.models.description import describe
+from trainyard.models.input_schema import schema_for_steps
+from trainyard.models.persistence import load_stage
 from trainyard.models.preprocessor import Preprocessor
 from trainyard.models.transform import FeatureTransform
 from trainyard.operators.columns import to_example_columns
-from trainyard.plans.reports import write_with_report
+from trainyard.plans.reports import REPORT_COLUMNS, declare_report, write_shards_and_report, write_with_report
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_files import Files, describe
-from trainyard.sources.example_reader import ORIGIN, Examples
-from trainyard.sources.example_writer import write_shards
-from trainyard.sources.publish import deliver, is_delivered, is_published, publish
+from trainyard.sources.example_files import Files
+from trainyard.sources.example_reader import Examples, no_records
+from trainyard.sources.identity import table_identity
+from trainyard.sources.publish import deliver, is_published, publish
 
 INPUT_SCHEMA = "input_schema.json"
 OUTPUT_SCHEMA = "output_schema.json"
@@ -32,8 +32,8 @@ def fit_transform(
     transform_folder: str,
 ) -> FeatureTransform:
     """Fit a transform on example files and save it with its input and output schemas."""
-    examples = _open(spark, files, schema_path, finished=is_published(spark, transform_folder))
-    return fit_on_examples(examples, preprocessor, transform_folder, files=describe(files))
+    examples = read_for(preprocessor, spark, files, FeatureSchema.load(spark, schema_path))
+    return fit_on_examples(examples, preprocessor, transform_folder)[0]
 
 
 def apply_transform(
@@ -41,11 +41,12 @@ def apply_transform(
 ) -> DataFrame:
     """Apply a saved transform to example files and write ``<output_prefix>-*.tfrecord.gz``.
 
-    Returns the transformed examples, each with the place that it came from.
+    The job reads, transforms and writes in one pass. It returns a lazy view of the same examples,
+    each with the place that it came from, which the files do not hold.
     """
     transform = load_stage(spark, transform_folder)
-    examples = _open(spark, files, schema_path, is_delivered(spark, *posixpath.split(output_prefix)))
-    return write_transformed(examples, transform, output_prefix, files=describe(files))
+    examples = read_for(transform, spark, files, FeatureSchema.load(spark, schema_path))
+    return write_transformed(examples, transform, output_prefix)
 
 
 def fit_and_apply_transform(
@@ -57,80 +58,88 @@ def fit_and_apply_transform(
     transform_folder: str,
 ) -> DataFrame:
     """``fit_transform`` and ``apply_transform`` on the same files, which are decoded only once."""
-    examples = _open(spark, files, schema_path, is_delivered(spark, *posixpath.split(output_prefix)))
-    transform = fit_on_examples(examples, preprocessor, transform_folder, files=describe(files))
-    return write_transformed(examples, transform, output_prefix, files=describe(files))
+    examples = read_for(preprocessor, spark, files, FeatureSchema.load(spark, schema_path))
+    transform, examples = fit_on_examples(examples, preprocessor, transform_folder)
+    return write_transformed(examples, transform, output_prefix)
 
 
 def fit_on_table(train: DataFrame, preprocessor: Preprocessor, folder: str) -> FeatureTransform:
     """Fit and save a transform, and return it as another job would load it."""
     spark = train.sparkSession
-    settings = {"definition": digest(preprocessor)}
+    settings = {"definition": describe(preprocessor), "input": table_identity(train)}
     publish(spark, folder, lambda draft: _save(preprocessor.fit(train), spark, draft), settings)
     return load_stage(spark, folder)
 
 
-def save_transform(spark: SparkSession, transform: FeatureTransform, folder: str) -> str:
-    """Save a transform that was fitted elsewhere, and return its folder."""
-    publish(spark, folder, lambda d: _save(transform, spark, d), {"transform": digest(transform)})
+def save_transform(
+    spark: SparkSession, transform: FeatureTransform, folder: str, schema: FeatureSchema | None = None
+) -> str:
+    """Save a transform that was fitted elsewhere, and return its folder.
+
+    With the ``schema`` of the raw examples, the trainer job can read the files that it transforms.
+    """
+    publish(spark, folder, lambda d: _save(transform, spark, d, schema), {"transform": describe(transform)})
     return folder
 
 
+def read_for(
+    steps: Preprocessor | FeatureTransform, spark: SparkSession, files: Files, schema: FeatureSchema
+) -> Examples:
+    """Decode raw examples as these steps need them, so that all jobs agree on what is a misfit."""
+    return Examples.read(spark, files, schema_for_steps(spark, schema, steps.stages))
+
+
 def fit_on_examples(
-    examples: Examples, preprocessor: Preprocessor, folder: str, **settings: object
-) -> FeatureTransform:
+    examples: Examples, preprocessor: Preprocessor, folder: str
+) -> tuple[FeatureTransform, Examples]:
+    """The saved transform, and the examples, which are staged if the fit had to decode them."""
     spark = examples.rows.sparkSession
+    if not is_published(spark, folder):
+        examples = examples.staged()
 
-    def fit(draft: str) -> None:
-        records = examples.records([])
-        transform = preprocessor.fit(records)
-        _save(transform, spark, draft)
-        examples.schema.save(spark, f"{draft}/{INPUT_SCHEMA}")
-        outputs = transform.transform(records).selectExpr(*map(quote, transform.outputs))
-        FeatureSchema.of_columns(outputs.schema).save(spark, f"{draft}/{OUTPUT_SCHEMA}")
-
-    publish(
-        spark,
-        folder,
-        lambda draft: write_with_report(lambda: fit(draft), examples.rejected(), draft),
-        {"definition": digest(preprocessor), **settings},
-    )
-    return load_stage(spark, folder)
+    def write(draft: str) -> None:
+        def fit() -> None:
+            _save(preprocessor.fit(examples.records([])), spark, draft, examples.schema)
+
+        write_with_report(fit, examples.rejected(), draft)
+
+    publish(spark, folder, write, {"definition": describe(preprocessor), "input": examples.identity})
+    return load_stage(spark, folder), examples
 
 
 def transform_records(records: DataFrame, transform: FeatureTransform) -> DataFrame:
-    """The ``ORIGIN`` columns and the transform's outputs, in the types that example files hold."""
-    transformed = transform.transform(records)
-    return to_example_columns(transformed.selectExpr(*ORIGIN, *map(quote, transform.outputs)), ORIGIN)
+    """The origin and fault of each row, and the transform's outputs in the types of example files."""
+    kept = [name for name in REPORT_COLUMNS if name in records.columns]
+    return to_example_columns(transform.transform(records).select(*kept, *map(quote, transform.outputs)), kept)
 
 
-def write_transformed(
-    examples: Examples, transform: FeatureTransform, output_prefix: str, **settings: object
-) -> DataFrame:
+def output_schema(spark: SparkSession, transform: FeatureTransform, schema: FeatureSchema) -> FeatureSchema:
+    """The schema of the files that the transform makes from raw examples of this ``schema``."""
+    outputs = transform.transform(no_records(spark, schema)).select(*map(quote, transform.outputs))
+    return FeatureSchema.of_columns(outputs.schema)
+
+
+def write_transformed(examples: Examples, transform: FeatureTransform, output_prefix: str) -> DataFrame:
     """The order of the records is kept: a shard is written by the task that holds its rows."""
     folder, stem = posixpath.split(output_prefix)
     if not folder or not stem or stem.startswith(("_", ".")):
         raise ValueError(f"{output_prefix} must be a folder and the start of a visible file name")
-    transformed = transform_records(examples.records(), transform)
 
     def write(draft: str) -> None:
-        features = transformed.drop(*ORIGIN)
-        write_with_report(lambda: write_shards(features, draft), examples.rejected(), draft)
-
-    deliver(transformed.sparkSession, folder, stem, write, {"transform": digest(transform), **settings})
-    return transformed
-
-
-def digest(stage: JsonStage) -> str:
-    """A short stand-in for a stage among the settings of an output."""
-    return hashlib.sha256(json.dumps(stage.to_json()).encode()).hexdigest()[:16]
-
+        rows = transform_records(examples.with_rejected(), transform)
+        write_shards_and_report(rows, draft)
+        declare_report(rows, folder)
 
-def _open(spark: SparkSession, files: Files, schema_path: str, finished: bool) -> Examples:
-    """Decode once for all uses, but not at all for the rerun of a finished job."""
-    examples = Examples.read(spark, files, FeatureSchema.load(spark, schema_path))
-    return examples if finished else examples.materialized()
+    settings = {"transform": describe(transform), "input": examples.identity}
+    deliver(examples.rows.sparkSession, folder, stem, write, settings)
+    return transform_records(examples.records(), transform)
 
 
-def _save(transform: FeatureTransform, spark: SparkSession, folder: str) -> None:
+def _save(
+    transform: FeatureTransform, spark: SparkSession, folder: str, schema: FeatureSchema | None = None
+) -> None:
     transform.write().session(spark).save(folder)
+    if schema:
+        schema = schema_for_steps(spark, schema, transform.stages)
+        schema.save(spark, f"{folder}/{INPUT_SCHEMA}")
+        output_schema(spark, transform, schema).save(spark, f"{folder}/{OUTPUT_SCHEMA}")

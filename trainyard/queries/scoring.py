@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trainyard.operators.columns import to_example_columns
+from trainyard.plans.model_folder import export_model
 from trainyard.plans.scoring import score_examples, score_table
-from trainyard.plans.training import export_model
 from trainyard.presets import trips
 from trainyard.queries.warehouse import Warehouse
 from trainyard.session import scratch_folder
@@ -25,7 +25,7 @@ def score_example_files(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "scores")
     model_folder = export_model(spark, warehouse.saved_model(), f"{output}/model")
     scores = score_examples(spark, warehouse.example_files(), model_folder, f"{output}/scores")
-    return scores.drop("logit")
+    return scores.drop("split", "logit")
 
 
 def score_for_evaluation(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from trainyard.operators.sampling import EVAL, TRAIN
 from trainyard.operators.slicing import SLICE_KEY
 from trainyard.plans.dataset import ROW_ID
 from trainyard.plans.evaluation import MODEL_ID
-from trainyard.plans.training import export_model
+from trainyard.plans.model_folder import export_model
 from trainyard.plans.transforming import save_transform
 from trainyard.presets import trips
 from trainyard.queries.evaluation import HEADLINE_METRICS

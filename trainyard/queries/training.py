@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trainyard.execution import materialize
-from trainyard.functions.numeric import log_loss, sigmoid
+from trainyard.execution import stage
+from trainyard.functions.numeric import is_finite, log_loss, sigmoid
 from trainyard.models.checkpoint import Checkpoint
+from trainyard.models.preprocessor import Preprocessor
+from trainyard.models.steps import Expression, ZScore
 from trainyard.models.transform import FeatureTransform
 from trainyard.models.wide_deep import WideDeepClassifier, WideDeepModel
 from trainyard.models.wide_only import WideClassifier
 from trainyard.operators.curves import classifier_metrics
 from trainyard.operators.sampling import EVAL, TRAIN
 from trainyard.operators.slicing import SLICE_KEY
+from trainyard.plans.dataset import ROW_ID
 from trainyard.plans.evaluation import EvaluationStore
-from trainyard.plans.modelling import build_dataset_and_model, build_model
+from trainyard.plans.model_folder import ModelFolder, export_model, load_history
+from trainyard.plans.modelling import ModelRecipe, build_dataset_and_model, build_model
 from trainyard.plans.training import (
-    ModelFolder,
+    Trainer,
     resume_training,
     train_and_evaluate,
     train_model,
     train_on_files,
     train_partly,
 )
-from trainyard.plans.transforming import apply_transform, fit_and_apply_transform
+from trainyard.plans.transforming import OUTPUT_SCHEMA, apply_transform, fit_and_apply_transform, save_transform
 from trainyard.presets import trips
 from trainyard.queries.datasets import project_trip_features
 from trainyard.queries.warehouse import Warehouse
 from trainyard.schema import FeatureSchema
 from trainyard.session import scratch_folder
 from trainyard.sources.example_files import shard_pattern
+from trainyard.sources.example_folder import ExampleFolder
+from trainyard.streaming.examples import stream_transformed_examples
 
 
 def train_wide_deep(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,12 +81,12 @@ def resume_stopped_training(spark: SparkSession, folder: str) -> DataFrame:
     earlier = warehouse.saved_model()
     train, _ = _transformed_splits(warehouse, earlier.transform)
     inputs = trips.MODEL_INPUTS
-    rows = materialize(train.where(inputs.is_usable()).selectExpr(*inputs.columns))
+    rows = stage(train.where(inputs.is_usable()).selectExpr(*inputs.columns))
     trainer = trips.trainer(WideDeepClassifier(inputs, warm_start=earlier.model), passes=4)
 
     def checkpointed() -> tuple[int, WideDeepModel]:
         state = Checkpoint.load(spark, ModelFolder(output).checkpoint).state
-        return state.passes_done, WideDeepModel(inputs, state.network)
+        return int(state.progress.passes_done), WideDeepModel(inputs, state.network)
 
     stages = {"initial": (0, earlier.model)}
     stages["stopped"] = 2, train_partly(rows, earlier.transform, trainer, output, 2, trips.RAW_SCHEMA)
@@ -82,16 +94,53 @@ def resume_stopped_training(spark: SparkSession, folder: str) -> DataFrame:
     resume_training(rows, output)
     stages["finished"] = checkpointed()
 
-    logits = rows.withColumns({stage: model.logit() for stage, (_, model) in stages.items()})
+    logits = rows.withColumns({name: model.logit() for name, (_, model) in stages.items()})
     summaries = ", ".join(
-        f"struct('{stage}', {passes}L, count(*), avg({log_loss(stage, trips.LABEL)}))"
-        for stage, (passes, _) in stages.items()
+        f"struct('{name}', {passes}L, count(*), avg({log_loss(name, trips.LABEL)}))"
+        for name, (passes, _) in stages.items()
     )
     return logits.selectExpr(f"array({summaries}) AS stages").selectExpr(
         "inline(stages) AS (stage, passes_done, example_count, average_loss)"
     )
 
 
+def training_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the saved model for two passes, and give its saved eval loss after every quarter pass."""
+    warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "model")
+    earlier = warehouse.saved_model()
+    train, holdout = _transformed_splits(warehouse, earlier.transform)
+    estimator = WideDeepClassifier(trips.MODEL_INPUTS, warm_start=earlier.model)
+    trainer = replace(trips.trainer(estimator, passes=2, partsPerPass=4), keep_history=True)
+    train_model(train, earlier.transform, trainer, output, trips.RAW_SCHEMA, holdout)
+    return load_history(spark, output).selectExpr(
+        "bigint(4 * passes_done) AS quarter", "examples_seen", "example_count AS eval_count", "average_loss"
+    )
+
+
+def stream_refresh_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform arriving files for the trainer, train the saved model on them, and compare losses."""
+    warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "model")
+    earlier = warehouse.saved_model()
+    schema = trips.RAW_SCHEMA.save(spark, f"{output}/schema.json")
+    transform = save_transform(spark, earlier.transform, f"{output}/transform", trips.RAW_SCHEMA)
+    written_schema = FeatureSchema.load(spark, f"{transform}/{OUTPUT_SCHEMA}")
+    written = ExampleFolder(spark, f"{output}/examples", (TRAIN, EVAL), written_schema)
+    arriving = warehouse.stream("example_files")
+    stream_transformed_examples(arriving, schema, transform, written.path).awaitTermination()
+
+    trainer = replace(trips.trainer(), warm_start_folder=export_model(spark, earlier, f"{output}/earlier"))
+    patterns = written.pattern(TRAIN), written.pattern(EVAL)
+    refreshed = train_on_files(spark, *patterns, transform, trainer, f"{output}/refreshed")
+    logits = written.read().withColumns({"before": earlier.model.logit(), "after": refreshed.model.logit()})
+    return logits.groupBy("split").agg(
+        F.expr("count(*) AS num_written"),
+        F.expr("count(after) AS example_count"),
+        F.expr(f"avg(nvl2(after, {trips.LABEL}, NULL)) AS label_mean"),
+        F.expr(f"avg({log_loss('before', trips.LABEL)}) AS start_loss"),
+        F.expr(f"avg({log_loss('after', trips.LABEL)}) AS average_loss"),
+    )
+
+
 def train_on_transformed_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Run the transform jobs and then the trainer job on their files; one row of eval metrics."""
     warehouse, output = Warehouse(spark, folder), scratch_folder(spark, "model")
@@ -140,6 +189,36 @@ def trips_to_evaluated_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def query_to_custom_model(spark: SparkSession, folder: str) -> DataFrame:
+    """A caller's own features, Spark classifier and metric, with whole companies held out."""
+    steps = [
+        ZScore("miles_z", "trip_miles"),
+        ZScore("fare_z", "fare"),
+        Expression("is_cash", "bigint(payment_type <=> 'Cash')"),
+    ]
+    inputs = [step.name for step in steps]
+    classifier = Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {' AND '.join(map(is_finite, inputs))}"),
+            VectorAssembler(inputCols=inputs, outputCol="features"),
+            LogisticRegression(labelCol=trips.LABEL, standardization=False),
+        ]
+    )
+    recipe = ModelRecipe(
+        Preprocessor([*steps, Expression(trips.LABEL, trips.BIG_TIP)]),
+        Trainer(classifier, trips.LABEL, {"regParam": 0.001, "tol": 1e-12}, outcomes=trips.OUTCOMES),
+        trips.SLICES,
+        extra_metrics={"brier_score": "avg(pow(probability - label, 2))"},
+    )
+    all_trips = Warehouse(spark, folder).table("taxi_trips")
+    source = trips.project_features(all_trips, f"coalesce(company, {trips.KEY}) AS {ROW_ID}")
+    _, evaluation = build_dataset_and_model(
+        spark, source, recipe, "by-company", "cash", scratch_folder(spark, "project"), key_hash="farm"
+    )
+    saved = evaluation.table("metrics")
+    return saved.select(*SLICE_KEY, "example_count", "label_mean", "average_loss", "brier_score")
+
+
 def _transformed_splits(
     warehouse: Warehouse, transform: FeatureTransform
 ) -> tuple[DataFrame, DataFrame]:

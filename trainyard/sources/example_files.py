@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -15,10 +19,7 @@ from trainyard.session import shuffle_partitions
 from trainyard.sources import files as storage
 from trainyard.sources.formats import file_access, tfrecord
 from trainyard.sources.formats.example_scan import BLOCK_COLUMNS, SCAN_COLUMNS, ExampleScan
-
-# A path pattern or a folder, in which case a file's split is the name of its folder; or a table
-# with file_path, split and the content as file_bytes.
-Files = str | DataFrame
+from trainyard.sources.identity import table_identity
 
 # A file is outsized if it is twice a core's share of the input, within these bounds in bytes.
 OUTSIZED_BOUNDS = (4 << 20, 4 << 30)
@@ -28,9 +29,37 @@ def shard_pattern(folder: str) -> str:
     return f"{folder}/*{tfrecord.SUFFIX}"
 
 
-def describe(files: Files) -> str:
-    """The input of a job, as it is noted among the settings of its output."""
-    return files if isinstance(files, str) else "a table of files"
+@dataclass(frozen=True)
+class FileList:
+    """Example files, listed once: ``rows`` of file_path, split and size, made from ``source``."""
+
+    rows: DataFrame
+    source: DataFrame
+
+    @cached_property
+    def identity(self) -> str:
+        """The input of a job, as it is noted among the settings of its output."""
+        return table_identity(self.source)
+
+    @cached_property
+    def sizes(self) -> tuple[int, int, int]:
+        """The number of files, their total size and the largest size."""
+        return tuple(self.rows.agg(F.count("*"), F.sum("size"), F.max("size")).fillna(0).first())
+
+
+# A path pattern or a folder, in which case a file's split is the name of its folder; or a table
+# with file_path, split and the content as file_bytes. A column file_size spares measuring these.
+Files = str | DataFrame | FileList
+
+
+def list_files(spark: SparkSession, files: Files) -> FileList:
+    if isinstance(files, FileList):
+        return files
+    if isinstance(files, str):
+        return _list_pattern(spark, shard_pattern(files) if storage.is_folder(spark, files) else files)
+    size = "file_size" if "file_size" in files.columns else "length(file_bytes)"
+    rows = files.selectExpr("file_path", "split", "file_bytes", f"{size} AS size")
+    return FileList(rows, rows)
 
 
 def scan_files(spark: SparkSession, files: Files, scan: ExampleScan, features_type: str) -> DataFrame:
@@ -39,15 +68,13 @@ def scan_files(spark: SparkSession, files: Files, scan: ExampleScan, features_ty
     An ordinary file is read by one task, without a shuffle. An outsized one would hold up the job,
     and gzip cannot be split, so its task only unzips it and deals out blocks for all to decode.
     """
-    listed, columns = _list(spark, files), f"{SCAN_COLUMNS}, features {features_type}"
-    total, largest = listed.agg(F.sum("size"), F.max("size")).first()
-    if total is None and isinstance(files, str):
-        raise FileNotFoundError(f"no files match {files}")
-    share = (total or 0) // spark.sparkContext.defaultParallelism
+    files, columns = list_files(spark, files), f"{SCAN_COLUMNS}, features {features_type}"
+    listed, (_, total, largest) = files.rows, files.sizes
+    share = total // spark.sparkContext.defaultParallelism
     limit = min(max(2 * share, OUTSIZED_BOUNDS[0]), OUTSIZED_BOUNDS[1])
     ordinary = listed.where(f"size <= {limit}")
-    rows = (ordinary if isinstance(files, str) else spread(ordinary)).mapInArrow(scan, columns)
-    if (largest or 0) <= limit:
+    rows = (spread(ordinary) if "file_bytes" in listed.columns else ordinary).mapInArrow(scan, columns)
+    if largest <= limit:
         return rows
     blocks = listed.where(f"size > {limit}").mapInArrow(scan.cut_into_blocks, BLOCK_COLUMNS)
     dealt = blocks.repartition(shuffle_partitions(spark), "file_path", "first_record")
@@ -74,30 +101,38 @@ def _as_whole_files(rows: DataFrame, keep_damaged: bool) -> DataFrame:
     return records.unionByName(closing, allowMissingColumns=True)
 
 
-def _list(spark: SparkSession, files: Files) -> DataFrame:
-    if isinstance(files, DataFrame):
-        return files.selectExpr("file_path", "split", "file_bytes", "length(file_bytes) AS size")
-    pattern = shard_pattern(files) if storage.is_folder(spark, files) else files
+def _list_pattern(spark: SparkSession, pattern: str) -> FileList:
     folder_pattern, name_pattern = posixpath.split(pattern)
     folders = storage.matching_folders(spark, folder_pattern or ".")
     found = spark.read.load(folders, "binaryFile", pathGlobFilter=name_pattern)
-    paths = found.selectExpr("path", "length")
-    if empty := _files_of_no_bytes(folders, name_pattern):
-        paths = paths.union(spark.createDataFrame(pa.table({"path": empty, "length": [0] * len(empty)})))
-    split = "element_at(split(path, '/'), -2) AS split"
-    return paths.selectExpr("path AS file_path", split, "length AS size")
-
-
-def _files_of_no_bytes(folders: list[str], name_pattern: str) -> list[str]:
-    """Spark's file scans skip these silently, but they are damaged and must be reported."""
-    found = []
-    for folder in folders:
-        system, inner_path = file_access.locate(folder)
-        found += [
-            f"{folder}/{file.base_name}"
-            for file in system.get_file_info(FileSelector(inner_path))
-            if file.size == 0
-            and fnmatchcase(file.base_name, name_pattern)
-            and not file.base_name.startswith(("_", "."))
-        ]
-    return found
+    matches = len(found._jdf.inputFiles())
+    if not matches:
+        raise FileNotFoundError(f"no files match {pattern}")
+    columns = "path AS file_path", "element_at(split(path, '/'), -2) AS split", "length AS size"
+    scanned = FileList(found.selectExpr(*columns), found)
+    if scanned.sizes[0] == matches:
+        return scanned
+    # Spark lists files of no bytes but leaves them out of a scan. They are damaged and must be reported.
+    empty = spark.createDataFrame(pa.table({"folder": folders})).mapInArrow(
+        partial(_files_of_no_bytes, _without_braces(name_pattern)), "path string, length bigint"
+    )
+    return FileList(scanned.rows.union(empty.selectExpr(*columns)), found)
+
+
+def _files_of_no_bytes(patterns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            system, inner_path = file_access.locate(folder)
+            empty = [file.base_name for file in system.get_file_info(FileSelector(inner_path)) if file.size == 0]
+            for name in empty:
+                if not name.startswith(("_", ".")) and any(fnmatchcase(name, each) for each in patterns):
+                    yield pa.record_batch({"path": [f"{folder}/{name}"], "length": [0]})
+
+
+def _without_braces(pattern: str) -> list[str]:
+    """The plain patterns that a pattern with ``{a,b}`` stands for."""
+    choice = re.search(r"\{([^{}]*)\}", pattern)
+    if not choice:
+        return [pattern]
+    before, after = pattern[: choice.start()], pattern[choice.end() :]
+    return [plain for option in choice[1].split(",") for plain in _without_braces(before + option + after)]

@@ -9,22 +9,26 @@ records at all. A record that breaks the schema is a *misfit*. Neither stops a j
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import materialize
+from trainyard.execution import stage
 from trainyard.functions.syntax import quote, string_literal
 from trainyard.operators.conformance import first_violation, typed_value, violation
 from trainyard.schema import BYTES, VALUE_TYPES, FeatureSchema
-from trainyard.sources.example_files import Files, scan_files
+from trainyard.sources.example_files import FileList, Files, list_files, scan_files
 from trainyard.sources.formats import tfrecord
 from trainyard.sources.formats.example_scan import ExampleScan, all_features, merged_features, named_features
+from trainyard.sources.identity import digest
 
 ORIGIN = ("file_path", "record_no", "split")
 
+# Where rejected rows travel with the records: what is wrong, and with which feature.
+FAULT, FAULTY_FEATURE = "_fault", "_feature"
+
 _ANY_FEATURE = (
     "struct<feature: string, kind: string, int_values: array<bigint>, float_values: array<float>, "
     "bytes_values: array<binary>, copies: bigint>"
@@ -57,14 +61,34 @@ class Examples:
 
     rows: DataFrame
     schema: FeatureSchema
+    files: FileList
 
     @classmethod
     def read(cls, spark: SparkSession, files: Files, schema: FeatureSchema) -> Examples:
-        return cls(_decode(spark, files, schema, keep_damaged=False), schema)
-
-    def materialized(self) -> Examples:
-        """Decode now and only once, for jobs that use the result several times."""
-        return Examples(materialize(self.rows.drop("payload_bytes")), self.schema)
+        files = list_files(spark, files)
+        return cls(_decode(spark, files, schema, keep_damaged=False), schema, files)
+
+    @property
+    def identity(self) -> str:
+        """What a job notes of this input, so that it does not take the output of another for its own."""
+        return digest(self.files.identity, self.schema.to_json())
+
+    def staged(self) -> Examples:
+        """Decode now into a Parquet table, for jobs that need several passes."""
+        return replace(self, rows=stage(self.rows.drop("payload_bytes")))
+
+    def with_rejected(self) -> DataFrame:
+        """``records`` and ``rejected`` together, for jobs that write both in one pass.
+
+        A rejected row has a ``FAULT`` and null for every feature.
+        """
+        rows = self.rows.where("record_no IS NOT NULL OR fault IS NOT NULL").selectExpr(
+            *ORIGIN,
+            f"fault.violation AS {FAULT}",
+            f"fault.feature AS {FAULTY_FEATURE}",
+            "if(fault IS NULL, features, NULL) AS features",
+        )
+        return rows.select(*ORIGIN, FAULT, FAULTY_FEATURE, "features.*")
 
     def records(self, origin: Sequence[str] = ORIGIN) -> DataFrame:
         """The fitting records: the chosen ``ORIGIN`` columns and a column per feature."""
@@ -78,9 +102,10 @@ class Examples:
 
 
 def no_records(spark: SparkSession, schema: FeatureSchema) -> DataFrame:
-    """An empty table with the columns of ``Examples.records``."""
-    features = ", ".join(f"{quote(feature.name)} {feature.column_type}" for feature in schema)
-    return spark.createDataFrame([], f"file_path string, record_no bigint, split string, {features}")
+    """An empty table with the columns of ``Examples.with_rejected``."""
+    types = dict(zip(ORIGIN, ("string", "bigint", "string"))) | {FAULT: "string", FAULTY_FEATURE: "string"}
+    types |= {feature.name: feature.column_type for feature in schema}
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {quote(name)}" for name, kind in types.items()))
 
 
 def verify_files(spark: SparkSession, files: Files, schema: FeatureSchema) -> DataFrame:

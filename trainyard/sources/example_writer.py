@@ -6,12 +6,14 @@ import gzip
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.functions.syntax import quote
@@ -43,34 +45,55 @@ def serialize(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def write_shards(df: DataFrame, folder: str) -> int:
-    """Write each partition as one shard in a new folder; returns the number of records."""
-    rows = to_example_columns(df).selectExpr("'' AS target", "struct(*) AS features")
-    return _write(rows, folder, {"": folder})[""]
+@dataclass(frozen=True)
+class SideTable:
+    """Where the struct ``rows`` is not null, it goes to a Parquet table in place of an example."""
+
+    rows: Column
+    folder: str
+
+
+def write_shards(df: DataFrame, folder: str, skip: Sequence[str] = (), aside: SideTable | None = None) -> int:
+    """Write each partition as one shard in a new folder; returns the number of records.
+
+    All columns but those in ``skip`` are features.
+    """
+    return _write(df, F.lit(""), skip, folder, {"": folder}, aside)[""]
 
 
 def write_split_shards(
-    df: DataFrame, folder: str, splits: Sequence[str], split_column: str = "split"
+    df: DataFrame,
+    folder: str,
+    splits: Sequence[str],
+    split_column: str = "split",
+    skip: Sequence[str] = (),
+    aside: SideTable | None = None,
 ) -> dict[str, int]:
     """Write all splits in one pass, each to its subfolder; returns their numbers of records."""
-    features = ", ".join(quote(name) for name in df.columns if name != split_column)
-    rows = to_example_columns(df, [split_column]).selectExpr(
-        f"{quote(split_column)} AS target", f"struct({features}) AS features"
-    )
-    return _write(rows, folder, {split: f"{folder}/{split}" for split in splits})
+    targets = {split: f"{folder}/{split}" for split in splits}
+    return _write(df, F.col(quote(split_column)), [split_column, *skip], folder, targets, aside)
 
 
-def _write(rows: DataFrame, folder: str, targets: Mapping[str, str]) -> dict[str, int]:
-    spark = rows.sparkSession
+def _write(
+    df: DataFrame,
+    target: Column,
+    skip: Sequence[str],
+    folder: str,
+    targets: Mapping[str, str],
+    aside: SideTable | None,
+) -> dict[str, int]:
+    spark = df.sparkSession
+    features = F.struct(*(quote(name) for name in df.columns if name not in skip))
+    columns = [target.alias("target"), features.alias("features")]
+    rows = to_example_columns(df, skip).select(*columns, *([aside.rows.alias("aside")] if aside else []))
     targets = {name: files.qualify(spark, path) for name, path in targets.items()}
-    for path in targets.values():
+    side_folder = aside and files.qualify(spark, aside.folder)
+    for path in filter(None, [*targets.values(), side_folder]):
         files.make_folder(spark, path)
-    records = Counter()
     with files.work_folder(spark, folder) as drafts:
-        write = partial(_write_partition, targets, drafts)
-        # Like Spark's own writers, each task reports back one small row per file.
-        for shard in rows.mapInArrow(write, "target string, records bigint").collect():
-            records[shard.target] += shard.records
+        write = partial(_write_partition, targets, side_folder, drafts)
+        written = rows.mapInArrow(write, "target string, records bigint")
+        records = Counter(dict(written.groupBy("target").sum("records").collect()))
     # An empty shard lets the usual file pattern match a split that has no rows.
     for name, path in targets.items():
         if not records[name]:
@@ -83,13 +106,15 @@ def _shard_name(partition: int) -> str:
 
 
 def _write_partition(
-    targets: Mapping[str, str], drafts: str, batches: Iterator[pa.RecordBatch]
+    targets: Mapping[str, str], side_folder: str | None, drafts: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Stream a partition into drafts, then give each the name that belongs to the partition.
 
     A lost attempt leaves only drafts. A repeated one takes the same names, so nothing doubles.
     """
     task = TaskContext.get()
+    if side_folder:
+        batches = _divert(batches, side_folder, drafts)
     system, drafts = file_access.locate(drafts)
     draft_of = {name: f"{drafts}/{task.taskAttemptId()}-{n}" for n, name in enumerate(targets)}
     shards, records = {}, Counter()
@@ -110,3 +135,19 @@ def _write_partition(
         _, folder = file_access.locate(targets[name])
         system.move(draft_of[name], f"{folder}/{_shard_name(task.partitionId())}")
         yield pa.record_batch({"target": [name], "records": [records[name]]})
+
+
+def _divert(batches: Iterator[pa.RecordBatch], folder: str, drafts: str) -> Iterator[pa.RecordBatch]:
+    """Write the partition's rows of the side table, and pass the others on."""
+    task, writer = TaskContext.get(), None
+    system, draft = file_access.locate(f"{drafts}/{task.taskAttemptId()}-aside")
+    for batch in batches:
+        if len(diverted := batch["aside"].drop_null()):
+            rows = pa.RecordBatch.from_struct_array(diverted)
+            writer = writer or pq.ParquetWriter(draft, rows.schema, filesystem=system)
+            writer.write_batch(rows)
+        if len(diverted) < batch.num_rows:
+            yield batch.filter(batch["aside"].is_null())
+    if writer:
+        writer.close()
+        system.move(draft, file_access.locate(f"{folder}/part-{task.partitionId():05d}.parquet")[1])

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # What differs between two sessions that build the same plan: ids of columns, subqueries and lambdas.
-_SESSION_NUMBERS = re.compile(r'"id":\d+,"jvmId":"[^"]+"|"cteId":\d+|"name":"[xyz]_\d+"|_pyspark_[0-9a-f]+')
+_SESSION_NUMBERS = re.compile(
+    r'"id":\d+(?:,"jvmId":"[^"]+")?|"(?:cteId|createTime)":\d+|"name":"[xyz]_\d+"|_pyspark_[0-9a-f]+'
+)
+# Parts of a plan whose meaning its text does not hold.
+_OPAQUE = re.compile(r"PythonUD|ScalaUD|ScalarSubquery|ListQuery|expressions\.Exists")
 
 
 def digest(*parts: Any) -> str:
@@ -31,11 +35,9 @@ def table_identity(df: DataFrame) -> str:
     """
     plan = df._jdf.queryExecution().analyzed()
     found = plan.collectLeaves()
-    leaves = [found.apply(number) for number in range(found.size())]
-    if all(_is_file_scan(leaf) for leaf in leaves):
-        steps = plan.toJSON()
-        if not re.search(r"PythonUD|ScalarSubquery|ListQuery|Exists", steps):
-            return digest(_renumbered(steps), [_file_listing(df, leaf) for leaf in leaves])
+    sources = [_source_identity(df, found.apply(number)) for number in range(found.size())]
+    if None not in sources and not _OPAQUE.search(steps := plan.toJSON()):
+        return digest(_renumbered(steps), sources)
     return _content_identity(df)
 
 
@@ -45,17 +47,18 @@ def _content_identity(df: DataFrame) -> str:
     return digest(df.dtypes, rows, str(total))
 
 
-def _is_file_scan(leaf) -> bool:
-    if leaf.nodeName() != "LogicalRelation":
-        return False
-    return leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"
-
-
-def _file_listing(df: DataFrame, leaf) -> list[int]:
-    """Count, size and a hash of the names, taken in the JVM from the listing that Spark holds."""
-    location = leaf.relation().location()
-    names = df.sparkSession._jvm.scala.Predef.genericWrapArray(location.inputFiles()).toSet()
-    return [names.size(), location.sizeInBytes(), names.hashCode()]
+def _source_identity(df: DataFrame, leaf) -> list[int] | None:
+    """Numbers that stand for the rows of a leaf of the plan, taken in the JVM; None if there are none."""
+    match leaf.nodeName():
+        case "Range" | "OneRowRelation" | "CTERelationRef":
+            return []
+        case "LocalRelation":
+            return [leaf.data().size(), leaf.data().hashCode()]
+        case "LogicalRelation" if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            listing = leaf.relation().location()
+            names = df.sparkSession._jvm.scala.Predef.genericWrapArray(listing.inputFiles()).toSet()
+            return [names.size(), listing.sizeInBytes(), names.hashCode()]
+    return None
 
 
 def _renumbered(plan: str) -> str:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,8 @@ from trainyard.sources import files
 
 RECEIPT = "_FINISHED.json"
 
+_PARALLEL_MOVES = 64
+
 _log = logging.getLogger(__name__)
 
 
@@ -41,7 +44,7 @@ def publish(
     if is_published(spark, folder):
         receipt = files.read_json(spark, f"{folder}/{RECEIPT}")
         if receipt["settings"] != settings:
-            raise FileExistsError(f"{folder} was made with other settings: {receipt['settings']}")
+            raise FileExistsError(f"{folder} was made from other input or with other settings: {receipt['settings']}")
         _log.info("%s is already complete and is kept", folder)
         return receipt["result"]
     _require_free(spark, folder)
@@ -65,11 +68,13 @@ def deliver(
     """Add the ``part*`` files of ``write`` to a folder that others add to as well, exactly once.
 
     The delivery is first published out of sight. Its files then move to the same subfolders of
-    ``folder``, renamed from ``part*`` to ``name*``; a rerun only moves those that are left.
+    ``folder``, many at a time, renamed from ``part*`` to ``name*``. A rerun only moves those that
+    are left.
     """
     held = _holding_folder(folder, name)
     result = publish(spark, held, write, settings)
-    _move_parts(spark, held, folder, name)
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda move: files.move(spark, *move), _moves(spark, held, folder, name)))
     return result
 
 
@@ -82,13 +87,13 @@ def _holding_folder(folder: str, name: str) -> str:
     return f"{folder}/_deliveries/{name}"
 
 
-def _move_parts(spark: SparkSession, source: str, target: str, name: str) -> None:
+def _moves(spark: SparkSession, source: str, target: str, name: str) -> Iterator[tuple[str, str]]:
     files.make_folder(spark, target)
     for child, is_folder in files.children(spark, source).items():
         if is_folder:
-            _move_parts(spark, f"{source}/{child}", f"{target}/{child}", name)
+            yield from _moves(spark, f"{source}/{child}", f"{target}/{child}", name)
         elif child.startswith("part"):
-            files.move(spark, f"{source}/{child}", f"{target}/{name}{child.removeprefix('part')}")
+            yield f"{source}/{child}", f"{target}/{name}{child.removeprefix('part')}"
 
 
 def _require_free(spark: SparkSession, folder: str) -> None:

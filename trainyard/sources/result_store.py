@@ -57,6 +57,9 @@ class ResultStore:
             rows = rows.join(broadcast_if_small(newest), is_current, "left_semi")
         return rows.drop("_revision")
 
+    def has(self, table: str) -> bool:
+        return any(files.exists(self.spark, f"{self._folder_of(each)}/{table}") for each in self.revisions())
+
     def revisions(self) -> list[int]:
         names = files.children(self.spark, self.folder)
         return sorted(int(n.removeprefix(_REVISION)) for n in names if n.startswith(_REVISION))

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trainyard.models.input_schema import schema_for_steps
 from trainyard.models.persistence import load_stage
 from trainyard.operators.sampling import EVAL, TRAIN, HashSplit
 from trainyard.operators.shuffling import shuffle_rows
 from trainyard.plans.dataset import sample_examples
-from trainyard.plans.reports import write_with_report
+from trainyard.plans.reports import declare_report, save_table_and_report, write_shards_and_report
 from trainyard.plans.transforming import transform_records
 from trainyard.schema import FeatureSchema
-from trainyard.sources.example_reader import Examples, no_records
+from trainyard.sources.example_reader import FAULT, FAULTY_FEATURE, Examples, no_records
 from trainyard.sources.example_writer import write_split_shards
-from trainyard.sources.tables import declare_table, save_table
+from trainyard.sources.tables import declare_table
 from trainyard.streaming.sinks import append_files
 
 
@@ -40,13 +43,41 @@ def stream_transformed(
 
     Each row keeps its file and record number. Damaged files and misfits go to ``_rejected``.
     """
-    spark = arriving_files.sparkSession
-    schema, transform = FeatureSchema.load(spark, schema_path), load_stage(spark, transform_folder)
+    transformed, columns = _transformation(arriving_files.sparkSession, schema_path, transform_folder)
+    declare_table(columns.drop(FAULT, FAULTY_FEATURE), output_folder)
+    declare_report(columns, output_folder)
 
     def write(batch: DataFrame, draft: str) -> None:
-        examples = Examples.read(batch.sparkSession, batch, schema).materialized()
-        rows = transform_records(examples.records(), transform)
-        write_with_report(lambda: save_table(rows, draft, ["split"]), examples.rejected(), draft)
+        save_table_and_report(transformed(batch), draft, ["split"])
 
-    declare_table(transform_records(no_records(spark, schema), transform), output_folder)
     return append_files(arriving_files, output_folder, write, interval)
+
+
+def stream_transformed_examples(
+    arriving_files: DataFrame,
+    schema_path: str,
+    transform_folder: str,
+    output_folder: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Like ``stream_transformed``, but into example files under train/ and eval/ for the trainer."""
+    transformed, columns = _transformation(arriving_files.sparkSession, schema_path, transform_folder)
+    declare_report(columns, output_folder)
+
+    def write(batch: DataFrame, draft: str) -> None:
+        write_shards_and_report(transformed(batch), draft, (TRAIN, EVAL))
+
+    return append_files(arriving_files, output_folder, write, interval)
+
+
+def _transformation(
+    spark: SparkSession, schema_path: str, transform_folder: str
+) -> tuple[Callable[[DataFrame], DataFrame], DataFrame]:
+    """What turns a batch of files into transformed and rejected rows, and an empty table of these."""
+    transform = load_stage(spark, transform_folder)
+    schema = schema_for_steps(spark, FeatureSchema.load(spark, schema_path), transform.stages)
+
+    def transformed(batch: DataFrame) -> DataFrame:
+        return transform_records(Examples.read(batch.sparkSession, batch, schema).with_rejected(), transform)
+
+    return transformed, transform_records(no_records(spark, schema), transform)

@@ -1,4 +1,7 @@
-"""Statistics and metrics that stay current. Their state is one small row per group."""
+"""Statistics and metrics that stay current. Their state is one small row per group.
+
+The last grouping column should be the period, such as a date: a batch rewrites only its own periods.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trainyard.operators.metrics import slice_metrics, usable_predictions
 from trainyard.operators.moments import moments
-from trainyard.operators.slicing import Slices
+from trainyard.operators.slicing import SLICE_KEY, Slices
 from trainyard.operators.values import feature_values
 from trainyard.streaming.sinks import keep_current
 
@@ -23,11 +26,17 @@ def stream_moments(
 ) -> StreamingQuery:
     """Keep the ``moments`` of each group, such as a month, and numeric feature."""
     values = feature_values(rows, by, features, "double")
-    return keep_current(moments(values, [*by, "feature"]), output_folder, interval)
+    keys = [*by, "feature"]
+    return keep_current(moments(values, keys), keys, _period(by), output_folder, interval)
 
 
 def stream_metrics(
     log: DataFrame, slices: Slices, by: Sequence[str], output_folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the ``slice_metrics`` of each group, such as a model and day, of a log of scores."""
-    return keep_current(slice_metrics(usable_predictions(log), slices, by), output_folder, interval)
+    metrics = slice_metrics(usable_predictions(log), slices, by)
+    return keep_current(metrics, [*by, *SLICE_KEY], _period(by), output_folder, interval)
+
+
+def _period(by: Sequence[str]) -> str | None:
+    return by[-1] if by else None

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trainyard.execution import broadcast_if_small
+from trainyard.plans.model_folder import load_model
 from trainyard.plans.scoring import SCORES
-from trainyard.plans.training import load_model
-from trainyard.sources.tables import declare_table, load_table, save_table
+from trainyard.sources.tables import declare_table, save_table
 from trainyard.streaming.sinks import append_files
 
 
@@ -19,23 +17,10 @@ def stream_scores(
     """Upsert the ``SCORES`` of each request into a Parquet table by ``key``.
 
     A retry repeats its request and the model is frozen, so an upsert only has to insert unknown
-    keys. The table itself tells which are known: a retry may come any time later without the
-    stream keeping state. Of the table, only the keys in the batch's range are read, unshuffled.
+    keys. Spark's state store remembers the keys, without a watermark, and drops a retry before it
+    is scored, however late it comes. For very many keys, choose the RocksDB state store.
     """
     export = load_model(requests.sparkSession, model_folder)
-
-    def scores(rows: DataFrame) -> DataFrame:
-        return export.score(rows).select(key, *SCORES)
-
-    def write(batch: DataFrame, draft: str) -> None:
-        fresh = scores(batch).dropDuplicates([key])
-        known = load_table(batch.sparkSession, output_folder).select(key)
-        if not known.isEmpty():
-            low, high = batch.agg(F.min(key), F.max(key)).first()
-            keys = broadcast_if_small(batch.select(key).distinct())
-            retried = known.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
-            fresh = fresh.join(retried, key, "left_anti")
-        save_table(fresh, draft)
-
-    declare_table(scores(requests), output_folder)
-    return append_files(requests, output_folder, write, interval)
+    scores = export.score(requests.dropDuplicates([key])).select(key, *SCORES)
+    declare_table(scores, output_folder)
+    return append_files(scores, output_folder, save_table, interval)

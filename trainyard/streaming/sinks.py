@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trainyard.session import PARTITIONS_SETTING, shuffle_partitions
+from trainyard.execution import collect_small, materialize
+from trainyard.operators.joins import join_groups
 from trainyard.sources import files
-from trainyard.sources.publish import deliver, is_published, publish
-from trainyard.sources.tables import declare_table, load_table, save_table
+from trainyard.sources.publish import RECEIPT, deliver, is_delivered, is_published, publish
+from trainyard.sources.tables import declare_table, load_table
 
 SNAPSHOTS_KEPT = 3
 
 _SNAPSHOT = "snapshot-"
 _EMPTY = "empty"
-_STATE_PARTITIONS = 8
+_PART = "_part"
+
+# For each part of a table, the snapshot that holds its current rows.
+_Parts = dict[str, str]
 
 
 def append_files(
@@ -32,44 +37,71 @@ def append_files(
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        deliver(batch.sparkSession, folder, f"part-b{batch_id:08d}", lambda draft: write(batch, draft))
+        name = f"part-b{batch_id:08d}"
+        if is_delivered(batch.sparkSession, folder, name):
+            _replay(batch)
+        deliver(batch.sparkSession, folder, name, lambda draft: write(batch, draft))
 
     return _start(stream, "append", folder, add, interval)
 
 
-def keep_current(aggregates: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the table in ``folder`` equal to a streaming aggregation that has few groups.
+def keep_current(
+    aggregates: DataFrame, keys: Sequence[str], period: str | None, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the table in ``folder`` equal to a streaming aggregation with one row per ``keys``.
 
-    Each micro-batch publishes a whole snapshot, so ``current_table`` never sees a half update. Of
-    the snapshots that this run has made, only the last few are kept, for readers still at work.
+    The table is stored in one part per value of ``period``, such as a date. A micro-batch rewrites
+    only the parts that it touches and publishes them as a snapshot that refers to all others, so
+    ``current_table`` never sees a half update. A snapshot of this run is removed once none of the
+    last few refers to it.
     """
-    spark, own_snapshots = aggregates.sparkSession, deque()
-
-    def replace(snapshot: DataFrame, batch_id: int) -> None:
-        target = f"{folder}/{_SNAPSHOT}{batch_id:010d}"
-        if is_published(spark, target):
-            # Spark saves the state of a replayed batch only if that batch is run to its end.
-            snapshot.write.format("noop").mode("append").save()
+    spark, own_snapshots = aggregates.sparkSession, {}
+    recent: deque[_Parts] = deque([_current_parts(spark, folder)], SNAPSHOTS_KEPT)
+    part = F.xxhash64(period or F.lit(0))
+
+    def write(changes: DataFrame, name: str, draft: str) -> _Parts:
+        if parts := recent[-1]:
+            changes = materialize(changes)
+            touched = {f"{_PART}={row[0]}" for row in collect_small(changes.select(part).distinct(), "periods")}
+            earlier = _read_parts(changes.sparkSession, folder, {own: parts[own] for own in touched & set(parts)})
+            changes = changes.unionByName(join_groups(earlier, changes.select(*keys), keys, "left_anti"))
+        changes.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(draft, "append", _PART)
+        return parts | {own: name for own in files.children(spark, draft) if own.startswith(_PART)}
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        name = f"{_SNAPSHOT}{batch_id:010d}"
+        if is_published(spark, f"{folder}/{name}"):
+            _replay(changes)
             return
-        own_snapshots.append(files.NewFolder(spark, target))
-        publish(spark, target, lambda draft: save_table(snapshot, draft))
-        if len(own_snapshots) > SNAPSHOTS_KEPT:
-            own_snapshots.popleft().remove()
+        own_snapshots[name] = files.NewFolder(spark, f"{folder}/{name}")
+        recent.append(publish(spark, f"{folder}/{name}", lambda draft: write(changes, name, draft)))
+        in_use = {name}.union(*(parts.values() for parts in recent))
+        for unused in own_snapshots.keys() - in_use:
+            own_snapshots.pop(unused).remove()
 
     publish(spark, f"{folder}/{_EMPTY}", lambda draft: declare_table(aggregates, draft))
-    # A stream copies this setting as it starts, and then commits that many state files per batch.
-    partitions = shuffle_partitions(spark)
-    spark.conf.set(PARTITIONS_SETTING, min(partitions, _STATE_PARTITIONS))
-    try:
-        return _start(aggregates, "complete", folder, replace, interval)
-    finally:
-        spark.conf.set(PARTITIONS_SETTING, partitions)
+    return _start(aggregates, "update", folder, update, interval)
 
 
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest snapshot of ``keep_current``."""
+    """The table of ``keep_current`` as of its newest snapshot."""
+    return _read_parts(spark, folder, _current_parts(spark, folder))
+
+
+def _current_parts(spark: SparkSession, folder: str) -> _Parts:
     snapshots = [name for name in files.children(spark, folder) if name.startswith(_SNAPSHOT)]
-    return load_table(spark, f"{folder}/{max(snapshots, default=_EMPTY)}")
+    return files.read_json(spark, f"{folder}/{max(snapshots)}/{RECEIPT}")["result"] if snapshots else {}
+
+
+def _read_parts(spark: SparkSession, folder: str, parts: _Parts) -> DataFrame:
+    empty = load_table(spark, f"{folder}/{_EMPTY}")
+    paths = [f"{folder}/{snapshot}/{part}" for part, snapshot in parts.items()]
+    return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
+
+def _replay(batch: DataFrame) -> None:
+    """Spark saves the state of a replayed batch only if that batch is run to its end."""
+    batch.write.format("noop").mode("append").save()
 
 
 def _start(
