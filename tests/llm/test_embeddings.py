@@ -39,14 +39,21 @@ def test_search_over_many_tiles_equals_brute_force(spark, density, largest):
 
 def test_search_with_odd_vectors(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 0]), (5, [-1, 5, 7]), (5, [-1, 5, 7])]
-    vectors = table(spark, WEIGHTS, [*usable, (6, None), (7, [1, None]), (None, [9]), (8, [2**62])])
+    vectors = table(spark, WEIGHTS, [*usable, (6, None), (7, [1, None]), (None, [9])])
     found = top_inner_products(vectors, vectors, 20).collect()
     assert sorted(found) == best_by_brute_force(usable[:-1], usable, 20)
-    assert top_inner_products(vectors.limit(1), vectors.limit(1), 1, skip_own=False).collect() == [(1, 1, 1, 5)]
+    first = vectors.limit(1)
+    assert top_inner_products(first, first, 1, skip_own=False).collect() == [(1, 1, 1, 5)]
     assert top_inner_products(vectors, vectors.limit(0), 1).collect() == []
     assert top_inner_products(vectors.limit(0), vectors, 1).collect() == []
 
 
+def test_huge_scores_are_exact_while_they_fit_a_long(spark):
+    vectors = table(spark, WEIGHTS, [(1, [2**61, 1]), (2, [3, 1]), (3, [4, 1]), (4, [-5, 0])])
+    found = top_inner_products(vectors.limit(1), vectors, 3).select("vec_id", "score").collect()
+    assert found == [(3, 2**63 - 1), (2, 3 * 2**61 + 1), (4, 1 - 2**63)]
+
+
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
     vectors = table(spark, "v array<float>", zip([[0.5, -0.001], None, [NAN], [1.0, -INF], [None], []]))
     assert [own for (own,) in vectors.select(quantize("v", 64)).collect()] == [[32, -1], *[None] * 4, []]
@@ -76,18 +83,26 @@ def test_links_around_the_threshold_equal_brute_force(spark):
     assert (np.abs(cosines - 0.98) < 0.001).sum() > 100
     roots = smallest_linked(range(600), np.argwhere(linked).tolist())
 
-    rows = table(spark, EMBEDDINGS, zip(range(600), vectors.tolist(), labels.tolist()), "node", "kept", "vector")
+    rows = table(
+        spark, EMBEDDINGS, zip(range(600), vectors.tolist(), labels.tolist()), "node", "kept", "vector"
+    )
     found = near_duplicate_embeddings(rows, within="label", block_rows=70).collect()
-    assert sorted(found) == [(key, linked[key].sum(), root, key == root) for key, root in sorted(roots.items())]
+    assert sorted(found) == [
+        (key, linked[key].sum(), root, key == root) for key, root in sorted(roots.items())
+    ]
 
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [NAN, 1.0], [INF, 1.0], [None, 1.0]]
     rows = [(key, vector, 1) for key, vector in enumerate(odd * 2)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1)]
-    linked = [(30, [1e300, 1e300], 1), (31, [1e-300, 1e-300], 1), (31, [1e-300, 1e-300], 1), (None, [1.0, 1.0], 1)]
+    linked = [
+        (30, [1e300, 1e300], 1), (31, [1e-300, 1e-300], 1), (31, [1e-300, 1e-300], 1), (None, [1.0, 1.0], 1)
+    ]
     found = near_duplicate_embeddings(table(spark, EMBEDDINGS, rows + linked), within="label").collect()
-    assert sorted(found) == [*((key, 0, key, True) for key, *_ in rows), (30, 1, 30, True), (31, 1, 30, False)]
+    assert sorted(found) == [
+        *((key, 0, key, True) for key, *_ in rows), (30, 1, 30, True), (31, 1, 30, False)
+    ]
     assert near_duplicate_embeddings(table(spark, EMBEDDINGS, [])).collect() == []
 
 

@@ -31,8 +31,6 @@ _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int
 _SCORES_AT_ONCE = 1 << 17
 # A posting list that covers this share of the candidates is stored with its zeros.
 _DENSE_SHARE = 0.1
-# No inner product of two vectors below this squared norm leaves the range of a long.
-_MAX_SQUARED_NORM = 9.2e18
 
 
 def quantize(vector: str, scale: float) -> Column:
@@ -56,10 +54,10 @@ def top_inner_products(
     smaller key, and with ``skip_own`` a query does not find rows of its own key. A block holds
     about ``block_weights`` components.
 
-    A row takes no part if its key or vector is null, if the vector holds a null, or if its squared
-    norm overflows a long. A short or empty vector counts as filled with zeros. Repeated candidates
-    are ranked side by side; of queries with one key, the greatest vector is asked. If either table
-    is empty, so is the result.
+    A row takes no part if its key or vector is null, or if the vector holds a null. A short or
+    empty vector counts as filled with zeros, and a score beyond the range of a long stays at its
+    end. Repeated candidates are ranked side by side; of queries with one key, the greatest vector
+    is asked. If either table is empty, so is the result.
     """
     if min(k, block_weights) < 1:
         raise ValueError("k and block_weights must be positive")
@@ -87,10 +85,9 @@ def top_inner_products(
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    squared_norm = "aggregate(weights, 0D, (total, x) -> total + double(x) * x)"
     return rows.selectExpr(
         f"bigint({quote(key)}) AS id", f"cast({quote(vector)} AS array<bigint>) AS weights"
-    ).where(f"id IS NOT NULL AND {squared_norm} < {double_literal(_MAX_SQUARED_NORM)}")
+    ).where("id IS NOT NULL AND forall(weights, x -> x IS NOT NULL)")
 
 
 def _blocks(rows: DataFrame, block_weights: int) -> int:
@@ -106,11 +103,16 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool
     bound = _largest_norm(queries["weights"]) * _largest_norm(candidates["weights"])
     score_type = np.int32 if bound < 2e9 else np.int64
     index = _InvertedIndex(candidates["weights"], score_type)
+    rough_index = _InvertedIndex(candidates["weights"], np.float64) if bound > 9e18 else None
     barred = np.iinfo(score_type).min
     hits = []
     for batch in queries.to_batches(max(_SCORES_AT_ONCE // len(ids), 1)):
         query_ids = batch["id"].to_numpy()
         scores = index.scores(batch["weights"])
+        if rough_index:
+            # Integer sums wrap around, so they are right unless the final score is out of range.
+            rough = rough_index.scores(batch["weights"])
+            scores[rough >= 2.0**63], scores[rough <= -(2.0**63)] = -(barred + 1), barred + 1
         if skip_own:
             scores[query_ids[:, None] == ids] = barred
         rows, columns = np.nonzero(_highest(scores, k) & (scores > barred))
