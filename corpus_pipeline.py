@@ -11,18 +11,22 @@ table; the operators' docstrings give the result of each case.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.execution import spread, stage
+from trainyard.execution import spread
 from trainyard.llm import corpus
 from trainyard.llm.jaccard_join import drop_near_duplicates
 from trainyard.llm.language_id import UNDETERMINED, fit_language_identifier
 from trainyard.llm.mixing import plan_mixture, word_count
 from trainyard.llm.packing import pack_documents
 from trainyard.llm.pii.detector import default_detector
-from trainyard.session import build_session
+from trainyard.session import build_session, scratch_folder
+from trainyard.sources.identity import table_identity
+from trainyard.sources.publish import publish
+from trainyard.sources.tables import load_table, save_table
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -74,18 +78,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, handing over Parquet in the shared folder."""
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_folder: str) -> DataFrame:
+    """Keep each stage's table in a folder of its name. A rerun goes on after the last finished one."""
+
+    def run_stage(name: str, function: Callable, docs: DataFrame) -> DataFrame:
+        folder, settings = f"{output_folder}/{name}", {"input": table_identity(docs)}
+        publish(spark, folder, lambda draft: save_table(function(spark, docs, sf_dir), draft), settings)
+        return load_table(spark, folder)
+
     docs = corpus.table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    for name, function in STAGES:
+        docs = run_stage(name, function, docs)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
     parser.add_argument("corpus", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("output", help="folder for the tables of the stages; the sequences are in packing/")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.output)
+    run_into(build_session("corpus-pipeline"), arguments.corpus, arguments.output)
 
 
 if __name__ == "__main__":

@@ -15,11 +15,15 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, given, plain_encoder, tmp_path):
     documents = given("documents")
-    clean = {row["text"]: row for row in documents if row["n_chars"] > 500 and not re.search(r"[\d|]", row["text"])}
+    clean = {
+        row["text"]: row for row in documents if row["n_chars"] > 500 and not re.search(r"[\d|]", row["text"])
+    }
     rows = [(row["doc_id"], text, row["lang"], "web", len(text)) for text, row in list(clean.items())[:40]]
     _, text, lang, *_ = max(rows, key=lambda row: row[4])
     # The planted documents and the address are made up for the test.
-    planted = {2001: text, 2002: f"{text} end", 2003: "1 2 3", 2004: None, 2005: f"{text[:300]} jo@example.com"}
+    planted = {
+        2001: text, 2002: f"{text} end", 2003: "1 2 3", 2004: None, 2005: f"{text[:300]} jo@example.com"
+    }
     rows += [(key, own, lang, "wiki", 0) for key, own in planted.items()]
     table(spark, COLUMNS, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
@@ -44,7 +48,11 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, given, plai
 )
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, name, kept):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), *[(3, "the thing", "en", "a", 9)] * 2]
-    rows += [(4, "the thing", None, "a", 9), (5, "the other one " * 50_000, "en", "b", 7), (None, "x", "en", "a", 1)]
+    rows += [
+        (4, "the thing", None, "a", 9),
+        (5, "the other one " * 50_000, "en", "b", 7),
+        (None, "x", "en", "a", 1),
+    ]
     documents = table(spark, COLUMNS, rows, "score", "document", "words", "spans", "component_id", "copies")
     result = stage(STAGES[name](spark, documents, ""))
     assert result.dtypes == documents.dtypes
@@ -52,6 +60,10 @@ def test_a_stage_keeps_the_columns_of_odd_rows(spark, name, kept):
     assert {row[5:] for row in result.collect()} == {("clash",) * 6}
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_a_rerun_repeats_no_stage(
+    spark, tmp_path, folder, monkeypatch
+):
     table(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run_into(spark, str(tmp_path), folder).collect() == []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in STAGES])
+    assert corpus_pipeline.run_into(spark, str(tmp_path), folder).collect() == []
