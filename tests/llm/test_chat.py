@@ -13,7 +13,8 @@ from trainyard.llm.chat_template import ChatTemplate, Flattener
 
 COLUMNS = corpus.TABLES["conversations"]
 TEMPLATE = ChatTemplate()
-hostile = st.lists(st.sampled_from([*TEMPLATE.control_strings, *"\\[]<>/s\né😀", "INST", "[\\INST]"])).map("".join)
+HOSTILE_PIECES = [*TEMPLATE.control_strings, *"\\[]<>/s\né😀", "INST", "[\\INST]"]
+hostile = st.lists(st.sampled_from(HOSTILE_PIECES)).map("".join)
 
 
 def digests_by_statement(turns):
@@ -48,11 +49,15 @@ def test_parts_become_ordered_placeholders_with_their_costs(spark):
         {"type": "spreadsheet", "reference": "cats.csv"},
     ]
     answer = [{"type": "document", "reference": "cats.pdf", "pages": 3}, {"type": None, "text": "!"}]
-    rows = [(1, 1, "assistant", "See ", answer), (1, 0, "user", "Look: ", question), (2, 0, "user", None, None)]
+    rows = [
+        (1, 1, "assistant", "See ", answer), (1, 0, "user", "Look: ", question), (2, 0, "user", None, None)
+    ]
     turns = table(spark, f"{COLUMNS}, content {PARTS_TYPE}", rows)
     first, second = sorted(format_conversations(turns, parts="content").collect())
 
-    assert first.formatted == r"[INST]Look: <image> and <\image> <audio><document>[/INST][ANSWER]See <document>!</s>"
+    assert first.formatted == (
+        r"[INST]Look: <image> and <\image> <audio><document>[/INST][ANSWER]See <document>!</s>"
+    )
     listed = [(each.turn, each.reference, each.tokens) for each in first.attachments]
     assert listed == [(0, "cat.png", 4), (0, "meow.wav", 38), (0, "cats.csv", 256), (1, "cats.pdf", 768)]
     assert all(first.formatted.startswith(f"<{each.type}>", each.at) for each in first.attachments)
@@ -74,8 +79,12 @@ def test_a_template_can_train_its_end_marker_but_not_have_ambiguous_markers():
 
 
 def test_odd_rows_and_an_endless_conversation_are_read_back_whole(spark):
-    rows = [(1, 0, None, None), (1, None, "user", "last"), (1, 1, "tool", ""), (1, -3, "assistant", "é" * 10**6)]
-    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), *[(2, 5, "assistant", "again")] * 25, (None, 0, "user", "?")]
+    rows = [
+        (1, 0, None, None), (1, None, "user", "last"), (1, 1, "tool", ""), (1, -3, "assistant", "é" * 10**6)
+    ]
+    rows += [
+        (2, 0, "user", "b"), (2, 0, "user", "a"), *[(2, 5, "assistant", "again")] * 25, (None, 0, "user", "?")
+    ]
     rows += [(3, turn, ["user", "assistant"][turn % 2], f"</s>{turn}") for turn in range(500)]
     turns = table(spark, COLUMNS, rows, "segment", "parts", "formatted").repartition(3)
     formatted = format_conversations(turns, segment_turns=10)

@@ -71,10 +71,14 @@ def test_odd_rows(spark):
         *[(13, words(100, 200_100)), (14, words(110, 200_100))],
         *[(15, "a a a a a a a"), (15, "a a a a a a a"), (None, "a a a a a")],
     ]
-    expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (5, 1, 5), (6, 1, 5), (7, 1, 7), (8, 1, 8), (9, 1, 9)]
+    expected = [
+        (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (5, 1, 5), (6, 1, 5), (7, 1, 7), (8, 1, 8), (9, 1, 9)
+    ]
     expected += [(10, 3, 10), (11, 4, 10), (12, 4, 12), (13, 199_996, 13), (14, 199_986, 13)]
     expected += [(15, 1, 15), (15, 1, 15), (None, 1, 15)]
-    found = near_duplicate_groups(table(spark, COLUMNS, rows, "size", "node", "digest", "component_id")).collect()
+    found = near_duplicate_groups(
+        table(spark, COLUMNS, rows, "size", "node", "digest", "component_id")
+    ).collect()
     assert sorted(found, key=lambda row: row.doc_id or 99) == expected
 
 

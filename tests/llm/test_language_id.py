@@ -32,7 +32,9 @@ def sentences(count, seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [*sentences(40, seed=0), (None, "de"), ("123", "fr"), ("unlabelled", None), *sentences(1, seed=0) * 50]
+    rows = [
+        *sentences(40, seed=0), (None, "de"), ("123", "fr"), ("unlabelled", None), *sentences(1, seed=0) * 50
+    ]
     return fit_language_identifier(table(spark, COLUMNS, rows, "language", "rank"), texts_per_language=30)
 
 

@@ -47,7 +47,15 @@ def test_the_plan_beats_first_fit_decreasing():
 
 
 def test_odd_rows_can_be_put_together_again(spark, tokenizer, plain_encoder):
-    rows = [(1, None), (2, ""), (3, "same"), (3, "same"), (None, "no key"), (4, "Very long. " * 3000), (5, "a " * 15)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "same"),
+        (3, "same"),
+        (None, "no key"),
+        (4, "Very long. " * 3000),
+        (5, "a " * 15),
+    ]
     documents = table(spark, COLUMNS, rows, "length", "offset", "ids", "piece_id")
     sequences = sorted(pack_documents(documents, tokenizer, end_id=0, window=16).collect())
     assert [row.sequence_id for row in sequences] == list(range(len(sequences)))
@@ -60,7 +68,9 @@ def test_odd_rows_can_be_put_together_again(spark, tokenizer, plain_encoder):
         assert row.n_padding == (0 if row.n_tokens in (1, 2, 4, 8) else 16 - row.n_tokens)
     encode = plain_encoder(corpus.PACKING_TOKENIZER)
     encoded = [(key, (*encode(text), 0)) for key, text in rows]
-    assert pieces == Counter((key, at, ids[at : at + 16]) for key, ids in encoded for at in range(0, len(ids), 16))
+    assert pieces == Counter(
+        (key, at, ids[at : at + 16]) for key, ids in encoded for at in range(0, len(ids), 16)
+    )
 
 
 @pytest.mark.parametrize("texts, sizes", [(0, []), (4, [(4, 0)]), (5, [(5, 11)])])
@@ -84,6 +94,8 @@ def test_the_query_places_every_id_once_with_little_padding(spark, corpus_folder
         assert list(starts) == list(accumulate(lengths, initial=0))[:-1]
         return sum(lengths)
 
-    assert {key: gapless_length(own) for key, own in of_document.items()} == {k: len(v) for k, v in ids.items()}
+    assert {key: gapless_length(own) for key, own in of_document.items()} == {
+        k: len(v) for k, v in ids.items()
+    }
     sizes = list(map(gapless_length, of_sequence.values()))
     assert max(sizes) == 1024 and sum(sizes) > 0.99 * 1024 * len(sizes)

@@ -24,7 +24,7 @@ def story(number):
 def unmarked_page(section, lines):
     """A page whose markup does not say what is template and what is text."""
     paragraphs = "".join(f"<p>{line}" for line in lines)
-    return f"<div>Welcome to {section}</div><div>{paragraphs}<p>Share this story</div><div>All rights kept</div>"
+    return f"<div>Welcome to {section}</div><div>{paragraphs}<p>Share this story</div><div>Imprint</div>"
 
 
 def texts_of(spark, rows, **options):
@@ -39,7 +39,9 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     def longest(one, two):
         if not one or not two:
             return 0
-        return 1 + longest(one[1:], two[1:]) if one[0] == two[0] else max(longest(one[1:], two), longest(one, two[1:]))
+        if one[0] == two[0]:
+            return 1 + longest(one[1:], two[1:])
+        return max(longest(one[1:], two), longest(one, two[1:]))
 
     positions, rest = common_positions(own, other), iter(other)
     assert positions == sorted(set(positions)) and all(own[position] in rest for position in positions)
@@ -51,11 +53,20 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     [
         ("<p>a &amp;\n <b>b</b>c&#33; &lt;i&gt;<br>d<p>e", ["a & bc! <i>", "d", "e"]),
         ('<title>t</title><style>p{}</style><script>x="</p>"</script><!-- <p>no -->yes', ["yes"]),
-        ("<header>h</header><nav>n</nav><p>text</p><aside>a</aside><form>f</form><footer>f</footer>", ["text"]),
+        (
+            "<header>h</header><nav>n</nav><p>text</p><aside>a</aside><form>f</form><footer>f</footer>",
+            ["text"],
+        ),
         ('<p class="cookie-notice">c<p>text<div id="comments"><article><p>reader</article></div>', ["text"]),
-        ("<div>x</div><article><header><h1>T</h1></header><p>text<footer>by</footer></article>", ["T", "text"]),
+        (
+            "<div>x</div><article><header><h1>T</h1></header><p>text<footer>by</footer></article>",
+            ["T", "text"],
+        ),
         ('<article><p>one<div class="ad">buy</div><p>two <a href="/">link</a>', ["one", "two link"]),
-        ('<div class="has-sidebar"><p>text</p><ul><li><a href="/a">A</a><li><a href="/b">B</a></ul>', ["text"]),
+        (
+            '<div class="has-sidebar"><p>text</p><ul><li><a href="/a">A</a><li><a href="/b">B</a></ul>',
+            ["text"],
+        ),
         ('<form><main><p>text<span hidden>no</span><p style="display: none">no</main></form>', ["text"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b><![odd]>d", ["a", "b", "c", "d"]),
     ],
@@ -103,11 +114,16 @@ def test_odd_rows(spark):
     rows = [
         *[(1, None, "<p>no address"), (2, "http://a.example/2", None), (3, "http://a.example/3", "")],
         *[(4, "not a url", "plain text"), (None, "http://b.example", "<p>no key")],
-        *[(5, "http://c.example/5", unmarked_page("c", lines)), (6, "http://c.example/6", unmarked_page("c", []))],
+        *[
+            (5, "http://c.example/5", unmarked_page("c", lines)),
+            (6, "http://c.example/6", unmarked_page("c", [])),
+        ],
         *[(7, "http://d.example/", "<p>A page that was fetched twice")] * 2,
     ]
     found = extract_main_text(table(spark, COLUMNS, rows)).where("page_id IS DISTINCT FROM 6").collect()
-    texts = ["no key", "no address", "", "", "plain text", "\n".join(lines), *["A page that was fetched twice"] * 2]
+    texts = [
+        "no key", "no address", "", "", "plain text", "\n".join(lines), *["A page that was fetched twice"] * 2
+    ]
     assert [row.text for row in sorted(found, key=lambda row: row.page_id or 0)] == texts
     assert texts_of(spark, []) == {}
 

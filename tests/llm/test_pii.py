@@ -30,10 +30,14 @@ PATTERNS = {
 def plain_matches(text):
     def passes(kind, value):
         digits = [int(digit) for digit in re.findall("[0-9]", value)]
-        luhn = sum(digit if place % 2 == 0 else digit * 2 % 9 or digit for place, digit in enumerate(digits[::-1]))
+        luhn = sum(
+            digit if place % 2 == 0 else digit * 2 % 9 or digit for place, digit in enumerate(digits[::-1])
+        )
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}.get(kind, True)
+        if kind == "card":
+            return 16 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
 
     found = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text))
     return [(kind, *match.span()) for kind, match in found if passes(kind, match[0])]
@@ -49,7 +53,11 @@ def redacted(detector, text):
 
 
 @settings(thorough, max_examples=1500)
-@for_all(st.lists(st.sampled_from([*"a@.-+ (é07", "b.c", "@x.y", "255", "256", "1.2.", "+1 234", "4111111111111111"])))
+@for_all(
+    st.lists(
+        st.sampled_from([*"a@.-+ (é07", "b.c", "@x.y", "255", "256", "1.2.", "+1 234", "4111111111111111"])
+    )
+)
 def test_the_linear_searches_equal_the_plain_patterns(pieces):
     assert [span[:3] for span in base_spans("".join(pieces))] == plain_matches("".join(pieces))
 
@@ -70,7 +78,9 @@ def test_precision_and_recall_on_unseen_synthetic_texts(detector):
     truth = {(row, span["start"], span["end"]) for row, own in enumerate(examples) for span in own["spans"]}
     spans = detector.spans_of([example["text"] for example in examples])
     found = {(row, span.start, span.end) for row, own in enumerate(spans) for span in own}
-    added = {(row, span.start, span.end) for row, own in enumerate(spans) for span in own if span.probability < 1}
+    added = {
+        (row, span.start, span.end) for row, own in enumerate(spans) for span in own if span.probability < 1
+    }
     assert len(found & truth) > 0.95 * len(truth) and len(added & truth) > 0.95 * len(added)
 
 
@@ -120,13 +130,17 @@ def test_odd_rows_and_a_reloaded_detector(spark, detector, folder):
     detector.save(spark, f"{folder}/detector.json")
     reloaded = PiiDetector.load(spark, f"{folder}/detector.json")
     long_text = "😀 word " * 700_000
-    rows = [(1, None), (2, ""), (3, "é a@b.c"), (3, "é a@b.c"), (None, "clean"), (4, f"{long_text}(212) 555-0187")]
+    rows = [
+        (1, None), (2, ""), (3, "é a@b.c"), (3, "é a@b.c"), (None, "clean"), (4, f"{long_text}(212) 555-0187")
+    ]
     documents = table(spark, "doc_id long, body string", rows, "spans", "text")
     found = [[span[:3] for span in row.spans] for row in reloaded.find(documents, "body").collect()]
     email, phone = ("email", 2, 7), ("phone_number", len(long_text), len(long_text) + 14)
     assert found == [[], [], [email], [email], [], [phone]]
     expected = [None, "", "é [EMAIL]", "é [EMAIL]", "clean", f"{long_text}[PHONE_NUMBER]"]
-    assert [row[1:] for row in reloaded.redact(documents, "body").collect()] == [(t, "clash", "clash") for t in expected]
+    assert [row[1:] for row in reloaded.redact(documents, "body").collect()] == [
+        (t, "clash", "clash") for t in expected
+    ]
     assert reloaded.find(documents.limit(0), "body").collect() == []
 
 

@@ -79,8 +79,8 @@ def format_conversations(
                     "attachment_tokens": sum(attachment["tokens"] for attachment in flat.attachments),
                 }
 
-    ordered = rows.repartition("conv_id", "segment").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
-    return map_rows(ordered, render, _FORMATTED)
+    order = map(F.asc_nulls_last, rows.columns)
+    return map_rows(rows.repartition("conv_id", "segment").sortWithinPartitions(*order), render, _FORMATTED)
 
 
 def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

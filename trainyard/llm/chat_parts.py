@@ -95,7 +95,9 @@ class TokenCosts:
     def of_image(self, image: Image) -> int:
         sides = [_measure(side, self.default_image_side) for side in (image.width, image.height)]
         longest = max(*sides, self.max_image_side)
-        return math.prod(math.ceil(side * self.max_image_side / (longest * self.patch_pixels)) for side in sides)
+        return math.prod(
+            math.ceil(side * self.max_image_side / (longest * self.patch_pixels)) for side in sides
+        )
 
     def of_audio(self, audio: Audio) -> int:
         return math.ceil(_measure(audio.seconds, self.default_seconds) * self.tokens_per_second)

@@ -206,7 +206,9 @@ def _crossings(draws: DataFrame, plans: Mapping[Source, SourcePlan]) -> dict[Sou
             .collect()
         )
         found |= {row.source: (row.low, row.before) for row in crossed if row.low == row.high}
-        searches = {row.source: _Search(row.gap, row.band, row.before) for row in crossed if row.low < row.high}
+        searches = {
+            row.source: _Search(row.gap, row.band, row.before) for row in crossed if row.low < row.high
+        }
     return found
 
 

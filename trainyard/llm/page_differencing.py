@@ -53,7 +53,9 @@ def extract_main_text(
     """
     addressed = (
         pages.selectExpr(
-            f"bigint({quote(key)}) AS page_id", f"string({quote(url)}) AS url", f"string({quote(html)}) AS html"
+            f"bigint({quote(key)}) AS page_id",
+            f"string({quote(url)}) AS url",
+            f"string({quote(html)}) AS html",
         )
         .withColumn("host", F.lower(F.regexp_extract("url", _URL, 1)))
         .withColumn("path", F.regexp_extract("url", _URL, 2))

@@ -145,11 +145,12 @@ class _LineParser(HTMLParser):
         is_block = tag in _BLOCKS
         is_container = is_block and tag not in _PROSE
         self._containers += is_container
+        # Inline furniture is cut out of its line. In prose such names are mere styling.
+        is_cut_out = marks and not is_block and not parent.prose
         return _Element(
             tag=tag,
             block=tag if is_block else parent.block,
-            # Inline furniture is cut out of its line. In prose such names are mere styling.
-            unseen=parent.unseen or tag in _UNSEEN or bool(hidden or (marks and not is_block and not parent.prose)),
+            unseen=parent.unseen or tag in _UNSEEN or bool(hidden or is_cut_out),
             furniture=not is_main and (parent.furniture or bool(marks and is_block)),
             prose=parent.prose or tag in _PROSE,
             link=parent.link or (tag == "a" and "href" in attributes),

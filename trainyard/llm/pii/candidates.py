@@ -107,7 +107,9 @@ def _accounts(text: str) -> Iterator[Span]:
 
 def _secrets(text: str) -> Iterator[Span]:
     """Assigned values, and long tokens that are not simply a capitalised word."""
-    places = {(found.start(1), found.start(1) + len(found[1].rstrip(".)"))) for found in _ASSIGNED.finditer(text)}
+    places = {
+        (found.start(1), found.start(1) + len(found[1].rstrip(".)"))) for found in _ASSIGNED.finditer(text)
+    }
     for found in _LONG_TOKEN.finditer(text):
         if not (found[0].isalpha() and found[0].istitle()):
             head = _before(text, found.start(), _TOKEN_HEAD_CHARS)

@@ -120,7 +120,9 @@ def fit_detector(
             truth = {Span(span["kind"], span["start"], span["end"]) for span in row["spans"] or [] if span}
             for number, span in enumerate(propose(row["text"] or "")):
                 features = list(map(float, describe(row["text"], span)))
-                yield {"source": row["source"], "number": number, "right": span in truth, "features": features}
+                yield {
+                    "source": row["source"], "number": number, "right": span in truth, "features": features
+                }
 
     rows = labelled.select(_as_text(text).alias("text"), F.col(quote(spans)).alias("spans"))
     candidates = map_rows(

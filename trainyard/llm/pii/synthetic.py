@@ -33,8 +33,9 @@ _TELLING = {
     "|2&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&",
     "card_number": "4###############|5###############|4### #### #### ####|5###-####-####-####"
     "|37## ###### #####|34#############|4###.####.####.####|6011 #### #### ####",
-    "phone_number": "+1 (%##) %##-####|+1-%##-%##-####|(%##) %##-####|%##-%##-####|%##.%##.####|+44 %# #### ####"
-    "|+49 %# #######|+33 % ## ## ## ##|0% ## ## ## ##|0%# #### ####|0%##/#######|+%##########|1-%##-%##-####",
+    "phone_number": "+1 (%##) %##-####|+1-%##-%##-####|(%##) %##-####|%##-%##-####|%##.%##.####"
+    "|+44 %# #### ####|+49 %# #######|+33 % ## ## ## ##|0% ## ## ## ##|0%# #### ####|0%##/#######"
+    "|+%##########|1-%##-%##-####",
     "national_id": "%##-##-####|1##-##-####|0##-##-####",
     "bank_account": "DE00 #### #### #### #### ##|DE00##################|GB00 ^^^^ #### #### #### ##"
     "|FR00 #### #### #### #### #### ###|ES00####################|NL00^^^^##########",
@@ -51,7 +52,8 @@ _AMBIGUOUS = {
 _HARMLESS = (
     "20##-0%-1#|1#.0%.19##|0%/2#/20##|20##-0%-2# 1#:3#:4#|1#:2#:5#|19##-20##|19## 19## 20##|%#.###.###"
     "|% ### ###|%######.##|%#.######|-%#.###### %#.######|978-#-####-####-#|978##########|1#########"
-    "|1############|%######|%#######|%###############|%#################|%## %# %### % %# %##|% % %# %# % %# %#"
+    "|1############|%######|%#######|%###############|%#################"
+    "|%## %# %### % %# %##|% % %# %# % %# %#"
     "|%#.# %#.# %.## %#.#|%##-%##|%.##.####.###|%.#.##|%##.%##.%##.9##|%####-####|(20##) %##-%##|%#### %####"
     "|&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&|https://~.com/~/%####|https://~.org/~-~-20##/~|~ at ~.com"
     "|~=~~|~: ~~|~::~~|~_~_~_~#|^^^^^_^^^^^^_^^^^^^|MAXIMUMTEMPERATURE|Get~By~And~|XY## #### #### ####"
@@ -107,7 +109,8 @@ def _cue(words: str, random: Random, assigns: bool) -> str:
 
 def _fill(formats: str, random: Random) -> str:
     chosen = random.choice(formats.split("|"))
-    return "".join(_word(random) if mark == "~" else random.choice(_WILDCARDS.get(mark, mark)) for mark in chosen)
+    drawn = (_word(random) if mark == "~" else random.choice(_WILDCARDS.get(mark, mark)) for mark in chosen)
+    return "".join(drawn)
 
 
 def _word(random: Random) -> str:

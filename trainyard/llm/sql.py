@@ -32,7 +32,9 @@ FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 """
 
 CONVERSATION_DIGESTS = """
-WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+),
 joined AS (
     SELECT conv_id, count(*) AS n_turns,
            string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS whole,
