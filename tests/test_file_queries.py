@@ -62,7 +62,9 @@ def test_serialize_examples(spark, warehouse):
     for row in plain.table(warehouse, "trip_feature_lists"):
         payload = wire.example([feature(name, row[name]) for name in sorted(LIST_FEATURES)])
         expected.append({**row, "payload": payload, "payload_crc": wire.masked_crc(payload)})
-    assert_rows(examples.serialize_examples(spark, warehouse), expected, ["example_id", "payload", "payload_crc"])
+    assert_rows(
+        examples.serialize_examples(spark, warehouse), expected, ["example_id", "payload", "payload_crc"]
+    )
 
 
 def lists_by_feature(warehouse):
@@ -97,7 +99,9 @@ def test_profile_example_files(spark, warehouse):
     medians = {(row.split, row.feature, row.kind): row.median for row in result.collect()}
     found, records = lists_by_feature(warehouse)
     expected = [
-        dict.fromkeys("num_nan num_zeros mean std_dev min_value max_value median num_unique avg_length".split())
+        dict.fromkeys(
+            "num_nan num_zeros mean std_dev min_value max_value median num_unique avg_length".split()
+        )
         | {
             "split": split,
             "feature": name,

@@ -202,7 +202,9 @@ def test_a_pass_of_several_periods_trains_on_every_row(spark):
 
 
 def test_the_linear_model_reaches_its_optimum_with_ten_thousand_slots(spark):
-    rows = spark.range(20_000).selectExpr("id % 9990 AS a", "id % 7 AS b", "bigint(sin(id * id) > 0.3) AS label")
+    rows = spark.range(20_000).selectExpr(
+        "id % 9990 AS a", "id % 7 AS b", "bigint(sin(id * id) > 0.3) AS label"
+    )
     weights = WideClassifier(ModelInputs({"a": 9990, "b": 10}, [], "label")).fit(rows).network.weights
     a, b, labels = (values.to_numpy() for values in rows.toArrow().columns)
     errors = 1 / (1 + np.exp(-weights[a] - weights[9990 + b] - weights[-1])) - labels

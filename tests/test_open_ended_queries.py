@@ -76,7 +76,7 @@ def test_batches_are_drawn_anew_for_each_epoch(spark, data_folder):
 
 
 def test_preview_takes_up_to_100_real_rows_of_each_split(spark, warehouse):
-    splits = dict.fromkeys(range(1980, 2005), "train") | dict.fromkeys(range(2005, 2008), "eval") | {2008: "test"}
+    splits = {year: "train" if year < 2005 else "eval" for year in range(1980, 2008)} | {2008: "test"}
     measures = ["weight_pounds", "mother_age", "plurality", "gestation_weeks"]
     fields = [*measures, "is_male", "mother_race"]
     kept = Counter(
@@ -84,7 +84,9 @@ def test_preview_takes_up_to_100_real_rows_of_each_split(spark, warehouse):
         for birth in plain.table(warehouse, "births")
         if birth["year"] in splits and all((birth[name] or 0) > 0 for name in (*measures, "month"))
     )
-    preview = Counter(map(tuple, tabular.preview_birth_splits(spark, warehouse).select("split", *fields).collect()))
+    preview = Counter(
+        map(tuple, tabular.preview_birth_splits(spark, warehouse).select("split", *fields).collect())
+    )
     assert preview <= kept
     sizes = Counter(row[0] for row in kept.elements())
     assert Counter(row[0] for row in preview.elements()) == {s: min(n, 100) for s, n in sizes.items()}

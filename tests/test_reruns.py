@@ -105,9 +105,8 @@ def test_a_new_file_changes_the_identity_of_a_table(spark, folder):
 )
 def test_a_table_job_keeps_its_output_for_the_same_rows_only(spark, folder, job):
     def table(size):
-        return spark.range(size, numPartitions=1).selectExpr(
-            "id AS row_id", "'train' AS split", "'m' AS model_id", "1L AS label", "0D AS logit", ".5D AS probability"
-        )
+        constants = "'train' AS split", "'m' AS model_id", "1L AS label", "0D AS logit", ".5D AS probability"
+        return spark.range(size, numPartitions=1).selectExpr("id AS row_id", *constants)
 
     job(table(3), folder)
     job(table(3), folder)
@@ -167,7 +166,9 @@ def test_a_resumed_run_has_the_history_of_an_unbroken_one(spark, rows, folder):
     train_partly(rows, TRANSFORM, trainer, f"{folder}/stopped", 0.5, holdout=rows)
     assert load_history(spark, f"{folder}/stopped").count() == 2
     resume_training(rows, f"{folder}/stopped", rows)
-    unbroken, resumed = (sorted(load_history(spark, f"{folder}/{run}").collect()) for run in ("unbroken", "stopped"))
+    unbroken, resumed = (
+        sorted(load_history(spark, f"{folder}/{run}").collect()) for run in ("unbroken", "stopped")
+    )
     assert [row.passes_done for row in resumed] == [0, 0.5, 1]
     assert list(map(tuple, resumed)) == [pytest.approx(tuple(row), rel=1e-12) for row in unbroken]
 
@@ -188,22 +189,27 @@ def test_models_with_one_folder_name_keep_their_own_results_and_metrics(spark, s
 def test_a_spark_classifier_gives_plain_scores(rows, folder, classifier):
     assert describe(spark_classifier(classifier)) == describe(spark_classifier(classifier))
     params = {"maxIter": 5} if classifier is LogisticRegression else {}
-    export = train_and_evaluate(rows, rows, TRANSFORM, Trainer(spark_classifier(classifier), "y", params), folder)
+    export = train_and_evaluate(
+        rows, rows, TRANSFORM, Trainer(spark_classifier(classifier), "y", params), folder
+    )
     scored = export.score(rows.where("id IN (0, 199)").select("id"))
-    assert dict(scored.select(*plain.SCORES).dtypes) == dict(zip(plain.SCORES, ["double", "double", "bigint"]))
+    assert [kind for _, kind in scored.select(*plain.SCORES).dtypes] == ["double", "double", "bigint"]
     low, high = scored.orderBy("id").collect()
     assert low.logit < 0 < high.logit and low.probability < 0.5 < high.probability
 
 
 def test_a_spark_logistic_regression_needs_both_labels(rows, folder):
     with pytest.raises(ValueError, match="both labels"):
-        train_model(rows.where("y = 1"), TRANSFORM, Trainer(spark_classifier(LogisticRegression), "y"), folder)
+        train_model(
+            rows.where("y = 1"), TRANSFORM, Trainer(spark_classifier(LogisticRegression), "y"), folder
+        )
 
 
 def test_a_list_is_read_as_a_scalar_only_where_a_step_needs_one(spark):
     schema = FeatureSchema(Feature(name, INT, scalar=False) for name in "abcd")
     stages = [[Filled("x", "a"), ZScore("y", "size(c)")], [Expression("z", "b + x")]]
-    assert [feature.scalar for feature in schema_for_steps(spark, schema, stages)] == [True, True, False, False]
+    read = schema_for_steps(spark, schema, stages)
+    assert [feature.scalar for feature in read] == [True, True, False, False]
 
 
 def test_all_jobs_accept_the_inferred_schema_and_agree_on_the_misfits(spark, data_folder, folder):
@@ -215,7 +221,9 @@ def test_all_jobs_accept_the_inferred_schema_and_agree_on_the_misfits(spark, dat
 
     transforming.fit_transform(spark, train, schema, steps, f"{folder}/fitted")
     transforming.apply_transform(spark, train, schema, f"{folder}/fitted", f"{folder}/applied/part")
-    kept = transforming.fit_and_apply_transform(spark, train, schema, steps, f"{folder}/both/part", f"{folder}/t")
+    kept = transforming.fit_and_apply_transform(
+        spark, train, schema, steps, f"{folder}/both/part", f"{folder}/t"
+    )
     build_model(spark, train, holdout, profile.schema("train"), trips.recipe(passes=1), f"{folder}/model")
 
     outputs = ["fitted", "applied", "both", "model/transformed/train"]

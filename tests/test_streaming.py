@@ -105,7 +105,9 @@ def test_a_late_row_rewrites_only_its_own_period_and_unused_snapshots_go(spark,
     batches = [[("a", "Monday"), ("b", "Monday"), ("a", "Tuesday")], *[[("a", "Monday")]] * 5]
     for number, rows in enumerate(batches):
         shop, day = map(list, zip(*rows))
-        pq.write_table(pa.table({"shop": shop, "day": day, "x": [1.0] * len(rows)}), inbox / f"{number}.parquet")
+        pq.write_table(
+            pa.table({"shop": shop, "day": day, "x": [1.0] * len(rows)}), inbox / f"{number}.parquet"
+        )
         os.utime(inbox / f"{number}.parquet", (number + 1, number + 1))
     arriving = stream_table(spark, str(inbox), "shop string, day string, x double", files_per_batch=1)
     stream_moments(arriving, ["shop", "day"], ["x"], folder).awaitTermination()

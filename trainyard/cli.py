@@ -112,7 +112,9 @@ def show_history(spark, model, rows=100):
 def evaluate(spark, model, files, output, model_id="", recipe=TIP_RECIPE):
     """Save an exported model's metrics and plots by slice, from raw example files."""
     chosen = _recipe(recipe)
-    evaluation.evaluate_model(spark, model, files, output, chosen.slices, chosen.extra_metrics, model_id or None)
+    evaluation.evaluate_model(
+        spark, model, files, output, chosen.slices, chosen.extra_metrics, model_id or None
+    )
 
 
 def show_metrics(spark, results, column="", rows=100):

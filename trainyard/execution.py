@@ -11,7 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.session import scratch_folder, shared_folder
+from trainyard.session import shared_folder
+from trainyard.sources.files import NewFolder
 
 SMALL_TABLE_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
@@ -33,12 +34,14 @@ def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
 def stage(df: DataFrame, parent: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet: smaller, and later reads skip what they do not need.
 
-    The table gets a new folder under ``parent``, by default under the shared folder.
+    The table gets a new folder under ``parent``, by default under the shared folder, which is
+    removed when the program ends.
     """
     spark = df.sparkSession
-    folder = f"{parent}/staged-{uuid.uuid4().hex}" if parent else scratch_folder(spark, "staged")
-    df.write.parquet(folder, compression="zstd")
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = NewFolder(spark, f"{parent or shared_folder(spark)}/staged-{uuid.uuid4().hex}")
+    df.write.parquet(folder.path, compression="zstd")
+    folder.remove_at_exit()
+    return spark.read.schema(df.schema).parquet(folder.path)
 
 
 def spread(scan: DataFrame) -> DataFrame:

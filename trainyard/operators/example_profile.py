@@ -85,7 +85,9 @@ class ExampleProfile:
         return (
             self._summary.groupBy(*_KEY)
             .agg(*known)
-            .withColumns({"num_examples": F.sum("records").over(split), "kinds": F.count("*").over(same_feature)})
+            .withColumns(
+                {"num_examples": F.sum("records").over(split), "kinds": F.count("*").over(same_feature)}
+            )
             .where("feature IS NOT NULL AND (kind != 'none' OR kinds = 1)")
             .selectExpr(
                 "* EXCEPT (records, kinds, num_unique)",

@@ -29,7 +29,9 @@ def equal_width_histogram(
     return count_in_ranges(values, broadcast_if_small(ranges), by, buckets)
 
 
-def count_in_ranges(values: DataFrame, ranges: DataFrame, by: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+def count_in_ranges(
+    values: DataFrame, ranges: DataFrame, by: Sequence[str], buckets: int = BUCKETS
+) -> DataFrame:
     """The second pass of ``equal_width_histogram``, given ``least`` and ``most`` of each group."""
     position = f"floor({buckets} * (value - least) / (most - least))"
     sums = ", ".join(f"sum(if(bucket = {number}, frequency, 0L))" for number in range(buckets))

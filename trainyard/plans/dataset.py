@@ -44,7 +44,9 @@ def generate_examples(
     split = HashSplit(sample_rate, train_fraction, key_hash)
     rows = run_query(spark, source) if isinstance(source, str) else source
     examples = sample_examples(rows, split)
-    return _export(examples, output_folder, (TRAIN, EVAL), shards, input=table_identity(rows), **asdict(split))
+    return _export(
+        examples, output_folder, (TRAIN, EVAL), shards, input=table_identity(rows), **asdict(split)
+    )
 
 
 def export_examples(

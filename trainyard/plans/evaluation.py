@@ -123,7 +123,9 @@ def _evaluate_examples(
 
     inputs = examples.rows.sparkSession.range(1, numPartitions=1).select(F.lit(identity).alias("identity"))
     predictions = export.predictions(examples.records([]))
-    store.evaluate(own(predictions), slices, extra=extra, rejected=own(examples.rejected()), inputs=own(inputs))
+    store.evaluate(
+        own(predictions), slices, extra=extra, rejected=own(examples.rejected()), inputs=own(inputs)
+    )
 
 
 def export_model_metrics(

@@ -28,7 +28,9 @@ def score_table(
         scored = load_model(spark, model_folder).score(requests)
         save_table(scored.selectExpr(*map(quote, keep), *SCORES), draft)
 
-    settings = {"model": export_identity(spark, model_folder), "input": table_identity(requests), "keep": keep}
+    settings = {
+        "model": export_identity(spark, model_folder), "input": table_identity(requests), "keep": keep
+    }
     publish(spark, output_folder, write, settings)
     return load_table(spark, output_folder)
 
@@ -52,5 +54,7 @@ def score_examples(
         )
         save_table_and_report(rows, draft, kept="record_no IS NOT NULL")
 
-    publish(spark, output_folder, write, {"model": export_identity(spark, model_folder), "input": files.identity})
+    publish(
+        spark, output_folder, write, {"model": export_identity(spark, model_folder), "input": files.identity}
+    )
     return load_table(spark, output_folder)

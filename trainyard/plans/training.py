@@ -161,7 +161,9 @@ def resume_training(train: Rows, model_folder: str, holdout: Rows | None = None)
     spark, folder = _table(train).sparkSession, ModelFolder(model_folder)
     signature = Signature.load(spark, model_folder)
     estimator = WideDeepClassifier.resuming(spark, folder.checkpoint)
-    trainer = Trainer(estimator, signature.label, outcomes=signature.outcomes, keep_history=holdout is not None)
+    trainer = Trainer(
+        estimator, signature.label, outcomes=signature.outcomes, keep_history=holdout is not None
+    )
     transform = load_stage(spark, folder.transform)
     return train_model(train, transform, trainer, model_folder, signature.schema, holdout)
 
@@ -185,7 +187,8 @@ class _Run:
     ) -> _Run:
         """Set up the estimator, and pin the transform, without which saved weights mean nothing."""
         estimator, params = trainer.estimator, dict(trainer.hyperparameters)
-        if (trainer.warm_start_folder or trainer.keep_history) and not isinstance(estimator, WideDeepClassifier):
+        needs_checkpoints = trainer.warm_start_folder or trainer.keep_history
+        if needs_checkpoints and not isinstance(estimator, WideDeepClassifier):
             raise ValueError("only a wide-and-deep run has a warm start or a history")
         if trainer.warm_start_folder:
             earlier = load_model(spark, trainer.warm_start_folder)

@@ -110,7 +110,9 @@ def fit_on_examples(
 def transform_records(records: DataFrame, transform: FeatureTransform) -> DataFrame:
     """The origin and fault of each row, and the transform's outputs in the types of example files."""
     kept = [name for name in REPORT_COLUMNS if name in records.columns]
-    return to_example_columns(transform.transform(records).select(*kept, *map(quote, transform.outputs)), kept)
+    return to_example_columns(
+        transform.transform(records).select(*kept, *map(quote, transform.outputs)), kept
+    )
 
 
 def output_schema(spark: SparkSession, transform: FeatureTransform, schema: FeatureSchema) -> FeatureSchema:

@@ -33,7 +33,12 @@ from trainyard.plans.training import (
     train_on_files,
     train_partly,
 )
-from trainyard.plans.transforming import OUTPUT_SCHEMA, apply_transform, fit_and_apply_transform, save_transform
+from trainyard.plans.transforming import (
+    OUTPUT_SCHEMA,
+    apply_transform,
+    fit_and_apply_transform,
+    save_transform,
+)
 from trainyard.presets import trips
 from trainyard.queries.datasets import project_trip_features
 from trainyard.queries.warehouse import Warehouse

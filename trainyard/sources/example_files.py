@@ -123,7 +123,9 @@ def _files_of_no_bytes(patterns: list[str], batches: Iterator[pa.RecordBatch]) -
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             system, inner_path = file_access.locate(folder)
-            empty = [file.base_name for file in system.get_file_info(FileSelector(inner_path)) if file.size == 0]
+            empty = [
+                file.base_name for file in system.get_file_info(FileSelector(inner_path)) if file.size == 0
+            ]
             for name in empty:
                 if not name.startswith(("_", ".")) and any(fnmatchcase(name, each) for each in patterns):
                     yield pa.record_batch({"path": [f"{folder}/{name}"], "length": [0]})

@@ -105,7 +105,9 @@ def no_records(spark: SparkSession, schema: FeatureSchema) -> DataFrame:
     """An empty table with the columns of ``Examples.with_rejected``."""
     types = dict(zip(ORIGIN, ("string", "bigint", "string"))) | {FAULT: "string", FAULTY_FEATURE: "string"}
     types |= {feature.name: feature.column_type for feature in schema}
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {quote(name)}" for name, kind in types.items()))
+    return spark.range(0).selectExpr(
+        *(f"CAST(NULL AS {kind}) AS {quote(name)}" for name, kind in types.items())
+    )
 
 
 def verify_files(spark: SparkSession, files: Files, schema: FeatureSchema) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import os
 import posixpath
@@ -43,6 +44,9 @@ class _MountedPath:
     def remove(self) -> None:
         shutil.rmtree(self._path, ignore_errors=True)
 
+    def remove_at_exit(self) -> None:
+        atexit.register(self.remove)
+
 
 class _HadoopPath:
     def __init__(self, spark: SparkSession, path: str):
@@ -91,6 +95,9 @@ class _HadoopPath:
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
 
 def _locate(spark: SparkSession, path: str) -> _MountedPath | _HadoopPath:
     scheme, _, inner = split_path(path)
@@ -175,6 +182,9 @@ class NewFolder:
     def remove(self) -> None:
         self._location.remove()
 
+    def remove_at_exit(self) -> None:
+        self._location.remove_at_exit()
+
 
 @contextmanager
 def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:

@@ -44,7 +44,9 @@ def publish(
     if is_published(spark, folder):
         receipt = files.read_json(spark, f"{folder}/{RECEIPT}")
         if receipt["settings"] != settings:
-            raise FileExistsError(f"{folder} was made from other input or with other settings: {receipt['settings']}")
+            raise FileExistsError(
+                f"{folder} was made from other input or with other settings: {receipt['settings']}"
+            )
         _log.info("%s is already complete and is kept", folder)
         return receipt["result"]
     _require_free(spark, folder)

@@ -62,8 +62,9 @@ def keep_current(
     def write(changes: DataFrame, name: str, draft: str) -> _Parts:
         if parts := recent[-1]:
             changes = materialize(changes)
-            touched = {f"{_PART}={row[0]}" for row in collect_small(changes.select(part).distinct(), "periods")}
-            earlier = _read_parts(changes.sparkSession, folder, {own: parts[own] for own in touched & set(parts)})
+            periods = collect_small(changes.select(part).distinct(), "periods")
+            touched = parts.keys() & {f"{_PART}={value}" for (value,) in periods}
+            earlier = _read_parts(changes.sparkSession, folder, {own: parts[own] for own in touched})
             changes = changes.unionByName(join_groups(earlier, changes.select(*keys), keys, "left_anti"))
         changes.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(draft, "append", _PART)
         return parts | {own: name for own in files.children(spark, draft) if own.startswith(_PART)}
