@@ -95,9 +95,9 @@ def _next_step(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> n
     return direction
 
 
-def _mean_derivatives(rows: DataFrame, tasks: int, weights: np.ndarray) -> tuple[
-    float, np.ndarray, np.ndarray
-]:
+def _mean_derivatives(
+    rows: DataFrame, tasks: int, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log loss of all rows, with its gradient and the diagonal of its curvature."""
     sums = rows.mapInArrow(partial(_sum_partition, weights), SUMMAND_COLUMNS)
     totals = add_up(sums, tasks, 3 + 2 * len(weights))

@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trainyard.execution import SMALL_TABLE_ROWS, materialize, stage
-from trainyard.functions.numeric import finite_or_null
-from trainyard.operators.histograms import BUCKETS, count_in_ranges, quantile_histogram
+from trainyard.execution import SMALL_TABLE_ROWS, materialize, run_together, stage
+from trainyard.functions.numeric import finite_or_null, is_finite
+from trainyard.operators.histograms import BUCKETS, bucket_rows, count_in_buckets, quantile_histogram
+from trainyard.operators.joins import join_groups
 from trainyard.operators.schema_inference import infer_features
 from trainyard.operators.sketches import QUANTILE_SKETCH, TASK_GROUP, inner_cuts
 from trainyard.operators.statistics import domains, list_aggregates, rank_histogram, text_aggregates
 
 _KEY = ["split", "feature", "kind"]
+_BUCKET_COLUMNS = ("least", "most", "counts")
 
 
 class ExampleProfile:
     """Statistics per split, feature and kind of list.
 
     The scanned records are decoded once. Bytes and list lengths are tallied exactly. Numbers are
-    never shuffled: each task turns them into moments and a quantile sketch, which are then merged.
+    never shuffled: one pass merges their ranges and quantile sketches, and a second one their
+    bucket counts and their moments around the median.
     """
 
     def __init__(self, scanned: DataFrame, with_numbers: bool = True):
         """Without numbers nothing is staged, but the profile is only good for ``inferred_features``."""
         values = stage(_values(scanned)) if with_numbers else _values(scanned)
-        self._numbers = values.selectExpr(*_KEY, "number AS value", "frequency").where("value IS NOT NULL")
-        self._tally = materialize(_tally(values))
-        summary = _summarise_lists(self._tally)
-        if with_numbers:
-            summary = summary.unionByName(_summarise_numbers(self._numbers), allowMissingColumns=True)
-        self._summary = _gathered(summary)
+        self._tally, numbers = run_together(
+            scanned.sparkSession,
+            lambda: materialize(_tally(values)),
+            lambda: _summarise_numbers(values) if with_numbers else [],
+        )
+        parts = [_summarise_lists(self._tally), domains(_bytes(self._tally), _KEY), *numbers]
+        self._summary = _gathered(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
 
     def damaged_files(self) -> DataFrame:
         return self._tally.where("fault IS NOT NULL").selectExpr("file_path", "split", "fault")
@@ -46,7 +52,7 @@ class ExampleProfile:
             for name in ("num_nan", "num_zeros")
         }
         statistics = self._features().withColumns({**counts, "median": F.col("cuts")[BUCKETS // 2]})
-        return statistics.drop("num_not_text", "num_finite", "cuts", "lengths", "domain")
+        return statistics.drop("num_not_text", "num_finite", "cuts", "lengths", "domain", *_BUCKET_COLUMNS)
 
     def histograms(self) -> DataFrame:
         """A ``histogram`` is 'equal_width' or 'quantile' of numbers, or 'value_count' of list lengths.
@@ -54,12 +60,11 @@ class ExampleProfile:
         The quantiles of numbers are sketched; the other two are exact.
         """
         numbers = self._summary.where("num_finite > 0")
-        ranges = F.broadcast(numbers.selectExpr(*_KEY, "min_value AS least", "max_value AS most"))
         lengths = self._summary.where("num_non_missing > 0").selectExpr(
             *_KEY, "num_non_missing AS num_finite", f"{_exact_cuts('lengths', 'num_non_missing')} AS cuts"
         )
         return (
-            count_in_ranges(self._numbers, ranges, _KEY)
+            bucket_rows(self._summary.where("counts IS NOT NULL"), _KEY, BUCKETS)
             .withColumn("histogram", F.lit("equal_width"))
             .unionByName(quantile_histogram(numbers, _KEY).withColumn("histogram", F.lit("quantile")))
             .unionByName(quantile_histogram(lengths, _KEY).withColumn("histogram", F.lit("value_count")))
@@ -141,48 +146,57 @@ def _bytes(tally: DataFrame) -> DataFrame:
 
 def _summarise_lists(tally: DataFrame) -> DataFrame:
     lengths = "collect_list(struct(length AS value, frequency)) FILTER (WHERE length IS NOT NULL)"
-    lists = tally.groupBy(*_KEY).agg(
+    return tally.groupBy(*_KEY).agg(
         F.expr("sum(records) AS records"),
         *list_aggregates("length"),
         *text_aggregates("bytes"),
         F.expr(f"sort_array({lengths}) AS lengths"),
     )
-    return lists.unionByName(domains(_bytes(tally), _KEY), allowMissingColumns=True)
 
 
-def _summarise_numbers(numbers: DataFrame) -> DataFrame:
-    """Moments and deciles, merged first within groups of tasks and then across them."""
+def _summarise_numbers(values: DataFrame) -> list[DataFrame]:
+    """Sums are taken around the median, so the deviation is accurate however large the numbers are."""
+    numbers = values.selectExpr(*_KEY, "number + 0D AS value", "frequency").where("value IS NOT NULL")
+    sketched = _gathered(_sketch(numbers))
+    ranges = sketched.selectExpr(
+        *_KEY, "min_value AS least", "max_value AS most", f"cuts[{BUCKETS // 2}] AS median"
+    )
+    offset, square = (f"sum(frequency * pow(value - median, {power})) / sum(frequency)" for power in (1, 2))
+    counted = count_in_buckets(
+        join_groups(numbers.where(is_finite("value")), F.broadcast(ranges), _KEY),
+        _KEY,
+        BUCKETS,
+        F.expr(f"max(median) + {offset} AS mean"),
+        F.expr(f"sqrt({square} - pow({offset}, 2)) AS std_dev"),
+    )
+    return [sketched, counted]
+
+
+def _sketch(numbers: DataFrame) -> DataFrame:
+    """Counts, range and deciles, merged first within groups of tasks and then across them."""
     each = numbers.selectExpr(
         *_KEY,
         f"{TASK_GROUP} AS tasks",
         "value",
-        f"{finite_or_null('value')} + 0D AS finite",
+        f"{finite_or_null('value')} AS finite",
         "explode(array_repeat(0, int(frequency)))",
     )
-    groups = each.groupBy(*_KEY, "tasks").agg(
-        F.expr("count_if(isnan(value)) AS num_nan"),
-        F.expr("count_if(value = 0) AS num_zeros"),
-        F.expr("struct(count(finite) AS size, avg(finite) AS mean, var_pop(finite) AS variance) AS part"),
-        F.expr("min(finite) AS min_value"),
-        F.expr("max(finite) AS max_value"),
-        F.expr(f"{QUANTILE_SKETCH.format(number='finite')} AS sketch"),
-    )
-    merged = groups.groupBy(*_KEY).agg(
-        F.expr("sum(num_nan) AS num_nan"),
-        F.expr("sum(num_zeros) AS num_zeros"),
-        F.expr("sum(part.size) AS num_finite"),
-        F.expr("try_divide(sum(part.size * part.mean), sum(part.size)) AS mean"),
-        F.expr("min(min_value) AS min_value"),
-        F.expr("max(max_value) AS max_value"),
-        F.expr("collect_list(part) FILTER (WHERE part.size > 0) AS parts"),
-        F.expr("kll_merge_agg_double(sketch) AS sketch"),
-    )
-    squares = "aggregate(parts, 0D, (total, p) -> total + p.size * (p.variance + pow(p.mean - mean, 2)))"
+    # Each summary as its aggregate, and the function that merges its results.
+    summaries = {
+        "num_nan": ("count_if(isnan(value))", "sum"),
+        "num_zeros": ("count_if(value = 0)", "sum"),
+        "num_finite": ("count(finite)", "sum"),
+        "min_value": ("min(finite)", "min"),
+        "max_value": ("max(finite)", "max"),
+        "sketch": (QUANTILE_SKETCH.format(number="finite"), "kll_merge_agg_double"),
+    }
     cuts = f"concat(array(min_value), {inner_cuts('sketch', BUCKETS)}, array(max_value))"
-    return merged.selectExpr(
-        "* EXCEPT (parts, sketch)",
-        f"if(min_value = max_value, 0D, sqrt(try_divide({squares}, num_finite))) AS std_dev",
-        f"if(num_finite > 0, {cuts}, NULL) AS cuts",
+    return (
+        each.groupBy(*_KEY, "tasks")
+        .agg(*(F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in summaries.items()))
+        .groupBy(*_KEY)
+        .agg(*(F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in summaries.items()))
+        .selectExpr("* EXCEPT (sketch)", f"if(num_finite > 0, {cuts}, NULL) AS cuts")
     )
 
 

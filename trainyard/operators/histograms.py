@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.execution import broadcast_if_small
@@ -25,23 +25,25 @@ def equal_width_histogram(
     """
     margin = f"if(min(value) = max(value), {double_literal(constant_margin)}, 0D)"
     ends = F.expr(f"min(value) - {margin} AS least"), F.expr(f"max(value) + {margin} AS most")
-    ranges = values.where(is_finite("value")).groupBy(*by).agg(*ends)
-    return count_in_ranges(values, broadcast_if_small(ranges), by, buckets)
+    finite = values.where(is_finite("value"))
+    in_range = join_groups(finite, broadcast_if_small(finite.groupBy(*by).agg(*ends)), by)
+    return bucket_rows(count_in_buckets(in_range, by, buckets), by, buckets)
 
 
-def count_in_ranges(
-    values: DataFrame, ranges: DataFrame, by: Sequence[str], buckets: int = BUCKETS
-) -> DataFrame:
-    """The second pass of ``equal_width_histogram``, given ``least`` and ``most`` of each group."""
+def count_in_buckets(values: DataFrame, by: Sequence[str], buckets: int, *more: Column) -> DataFrame:
+    """The array ``counts`` per group, from finite values with their group's ``least`` and ``most``."""
     position = f"floor({buckets} * (value - least) / (most - least))"
     sums = ", ".join(f"sum(if(bucket = {number}, frequency, 0L))" for number in range(buckets))
-    counted = (
-        join_groups(values.where(is_finite("value")), ranges, by)
-        .selectExpr("*", f"if(least = most, 0L, least({position}, {buckets - 1})) AS bucket")
+    return (
+        values.selectExpr("*", f"if(least = most, 0L, least({position}, {buckets - 1})) AS bucket")
         .groupBy(*by, "least", "most")
-        .agg(F.expr(f"array({sums}) AS counts"))
+        .agg(F.expr(f"array({sums}) AS counts"), *more)
     )
 
+
+def bucket_rows(counted: DataFrame, by: Sequence[str], buckets: int) -> DataFrame:
+    """The result of ``count_in_buckets`` as one row per bucket."""
+
     def edge(number: str) -> str:
         return f"if({number} = {buckets}, most, least + {number} * (most - least) / {buckets})"
 

@@ -78,9 +78,8 @@ class HashSplit:
         # A filter is not pushed below a generator, so the hash is computed only once.
         hashed = df.withColumn(name, F.explode(F.array(_FINGERPRINTS[self.key_hash](quote(key)))))
         chance = fingerprint_chance(F.col(quote(name)))
-        sampled = hashed.where(chance < self.rate).withColumn(
-            column, self.place(lambda bound: chance < bound)
-        )
+        split = self.place(lambda bound: chance < bound)
+        sampled = hashed.where(chance < self.rate).withColumn(column, split)
         return sampled if fingerprint else sampled.drop(name)
 
 
