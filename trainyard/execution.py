@@ -62,7 +62,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
     splits the partitions of hot keys.
     """
     df = materialize(df)
-    rows, size = df.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    head = df.coalesce(1).limit(max_rows + 1)
+    rows, size = head.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
     return F.broadcast(df) if rows <= max_rows and (size or 0) <= BROADCAST_BYTES else df
 
 
