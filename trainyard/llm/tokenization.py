@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +22,26 @@ from trainyard.sources.formats import spans
 ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES = 32 << 20
-_WORDS_PER_CALL = 20_000
 
 # The split pattern of word-level vocabularies that drop white space. No match holds a space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Latin, Greek and Cyrillic letters. Every Unicode version agrees on them, and no two of them combine.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x390, 0x3CF), *range(0x400, 0x460)])))
+_AFTER_WORDS = ".,;:!?\n"
+
+
+def _byte_set(*members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), [byte for some in members for byte in some])
+
+
+_IS_LETTER = _byte_set(string.ascii_letters.encode())
+# Second bytes of U+00C0 to U+00FF, but for those of the signs for times and divided by.
+_ENDS_ACCENTED_LETTER = _byte_set(set(range(0x80, 0xC0)) - {0x97, 0xB7})
+_IS_VISIBLE = _byte_set(range(0x21, 0x7F))
+_FOLLOWS_WORD = _byte_set(_AFTER_WORDS.encode())
 # First bytes of UTF-8 characters that are certainly not white space.
-_STARTS_WORD = np.zeros(256, bool)
-_STARTS_WORD[0x21:0x7F] = _STARTS_WORD[0xC3:0xE1] = _STARTS_WORD[0xE4:] = True
+_STARTS_WORD = _byte_set(range(0x21, 0x7F), range(0xC3, 0xE1), range(0xE4, 0x100))
 
 
 @dataclass(frozen=True)
@@ -50,8 +65,8 @@ class SharedTokenizer:
 class Encoder:
     """Gives the ids of the tokenizer itself, but asks it only once for each distinct word.
 
-    Texts are cut only where the tokenizer is known to cut them too. A tokenizer of any other
-    make-up gets whole texts.
+    Texts are cut only where the tokenizer is known to cut them too, and a word of plain letters
+    goes straight to the tokenizer's model. A tokenizer of any other make-up gets whole texts.
     """
 
     def __init__(self, shared: SharedTokenizer):
@@ -61,19 +76,17 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = shared.special_strings_as_text
+        self._model = self._tokenizer.model
         self._by_word = shared.by_word
+        self._spelling = _model_spelling(self._tokenizer) if shared.by_word else {}
+        letters = "".join(map(chr, self._spelling)).replace(" ", "")
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text. Null is the empty text."""
         data, text_edges = spans.layout(texts.fill_null("").cast(pa.large_binary()))
-        is_edge = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data):
-            is_edge[:-2] = (data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]]
-            # What follows the last byte of a text belongs to the next one.
-            is_edge[text_edges - 1] = False
-        is_edge[text_edges] = True
-        word_edges = np.flatnonzero(is_edge)
+        word_edges = _word_edges(data, text_edges) if self._by_word else np.unique(text_edges)
         words = spans.cut(data, word_edges).dictionary_encode()
         encoded = self._ids_of(words.dictionary).take(words.indices)
         ids = encoded.flatten().to_numpy()
@@ -88,15 +101,20 @@ class Encoder:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words, new_ids = words.take(unknown), []
-        for start in range(0, len(new_words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in new_words[start:][:_WORDS_PER_CALL].to_pylist()]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            new_ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        new_words, ids, offsets = words.take(unknown), [], [0]
+        for word in new_words.to_numpy(zero_copy_only=False):
+            ids += self._ask(word.decode(errors="replace"))
+            offsets.append(len(ids))
+        new_ids = pa.LargeListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(places)
 
+    def _ask(self, word: str) -> list[int]:
+        if self._plain_word.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
@@ -108,8 +126,34 @@ def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return spans.cut(data, offsets.astype(np.int64) * ID_TYPE.itemsize).cast(pa.binary())
 
 
+def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+    """Cut before the space that leads a word, between a word and its punctuation, and after a lone
+    line feed. Runs of white space stay whole, as their ids depend on what follows them.
+    """
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[text_edges] = True
+    inner = np.flatnonzero((data < ord("A")) & ~is_edge[:-1] & ~is_edge[1:])
+    before, here, after = data[inner - 1], data[inner], data[inner + 1]
+    is_edge[inner[(here == ord(" ")) & _STARTS_WORD[after]]] = True
+    ends_letter = _IS_LETTER[before] | ((data[inner - 2] == 0xC3) & _ENDS_ACCENTED_LETTER[before])
+    is_edge[inner[ends_letter & _FOLLOWS_WORD[here]]] = True
+    is_edge[inner[_IS_VISIBLE[before] & (here == ord("\n")) & _STARTS_WORD[after]] + 1] = True
+    return np.flatnonzero(is_edge)
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer hands to its model for each letter, and for the space before a word."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    letters = {ord(letter): own[0] for letter in _LETTERS if len(own := pieces(letter)) == 1}
+    return letters | {ord(" "): pieces(" a")[0].removesuffix("a")}
+
+
 def _encodes_words_alone(definition: dict) -> bool:
-    """Whether cutting a text before the space that leads a word leaves its ids as they are."""
+    """Whether cutting a text at ``_word_edges`` leaves its ids as they are."""
     normalizers = _steps(definition["normalizer"], "normalizers")
     one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     word_split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
@@ -121,11 +165,18 @@ def _encodes_words_alone(definition: dict) -> bool:
             harmless.append(one_space)
         case _:
             return False
-    reaches_out = any(
-        " " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"]
+    return (
+        all(step in harmless for step in normalizers)
+        and all(map(_stays_whole, definition["added_tokens"]))
+        and not definition["model"].get("dropout")
     )
-    random = definition["model"].get("dropout")
-    return all(step in harmless for step in normalizers) and not reaches_out and not random
+
+
+def _stays_whole(added_token: dict) -> bool:
+    """Whether an added token is never cut, never part of a plain word, and blind to its neighbours."""
+    content = added_token["content"]
+    looks_around = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
+    return not (looks_around or content.isalpha() or set(content) & set(" " + _AFTER_WORDS))
 
 
 def _steps(part: dict | None, key: str) -> list[dict]:
