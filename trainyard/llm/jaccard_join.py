@@ -62,10 +62,13 @@ def near_duplicate_groups(
     members = corpus.names.join(corpus.index.components(), "node", "left").selectExpr(
         "digest", "doc_id", "coalesce(root, node) AS root"
     )
-    firsts = members.groupBy("root").agg(F.min("doc_id").alias("first_linked"))
+    firsts = _settle(members.groupBy("root").agg(F.min("doc_id").alias("first_linked")))
     linked = members.join(firsts, "root").select("digest", "first_linked")
-    return corpus.rows.join(corpus.classes.join(linked, "digest", "left"), "digest", "left").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(first_linked, first_copy, doc_id) AS component_id"
+    groups = corpus.classes.join(linked, "digest", "left").selectExpr(
+        "digest", "coalesce(first_linked, first_copy) AS first"
+    )
+    return corpus.rows.join(_settle(groups), "digest", "left").selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(first, doc_id) AS component_id"
     )
 
 
@@ -161,7 +164,7 @@ class _FragmentIndex:
         token = f"shiftleft(level, {_HASH_BITS}) | shiftrightunsigned(shingle, {64 - _HASH_BITS})"
         # Shingles of one set alone come first in the order. They count in its size but are not stored.
         ordered = _settle(
-            postings.join(levels, "shingle")
+            postings.join(_settle(levels), "shingle")
             .groupBy("node", "size")
             .agg(F.expr(f"sort_array(collect_list({token})) AS tokens"))
             .where(f"size(tokens) >= {_least_overlap(threshold)}")
@@ -254,7 +257,9 @@ class _FragmentIndex:
             probes.join(listed, ["token", "block"])
             .where(F.expr("a.root != b.root") & in_reach & condition)
             .selectExpr(
-                "least(a.node, b.node) AS one", "greatest(a.node, b.node) AS other", "a.size + b.size AS sizes"
+                "least(a.node, b.node) AS one",
+                "greatest(a.node, b.node) AS other",
+                "a.size + b.size AS sizes",
             )
             .distinct()
         )
@@ -291,4 +296,7 @@ def _pivots(ordered: DataFrame, fragments: int) -> list[int]:
 
 
 def _settle(df: DataFrame) -> DataFrame:
+    """Store a step. This also lets adaptive execution split hot keys in a join with it, which it
+    does not do for a side that comes straight from an aggregation.
+    """
     return materialize(df, free_shuffles=True)
