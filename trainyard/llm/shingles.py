@@ -22,7 +22,7 @@ from trainyard.sources.formats.spans import offsets_of
 
 _SHINGLES_PER_BUCKET = 1_000_000
 _MESSAGE = (
-    "bucket long, owners array<long>, n_shared array<int>, n_lone array<int>,"
+    "bucket int, owners array<long>, n_shared array<int>, n_lone array<int>,"
     " lone_keys array<int>, shared_keys array<int>"
 )
 
@@ -79,7 +79,8 @@ def count_shared(texts: DataFrame, shingler: Shingler, all_shingles: int) -> Dat
     Equal sets have one owner and share nothing with each other. Within a bucket a shingle is known
     by 32 bits, so a few lone ones look shared; the count is never too low.
     """
-    buckets = max(math.ceil(all_shingles / _SHINGLES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * math.ceil((all_shingles or 1) / (tasks * _SHINGLES_PER_BUCKET))
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -89,6 +90,7 @@ def count_shared(texts: DataFrame, shingler: Shingler, all_shingles: int) -> Dat
 
     return (
         texts.mapInArrow(report, _MESSAGE)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(
             lambda messages: _count_bucket(messages, buckets),
@@ -127,7 +129,7 @@ def _messages(sets: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
 
     return pa.record_batch(
         {
-            "bucket": bucket[bucket_starts],
+            "bucket": bucket[bucket_starts].astype(np.int32),
             "owners": lists(np.fromiter(sets, np.int64)[holder], bucket_edges),
             "n_shared": lists((np.diff(cell_edges) - n_lone).astype(np.int32), bucket_edges),
             "n_lone": lists(n_lone.astype(np.int32), bucket_edges),
