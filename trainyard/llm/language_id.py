@@ -146,11 +146,11 @@ def fit_language_identifier(
         .where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("turn", F.xxhash64(F.lit(seed), "text"))
     )
-    turns = rows.select("language", "turn").distinct()
-    chosen = materialize(top_k(turns, ["language"], [F.col("turn")], texts_per_language))
-    languages = collect_small(chosen.select("language").distinct(), "languages", MAX_LANGUAGES)
-    members = _group_into_families([row.language for row in languages], families)
-    levels = {"": {family: names for family, names in members.items()}}
+    turns = materialize(rows.select("language", "turn").distinct())
+    counts = dict(collect_small(turns.groupBy("language").count(), "languages", MAX_LANGUAGES))
+    chosen = _first_turns(turns, counts, texts_per_language)
+    members = _group_into_families(list(counts), families)
+    levels = {"": members}
     levels |= {family: {name: [name] for name in names} for family, names in members.items()}
 
     sample = rows.join(F.broadcast(chosen), ["language", "turn"]).dropDuplicates(["language", "turn"])
@@ -206,6 +206,24 @@ def _tournament(classes: Sequence[str], weights: Sequence) -> Tournament:
     return Tournament(tuple(classes), np.asarray(weights, np.float32).reshape(-1, _FEATURES + 1))
 
 
+def _first_turns(turns: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
+    """The ``size`` smallest turns of each language, with their ``rank``.
+
+    Turns are spread evenly, so these lie in a known share of their range, give or take ten standard
+    deviations. Only that share is ranked, which keeps a dominant language from filling one task.
+    """
+    enough = size + 10 * math.sqrt(size) + 50
+    shares = pa.table(
+        {
+            "language": pa.array(counts.keys(), pa.string()),
+            "share": pa.array((enough / count for count in counts.values()), pa.float64()),
+        }
+    )
+    early = turns.join(F.broadcast(turns.sparkSession.createDataFrame(shares)), "language")
+    early = early.where(F.col("turn") / 2.0**64 + 0.5 <= F.col("share")).drop("share")
+    return top_k(early, ["language"], [F.col("turn")], size)
+
+
 def _group_into_families(languages: list[str], families: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
     family_of = {name: f"family {family}" for family, names in families.items() for name in names}
     members: dict[str, list[str]] = {}
@@ -254,7 +272,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _train_machine(examples: pa.Table) -> pa.Table:
     examples = examples.sort_by([("rank", "ascending"), ("language", "ascending")])
-    features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float16).reshape(-1, _FEATURES + 1)
+    features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float16)
+    features = features.reshape(-1, _FEATURES + 1)
     first, rank = (np.repeat(examples[name].to_numpy(), 2) for name in ("first", "rank"))
     held_back = rank % _CALIBRATION_EVERY == 0
     weights = fit_svm(features[~held_back].astype(np.float32), first[~held_back])
