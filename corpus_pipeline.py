@@ -13,13 +13,13 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import spread
 from trainyard.llm import corpus
 from trainyard.llm.jaccard_join import drop_near_duplicates
-from trainyard.llm.language_id import UNDETERMINED, fit_language_identifier
+from trainyard.llm.language_id import UNDETERMINED, fit_language_identifier, has_letter
 from trainyard.llm.mixing import plan_mixture, word_count
 from trainyard.llm.packing import pack_documents
 from trainyard.llm.pii.detector import default_detector
@@ -34,10 +34,12 @@ LEAST_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the corpus's labelled languages.
 
-    Texts without a letter go. So does everything if no document has a label.
+    Texts without a letter go. If no document has a label, nothing speaks against the others.
     """
     model = fit_language_identifier(docs)
-    judged = model.transform(spread(docs).select(F.struct("*").alias("document"), "text"))
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    judged = model.transform(_wrapped(docs, "text"))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return judged.where(is_known).select("document.*")
 
@@ -48,15 +50,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and bring ``n_chars`` up to date. No document goes."""
-    return default_detector(spark).redact(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders, and count the ``n_chars`` of changed texts anew."""
+    rows = default_detector(spark).redact(_wrapped(docs, "text"))
+    n_chars = F.expr("if(text != document.text, length(text), document.n_chars)")
+    document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return rows.select(document.alias("document")).select("document.*")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words."""
-    sized = spread(docs).select(
-        F.struct("*").alias("document"), "doc_id", "source", word_count("text").alias("words")
-    )
+    sized = _wrapped(docs, "doc_id", "source", word_count("text").alias("words"))
     mixture = plan_mixture(sized, corpus.source_weights(docs), "words", max_epochs=corpus.MAX_EPOCHS)
     return mixture.apply(sized).select("document.*")
 
@@ -67,6 +70,11 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return pack_documents(spread(docs), tokenizer, corpus.PACKING_END_ID, corpus.WINDOW)
 
 
+def _wrapped(docs: DataFrame, *inputs: str | Column) -> DataFrame:
+    """An operator's inputs beside the whole ``document``, where no column of it can be replaced."""
+    return spread(docs).select(F.struct("*").alias("document"), *inputs)
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("jaccard_join", keep_one_of_each_group),

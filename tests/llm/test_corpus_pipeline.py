@@ -60,6 +60,25 @@ def test_a_stage_keeps_the_columns_of_odd_rows(spark, name, kept):
     assert {row[5:] for row in result.collect()} == {("clash",) * 6}
 
 
+def test_without_labels_only_texts_without_letters_go(spark):
+    documents = table(spark, COLUMNS, [(1, "words"), (2, "123"), (3, None)])
+    assert STAGES["language_id"](spark, documents, "").select("doc_id").collect() == [(1,)]
+
+
+def test_redaction_changes_only_the_rows_with_personal_data(spark):
+    # The address is made up for the test.
+    documents = table(spark, COLUMNS, [(1, "clean", "en", "a", None), (2, "jo@example.com", "en", "a", 14)])
+    found = sorted(STAGES["pii"](spark, documents, "").collect())
+    assert found == [(1, "clean", "en", "a", None), (2, "[EMAIL]", "en", "a", 7)]
+
+
+@pytest.mark.parametrize("name", ["language_id", "packing"])
+def test_bytes_that_are_no_text_stop_no_stage(spark, name):
+    # The broken text is made up for the test.
+    documents = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text, 'en' AS lang")
+    assert STAGES[name](spark, documents, "").toArrow().num_rows == 1
+
+
 def test_an_empty_corpus_gives_no_sequences_and_a_rerun_repeats_no_stage(
     spark, tmp_path, folder, monkeypatch
 ):

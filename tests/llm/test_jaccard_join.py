@@ -53,7 +53,9 @@ def test_groups_equal_brute_force(spark, planted, monkeypatch, open_per_posting)
     roots = smallest_linked(texts, links_by_brute_force(texts))
     assert 10 < len(set(roots.values())) < 150
     found = near_duplicate_groups(table(spark, COLUMNS, texts.items()).repartition(3)).collect()
-    assert sorted(found) == [(key, len(shingles(texts[key])), roots[key]) for key in sorted(texts)]
+    sets = {key: frozenset(shingles(texts[key])) for key in sorted(texts)}
+    first_copy = {own: key for key, own in reversed(sets.items())}
+    assert sorted(found) == [(key, len(own), roots[key], first_copy[own]) for key, own in sets.items()]
 
 
 @pytest.mark.parametrize("percent, width, fragments", [(75, 5, 8), (60, 3, 1)])
@@ -76,9 +78,8 @@ def test_odd_rows(spark):
     ]
     expected += [(10, 3, 10), (11, 4, 10), (12, 4, 12), (13, 199_996, 13), (14, 199_986, 13)]
     expected += [(15, 1, 15), (15, 1, 15), (None, 1, 15)]
-    found = near_duplicate_groups(
-        table(spark, COLUMNS, rows, "size", "node", "digest", "component_id")
-    ).collect()
+    documents = table(spark, COLUMNS, rows, "size", "node", "digest", "component_id")
+    found = near_duplicate_groups(documents).drop("copy_of").collect()
     assert sorted(found, key=lambda row: row.doc_id or 99) == expected
 
 

@@ -1,5 +1,6 @@
 """Operators that prepare text, web pages, chats and embeddings for language-model training.
 
 All of them take the names of their input columns as arguments and read no other column. Where an
-operator adds columns to its input, a column of the same name is replaced.
+operator adds columns to its input, a column of the same name is replaced. Bytes in a text that are
+no UTF-8 are read as U+FFFD.
 """

@@ -14,6 +14,7 @@ from trainyard.functions.syntax import quote
 from trainyard.llm.batches import map_rows
 from trainyard.llm.chat_parts import Text, read_part
 from trainyard.llm.chat_template import ChatTemplate, Flattener
+from trainyard.llm.columns import as_key, as_text
 
 _FORMATTED = (
     "conv_id long, segment long, sequel int, n_turns long, formatted string,"
@@ -53,14 +54,14 @@ def format_conversations(
     """
     if segment_turns < 1:
         raise ValueError("segment_turns must be positive")
-    rows = turns.selectExpr(
-        f"bigint({quote(key)}) AS conv_id",
-        f"bigint({quote(turn)}) DIV {int(segment_turns)} AS segment",
-        f"bigint({quote(turn)}) AS turn",
-        f"coalesce(string({quote(role)}), '') AS role",
-        f"coalesce(string({quote(text) if text else 'NULL'}), '') AS text",
-        *([f"{quote(parts)} AS parts"] if parts else []),
-    )
+    rows = turns.select(
+        as_key(key).alias("conv_id"),
+        F.expr(f"bigint({quote(turn)}) DIV {int(segment_turns)} AS segment"),
+        as_key(turn).alias("turn"),
+        as_text(role).alias("role"),
+        (as_text(text) if text else F.lit("")).alias("text"),
+        *([F.col(quote(parts)).alias("parts")] if parts else []),
+    ).fillna("", ["role", "text"])
 
     def render(ordered: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, segment), own in groupby(ordered, itemgetter("conv_id", "segment")):

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import broadcast_if_small, materialize
 from trainyard.functions.syntax import quote
+from trainyard.llm.columns import is_finite
 from trainyard.llm.components import connected_components, smallest_reachable
 from trainyard.llm.tiling import block_of, every_block
-from trainyard.llm.vectors import is_finite
 
 _LARGEST_CODE = 127
 # Far more than single precision loses when the exact code products are scaled and compared.

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from trainyard.execution import materialize
 from trainyard.functions.syntax import double_literal, quote
 from trainyard.llm.batches import run_starts
+from trainyard.llm.columns import is_finite
 from trainyard.llm.tiling import block_of, every_block
-from trainyard.llm.vectors import is_finite
 from trainyard.operators.ranking import top_k
 from trainyard.sources.formats.spans import offsets_of
 
@@ -36,7 +36,7 @@ _DENSE_SHARE = 0.1
 def quantize(vector: str, scale: float) -> Column:
     """``floor(scale * x)`` for each component in double precision; null unless all are finite."""
     weights = f"transform({quote(vector)}, x -> floor({double_literal(scale)} * double(x)))"
-    return F.when(is_finite(quote(vector)), F.expr(weights))
+    return F.when(is_finite(vector), F.expr(weights))
 
 
 def top_inner_products(

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from trainyard.execution import broadcast_if_small, materialize
 from trainyard.functions.syntax import quote
+from trainyard.llm.columns import keyed_texts
 from trainyard.llm.components import connected_components
 from trainyard.llm.shingles import Shingler, count_shared, shingle_sets
 from trainyard.llm.tiling import block_of, every_block
@@ -48,11 +49,11 @@ def near_duplicate_groups(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``copy_of`` of every row.
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles is at
-    least ``threshold``, and ``component_id`` is the smallest key reachable by links. Shingles are
-    compared by fingerprints of 58 bits or more.
+    least ``threshold``. ``component_id`` is the smallest key reachable by links, and ``copy_of``
+    the smallest with the very same set. Shingles are compared by fingerprints of 58 bits or more.
 
     A text with fewer words is one shingle. A null text, or one without words, has an empty set and
     links with nothing. Long texts count whole. Each row is judged by its own text, even if its key
@@ -65,10 +66,13 @@ def near_duplicate_groups(
     firsts = _settle(members.groupBy("root").agg(F.min("doc_id").alias("first_linked")))
     linked = members.join(firsts, "root").select("digest", "first_linked")
     groups = corpus.classes.join(linked, "digest", "left").selectExpr(
-        "digest", "coalesce(first_linked, first_copy) AS first"
+        "digest", "first_copy", "coalesce(first_linked, first_copy) AS first"
     )
     return corpus.rows.join(_settle(groups), "digest", "left").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(first, doc_id) AS component_id"
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(first, doc_id) AS component_id",
+        "coalesce(first_copy, doc_id) AS copy_of",
     )
 
 
@@ -82,7 +86,7 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between two different sets: ``left_id`` below ``right_id``, and ``jaccard``.
 
-    A set goes by the smallest key that has it. Otherwise as ``near_duplicate_groups``, which
+    A set goes by its ``copy_of`` in ``near_duplicate_groups``. That treats odd rows alike, and
     should be preferred where a large crowd of near copies would make the pairs too many.
     """
     corpus = _Corpus.of(documents, threshold, width, fragments, key, text)
@@ -127,7 +131,7 @@ class _Corpus:
         if not 0 < share <= 1 or fragments < 1:
             raise ValueError("threshold must lie in (0, 1] and fragments must be positive")
         shingler = Shingler(width)
-        texts = documents.selectExpr(f"bigint({quote(key)}) AS doc_id", f"string({quote(text)}) AS text")
+        texts = keyed_texts(documents, key, text)
         rows = _settle(shingle_sets(texts, shingler, with_shingles=False))
         shared = count_shared(texts, shingler, rows.agg(F.sum("size")).first()[0] or 0)
         classes = _settle(

@@ -14,13 +14,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import collect_small, materialize
-from trainyard.functions.syntax import quote
 from trainyard.llm.batches import each_text
 from trainyard.llm.calibration import fit_sigmoid, sigmoid
+from trainyard.llm.columns import as_text
 from trainyard.operators.ranking import top_k
 from trainyard.sources import files
 
@@ -80,6 +80,10 @@ class LanguageIdentifier:
     between_families: Tournament
     within_family: Mapping[str, Tournament]
 
+    @property
+    def languages(self) -> list[str]:
+        return sorted(name for family in self.within_family.values() for name in family.classes)
+
     def identify(self, text: str) -> tuple[str, float]:
         if not self.within_family or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
@@ -102,7 +106,7 @@ class LanguageIdentifier:
             return pa.array(answers, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
         # The mark keeps a later filter from running the function a second time.
-        answer = identify.asNondeterministic()(F.col(quote(text)).cast("string"))
+        answer = identify.asNondeterministic()(as_text(text))
         return documents.withColumn("lang_pred", answer).withColumns(
             {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}
         )
@@ -142,8 +146,8 @@ def fit_language_identifier(
     if texts_per_language < 1:
         raise ValueError("texts_per_language must be positive")
     rows = (
-        labelled.selectExpr(f"string({quote(label)}) AS language", f"string({quote(text)}) AS text")
-        .where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.select(as_text(label).alias("language"), as_text(text).alias("text"))
+        .where(F.col("language").isNotNull() & has_letter("text"))
         .withColumn("turn", F.xxhash64(F.lit(seed), "text"))
     )
     turns = materialize(rows.select("language", "turn").distinct())
@@ -163,6 +167,10 @@ def fit_language_identifier(
     )
 
 
+def has_letter(text: str) -> Column:
+    return as_text(text).rlike(r"\p{L}")
+
+
 def ngram_features(text: str) -> np.ndarray:
     """Square roots of the shares of hashed character n-grams, and a constant for the bias."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)

@@ -54,7 +54,7 @@ class Mixture:
 
     def annotate(self, documents: DataFrame) -> DataFrame:
         """Add ``copies``, and the ``source_size`` and ``target`` of the document's source."""
-        draws = _with_plan(documents.withColumn("_draw", self._draw()), "_draw.source", self.sources)
+        draws = _with_plan(documents.withColumn("_draw", self.draw()), "_draw.source", self.sources)
         once_more = _once_more("_draw.turn", "_draw.size")
         return draws.withColumns(
             {
@@ -66,12 +66,13 @@ class Mixture:
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """The mix: each row as often as it is taken, with its columns unchanged."""
-        rows = documents.select(F.struct("*").alias("row"), self._draw().alias("draw"))
+        rows = documents.select(F.struct("*").alias("row"), self.draw().alias("draw"))
         inner = replace(self, key="key", source="source", size="size")
         counted = inner.annotate(rows.select("row", "draw.key", "draw.source", "draw.size"))
         return counted.select("row", F.expr("explode(array_repeat(0, int(copies)))")).select("row.*")
 
-    def _draw(self) -> Column:
+    def draw(self) -> Column:
+        """What decides about a document: its key, source, size and seeded ``turn``."""
         return F.expr(
             f"struct({quote(self.key)} AS key, string({quote(self.source)}) AS source,"
             f" greatest(bigint({quote(self.size)}), 0L) AS size,"
@@ -106,7 +107,7 @@ def plan_mixture(
     An empty table gives an empty mix.
     """
     mixture = Mixture({name: SourcePlan() for name in weights}, seed, key, source, size)
-    draws = documents.select(mixture._draw().alias("draw"))
+    draws = documents.select(mixture.draw().alias("draw"))
     draws = materialize(draws.select("draw.source", "draw.size", "draw.turn"))
     weighted = _with_plan(draws, "source", mixture.sources).where("_plan IS NOT NULL")
     sizes = dict(weighted.groupBy("source").sum("size").collect())

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.execution import stage
-from trainyard.functions.syntax import quote
 from trainyard.llm.batches import small_batches
+from trainyard.llm.columns import keyed_texts
 from trainyard.llm.ordering import with_total_before
 from trainyard.llm.tokenization import ID_TYPE, Encoder, SharedTokenizer, id_bytes
 from trainyard.sources.formats.spans import offsets_of
@@ -82,7 +82,7 @@ def cut_documents(
                 }
             )
 
-    rows = documents.selectExpr(f"bigint({quote(key)}) AS doc_id", f"string({quote(text)}) AS text")
+    rows = keyed_texts(documents, key, text)
     return stage(rows.mapInArrow(cut, _PIECES).withColumn("piece_id", F.monotonically_increasing_id()))
 
 

@@ -19,9 +19,9 @@ from os.path import commonprefix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.functions.syntax import quote
 from trainyard.llm.alignment import common_positions
 from trainyard.llm.batches import map_rows
+from trainyard.llm.columns import as_key, as_text
 from trainyard.llm.page_lines import ARTICLE, FURNITURE, PROSE, Line, page_lines
 from trainyard.session import shuffle_partitions
 
@@ -52,11 +52,7 @@ def extract_main_text(
     row gives one row, even if it is repeated or has no key. An empty table gives no rows.
     """
     addressed = (
-        pages.selectExpr(
-            f"bigint({quote(key)}) AS page_id",
-            f"string({quote(url)}) AS url",
-            f"string({quote(html)}) AS html",
-        )
+        pages.select(as_key(key).alias("page_id"), as_text(url).alias("url"), as_text(html).alias("html"))
         .withColumn("host", F.lower(F.regexp_extract("url", _URL, 1)))
         .withColumn("path", F.regexp_extract("url", _URL, 2))
         .withColumn("place", F.expr("binary(concat_ws(' ', host, path, lpad(hex(page_id), 16, '0')))"))

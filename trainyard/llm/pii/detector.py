@@ -9,12 +9,13 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.functions.syntax import quote
 from trainyard.llm.batches import map_rows, text_slices
 from trainyard.llm.calibration import fit_sigmoid, sigmoid
+from trainyard.llm.columns import as_text
 from trainyard.llm.pii.boosting import BoostedTrees, fit_boosted_trees
 from trainyard.llm.pii.candidates import CANDIDATE_KINDS, describe, propose
 from trainyard.llm.pii.patterns import BASE_KINDS, Span, base_spans
@@ -55,7 +56,7 @@ class PiiDetector:
             return pa.array((found for _, found in self._search(texts)), pa.list_(_SPAN))
 
         # The mark keeps later filters and projections from repeating the search.
-        return documents.withColumn("spans", spans.asNondeterministic()(_as_text(text)))
+        return documents.withColumn("spans", spans.asNondeterministic()(as_text(text)))
 
     def redact(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Replace each span in ``text`` by its kind, such as ``[EMAIL]``. Other columns stay."""
@@ -65,7 +66,7 @@ class PiiDetector:
             results = (original and redact_text(original, found) for original, found in self._search(texts))
             return pa.array(results, pa.string(), size=len(texts))
 
-        return documents.withColumn(text, redacted.asNondeterministic()(_as_text(text)))
+        return documents.withColumn(text, redacted.asNondeterministic()(as_text(text)))
 
     def spans_of(self, texts: Sequence[str]) -> list[list[Span]]:
         accepted: list[list[Span]] = [[] for _ in texts]
@@ -124,7 +125,7 @@ def fit_detector(
                     "source": row["source"], "number": number, "right": span in truth, "features": features
                 }
 
-    rows = labelled.select(_as_text(text).alias("text"), F.col(quote(spans)).alias("spans"))
+    rows = labelled.select(as_text(text).alias("text"), F.col(quote(spans)).alias("spans"))
     candidates = map_rows(
         rows.withColumn("source", F.xxhash64("text")),
         label,
@@ -163,10 +164,6 @@ def redact_text(text: str, spans: Iterable[Span]) -> str:
     return "".join([*pieces, text[position:]])
 
 
-def _as_text(column: str) -> Column:
-    return F.col(quote(column)).cast("string")
-
-
 def _select(base: list[Span], accepted: list[Span], length: int) -> list[Span]:
     """Add the best candidates that overlap no better one and cover more than the base spans do."""
     if not accepted:

@@ -21,10 +21,10 @@ from trainyard.llm.tokenization import ID_TYPE
 from trainyard.session import scratch_folder
 
 
-def bit_packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bit_packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store; give each one's place and checksum as read back."""
     store = write_token_store(
-        corpus.table(spark, sf_dir, "documents"),
+        corpus.table(spark, folder, "documents"),
         corpus.tokenizer(spark, corpus.STORE_TOKENIZER),
         scratch_folder(spark, "tokens"),
         corpus.STORE_END_ID,
@@ -34,9 +34,9 @@ def bit_packed_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
-    documents = spread(corpus.table(spark, sf_dir, "documents"))
+    documents = spread(corpus.table(spark, folder, "documents"))
     sizes = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
     mixture = plan_mixture(sizes, corpus.source_weights(sizes), "size", max_epochs=corpus.MAX_EPOCHS)
     return mixture.annotate(sizes).selectExpr(
@@ -44,32 +44,33 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and the page that it was differenced against."""
-    return extract_main_text(spread(corpus.table(spark, sf_dir, "pages"))).selectExpr(
+    return extract_main_text(spread(corpus.table(spark, folder, "pages"))).selectExpr(
         "page_id", "url", "text", "bigint(length(text)) AS n_chars", "partner_id", "n_shared_lines"
     )
 
 
-def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding, in steps of 1/64."""
-    vectors = corpus.table(spark, sf_dir, "embeddings").withColumn("weights", quantize("embedding", 64))
+    vectors = corpus.table(spark, folder, "embeddings").withColumn("weights", quantize("embedding", 64))
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
-def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least 0.75 on five-word shingles."""
-    return near_duplicate_groups(spread(corpus.table(spark, sf_dir, "documents")), threshold=0.75, width=5)
+    documents = spread(corpus.table(spark, folder, "documents"))
+    return near_duplicate_groups(documents, threshold=0.75, width=5).drop("copy_of")
 
 
-def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with one label and a cosine of at least 0.98."""
-    return near_duplicate_embeddings(corpus.table(spark, sf_dir, "embeddings"), 0.98, within="label")
+    return near_duplicate_embeddings(corpus.table(spark, folder, "embeddings"), 0.98, within="label")
 
 
-def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and a digest of the fixed patterns' matches, and all spans found."""
-    found = default_detector(spark).find(spread(corpus.table(spark, sf_dir, "documents")))
+    found = default_detector(spark).find(spread(corpus.table(spark, folder, "documents")))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -86,10 +87,10 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place and checksum of every piece when all documents are packed into sequences."""
     pieces = cut_documents(
-        spread(corpus.table(spark, sf_dir, "documents")),
+        spread(corpus.table(spark, folder, "documents")),
         corpus.tokenizer(spark, corpus.PACKING_TOKENIZER),
         corpus.PACKING_END_ID,
         corpus.WINDOW,
@@ -98,9 +99,9 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
-def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, from a model that never saw a quarter of them."""
-    documents = corpus.table(spark, sf_dir, "documents")
+    documents = corpus.table(spark, folder, "documents")
     documents = documents.withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 = 2"))
     model = fit_language_identifier(documents.where("NOT held_out"))
     return model.transform(spread(documents)).select("doc_id", "held_out", "lang_pred", "score")

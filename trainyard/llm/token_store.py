@@ -18,9 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.functions.syntax import quote
 from trainyard.llm.batches import run_starts, small_batches
 from trainyard.llm.bit_packing import ShardReader, ShardWriter, bits_for
+from trainyard.llm.columns import keyed_texts
 from trainyard.llm.ordering import with_total_before
 from trainyard.llm.tokenization import Encoder, SharedTokenizer, id_bytes
 from trainyard.session import shuffle_partitions
@@ -88,7 +88,7 @@ def write_token_store(
     if end_id < 0 or min(block_ids, shard_ids) < 1:
         raise ValueError("end_id must not be negative, and block_ids and shard_ids must be positive")
     spark = documents.sparkSession
-    rows = documents.selectExpr(f"bigint({quote(key)}) AS doc_id", f"string({quote(text)}) AS text")
+    rows = keyed_texts(documents, key, text)
     layout = _Layout(tokenizer, end_id, block_ids, shard_ids)
 
     def write(draft: str) -> None:
