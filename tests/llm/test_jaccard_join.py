@@ -65,6 +65,26 @@ def test_pairs_and_their_similarity_equal_brute_force(spark, planted, percent, w
     assert sorted(found) == [(*pair, similarity) for pair, similarity in sorted(expected.items())]
 
 
+@pytest.mark.parametrize("edits", [1, 4])
+def test_a_crowd_on_either_side_of_the_threshold_needs_few_counts(spark, monkeypatch, edits):
+    random, rows, counted = Random(0), [], []
+    for key in range(400):
+        own = words(0, 180).split()
+        for place in random.sample(range(4, 176, 5), edits):
+            own[place] = f"edit{key}"
+        rows.append((key, " ".join(own)))
+    verify = jaccard_join._FragmentIndex._verify
+
+    def count_and_verify(index, pairs):
+        counted.append(pairs.count())
+        return verify(index, pairs)
+
+    monkeypatch.setattr(jaccard_join._FragmentIndex, "_verify", count_and_verify)
+    found = near_duplicate_groups(table(spark, COLUMNS, rows)).select("doc_id", "component_id").collect()
+    assert dict(found) == smallest_linked(range(400), links_by_brute_force(dict(rows)))
+    assert sum(counted) < 10 * len(rows)
+
+
 def test_odd_rows(spark):
     rows = [
         *[(1, None), (2, None), (3, ""), (4, " \t\n")],

@@ -5,13 +5,15 @@ fragments of equal weight. A set is stored as one segment per fragment. The over
 counted in each fragment separately and summed per pair, as in Rong et al., "Fast and Scalable
 Distributed Set Similarity Joins for Big Data Analytics" (2017).
 
-Three steps keep the pairs few, and none of them loses a link:
+Four steps keep the pairs few, and none of them loses a link:
 
 - Equal sets are one set, and a set that shares too few shingles with the whole corpus drops out.
 - Two sets are a candidate only if they meet in the first shingles of both, early enough for the
   rest to reach the threshold.
 - Where only groups are wanted, each list of sets is first compared with one hub. A crowd of near
   copies becomes one group in linear work, and pairs inside a group need no count.
+- The bitmaps of Sandes et al. (2020) dismiss most pairs of a crowd that is just below the threshold
+  inside the join, before they become rows.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from trainyard.llm.tiling import block_of, every_block
 # A token is a shingle's place in the global order: the logarithm of its frequency, then its hash.
 _HASH_BITS, _LEVELS = 58, 31
 _SETS_PER_BLOCK = 2048
+_BITMAP_WORDS = 16
 # Hubs are worth another pass while more comparisons than this are open for each listed set.
 _OPEN_PER_POSTING = 64
 
@@ -248,9 +251,19 @@ class _FragmentIndex:
 
     def _remaining_pairs(self, listed: DataFrame) -> DataFrame:
         """Each candidate of two groups has a set outside the largest group of its first list."""
+        listed = _settle(listed.join(self._bitmaps(), "node"))
         one_way = F.expr("b.root = b.largest OR a.node < b.node")
         met_before = F.expr("coalesce(a.previous = b.previous, false)")
-        return self._pairs(listed.where("root != largest"), listed, one_way & ~met_before)
+        unequal = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+        may_match = self._is_enough(f"(a.stored + b.stored - ({unequal}))", "2 * (a.size + b.size)")
+        return self._pairs(listed.where("root != largest"), listed, one_way & ~met_before & may_match)
+
+    def _bitmaps(self) -> DataFrame:
+        """Each token flips one bit, so two sets differ in at least as many tokens as bits."""
+        word, bit = f"shiftright(token, 6) % {_BITMAP_WORDS}", "shiftleft(1L, int(token & 63))"
+        words = ", ".join(f"bit_xor(if({word} = {number}, {bit}, 0L))" for number in range(_BITMAP_WORDS))
+        tokens = self.segments.select("node", F.explode("segment").alias("token"))
+        return tokens.groupBy("node").agg(F.expr(f"array({words}) AS bitmap"))
 
     def _pairs(self, probes: DataFrame, listed: DataFrame, condition: Column) -> DataFrame:
         blocks = F.ceil(F.col("members") / _SETS_PER_BLOCK)
