@@ -43,7 +43,7 @@ def test_the_machine_reaches_the_optimum_of_its_loss():
     features = random.normal(0, 0.1, (200, 5)).astype(np.float32)
     signs = np.where(np.arange(200) % 2, 1.0, -1.0)
     features[:, 0] += 0.2 * signs
-    weights = fit_svm(features, signs > 0)
+    weights = fit_svm([(np.arange(5), row) for row in features], signs > 0, 5)
 
     def loss(own):
         return own @ own / 2 + 4 * (np.maximum(1 - signs * (features @ own), 0) ** 2).sum()

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.execution import collect_small, materialize
-from trainyard.llm.batches import each_text
+from trainyard.llm.batches import each_text, map_rows
 from trainyard.llm.calibration import fit_sigmoid, sigmoid
 from trainyard.llm.columns import as_text
 from trainyard.operators.ranking import top_k
@@ -52,6 +52,9 @@ _SVM_COST, _SVM_PASSES, _SVM_TOLERANCE = 4.0, 30, 0.05
 # For each ASCII character and, in the last place, all others: whether it only separates words.
 _SEPARATES = np.array([not chr(code).isalpha() for code in range(128)] + [False])
 
+# The places and values of the features that are not zero.
+SparseRow = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Tournament:
@@ -185,7 +188,7 @@ def ngram_features(text: str) -> np.ndarray:
     return np.sqrt(counts / counts[-1])
 
 
-def fit_svm(features: np.ndarray, positive: np.ndarray) -> np.ndarray:
+def fit_svm(rows: Sequence[SparseRow], positive: np.ndarray, width: int) -> np.ndarray:
     """Weights that minimise the squared hinge loss, with both classes counting equally.
 
     This is the dual coordinate descent of Hsieh et al. (2008).
@@ -193,17 +196,18 @@ def fit_svm(features: np.ndarray, positive: np.ndarray) -> np.ndarray:
     signs = np.where(positive, 1.0, -1.0)
     class_sizes = np.where(positive, positive.sum(), (~positive).sum())
     softness = class_sizes / (_SVM_COST * len(signs))
-    curvature = np.einsum("ij,ij->i", features, features) + softness
-    weights, multipliers = np.zeros(features.shape[1], np.float32), np.zeros(len(signs))
+    curvature = np.array([values @ values for _, values in rows]) + softness
+    weights, multipliers = np.zeros(width, np.float32), np.zeros(len(signs))
     random = np.random.default_rng(0)
     for _ in range(_SVM_PASSES):
         violation = 0.0
         for row in random.permutation(len(signs)):
-            slope = signs[row] * (features[row] @ weights) - 1 + softness[row] * multipliers[row]
+            places, values = rows[row]
+            slope = signs[row] * (values @ weights[places]) - 1 + softness[row] * multipliers[row]
             step = max(-slope / curvature[row], -multipliers[row])
             if step:
                 multipliers[row] += step
-                weights += np.float32(step * signs[row]) * features[row]
+                weights[places] += np.float32(step * signs[row]) * values
                 violation = max(violation, abs(step) * curvature[row])
         if violation < _SVM_TOLERANCE:
             break
@@ -256,7 +260,7 @@ def _train_machines(
         for name in side
     ]
     trained = (
-        sample.mapInArrow(_examples, "language string, rank long, features binary")
+        map_rows(sample, _examples, "language string, rank long, places binary, values binary")
         .join(F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), "language")
         .where("rank <= quota")
         .groupBy("machine")
@@ -265,29 +269,29 @@ def _train_machines(
     return [np.frombuffer(weights, np.float32) for _, weights in sorted(trained.collect())]
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(sample: Iterator[dict]) -> Iterator[dict]:
     """The features of each text and of one excerpt, so that short texts are learned too."""
-    for batch in batches:
-        features = []
-        for text, turn in zip(each_text(batch["text"]), batch["turn"].to_pylist()):
-            random = np.random.default_rng(abs(turn))
-            length = int(np.exp(random.uniform(*np.log(_EXCERPT_CHARS))))
-            start = random.integers(max(len(text) - length, 0) + 1)
-            both = [ngram_features(text), ngram_features(text[start : start + length])]
-            features.append(np.array(both, np.float16).tobytes())
-        yield batch.select(["language", "rank"]).append_column("features", pa.array(features, pa.binary()))
+    for row in sample:
+        text, random = row.pop("text"), np.random.default_rng(abs(row["turn"]))
+        length = int(np.exp(random.uniform(*np.log(_EXCERPT_CHARS))))
+        start = random.integers(max(len(text) - length, 0) + 1)
+        for features in map(ngram_features, (text, text[start : start + length])):
+            places = np.flatnonzero(features).astype(np.uint16)
+            yield row | {"places": places.tobytes(), "values": features[places].tobytes()}
 
 
 def _train_machine(examples: pa.Table) -> pa.Table:
-    examples = examples.sort_by([("rank", "ascending"), ("language", "ascending")])
-    features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float16)
-    features = features.reshape(-1, _FEATURES + 1)
-    first, rank = (np.repeat(examples[name].to_numpy(), 2) for name in ("first", "rank"))
-    held_back = rank % _CALIBRATION_EVERY == 0
-    weights = fit_svm(features[~held_back].astype(np.float32), first[~held_back])
+    examples = examples.sort_by([(name, "ascending") for name in ("rank", "language", "values")])
+    rows = [
+        (np.frombuffer(places.as_buffer(), np.uint16), np.frombuffer(values.as_buffer(), np.float32))
+        for places, values in zip(examples["places"], examples["values"])
+    ]
+    first, held_back = examples["first"].to_numpy(), examples["rank"].to_numpy() % _CALIBRATION_EVERY == 0
+    weights = fit_svm(list(compress(rows, ~held_back)), first[~held_back], _FEATURES + 1)
     if len(set(first[held_back])) < 2:
         held_back[:] = True
-    slope, _ = fit_sigmoid(features[held_back].astype(np.float32) @ weights, first[held_back])
+    margins = np.array([values @ weights[places] for places, values in compress(rows, held_back)])
     # Only the slope is used: an intercept would favour whichever language has more labels.
+    slope, _ = fit_sigmoid(margins, first[held_back])
     calibrated = weights * np.float32(max(slope, 1e-3))
     return pa.table({"machine": examples["machine"][:1], "weights": [calibrated.tobytes()]})

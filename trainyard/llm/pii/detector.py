@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainyard.execution import materialize
 from trainyard.functions.syntax import quote
 from trainyard.llm.batches import map_rows, text_slices
 from trainyard.llm.calibration import fit_sigmoid, sigmoid
@@ -151,7 +152,8 @@ def fit_detector(
 
 def default_detector(spark: SparkSession, examples: int = 6000, seed: int = 0) -> PiiDetector:
     """A detector for corpora without annotations, trained on so many synthetic texts."""
-    return fit_detector(synthetic_examples(spark, examples, seed))
+    # Two Python steps in one task would double the workers that every executor keeps from then on.
+    return fit_detector(materialize(synthetic_examples(spark, examples, seed)))
 
 
 def redact_text(text: str, spans: Iterable[Span]) -> str:
