@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trainyard.execution import collect_small, materialize
 from trainyard.operators.joins import join_groups
+from trainyard.session import shuffle_partitions
 from trainyard.sources import files
 from trainyard.sources.publish import RECEIPT, deliver, is_delivered, is_published, publish
 from trainyard.sources.tables import declare_table, load_table
@@ -66,7 +67,8 @@ def keep_current(
             touched = parts.keys() & {f"{_PART}={value}" for (value,) in periods}
             earlier = _read_parts(changes.sparkSession, folder, {own: parts[own] for own in touched})
             changes = changes.unionByName(join_groups(earlier, changes.select(*keys), keys, "left_anti"))
-        changes.withColumn(_PART, part).hint("rebalance", _PART).write.parquet(draft, "append", _PART)
+        by_part = changes.withColumn(_PART, part).repartition(shuffle_partitions(spark), _PART)
+        by_part.write.parquet(draft, "append", _PART)
         return parts | {own: name for own in files.children(spark, draft) if own.startswith(_PART)}
 
     def update(changes: DataFrame, batch_id: int) -> None:
