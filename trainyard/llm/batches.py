@@ -20,7 +20,10 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
     """Runs of whole texts of about ``max_bytes``, which bounds the memory of the work on them."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes)
-    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
+    for start, stop in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        # A worker lives on after its task, and would keep what Arrow's allocator holds in reserve.
+        pa.default_memory_pool().release_unused()
 
 
 def small_batches(

@@ -77,6 +77,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = shared.special_strings_as_text
         self._model = self._tokenizer.model
+        if hasattr(self._model, "_resize_cache"):
+            # The model's own cache outlives it, which would cost a worker 5 MB for every task.
+            self._model._resize_cache(0)
         self._by_word = shared.by_word
         self._spelling = _model_spelling(self._tokenizer) if shared.by_word else {}
         letters = "".join(map(chr, self._spelling)).replace(" ", "")
