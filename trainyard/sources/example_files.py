@@ -11,6 +11,7 @@ from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +70,10 @@ def scan_files(spark: SparkSession, files: Files, scan: ExampleScan, features_ty
     and gzip cannot be split, so its task only unzips it and deals out blocks for all to decode.
     """
     files, columns = list_files(spark, files), f"{SCAN_COLUMNS}, features {features_type}"
-    listed, (_, total, largest) = files.rows, files.sizes
-    share = total // spark.sparkContext.defaultParallelism
-    limit = min(max(2 * share, OUTSIZED_BOUNDS[0]), OUTSIZED_BOUNDS[1])
+    listed, (limit, any_outsized) = files.rows, _outsized(files)
     ordinary = listed.where(f"size <= {limit}")
     rows = (spread(ordinary) if "file_bytes" in listed.columns else ordinary).mapInArrow(scan, columns)
-    if largest <= limit:
+    if not any_outsized:
         return rows
     blocks = listed.where(f"size > {limit}").mapInArrow(scan.cut_into_blocks, BLOCK_COLUMNS)
     dealt = blocks.repartition(shuffle_partitions(spark), "file_path", "first_record")
@@ -82,6 +81,32 @@ def scan_files(spark: SparkSession, files: Files, scan: ExampleScan, features_ty
     return rows.unionByName(_as_whole_files(decoded, scan.keep_damaged))
 
 
+def _outsized(files: FileList) -> tuple[int, bool]:
+    """The size above which a file is outsized, and whether any is.
+
+    Gzip does not compress further, so no file in a stored table is larger than the part that holds
+    it. Spark knows the sizes of the parts from its listing, and opens only the outsized ones.
+    """
+    cores = files.rows.sparkSession.sparkContext.defaultParallelism
+    stored = _stored_bytes(files.rows) if "file_bytes" in files.rows.columns else None
+    total = files.sizes[1] if stored is None else stored
+    limit = min(max(2 * total // cores, OUTSIZED_BOUNDS[0]), OUTSIZED_BOUNDS[1])
+    if stored is None:
+        return limit, files.sizes[2] > limit
+    outsized = files.rows.where(f"_metadata.file_size > {limit} AND size > {limit}")
+    return limit, stored > limit and not outsized.isEmpty()
+
+
+def _stored_bytes(table: DataFrame) -> int | None:
+    """The size on disk of the one table that a query reads; None if its rows come from anywhere else."""
+    try:
+        table.select("_metadata.file_size")
+    except AnalysisException:
+        return None
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return int(str(sources.head().stats().sizeInBytes())) if sources.size() == 1 else None
+
+
 def _as_whole_files(rows: DataFrame, keep_damaged: bool) -> DataFrame:
     """Merge the closing rows of a file's blocks, and drop the records that its first fault voids."""
     priority = f"CASE WHEN fault = '{tfrecord.BAD_GZIP}' THEN -1 WHEN fault IS NOT NULL THEN good_records END"
