@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import plain, wire
 from tests.support.compare import assert_rows, rows_of
+from trainyard.operators import sketches
 from trainyard.queries import examples, features, profiles, streams
 from trainyard.queries.warehouse import FLOAT_LISTS, INT_LISTS, LIST_FEATURES
 from trainyard.sources import example_files, example_reader
@@ -29,6 +30,14 @@ def test_read_example_files(spark, warehouse, either_route):
     assert_rows(examples.read_example_files(spark, warehouse), plain.fitting_records(warehouse), columns)
 
 
+def test_small_parts_of_a_table_of_files_are_not_opened_for_their_sizes(spark, folder, monkeypatch):
+    monkeypatch.setattr(example_files, "OUTSIZED_BOUNDS", (5000, 5000))
+    spark.range(0, 20, 1, 20).selectExpr("string(id) AS file_path", "'train' AS split").write.parquet(folder)
+    unreadable = "if(split = 'train', raise_error('opened'), binary(split)) AS file_bytes"
+    scanned = example_reader.scan_records(spark, spark.read.parquet(folder).selectExpr("*", unreadable))
+    assert "features" in scanned.columns
+
+
 def test_scan_examples_untyped(spark, warehouse, either_route):
     no_values = dict.fromkeys(["int_values", "float_values", "bytes_values"])
     columns = [*plain.RECORD, "feature", "kind", *no_values]
@@ -83,7 +92,10 @@ def due_quantile(found, ascending, tenths):
     return ascending[max(-(-tenths * len(ascending) // 10) - 1, 0)]
 
 
-def test_profile_example_files(spark, warehouse):
+@pytest.mark.parametrize("merge_steps", [1, 2])
+def test_profile_example_files(spark, warehouse, monkeypatch, merge_steps):
+    if merge_steps == 2:
+        monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 0)
     def value_stats(kind, values, median):
         if kind == "bytes":
             mean_length = np.mean([len(value) for value in values]) if values else None

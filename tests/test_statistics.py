@@ -13,7 +13,7 @@ from trainyard.operators.moments import merge_moments, moments
 from trainyard.operators.quantiles import exact_quantiles
 from trainyard.operators.ranking import top_k
 from trainyard.operators.sketches import approximate_quantiles
-from trainyard.operators.statistics import domains
+from trainyard.operators.statistics import domain_aggregate, domains
 from trainyard.operators.values import count_values, feature_lengths, feature_values
 
 
@@ -55,6 +55,13 @@ def test_top_k_with_and_without_the_salted_heat(spark, k):
     assert sorted(found) == [(parity, 2 * n + parity, n + 1) for parity in (0, 1) for n in range(k)]
 
 
+def test_a_sketched_domain_is_exact_up_to_its_limit(spark):
+    values = spark.range(0, 5000, 1, 7).selectExpr("explode(array(1, 100, 101, 5000)) AS size", "id")
+    values = values.where("id < size").selectExpr("size", "binary(concat('é', id)) AS value").repartition(5)
+    found = dict(values.groupBy("size").agg(domain_aggregate("value")).collect())
+    assert found == {1: ["é0"], 100: sorted(f"é{number}" for number in range(100)), 101: None, 5000: None}
+
+
 def test_a_domain_is_whole_or_absent(spark):
     counts = value_table(spark, {"fits": [3.0, 1.0, 2.0, None], "too many": [1.0, 2.0, 3.0, 4.0]})
     assert domains(counts, ["name"], limit=3).collect() == [("fits", [1.0, 2.0, 3.0])]

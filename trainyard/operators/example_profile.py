@@ -12,8 +12,14 @@ from trainyard.functions.numeric import finite_or_null, is_finite
 from trainyard.operators.histograms import BUCKETS, bucket_rows, count_in_buckets, quantile_histogram
 from trainyard.operators.joins import join_groups
 from trainyard.operators.schema_inference import infer_features
-from trainyard.operators.sketches import QUANTILE_SKETCH, TASK_GROUP, inner_cuts
-from trainyard.operators.statistics import domains, list_aggregates, rank_histogram, text_aggregates
+from trainyard.operators.sketches import QUANTILE_SKETCH, TASK_GROUP, in_one_task_group, inner_cuts
+from trainyard.operators.statistics import (
+    RANKED_VALUES,
+    domain_aggregate,
+    list_aggregates,
+    most_frequent,
+    text_aggregates,
+)
 
 _KEY = ["split", "feature", "kind"]
 _BUCKET_COLUMNS = ("least", "most", "counts")
@@ -35,7 +41,7 @@ class ExampleProfile:
             lambda: materialize(_tally(values)),
             lambda: _summarise_numbers(values) if with_numbers else [],
         )
-        parts = [_summarise_lists(self._tally), domains(_bytes(self._tally), _KEY), *numbers]
+        parts = [_summarise_lists(self._tally), *numbers]
         self._summary = _gathered(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
 
     def damaged_files(self) -> DataFrame:
@@ -72,14 +78,23 @@ class ExampleProfile:
 
     def top_values(self) -> DataFrame:
         """The commonest bytes values by rank; bytes that are no text show as U+FFFD."""
-        ranked = rank_histogram(_bytes(self._tally), ["split", "feature"])
-        return ranked.withColumn("value", F.expr("make_valid_utf8(string(value))"))
+        by = ["split", "feature"]
+        ranked = most_frequent(self._tally.selectExpr(*by, "bytes AS value", "frequency"), by, RANKED_VALUES)
+        totals = self._summary.where("num_unique > 0").select(*by, "tot_num_values")
+        so_far = F.sum("frequency").over(Window.partitionBy(*by).orderBy("rank"))
+        return join_groups(ranked, F.broadcast(totals), by).select(
+            *by,
+            "rank",
+            F.expr("make_valid_utf8(string(value)) AS value"),
+            "frequency",
+            (so_far / F.col("tot_num_values")).alias("cumulative_share"),
+        )
 
     def inferred_features(self) -> DataFrame:
         """``infer_features``, with a text ``domain`` and whether the bytes are mostly ``binary``."""
         all_text = "every(kind = 'bytes' AND num_not_text = 0)"
         text = {
-            "domain": f"if({all_text}, CAST(max(domain) AS array<string>), NULL)",
+            "domain": f"if({all_text}, max(domain), NULL)",
             "binary": "max_by(2 * num_not_text > tot_num_values, struct(num_non_missing, kind))",
         }
         return infer_features(self._features().where("kind != 'none'"), ["split"], text)
@@ -140,16 +155,13 @@ def _tally(values: DataFrame) -> DataFrame:
     )
 
 
-def _bytes(tally: DataFrame) -> DataFrame:
-    return tally.selectExpr(*_KEY, "bytes AS value", "frequency").where("value IS NOT NULL")
-
-
 def _summarise_lists(tally: DataFrame) -> DataFrame:
     lengths = "collect_list(struct(length AS value, frequency)) FILTER (WHERE length IS NOT NULL)"
     return tally.groupBy(*_KEY).agg(
         F.expr("sum(records) AS records"),
         *list_aggregates("length"),
         *text_aggregates("bytes"),
+        domain_aggregate("bytes"),
         F.expr(f"sort_array({lengths}) AS lengths"),
     )
 
@@ -191,13 +203,13 @@ def _sketch(numbers: DataFrame) -> DataFrame:
         "sketch": (QUANTILE_SKETCH.format(number="finite"), "kll_merge_agg_double"),
     }
     cuts = f"concat(array(min_value), {inner_cuts('sketch', BUCKETS)}, array(max_value))"
-    return (
-        each.groupBy(*_KEY, "tasks")
-        .agg(*(F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in summaries.items()))
-        .groupBy(*_KEY)
-        .agg(*(F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in summaries.items()))
-        .selectExpr("* EXCEPT (sketch)", f"if(num_finite > 0, {cuts}, NULL) AS cuts")
-    )
+    aggregates = [F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in summaries.items()]
+    merges = [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in summaries.items()]
+    if in_one_task_group(numbers):
+        merged = each.groupBy(*_KEY).agg(*aggregates)
+    else:
+        merged = each.groupBy(*_KEY, "tasks").agg(*aggregates).groupBy(*_KEY).agg(*merges)
+    return merged.selectExpr("* EXCEPT (sketch)", f"if(num_finite > 0, {cuts}, NULL) AS cuts")
 
 
 def _exact_cuts(counted: str, total: str) -> str:

@@ -80,6 +80,11 @@ def _summarise(
     )
 
 
+def in_one_task_group(scan: DataFrame) -> bool:
+    """Whether a scan has so few tasks that their sketches need no second step to merge."""
+    return scan.rdd.getNumPartitions() <= _TASKS_PER_MERGE
+
+
 def inner_cuts(sketch: str, parts: int) -> str:
     """SQL for the values that cut a non-empty sketch into ``parts`` of equal count."""
     shares = ", ".join(f"{k}D / {parts}" for k in range(1, parts))

@@ -84,5 +84,15 @@ def domains(counts: DataFrame, by: Sequence[str], limit: int = DOMAIN_LIMIT) ->
     return gathered.where(f"size(domain) <= {limit}")
 
 
+def domain_aggregate(value: str, limit: int = DOMAIN_LIMIT) -> Column:
+    """Over distinct strings or bytes: their ascending ``domain``, if they are 1 to ``limit`` texts.
+
+    The sketch keeps every value until it is full, which only a group far beyond the limit makes it.
+    """
+    text = f"string({value})"
+    seen = f"approx_top_k({text}, {limit}, {2 * limit}) FILTER (WHERE is_valid_utf8({text}))"
+    return F.expr(f"if(count({value}) BETWEEN 1 AND {limit}, sort_array(({seen}).item), NULL) AS domain")
+
+
 def _occurrences(value: str) -> str:
     return f"sum(if({value} IS NULL, 0L, frequency))"
