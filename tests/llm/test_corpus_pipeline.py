@@ -41,7 +41,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, given, plai
     "name, kept",
     [
         ("language_id", [3, 3, 4, 5, None]),
-        ("jaccard_join", [1, 2, 3, 3, 5, None]),
+        ("jaccard_join", [1, 2, 3, 5, None]),
         ("pii", [1, 2, 3, 3, 4, 5, None]),
         ("mixing", [2, 2, 2, 3, 3, 3, 3, 3, 3, 4, 4, 4, 5, None, None, None]),
     ],

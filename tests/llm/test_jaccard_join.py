@@ -109,6 +109,17 @@ def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
     assert sorted(kept) == [(key, text, "clash") for key, text in rows if key not in (2, 3)]
 
 
+def test_one_row_of_each_group_stays_whatever_the_keys(spark):
+    repeated = [(1, words(0, 50))] * 3 + [(1, words(0, 51))]
+    sharing_a_key = [(2, words(0, 52)), (2, words(100, 150))]
+    keyless = [(None, words(0, 50)), (None, words(200, 250)), (None, words(200, 250)), (None, "other")]
+    documents = table(spark, COLUMNS, repeated + sharing_a_key + keyless, "row", "text_hash", "one_stays")
+    kept = drop_near_duplicates(documents.repartition(3))
+    assert kept.columns == documents.columns
+    found = sorted((row.text.split()[0], row.doc_id) for row in kept.collect())
+    assert found == [("other", None), ("w0", 1), ("w100", 2), ("w200", None)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(table(spark, COLUMNS, [])).collect() == []
 

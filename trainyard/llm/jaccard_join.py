@@ -28,18 +28,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainyard.execution import broadcast_if_small, materialize
-from trainyard.functions.syntax import quote
-from trainyard.llm.columns import keyed_texts
+from trainyard.llm.columns import as_key, as_text, keyed_texts
 from trainyard.llm.components import connected_components
 from trainyard.llm.shingles import Shingler, count_shared, shingle_sets
 from trainyard.llm.tiling import block_of, every_block
+from trainyard.operators.joins import join_groups
 
 # A token is a shingle's place in the global order: the logarithm of its frequency, then its hash.
 _HASH_BITS, _LEVELS = 58, 31
+_FRAGMENTS = 8
 _SETS_PER_BLOCK = 2048
 _BITMAP_WORDS = 16
 # Hubs are worth another pass while more comparisons than this are open for each listed set.
 _OPEN_PER_POSTING = 64
+# The row that is least by this stands for its group.
+_PRECEDENCE = "struct(doc_id IS NULL AS keyless, doc_id, text_hash)"
 
 _log = logging.getLogger(__name__)
 
@@ -48,7 +51,7 @@ def near_duplicate_groups(
     documents: DataFrame,
     threshold: float = 0.75,
     width: int = 5,
-    fragments: int = 8,
+    fragments: int = _FRAGMENTS,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -63,19 +66,11 @@ def near_duplicate_groups(
     is null or repeated. An empty table gives no rows.
     """
     corpus = _Corpus.of(documents, threshold, width, fragments, key, text)
-    members = corpus.names.join(corpus.index.components(), "node", "left").selectExpr(
-        "digest", "doc_id", "coalesce(root, node) AS root"
-    )
-    firsts = _settle(members.groupBy("root").agg(F.min("doc_id").alias("first_linked")))
-    linked = members.join(firsts, "root").select("digest", "first_linked")
-    groups = corpus.classes.join(linked, "digest", "left").selectExpr(
-        "digest", "first_copy", "coalesce(first_linked, first_copy) AS first"
-    )
-    return corpus.rows.join(_settle(groups), "digest", "left").selectExpr(
+    return corpus.grouped_rows().selectExpr(
         "doc_id",
         "size AS n_shingles",
-        "coalesce(first, doc_id) AS component_id",
-        "coalesce(first_copy, doc_id) AS copy_of",
+        "coalesce(first.doc_id, doc_id) AS component_id",
+        "coalesce(first_copy.doc_id, doc_id) AS copy_of",
     )
 
 
@@ -83,7 +78,7 @@ def similar_pairs(
     documents: DataFrame,
     threshold: float = 0.75,
     width: int = 5,
-    fragments: int = 8,
+    fragments: int = _FRAGMENTS,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -108,18 +103,37 @@ def similar_pairs(
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.75, width: int = 5, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows whose key is the smallest of their group, with their columns unchanged.
+    """One row of each group, with its columns unchanged: that with the smallest key, nulls last.
 
-    Rows go by key, so rows that share a key stay or go together, and rows without one stay.
+    A row goes by its own text, even if its key is null or repeated, and a repeated row stays once.
+    Hashes of the content break ties. Texts without words are in no group, so they all stay.
     """
-    groups = near_duplicate_groups(documents, threshold, width, key=key, text=text)
-    later = broadcast_if_small(groups.where("doc_id != component_id").selectExpr("doc_id AS later_id"))
-    return documents.join(later, documents[quote(key)] == later["later_id"], "left_anti")
+    rows = _Corpus.of(documents, threshold, width, _FRAGMENTS, key, text).grouped_rows()
+    surplus = broadcast_if_small(
+        rows.where("size > 0")
+        .groupBy(F.expr(_PRECEDENCE).alias("listed"), "first")
+        .count()
+        .where("listed != first OR count > 1")
+        .selectExpr("listed.doc_id", "listed.text_hash", "listed = first AS one_stays")
+    )
+    named = documents.select(F.struct("*").alias("row"), *_row_name(as_key(key), as_text(text)))
+    name = ["doc_id", "text_hash"]
+    kept = join_groups(named, surplus, name, "left_anti").select("row")
+    repeated = surplus.where("one_stays")
+    if not repeated.isEmpty():
+        repeats = join_groups(named, repeated, name, "left_semi").groupBy(*name)
+        kept = kept.union(repeats.agg(F.expr("min_by(row, xxhash64(to_json(row))) AS row")).select("row"))
+    return kept.select("row.*")
+
+
+def _row_name(key: Column, text: Column) -> tuple[Column, Column]:
+    """What tells rows apart where keys do not."""
+    return key.alias("doc_id"), F.xxhash64(text).alias("text_hash")
 
 
 @dataclass(frozen=True)
 class _Corpus:
-    """Every row's set, the first key of each distinct set, and the sets that may have a partner."""
+    """Every row's set, the first row of each distinct set, and the sets that may have a partner."""
 
     rows: DataFrame
     classes: DataFrame
@@ -135,18 +149,19 @@ class _Corpus:
             raise ValueError("threshold must lie in (0, 1] and fragments must be positive")
         shingler = Shingler(width)
         texts = keyed_texts(documents, key, text)
-        rows = _settle(shingle_sets(texts, shingler, with_shingles=False))
+        named = texts.select(*_row_name(F.col("doc_id"), F.col("text")), "text")
+        rows = _settle(shingle_sets(named, shingler, with_shingles=False))
         shared = count_shared(texts, shingler, rows.agg(F.sum("size")).first()[0] or 0)
         classes = _settle(
             rows.where("size > 0")
             .groupBy("digest", "owner", "size")
-            .agg(F.min("doc_id").alias("first_copy"))
+            .agg(F.expr(f"min({_PRECEDENCE}) AS first_copy"))
             .join(shared, "owner", "left")
             .selectExpr("digest", "first_copy", f"n_shared >= {_least_overlap(share)} AS may_link")
         )
-        wanted = broadcast_if_small(classes.where("may_link").select("first_copy"))
+        wanted = broadcast_if_small(classes.where("may_link").selectExpr("first_copy.doc_id AS wanted_id"))
         sets = _settle(
-            shingle_sets(texts.join(wanted, F.expr("doc_id <=> first_copy"), "left_semi"), shingler, True)
+            shingle_sets(texts.join(wanted, F.expr("doc_id <=> wanted_id"), "left_semi"), shingler, True)
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
             .withColumn("node", F.monotonically_increasing_id())
@@ -154,6 +169,20 @@ class _Corpus:
         names = _settle(sets.drop("shingles"))
         return cls(rows, classes, names, _FragmentIndex.of(sets, share, fragments))
 
+    def grouped_rows(self) -> DataFrame:
+        """``rows`` with the ``first`` row of their group and the ``first_copy`` of their set, if any."""
+        members = (
+            self.names.join(self.index.components(), "node", "left")
+            .join(self.classes, "digest")
+            .selectExpr("digest", "first_copy", "coalesce(root, node) AS root")
+        )
+        firsts = _settle(members.groupBy("root").agg(F.min("first_copy").alias("first_linked")))
+        linked = members.join(firsts, "root").select("digest", "first_linked")
+        groups = self.classes.join(linked, "digest", "left").selectExpr(
+            "digest", "first_copy", "coalesce(first_linked, first_copy) AS first"
+        )
+        return self.rows.join(_settle(groups), "digest", "left")
+
 
 @dataclass(frozen=True)
 class _FragmentIndex:

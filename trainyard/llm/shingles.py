@@ -51,16 +51,17 @@ class Shingler:
 
 
 def shingle_sets(texts: DataFrame, shingler: Shingler, with_shingles: bool) -> DataFrame:
-    """Per row of ``doc_id`` and ``text``: the ``size`` of its set, a 128-bit ``digest`` of it, and
+    """Each row with its ``text`` replaced by the ``size`` of its set, a 128-bit ``digest`` of it, and
     its ``owner`` number in the census.
     """
+    kept = texts.drop("text").schema
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = shingler.of_batch(batch)
             sizes = np.array([len(shingles) for shingles in sets], np.int64)
             columns = {
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in kept.names},
                 "size": sizes,
                 "digest": pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary()),
                 "owner": pa.array(map(_owner, sets), pa.int64()),
@@ -69,7 +70,7 @@ def shingle_sets(texts: DataFrame, shingler: Shingler, with_shingles: bool) -> D
                 columns["shingles"] = lists(np.concatenate(sets), offsets_of(sizes))
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, size long, digest binary, owner long"
+    schema = f"{kept.toDDL()}, size long, digest binary, owner long"
     return texts.mapInArrow(describe, schema + ", shingles array<long>" * with_shingles)
 
 
