@@ -68,6 +68,13 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
             ["text"],
         ),
         ('<form><main><p>text<span hidden>no</span><p style="display: none">no</main></form>', ["text"]),
+        ("<form><nav>n</nav><article><h1>T</h1><p>text<form>f</form></article></form>", ["T", "text"]),
+        (
+            '<div class="right-sidebar"><article class="comments-open"><h1>T</h1><p class="ad">buy<p>text',
+            ["T", "text"],
+        ),
+        ("<aside><article><h1>teaser</h1></article></aside>", []),
+        ('<div id="comments"><article><p>reader</article></div>', []),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b><![odd]>d", ["a", "b", "c", "d"]),
     ],
 )

@@ -15,6 +15,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _UNSEEN = set("canvas iframe noscript object script select style svg template textarea title video".split())
 _PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = set("aside button dialog footer form header menu nav".split())
+_WRAPPERS = {"article", "div", "form"}
 _BLOCKS = _PROSE | _FURNITURE | set(
     "address article body center details div dl fieldset figure hgroup html main ol section summary"
     " table tbody tfoot thead tr ul".split()
@@ -57,11 +58,12 @@ def page_lines(html: str) -> list[Line]:
     """One line per block or line break, with references decoded and white space collapsed.
 
     Unclosed and stray tags are tolerated. If the page declares an article, or else a main part,
-    every line outside it is furniture.
+    every line outside it is furniture. Some sites wrap the whole page in a form, or in an element
+    named after its sidebar. If nothing else is left, the marks around a titled article do not count.
     """
-    parser = _LineParser()
-    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    parser.close()
+    parser = _LineParser().read(html)
+    if parser.around_title and all(line.kind == FURNITURE for line, _ in parser.lines):
+        parser = _LineParser(wrappers=parser.around_title).read(html)
     depth = max((scope for line, scope in parser.lines if line.kind != FURNITURE), default=0)
     return [line if scope == depth else line._replace(kind=FURNITURE) for line, scope in parser.lines]
 
@@ -73,6 +75,7 @@ class _Element(NamedTuple):
     """An open element, with what it and its ancestors imply for the text inside."""
 
     tag: str = ""
+    number: int = 0
     block: str = ""
     unseen: bool = False
     furniture: bool = False
@@ -83,16 +86,26 @@ class _Element(NamedTuple):
 
 
 class _LineParser(HTMLParser):
-    def __init__(self) -> None:
+    """Elements are numbered as they start. Those in ``wrappers`` may hold the whole page."""
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[Line, int]] = []
+        self.around_title: frozenset[int] = frozenset()
+        self._wrappers = wrappers
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
-        self._containers = 0
+        self._started = 0
         self._pieces: list[str] = []
         self._link_pieces: list[str] = []
         self._place = self._open[0]
 
+    def read(self, html: str) -> _LineParser:
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
+        self.close()
+        self._end_line()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._end_line()
@@ -102,6 +115,9 @@ class _LineParser(HTMLParser):
             for ended in ("p", *_ENDED_BY.get(tag, ())):
                 if self._open[-1].block == ended:
                     self.handle_endtag(ended)
+        if tag == "h1" and self._open[-1].scope == _IN_ARTICLE and not self.around_title:
+            self.around_title = frozenset(element.number for element in self._open)
+        self._started += 1
         self._open.append(self._enter(self._open[-1], tag, dict(attrs)))
         self._open_tags[tag] += 1
 
@@ -130,32 +146,29 @@ class _LineParser(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class raises on keywords that it does not know."""
         return self.parse_bogus_comment(start)
 
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
     def _enter(self, parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
         is_main = tag == "main" or attributes.get("role") == "main"
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        marks = _furniture_marks(tag, attributes)
+        is_wrapper = self._started in self._wrappers and tag in _WRAPPERS
+        marks = set() if is_wrapper else _furniture_marks(tag, attributes)
         if parent.scope == _IN_ARTICLE:
             # The header of an article holds its title.
             marks.discard("header")
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         is_block = tag in _BLOCKS
         is_container = is_block and tag not in _PROSE
-        self._containers += is_container
         # Inline furniture is cut out of its line. In prose such names are mere styling.
         is_cut_out = marks and not is_block and not parent.prose
         return _Element(
             tag=tag,
+            number=self._started,
             block=tag if is_block else parent.block,
             unseen=parent.unseen or tag in _UNSEEN or bool(hidden or is_cut_out),
             furniture=not is_main and (parent.furniture or bool(marks and is_block)),
             prose=parent.prose or tag in _PROSE,
             link=parent.link or (tag == "a" and "href" in attributes),
             scope=max(parent.scope, _IN_ARTICLE * is_article, _IN_MAIN * is_main),
-            container=self._containers if is_container else parent.container,
+            container=self._started if is_container else parent.container,
         )
 
     def _end_line(self) -> None:
