@@ -11,7 +11,6 @@ from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,12 +98,13 @@ def _outsized(files: FileList) -> tuple[int, bool]:
 
 def _stored_bytes(table: DataFrame) -> int | None:
     """The size on disk of the one table that a query reads; None if its rows come from anywhere else."""
-    try:
-        table.select("_metadata.file_size")
-    except AnalysisException:
+    plan = table._jdf.queryExecution().analyzed()
+    sources, hidden_columns = plan.collectLeaves(), plan.metadataOutput()
+    if sources.size() != 1 or sources.head().nodeName() != "LogicalRelation":
         return None
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return int(str(sources.head().stats().sizeInBytes())) if sources.size() == 1 else None
+    if hidden_columns.isEmpty() or hidden_columns.head().name() != "_metadata":
+        return None
+    return int(str(sources.head().stats().sizeInBytes()))
 
 
 def _as_whole_files(rows: DataFrame, keep_damaged: bool) -> DataFrame:
