@@ -3,11 +3,16 @@
 Each decision is a one-versus-one vote of linear support vector machines on hashed character
 n-grams. A machine inside a family sees only its two languages, so it learns what separates close
 relatives rather than what they share. All machines train side by side, one task each.
+
+The machines can only choose among the languages that they learned. A text's score therefore also
+counts how much of it is written in the scripts of the chosen language.
 """
 
 from __future__ import annotations
 
 import math
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, compress
@@ -46,6 +51,9 @@ _FEATURE_BITS, _LONGEST_NGRAM = 12, 3
 _FEATURES = 1 << _FEATURE_BITS
 _MIXER = np.uint32(0x9E3779B1)
 _EXCERPT_CHARS = (8, 512)
+_CHARS_AT_ONCE = 1 << 18
+# A language is written in the scripts that hold this share of the letters of its average text.
+_LEAST_SCRIPT_SHARE = 0.05
 _CALIBRATION_EVERY = 5
 _SVM_COST, _SVM_PASSES, _SVM_TOLERANCE = 4.0, 30, 0.05
 
@@ -82,24 +90,28 @@ class Tournament:
 class LanguageIdentifier:
     between_families: Tournament
     within_family: Mapping[str, Tournament]
+    scripts: Mapping[str, Sequence[str]]
 
     @property
     def languages(self) -> list[str]:
         return sorted(name for family in self.within_family.values() for name in family.classes)
 
     def identify(self, text: str) -> tuple[str, float]:
-        if not self.within_family or not any(map(str.isalpha, text)):
+        shares = script_shares(text)
+        if not self.within_family or not shares:
             return UNDETERMINED, 0.0
         features = ngram_features(text)
         family, family_chance = self.between_families.winner(features)
         language, language_chance = self.within_family[family].winner(features)
-        return language, family_chance * language_chance
+        foreign = sum(share for script, share in shares.items() if script not in self.scripts[language])
+        return language, family_chance * language_chance * max(1.0 - foreign, 0.0)
 
     def transform(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred`` and a ``score`` from 0 to 1, from the whole text alone and without a shuffle.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing
-        was learned. An exact tie goes to the first name. Repeated rows get the same answer.
+        was learned. A text in an unknown script gets a learned language, but with score 0. An exact
+        tie goes to the first name. Repeated rows get the same answer.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self._as_dict())
 
@@ -115,8 +127,9 @@ class LanguageIdentifier:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        levels = {name: (classes, weights.tolist()) for name, (classes, weights) in self._as_dict().items()}
-        files.write_json(spark, path, levels, indent=None)
+        content = self._as_dict()
+        levels = {name: (classes, weights.tolist()) for name, (classes, weights) in content["levels"].items()}
+        files.write_json(spark, path, content | {"levels": levels}, indent=None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
@@ -124,12 +137,15 @@ class LanguageIdentifier:
 
     def _as_dict(self) -> dict:
         levels = {"": self.between_families, **self.within_family}
-        return {name: (level.classes, level.weights) for name, level in levels.items()}
+        return {
+            "levels": {name: (level.classes, level.weights) for name, level in levels.items()},
+            "scripts": dict(self.scripts),
+        }
 
     @classmethod
     def _from_dict(cls, content: dict) -> LanguageIdentifier:
-        levels = {name: _tournament(classes, weights) for name, (classes, weights) in content.items()}
-        return cls(levels.pop(""), levels)
+        levels = {name: _tournament(*level) for name, level in content["levels"].items()}
+        return cls(levels.pop(""), levels, content["scripts"])
 
 
 def fit_language_identifier(
@@ -160,14 +176,15 @@ def fit_language_identifier(
     levels = {"": members}
     levels |= {family: {name: [name] for name in names} for family, names in members.items()}
 
-    sample = rows.join(F.broadcast(chosen), ["language", "turn"]).dropDuplicates(["language", "turn"])
-    machines = iter(_train_machines(sample, levels, texts_per_language))
-    return LanguageIdentifier._from_dict(
-        {
-            name: (classes, [next(machines) for _ in combinations(classes, 2)])
-            for name, classes in levels.items()
-        }
+    sample = materialize(
+        rows.join(F.broadcast(chosen), ["language", "turn"]).dropDuplicates(["language", "turn"])
     )
+    machines = iter(_train_machines(sample, levels, texts_per_language))
+    trained = {
+        name: _tournament(classes, [next(machines) for _ in combinations(classes, 2)])
+        for name, classes in levels.items()
+    }
+    return LanguageIdentifier(trained.pop(""), trained, _usual_scripts(sample, list(counts)))
 
 
 def has_letter(text: str) -> Column:
@@ -176,18 +193,35 @@ def has_letter(text: str) -> Column:
 
 def ngram_features(text: str) -> np.ndarray:
     """Square roots of the shares of hashed character n-grams, and a constant for the bias."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    separates = _SEPARATES[np.minimum(codes, len(_SEPARATES) - 1)]
-    repeats = np.append(False, separates[1:] & separates[:-1])
-    codes = np.where(separates, np.uint32(ord(" ")), codes)[~repeats]
-    counts, hashes = np.zeros(_FEATURES + 1, np.float32), np.zeros(len(codes) + 1, np.uint32)
-    for skipped in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] + codes[skipped:]) * _MIXER
-        counts += np.bincount(hashes >> 32 - _FEATURE_BITS, minlength=len(counts))
+    counts, counted = np.zeros(_FEATURES + 1, np.float32), np.empty(0, np.uint32)
+    for piece in _code_points(f" {text.lower()} "):
+        # The end of the piece before comes along, for the n-grams that reach across the cut.
+        codes = np.concatenate([counted, piece])
+        separates = _SEPARATES[np.minimum(codes, len(_SEPARATES) - 1)]
+        repeats = np.append(False, separates[1:] & separates[:-1])
+        codes = np.where(separates, np.uint32(ord(" ")), codes)[~repeats]
+        hashes = np.zeros(len(codes) + 1, np.uint32)
+        for skipped in range(_LONGEST_NGRAM):
+            hashes = (hashes[:-1] + codes[skipped:]) * _MIXER
+            new = hashes[max(len(counted) - skipped, 0) :]
+            counts += np.bincount(new >> 32 - _FEATURE_BITS, minlength=len(counts))
+        counted = codes[1 - _LONGEST_NGRAM :]
     counts[-1] = counts.sum()
     return np.sqrt(counts / counts[-1])
 
 
+def script_shares(text: str) -> dict[str, float]:
+    """The share of the letters in each script, which is the first word of a letter's Unicode name."""
+    letters: Counter[str] = Counter()
+    for codes in _code_points(text):
+        is_ascii = codes < 128
+        letters["LATIN"] += int(np.count_nonzero(~_SEPARATES[codes[is_ascii]]))
+        for code, count in Counter(codes[~is_ascii].tolist()).items():
+            if chr(code).isalpha():
+                letters[unicodedata.name(chr(code), "").partition(" ")[0]] += count
+    return {script: count / letters.total() for script, count in letters.items() if count}
+
+
 def fit_svm(rows: Sequence[SparseRow], positive: np.ndarray, width: int) -> np.ndarray:
     """Weights that minimise the squared hinge loss, with both classes counting equally.
 
@@ -214,6 +248,30 @@ def fit_svm(rows: Sequence[SparseRow], positive: np.ndarray, width: int) -> np.n
     return weights
 
 
+def _code_points(text: str) -> Iterator[np.ndarray]:
+    """The whole text in pieces, which bound the arrays that a very long one needs."""
+    for start in range(0, len(text), _CHARS_AT_ONCE):
+        yield np.frombuffer(text[start : start + _CHARS_AT_ONCE].encode("utf-32-le", "replace"), np.uint32)
+
+
+def _usual_scripts(sample: DataFrame, languages: Sequence[str]) -> dict[str, list[str]]:
+    """The scripts of each language. A quotation or a stray text in the sample adds none."""
+
+    def measure(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            for script, share in script_shares(row["text"]).items():
+                yield {"language": row["language"], "script": script, "share": share}
+
+    shares = map_rows(sample, measure, "language string, script string, share double")
+    sums: dict[str, Counter[str]] = {language: Counter() for language in sorted(languages)}
+    for language, script, share in collect_small(shares.groupBy("language", "script").sum(), "scripts"):
+        sums[language][script] = share
+    return {
+        language: sorted(script for script in own if own[script] >= _LEAST_SCRIPT_SHARE * own.total())
+        for language, own in sums.items()
+    }
+
+
 def _tournament(classes: Sequence[str], weights: Sequence) -> Tournament:
     return Tournament(tuple(classes), np.asarray(weights, np.float32).reshape(-1, _FEATURES + 1))
 
