@@ -34,3 +34,13 @@ def test_totals_run_across_ranges_and_through_a_hot_value(many_tasks):
     rows = many_tasks.range(3000).selectExpr("if(id % 3 = 0, 7, id) AS hot", "id")
     found = sorted(with_total_before(rows, ["hot", "id"], F.col("id"), "before").collect())
     assert [row.before for row in found] == list(accumulate((row.id for row in found), initial=0))[:-1]
+
+
+def test_each_range_of_a_running_total_keeps_a_task_of_its_own(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    numbered = with_total_before(session.range(1600), ["id"], F.lit(1), "position")
+    assert numbered.where("position != id").isEmpty()
+    loads = numbered.groupBy(F.spark_partition_id()).agg(F.count("position")).collect()
+    assert len(loads) == 16 and max(load for _, load in loads) < 150

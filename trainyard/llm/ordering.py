@@ -28,8 +28,10 @@ def with_total_before(df: DataFrame, order: Sequence[str], amount: Column, name:
         }
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Hashing the ranges to tasks would leave a third of these idle and give others several ranges.
     return (
-        ranged.join(F.broadcast(df.sparkSession.createDataFrame(ranges)), "_range")
+        ranged.repartitionById(ranged.rdd.getNumPartitions() or 1, "_range")
+        .join(F.broadcast(df.sparkSession.createDataFrame(ranges)), "_range")
         .withColumn(name, F.col("_start") + F.sum(amount).over(so_far) - amount)
         .drop("_range", "_start")
     )
