@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import table, thorough
 from trainyard.llm import queries
-from trainyard.llm.alignment import common_positions
+from trainyard.llm.alignment import common_positions, leaves_less_than
 from trainyard.llm.page_differencing import extract_main_text, main_lines
 from trainyard.llm.page_lines import page_lines
 
@@ -48,6 +48,20 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     assert len(positions) == longest(own, other)
 
 
+@thorough
+@for_all(st.lists(st.tuples(st.sampled_from("abcd"), st.integers(1, 9)), max_size=7), st.text("abce"))
+def test_what_is_left_is_weighed_against_the_heaviest_common_subsequence(own, other):
+    def least_left(items, rest):
+        if not items:
+            return 0
+        (item, weight), *later = items
+        skipped = weight + least_left(later, rest)
+        return min(skipped, least_left(later, rest.partition(item)[2])) if item in rest else skipped
+
+    least = least_left(own, other)
+    assert leaves_less_than(own, other, least + 1) and not leaves_less_than(own, other, least)
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
@@ -113,7 +127,47 @@ def test_shared_text_stays_inside_an_article_between_own_lines_and_in_copies(spa
     rows += [(7, "http://c.example/tale", unmarked_page("c", story(7)))]
     found = {key: row.text.split("\n") for key, row in texts_of(spark, rows).items()}
     assert (found[1], found[2], found[3]) == (quoting[1], quoting[2], [story(3)[1], quote])
-    assert set(story(5)) <= set(found[5]) and found[6] == story(5)
+    assert found[5] == story(5) and found[6] == story(5)
+
+
+@pytest.mark.parametrize("ranges", [1, 16])
+def test_every_page_in_a_run_of_copies_finds_the_sibling_beyond_it(spark, ranges):
+    runs = {
+        "refetched": lambda n: ("story", story(5)),
+        "tracked": lambda n: (f"story?ref={n}", story(5)),
+        "counted": lambda n: (f"story?ref={n}", [*story(5), f"{n} views"]),
+        "rewritten": lambda n: ("story", story(n)),
+        "gaps": lambda n: (f"story/{n}", story(n) if n % 40 == 0 else None),
+    }
+    rows, expected = [], {}
+    for number, (host, fetch) in enumerate(runs.items(), 1):
+        first = 1000 * number
+        fetches = {n: fetch(n) for n in range(first, first + 60)}
+        fetches[number] = ("tale" if number % 2 else "essay", story(7))
+        for key, (path, lines) in fetches.items():
+            rows.append((key, f"http://{host}.example/{path}", lines and unmarked_page(host, lines)))
+            expected[key] = "\n".join(lines or [])
+    assert {key: row.text for key, row in texts_of(spark, rows, ranges=ranges).items()} == expected
+
+
+def test_versions_of_a_page_are_no_partners_under_any_of_its_addresses(spark):
+    edited = [*story(1)[:2], "This ending was written a day later."]
+    fetches = [("a", story(1)), ("a?ref=x", story(1)), ("a?ref=x", edited), ("b", story(2))]
+    rows = [(n, f"//a.example/{path}", unmarked_page("a", lines)) for n, (path, lines) in enumerate(fetches)]
+    found = texts_of(spark, rows)
+    assert [found[n].text.split("\n") for n in range(4)] == [lines for _, lines in fetches]
+
+
+@pytest.mark.parametrize("ranges", [1, 12])
+def test_the_nearest_sibling_is_found_behind_copies_that_differ_in_several_lines(spark, ranges):
+    # Any two pages of the run are copies, but what three of them have in common is a copy of none.
+    notes = ["A first note", "A second note", "A third note"]
+    lines = {n: [*story(0), *notes[: n % 3], *notes[n % 3 + 1 :], str(n)] for n in range(100, 160)}
+    lines |= {n: story(n) for n in range(160, 190)}
+    rows = [(n, f"http://a.example/{n}", unmarked_page("a", own)) for n, own in lines.items()]
+    found = texts_of(spark, rows, ranges=ranges)
+    assert {n: row.text.split("\n") for n, row in found.items()} == lines
+    assert {found[n].partner_id for n in range(100, 160)} == {160}
 
 
 def test_odd_rows(spark):

@@ -18,6 +18,20 @@ def common_positions(own: Sequence[Hashable], other: Sequence[Hashable]) -> list
     return [places[found] for found in _align(left, right, 0)]
 
 
+def leaves_less_than(own: Sequence[tuple[Hashable, int]], other: Sequence[Hashable], limit: int) -> bool:
+    """Whether some common subsequence leaves less than ``limit`` of ``own``, whose items have weights."""
+    codes = {item: code for code, item in enumerate(other)}
+    if sum(weight for item, weight in own if item not in codes) >= limit:
+        return False
+    present, rest = [(item, weight) for item, weight in own if item in codes], iter(other)
+    if all(item in rest for item, _ in present):
+        return True
+    right, row = np.array([codes[item] for item in other]), np.zeros(len(other) + 1, np.int64)
+    for item, weight in present:
+        np.maximum.accumulate(np.maximum(row[1:], row[:-1] + weight * (right == codes[item])), out=row[1:])
+    return sum(weight for _, weight in own) - int(row[-1]) < limit
+
+
 def _align(left: np.ndarray, right: np.ndarray, offset: int) -> Iterator[int]:
     """Hirschberg's method: match equal ends, halve ``left``, and split ``right`` where it is best."""
     head = _equal_run(left, right)

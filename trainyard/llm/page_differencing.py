@@ -5,35 +5,29 @@ are the template's. Differencing alone misses furniture that changes from page t
 adverts, and would delete a paragraph that two articles quote. Where the markup says which of the
 two a line is, it therefore has the last word.
 
-The addresses are cut into even ranges, whatever the size of a host. The first and last page of a
-range also visit the range next to it, so the text is shuffled once and no neighbour is missed.
+Partners are found from outlines of the pages; see ``page_partners``. The HTML is then parsed a second
+time, so that the text is never stored and is shuffled only once, to meet the result.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import zlib
 from collections.abc import Iterator
-from itertools import chain
-from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from trainyard.llm.alignment import common_positions
 from trainyard.llm.batches import map_rows
 from trainyard.llm.columns import as_key, as_text
 from trainyard.llm.page_lines import ARTICLE, FURNITURE, PROSE, Line, page_lines
+from trainyard.llm.page_partners import OUTLINE, find_partners, outline
 from trainyard.session import shuffle_partitions
 
 # Group 1 is the host without user and port, and group 2 the path with its query.
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#\s]*?)(?::[0-9]*)?((?=[/?#\s]|$)[^#]*)"
-# A neighbour that leaves a page fewer characters of its own than this is a copy, not a sibling.
-_LEAST_OWN_CHARS = 20
 
-_PARSED = (
-    "range int, visitor boolean, place binary, host string, path string, page_id long, url string,"
-    " lines string, kinds binary, containers array<int>"
-)
+_PARSED = "digest binary, page_id long, url string, texts binary, kinds binary, containers array<int>"
 _EXTRACTED = "page_id long, url string, text string, partner_id long, n_lines long, n_shared_lines long"
 
 
@@ -43,9 +37,11 @@ def extract_main_text(
     """``page_id``, ``url`` and the main ``text`` of every row, one block per line.
 
     ``partner_id`` is the page that it was aligned with, and ``n_shared_lines`` of its ``n_lines``
-    were common to both. The partner is whichever neighbour in the order of paths has more of the
-    path in common, the earlier one in a tie. Copies of the page are never partners. ``ranges``
-    only sets the parallelism, by default that of a shuffle.
+    were common to both. Of the nearest usable sibling on either side in the order of paths, the
+    partner is the one with more of the path in common, the earlier one in a tie. Empty pages, copies
+    of the page and other versions from any of its addresses are passed over, however many they are.
+    Pages of a host with the same lines count as one, at their first address, and get the same text.
+    ``ranges`` only sets the parallelism of the search, by default that of a shuffle.
 
     A page without a partner, such as one with a null URL or the only one of its host, is judged by
     its markup alone. Null or empty HTML gives an empty text, and long pages are read whole. Every
@@ -55,22 +51,11 @@ def extract_main_text(
         pages.select(as_key(key).alias("page_id"), as_text(url).alias("url"), as_text(html).alias("html"))
         .withColumn("host", F.lower(F.regexp_extract("url", _URL, 1)))
         .withColumn("path", F.regexp_extract("url", _URL, 2))
-        .withColumn("place", F.expr("binary(concat_ws(' ', host, path, lpad(hex(page_id), 16, '0')))"))
     )
-    bounds = _range_bounds(addressed, ranges or shuffle_partitions(pages.sparkSession))
-    shared_bounds = pages.sparkSession.sparkContext.broadcast(bounds)
-
-    def parse(rows: Iterator[dict]) -> Iterator[dict]:
-        for page in rows:
-            lines = page_lines(page.pop("html") or "")
-            page["lines"] = "\n".join(line.text for line in lines)
-            page["kinds"] = bytes(line.kind for line in lines)
-            page["containers"] = [line.container for line in lines]
-            for number, visitor in _ranges_of(page["place"], shared_bounds.value):
-                yield page | {"range": number, "visitor": visitor}
-
-    parsed = map_rows(addressed, parse, _PARSED).repartitionById(max(len(bounds), 1), "range")
-    return map_rows(parsed.sortWithinPartitions("place", "lines"), _extract_in_order, _EXTRACTED)
+    outlines = map_rows(addressed.where("host != ''"), _outlines, OUTLINE)
+    partners = find_partners(outlines, ranges or shuffle_partitions(pages.sparkSession))
+    parsed = map_rows(addressed, _packed_lines, _PARSED)
+    return map_rows(parsed.join(partners, "digest", "left"), _extract, _EXTRACTED)
 
 
 def main_lines(lines: list[Line], shared: set[int]) -> list[str]:
@@ -92,51 +77,38 @@ def main_lines(lines: list[Line], shared: set[int]) -> list[str]:
     return [line.text for position, line in enumerate(lines) if stays(position, line)]
 
 
-def _range_bounds(addressed: DataFrame, ranges: int) -> list[tuple[bytes, bytes]]:
-    """The first and last place of each range, found from the URLs alone."""
-    places = addressed.select("place").repartitionByRange(ranges, "place")
-    ends = places.groupBy(F.spark_partition_id()).agg(F.min("place"), F.max("place"))
-    return sorted((bytes(first), bytes(last)) for _, first, last in ends.collect())
-
-
-def _ranges_of(place: bytes, bounds: list[tuple[bytes, bytes]]) -> Iterator[tuple[int, bool]]:
-    """The ranges that need a page, each with whether it is only a visitor there."""
-    home = bisect_left(bounds, place, key=lambda ends: ends[1])
-    yield home, False
-    if home > 0 and place == bounds[home][0]:
-        yield home - 1, True
-    if home + 1 < len(bounds) and place == bounds[home][1]:
-        yield home + 1, True
-
-
-def _extract_in_order(pages: Iterator[dict]) -> Iterator[dict]:
-    before = page = None
-    for after in chain(pages, [None]):
-        if after:
-            after["lines"] = list(map(Line, after["lines"].split("\n"), after["kinds"], after["containers"]))
-        if page and not page["visitor"]:
-            partner_id, shared = _align_with_nearest(page, before, after)
-            yield {
-                "page_id": page["page_id"],
-                "url": page["url"],
-                "text": "\n".join(main_lines(page["lines"], shared)),
-                "partner_id": partner_id,
-                "n_lines": len(page["lines"]),
-                "n_shared_lines": len(shared),
-            }
-        before, page = page, after
-
-
-def _align_with_nearest(page: dict, *neighbours: dict | None) -> tuple[int | None, set[int]]:
-    siblings = [
-        other
-        for other in filter(None, neighbours)
-        if page["host"] and other["host"] == page["host"] and other["path"] != page["path"] and other["lines"]
-    ]
-    texts = [line.text for line in page["lines"]]
-    for other in sorted(siblings, key=lambda other: -len(commonprefix([other["path"], page["path"]]))):
-        shared = set(common_positions(texts, [line.text for line in other["lines"]]))
-        own = (line for position, line in enumerate(page["lines"]) if position not in shared)
-        if sum(len(line.text) for line in own if line.kind != FURNITURE) >= _LEAST_OWN_CHARS:
-            return other["page_id"], shared
-    return None, set()
+def _parse(pages: Iterator[dict]) -> Iterator[tuple[dict, list[Line]]]:
+    """Each page with its lines, and with a ``digest`` that the equal pages of its host have in common."""
+    for page in pages:
+        lines = page_lines(page.pop("html") or "")
+        parts = [page["host"] or "", *(f"{line.kind} {line.container} {line.text}" for line in lines)]
+        yield page | {"digest": xxh3_128_digest("\n".join(parts).encode())}, lines
+
+
+def _outlines(pages: Iterator[dict]) -> Iterator[dict]:
+    return (page | outline(lines) for page, lines in _parse(pages) if lines)
+
+
+def _packed_lines(pages: Iterator[dict]) -> Iterator[dict]:
+    """The lines as they are shuffled: compressed, and without the text of furniture, which never stays."""
+    for page, lines in _parse(pages):
+        texts = "\n".join("" if line.kind == FURNITURE else line.text for line in lines)
+        yield page | {
+            "texts": zlib.compress(texts.encode(), zlib.Z_BEST_SPEED),
+            "kinds": bytes(line.kind for line in lines),
+            "containers": [line.container for line in lines],
+        }
+
+
+def _extract(pages: Iterator[dict]) -> Iterator[dict]:
+    for page in pages:
+        texts = zlib.decompress(page["texts"]).decode().split("\n")
+        lines, shared = list(map(Line, texts, page["kinds"], page["containers"])), set(page["shared"] or ())
+        yield {
+            "page_id": page["page_id"],
+            "url": page["url"],
+            "text": "\n".join(main_lines(lines, shared)),
+            "partner_id": page["partner_id"],
+            "n_lines": len(lines),
+            "n_shared_lines": len(shared),
+        }
