@@ -13,6 +13,7 @@ from tests.support.compare import assert_rows, rows_of
 from trainyard.operators import sketches
 from trainyard.queries import examples, features, profiles, streams
 from trainyard.queries.warehouse import FLOAT_LISTS, INT_LISTS, LIST_FEATURES
+from trainyard.schema import FLOAT, INT, Feature, FeatureSchema
 from trainyard.sources import example_files, example_reader
 from trainyard.sources.formats.example_scan import ExampleScan
 
@@ -30,6 +31,31 @@ def test_read_example_files(spark, warehouse, either_route):
     assert_rows(examples.read_example_files(spark, warehouse), plain.fitting_records(warehouse), columns)
 
 
+def test_spark_selects_features_and_checks_their_kinds(spark, monkeypatch):
+    count, rate = wire.feature("int", [3]), wire.feature("float", [0.5])
+    records = [
+        [("other", count), ("a.rate", rate), ("count", count)],
+        [("count", rate), ("a.rate", rate)],
+        [("count", rate), ("a.rate", count)],
+        [("count", wire.feature("float", [])), ("Count", count)],
+        [("count", rate), ("count", count)],
+        [],
+    ]
+    content = wire.example_file([wire.example(entries) for entries in records])
+    columns = "file_path string, split string, file_bytes binary"
+    files = spark.createDataFrame([("part", "train", content)], columns)
+    # The reader is handed records that were decoded without a schema.
+    untyped = example_reader.scan_records(spark, files)
+    monkeypatch.setattr(example_reader, "scan_files", lambda *_: untyped)
+
+    schema = FeatureSchema([Feature("count", INT), Feature("a.rate", FLOAT)])
+    read = example_reader.Examples.read(spark, files, schema)
+    fitting = [(0, 3, 0.5), (3, None, None), (4, 3, None), (5, None, None)]
+    assert sorted(read.records(["record_no"]).collect()) == fitting
+    rejected = read.rejected().select("record_no", "fault", "feature")
+    assert sorted(rejected.collect()) == [(1, "wrong_kind", "count"), (2, "wrong_kind", "a.rate")]
+
+
 def test_small_parts_of_a_table_of_files_are_not_opened_for_their_sizes(spark, folder, monkeypatch):
     monkeypatch.setattr(example_files, "OUTSIZED_BOUNDS", (5000, 5000))
     spark.range(0, 20, 1, 20).selectExpr("string(id) AS file_path", "'train' AS split").write.parquet(folder)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,10 @@ from pyspark.sql import functions as F
 from trainyard.execution import stage
 from trainyard.functions.syntax import quote, string_literal
 from trainyard.operators.conformance import first_violation, typed_value, violation
-from trainyard.schema import BYTES, VALUE_TYPES, FeatureSchema
+from trainyard.schema import VALUE_TYPES, FeatureSchema
 from trainyard.sources.example_files import FileList, Files, list_files, scan_files
 from trainyard.sources.formats import tfrecord
-from trainyard.sources.formats.example_scan import ExampleScan, all_features, merged_features, named_features
+from trainyard.sources.formats.example_scan import ExampleScan, all_features, merged_features
 from trainyard.sources.identity import digest
 
 ORIGIN = ("file_path", "record_no", "split")
@@ -130,13 +129,31 @@ def verify_files(spark: SparkSession, files: Files, schema: FeatureSchema) -> Da
     )
 
 
+def _named_features(schema: FeatureSchema) -> str:
+    """SQL for a record's ``lists`` of the schema's features, and the last that has the ``wrong_kind``.
+
+    An empty list of another kind counts as absent.
+    """
+    names, lists, mistakes = [], [], []
+    for number, feature in enumerate(schema):
+        name, found = string_literal(feature.name), f"chosen[{number}]"
+        others = (f"array_size({found}.{kind}_values)" for kind in VALUE_TYPES if kind != feature.kind)
+        names.append(name)
+        lists.append(f"{name}, {found}.{feature.kind}_values")
+        mistakes.append(f"WHEN greatest({', '.join(others)}) > 0 THEN {name}")
+    by_name = "map_from_arrays(features.feature, features)"
+    choose = f"held -> transform(array({', '.join(names)}), name -> held[name])"
+    wrong_kind = f"CASE {' '.join(reversed(mistakes))} END"
+    check = f"chosen -> named_struct('lists', named_struct({', '.join(lists)}), 'wrong_kind', {wrong_kind})"
+    # Arrays of one element make Spark evaluate each step once per record, not once per use of its result.
+    return f"explode(transform(transform(array({by_name}), {choose}), {check}))"
+
+
 def _decode(spark: SparkSession, files: Files, schema: FeatureSchema, keep_damaged: bool) -> DataFrame:
     if not schema:
         raise ValueError("the schema has no features")
-    stored_types = {**VALUE_TYPES, BYTES: "binary"}
-    lists = ", ".join(f"{quote(f.name)}: array<{stored_types[f.kind]}>" for f in schema)
-    scan = ExampleScan(partial(named_features, {f.name: f.kind for f in schema}), keep_damaged)
-    scanned = scan_files(spark, files, scan, f"struct<lists: struct<{lists}>, wrong_kind: string>")
+    scanned = scan_files(spark, files, ExampleScan(all_features, keep_damaged), f"array<{_ANY_FEATURE}>")
+    scanned = scanned.withColumn("features", F.expr(_named_features(schema)))
     prefix = "features.lists."
     values = ", ".join(f"{string_literal(f.name)}, {typed_value(f, prefix)}" for f in schema)
     # array_compact keeps this projection out of whole-stage code generation, which would put the

@@ -44,24 +44,6 @@ def merged_features(entries: Entries, records: int) -> pa.Array:
     return _feature_lists(entries.where(np.sort(chosen[copies > 0])), records, copies)
 
 
-def named_features(kinds: dict[str, str], entries: Entries, records: int) -> pa.Array:
-    """Per record, the ``lists`` of the named features, and one that has the ``wrong_kind``."""
-    features = entries.features
-    numbers = {name: number for number, name in enumerate(kinds)}
-    # All other names share one spare row.
-    row_of_name = np.array([numbers.get(name, len(kinds)) for name in features.names], np.intp)
-    held = np.full((len(kinds) + 1, records), -1)
-    held[row_of_name[features.name_id][entries.feature], entries.record] = entries.feature
-
-    wrong_kind, lists = np.full(records, -1), {}
-    for name, number in numbers.items():
-        kind = _KINDS.index(kinds[name])
-        lists[name] = _take(features.lists[kind], held[number])
-        mistaken = np.append((features.kind != kind) & (features.length > 0), False)
-        wrong_kind[mistaken[held[number]]] = number
-    return _struct({"lists": _struct(lists), "wrong_kind": _take(pa.array(list(kinds)), wrong_kind)})
-
-
 def _feature_lists(entries: Entries, records: int, copies: np.ndarray) -> pa.Array:
     features = entries.features
     columns = {
@@ -76,11 +58,6 @@ def _feature_lists(entries: Entries, records: int, copies: np.ndarray) -> pa.Arr
     return pa.ListArray.from_arrays(offsets, _struct(columns).take(entries.feature))
 
 
-def _take(values: pa.Array, positions: np.ndarray) -> pa.Array:
-    """A position of -1 gives null."""
-    return values.take(pa.array(positions, mask=positions < 0))
-
-
 def _struct(columns: dict[str, pa.Array]) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
