@@ -10,7 +10,8 @@ from __future__ import annotations
 import gzip
 import io
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from contextlib import nullcontext
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -20,6 +21,7 @@ from trainyard.sources.formats import file_access, spans, tfrecord
 from trainyard.sources.formats.example_decoder import Entries, decode_examples
 from trainyard.sources.formats.example_encoder import BYTES_LIST, FLOAT_LIST, INT_LIST
 from trainyard.sources.formats.tfrecord import Piece
+from trainyard.sources.task_memory import held_back, release_memory
 
 SCAN_COLUMNS = (
     "file_path string, split string, record_no bigint, payload_bytes bigint, "
@@ -55,7 +57,15 @@ def _feature_lists(entries: Entries, records: int, copies: np.ndarray) -> pa.Arr
         "copies": pa.array(copies),
     }
     offsets = spans.offsets_of(np.bincount(entries.record, minlength=records))
-    return pa.ListArray.from_arrays(offsets, _struct(columns).take(entries.feature))
+    shared = pa.DictionaryArray.from_arrays(entries.feature.astype(np.int32), _struct(columns))
+    return pa.ListArray.from_arrays(offsets, shared)
+
+
+def _expanded(records: pa.RecordBatch) -> pa.RecordBatch:
+    """Records share their equal features while they wait. Spark needs each to have its own."""
+    lists = records["features"]
+    features = pa.ListArray.from_arrays(lists.offsets, lists.values.dictionary_decode())
+    return records.drop_columns("features").append_column("features", features)
 
 
 def _struct(columns: dict[str, pa.Array]) -> pa.StructArray:
@@ -119,14 +129,14 @@ class ExampleScan:
     """Maps batches of files (file_path, split and maybe file_bytes) to batches of records.
 
     A damaged file gives no records unless ``keep_damaged`` asks for those before its fault. The
-    records of a large file are therefore held back until its end has been checked; what exceeds
-    ``hold_bytes`` is read a second time.
+    records of a large file are therefore held back until its end has been checked, compressed and,
+    beyond ``hold_bytes``, on the executor's disk. Every file is read and decoded once.
     """
 
     shape: Callable[[Entries, int], pa.Array]
     keep_damaged: bool = False
     piece_bytes: int = 4 << 20
-    hold_bytes: int = 256 << 20
+    hold_bytes: int = 1 << 20
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         small, small_bytes = [], 0
@@ -143,6 +153,7 @@ class ExampleScan:
                 small, small_bytes = [], 0
         if small:
             yield from self._small_files(small)
+        release_memory()
 
     def cut_into_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Map files to small files of whole records, and an empty one with any fault at the end."""
@@ -155,27 +166,17 @@ class ExampleScan:
     def _small_files(self, whole: list[tuple[_File, Piece]]) -> Iterator[pa.RecordBatch]:
         # A batch holds one split only, so that features are never merged across splits.
         for split in dict.fromkeys(file.split for file, _ in whole):
-            records = self._decode([(file, piece) for file, piece in whole if file.split == split])
+            records = _expanded(self._decode([(file, piece) for file, piece in whole if file.split == split]))
             yield records
         yield _closing_rows([file for file, _ in whole], records.schema)
 
     def _large_file(self, file: _File, pieces: Iterable[Piece]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes, piece_count = [], 0, 0
-        for piece in pieces:
-            records = self._decode([(file, piece)])
-            piece_count += 1
-            if self.keep_damaged:
+        decoded = (self._decode([(file, piece)]) for piece in pieces)
+        with nullcontext(decoded) if self.keep_damaged else held_back(decoded, self.hold_bytes) as batches:
+            for records in map(_expanded, batches):
+                if file.fault and not self.keep_damaged:
+                    break
                 yield records
-            elif held_bytes < self.hold_bytes:
-                held.append(records)
-                held_bytes += records.nbytes
-        if not self.keep_damaged and file.fault is None:
-            yield from held
-            if len(held) < piece_count:
-                again = replace(file, records=sum(map(len, held)))
-                for number, piece in enumerate(again.pieces(self.piece_bytes)):
-                    if number >= len(held):
-                        yield self._decode([(again, piece)])
         yield _closing_rows([file], records.schema)
 
     def _decode(self, pieces: list[tuple[_File, Piece]]) -> pa.RecordBatch:
