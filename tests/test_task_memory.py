@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -48,3 +49,18 @@ def test_held_records_keep_the_sign_of_zero():
     scan = ExampleScan(all_features, piece_bytes=len(zeros[0]))
     *records, _ = pa.Table.from_batches(scan([files_of(gzip.compress(b"".join(zeros)))])).to_pylist()
     assert [math.copysign(1, row["features"][0]["float_values"][0]) for row in records] == [1, -1, 1]
+
+
+def test_a_batch_of_files_is_not_copied_whole():
+    content = gzip.compress(RECORD * 100, compresslevel=0)
+
+    def peak(count):
+        files = files_of(*[content] * count)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, ExampleScan(all_features, piece_bytes=1 << 17)([files]))) == count * 101
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(300) < 1.5 * peak(30)

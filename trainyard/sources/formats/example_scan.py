@@ -119,7 +119,9 @@ class _File:
 
 def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[_File]:
     for batch in batches:
-        for row in batch.to_pylist():
+        # A batch can hold the content of thousands of files. Only the one being read is copied.
+        for number in range(batch.num_rows):
+            (row,) = batch.slice(number, 1).to_pylist()
             start = row.get("first_record", 0), row.get("fault")
             yield _File(row["file_path"], row["split"], row.get("file_bytes"), *start)
 
