@@ -3,11 +3,14 @@
 import gzip
 import math
 import tracemalloc
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.support import wire
+from trainyard.sources import example_writer
 from trainyard.sources.formats import tfrecord
 from trainyard.sources.formats.example_scan import ExampleScan, all_features
 
@@ -64,3 +67,25 @@ def test_a_batch_of_files_is_not_copied_whole():
             tracemalloc.stop()
 
     assert peak(300) < 1.5 * peak(30)
+
+
+def test_a_larger_batch_of_long_lists_is_written_with_no_more_memory(monkeypatch, tmp_path):
+    task = SimpleNamespace(taskAttemptId=lambda: 0, partitionId=lambda: 0)
+    monkeypatch.setattr(example_writer, "TaskContext", SimpleNamespace(get=lambda: task))
+    values = np.arange(500) << 40
+    record = wire.record(wire.example([("ids", wire.feature("int", values.tolist()))]))
+
+    def peak(rows):
+        lists = pa.ListArray.from_arrays(np.arange(rows + 1) * len(values), np.tile(values, rows))
+        features = pa.StructArray.from_arrays([lists], ["ids"])
+        batch = pa.record_batch({"target": ["train"] * rows, "features": features})
+        tracemalloc.start()
+        try:
+            list(example_writer._write_partition({"train": str(tmp_path)}, None, str(tmp_path), [batch]))
+            most = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert gzip.decompress((tmp_path / "part-00000.tfrecord.gz").read_bytes()) == record * rows
+        return most
+
+    assert peak(4000) < 1.5 * peak(500)

@@ -21,8 +21,11 @@ from trainyard.operators.columns import to_example_columns
 from trainyard.sources import files
 from trainyard.sources.formats import file_access, spans, tfrecord
 from trainyard.sources.formats.example_encoder import encode_examples
+from trainyard.sources.task_memory import in_slices, release_memory
 
 _GZIP_LEVEL = 3
+# Encoding takes many times the memory of its input, and a batch grows with the length of its lists.
+_ENCODED_AT_ONCE = 2 << 20
 
 
 def serialize(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -119,7 +122,7 @@ def _write_partition(
     draft_of = {name: f"{drafts}/{task.taskAttemptId()}-{n}" for n, name in enumerate(targets)}
     shards, records = {}, Counter()
     with ExitStack() as open_files:
-        for batch in batches:
+        for batch in in_slices(batches, _ENCODED_AT_ONCE):
             framed = tfrecord.frame(encode_examples(batch["features"]))
             for name in batch["target"].unique().to_pylist():
                 if name not in targets:
@@ -131,6 +134,7 @@ def _write_partition(
                 own = framed.filter(pc.equal(batch["target"], name))
                 shards[name].write(spans.layout(own)[0])
                 records[name] += len(own)
+    release_memory()
     for name in shards:
         _, folder = file_access.locate(targets[name])
         system.move(draft_of[name], f"{folder}/{_shard_name(task.partitionId())}")

@@ -28,6 +28,16 @@ def held_back(batches: Iterable[pa.RecordBatch], memory_bytes: int) -> Iterator[
         yield (batch for _ in range(count) for batch in pa.ipc.open_stream(store, options=reading))
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``max_bytes``; a row larger than that comes alone."""
+    for batch in batches:
+        if batch.nbytes <= max_bytes or batch.num_rows <= 1:
+            yield batch
+        else:
+            half = batch.num_rows // 2
+            yield from in_slices([batch[:half], batch[half:]], max_bytes)
+
+
 def release_memory() -> None:
     """A worker lives on after its task, and would keep what Arrow's allocator holds in reserve."""
     pa.default_memory_pool().release_unused()
