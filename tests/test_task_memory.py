@@ -11,8 +11,8 @@ import pytest
 
 from tests.support import wire
 from trainyard.sources import example_writer
-from trainyard.sources.formats import tfrecord
-from trainyard.sources.formats.example_scan import ExampleScan, all_features
+from trainyard.sources.formats import example_scan, tfrecord
+from trainyard.sources.formats.example_scan import ExampleScan, all_features, merged_features
 
 RECORD = wire.record(wire.example([(f"feature {n}", wire.feature("int", [n])) for n in range(20)]))
 
@@ -89,3 +89,18 @@ def test_a_larger_batch_of_long_lists_is_written_with_no_more_memory(monkeypatch
         return most
 
     assert peak(4000) < 1.5 * peak(500)
+
+
+@pytest.mark.parametrize("shape", [all_features, merged_features])
+@pytest.mark.parametrize("records", [20, 2000])
+def test_decoding_work_is_in_proportion_to_the_records(monkeypatch, shape, records):
+    decoded, decode_examples = [], example_scan.decode_examples
+
+    def counting(data, starts, ends):
+        decoded.append(len(starts))
+        return decode_examples(data, starts, ends)
+
+    monkeypatch.setattr(example_scan, "decode_examples", counting)
+    scan = ExampleScan(shape, piece_bytes=9000, hold_bytes=20_000)
+    assert sum(map(len, scan([files_of(gzip.compress(RECORD * records))]))) == records + 1
+    assert sum(decoded) == records
