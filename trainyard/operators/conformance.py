@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,14 +29,18 @@ def violation(feature: str, rule: str, num_values: str = "NULL") -> str:
     return f"named_struct({fields})"
 
 
-def first_violation(features: Sequence[Feature], prefix: str = "") -> str:
+def _own_column(feature: Feature) -> str:
+    return quote(feature.name)
+
+
+def first_violation(features: Sequence[Feature], list_of: Callable[[Feature], str] = _own_column) -> str:
     """SQL for the ``violation`` of the first rule that a row breaks, or null.
 
-    The list of each feature is the column of its name, after ``prefix``.
+    ``list_of`` gives the SQL for a feature's list, by default the column of its name.
     """
     cases = []
     for feature in features:
-        values = prefix + quote(feature.name)
+        values = list_of(feature)
         size = f"array_size({values})"
         rules = {}
         if feature.required:
@@ -59,9 +63,9 @@ def first_violation(features: Sequence[Feature], prefix: str = "") -> str:
     return f"CASE {' '.join(cases)} END" if cases else _NO_VIOLATION
 
 
-def typed_value(feature: Feature, prefix: str = "") -> str:
+def typed_value(feature: Feature, list_of: Callable[[Feature], str] = _own_column) -> str:
     """SQL for the feature's list as its declared type; a scalar without a value is null."""
-    values = prefix + quote(feature.name)
+    values = list_of(feature)
     return f"CAST({f'get({values}, 0)' if feature.scalar else values} AS {feature.column_type})"
 
 

@@ -27,6 +27,7 @@ from trainyard.schema import FeatureSchema
 from trainyard.sources.example_files import Files
 from trainyard.sources.example_folder import ExampleFolder
 from trainyard.sources.example_reader import Examples
+from trainyard.sources.publish import is_delivered
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,9 @@ def build_model(
         raw_train = read_for(recipe.preprocessor, spark, train_files, schema)
         transform, raw_train = fit_on_examples(raw_train, recipe.preprocessor, folder.transform)
     raw_eval = Examples.read(spark, eval_files, raw_train.schema)
+    if evaluation_folder and not is_delivered(spark, f"{model_folder}/transformed/{EVAL}", "part"):
+        # The transform and the evaluation both have yet to read these files.
+        raw_eval = raw_eval.staged()
     written_schema = FeatureSchema.load(spark, f"{folder.transform}/{OUTPUT_SCHEMA}")
 
     def transformed(raw: Examples, split: str) -> Examples:
@@ -74,7 +78,7 @@ def build_model(
     def evaluate() -> None:
         if evaluation_folder:
             by_slice = recipe.slices, recipe.extra_metrics, model_id
-            evaluate_model(spark, model_folder, raw_eval.files, evaluation_folder, *by_slice)
+            evaluate_model(spark, model_folder, raw_eval, evaluation_folder, *by_slice)
 
     train, holdout = run_together(
         spark, lambda: transformed(raw_train, TRAIN), lambda: transformed(raw_eval, EVAL)

@@ -23,6 +23,8 @@ from trainyard.sources.identity import table_identity
 
 # A file is outsized if it is twice a core's share of the input, within these bounds in bytes.
 OUTSIZED_BOUNDS = (4 << 20, 4 << 30)
+# Files of this mean size take seconds to decode, which is worth a task for each.
+OWN_TASK_BYTES = 4 << 20
 
 
 def shard_pattern(folder: str) -> str:
@@ -65,13 +67,14 @@ def list_files(spark: SparkSession, files: Files) -> FileList:
 def scan_files(spark: SparkSession, files: Files, scan: ExampleScan, features_type: str) -> DataFrame:
     """The rows of ``scan`` over all files.
 
-    An ordinary file is read by one task, without a shuffle. An outsized one would hold up the job,
-    and gzip cannot be split, so its task only unzips it and deals out blocks for all to decode.
+    An ordinary file is read by one task, and no record is shuffled. An outsized one would hold up the
+    job, and gzip cannot be split, so its task only unzips it and deals out blocks for all to decode.
     """
     files, columns = list_files(spark, files), f"{SCAN_COLUMNS}, features {features_type}"
     listed, (limit, any_outsized) = files.rows, _outsized(files)
     ordinary = listed.where(f"size <= {limit}")
-    rows = (spread(ordinary) if "file_bytes" in listed.columns else ordinary).mapInArrow(scan, columns)
+    shares = spread(ordinary) if "file_bytes" in listed.columns else _in_short_tasks(ordinary, files)
+    rows = shares.mapInArrow(scan, columns)
     if not any_outsized:
         return rows
     blocks = listed.where(f"size > {limit}").mapInArrow(scan.cut_into_blocks, BLOCK_COLUMNS)
@@ -80,6 +83,18 @@ def scan_files(spark: SparkSession, files: Files, scan: ExampleScan, features_ty
     return rows.unionByName(_as_whole_files(decoded, scan.keep_damaged))
 
 
+def _in_short_tasks(listed: DataFrame, files: FileList) -> DataFrame:
+    """Give large files a task each, the largest first. Only their names are shuffled.
+
+    Spark packs files into tasks as if they were as cheap to read as Parquet. Decoding makes such
+    tasks last minutes, and most cores would wait for the last few.
+    """
+    count, total, _ = files.sizes
+    if count < 2 or total < count * OWN_TASK_BYTES:
+        return listed
+    return listed.repartitionByRange(count, F.desc("size"), "file_path")
+
+
 def _outsized(files: FileList) -> tuple[int, bool]:
     """The size above which a file is outsized, and whether any is.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trainyard.execution import stage
 from trainyard.functions.syntax import quote, string_literal
 from trainyard.operators.conformance import first_violation, typed_value, violation
-from trainyard.schema import VALUE_TYPES, FeatureSchema
+from trainyard.schema import VALUE_TYPES, Feature, FeatureSchema
 from trainyard.sources.example_files import FileList, Files, list_files, scan_files
 from trainyard.sources.formats import tfrecord
 from trainyard.sources.formats.example_scan import ExampleScan, all_features, merged_features
@@ -33,6 +33,10 @@ _ANY_FEATURE = (
     "bytes_values: array<binary>, copies: bigint>"
 )
 
+# The column fault as it is. array_compact keeps a projection out of whole-stage code generation, which
+# would put the code of all features into one method that is too large for the JVM to compile.
+_FAULT_APART = "nvl2(fault, get(array_compact(array(fault)), 0), NULL)"
+
 
 def scan_records(spark: SparkSession, files: Files, merge_copies: bool = False) -> DataFrame:
     """Read without a schema.
@@ -61,6 +65,7 @@ class Examples:
     rows: DataFrame
     schema: FeatureSchema
     files: FileList
+    is_staged: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, files: Files, schema: FeatureSchema) -> Examples:
@@ -74,7 +79,9 @@ class Examples:
 
     def staged(self) -> Examples:
         """Decode now into a Parquet table, for jobs that need several passes."""
-        return replace(self, rows=stage(self.rows.drop("payload_bytes")))
+        if self.is_staged:
+            return self
+        return replace(self, rows=stage(self.rows.drop("payload_bytes")), is_staged=True)
 
     def with_rejected(self) -> DataFrame:
         """``records`` and ``rejected`` together, for jobs that write both in one pass.
@@ -129,42 +136,45 @@ def verify_files(spark: SparkSession, files: Files, schema: FeatureSchema) -> Da
     )
 
 
-def _named_features(schema: FeatureSchema) -> str:
-    """SQL for a record's ``lists`` of the schema's features, and the last that has the ``wrong_kind``.
+def _positions(schema: FeatureSchema) -> str:
+    """SQL for a struct with the place of each of the schema's features in a record, or -1."""
+    names = map(string_literal, schema.names)
+    places = (f"'at_{n}', int(array_position(features.feature, {name})) - 1" for n, name in enumerate(names))
+    return f"named_struct({', '.join(places)})"
+
 
-    An empty list of another kind counts as absent.
+def _parsed(schema: FeatureSchema) -> str:
+    """SQL for the ``fault`` and the typed ``features`` of a scanned row that has its ``positions``.
+
+    Of several features with the wrong kind the last is named. An empty list of another kind counts
+    as absent.
     """
-    names, lists, mistakes = [], [], []
-    for number, feature in enumerate(schema):
-        name, found = string_literal(feature.name), f"chosen[{number}]"
-        others = (f"array_size({found}.{kind}_values)" for kind in VALUE_TYPES if kind != feature.kind)
-        names.append(name)
-        lists.append(f"{name}, {found}.{feature.kind}_values")
-        mistakes.append(f"WHEN greatest({', '.join(others)}) > 0 THEN {name}")
-    by_name = "map_from_arrays(features.feature, features)"
-    choose = f"held -> transform(array({', '.join(names)}), name -> held[name])"
-    wrong_kind = f"CASE {' '.join(reversed(mistakes))} END"
-    check = f"chosen -> named_struct('lists', named_struct({', '.join(lists)}), 'wrong_kind', {wrong_kind})"
-    # Arrays of one element make Spark evaluate each step once per record, not once per use of its result.
-    return f"explode(transform(transform(array({by_name}), {choose}), {check}))"
+    numbers = {name: number for number, name in enumerate(schema.names)}
+
+    def list_of(feature: Feature, kind: str | None = None) -> str:
+        return f"get(features, positions.at_{numbers[feature.name]}).{kind or feature.kind}_values"
+
+    def if_wrong_kind(feature: Feature) -> str:
+        others = (f"array_size({list_of(feature, kind)})" for kind in VALUE_TYPES if kind != feature.kind)
+        found = violation(string_literal(feature.name), "'wrong_kind'")
+        return f"WHEN {list_of(feature)} IS NULL AND greatest({', '.join(others)}) > 0 THEN {found}"
+
+    damage = violation("string(NULL)", _FAULT_APART)
+    fault = (
+        f"CASE WHEN record_no IS NULL THEN if(fault IS NULL, NULL, {damage}) "
+        f"{' '.join(map(if_wrong_kind, reversed(schema.features)))} "
+        f"ELSE {first_violation(schema.features, list_of)} END"
+    )
+    values = ", ".join(f"{string_literal(f.name)}, {typed_value(f, list_of)}" for f in schema)
+    return f"named_struct('fault', {fault}, 'features', named_struct({values}))"
 
 
 def _decode(spark: SparkSession, files: Files, schema: FeatureSchema, keep_damaged: bool) -> DataFrame:
+    """No feature passes through a lambda function, which Spark would interpret instead of compiling it."""
     if not schema:
         raise ValueError("the schema has no features")
     scanned = scan_files(spark, files, ExampleScan(all_features, keep_damaged), f"array<{_ANY_FEATURE}>")
-    scanned = scanned.withColumn("features", F.expr(_named_features(schema)))
-    prefix = "features.lists."
-    values = ", ".join(f"{string_literal(f.name)}, {typed_value(f, prefix)}" for f in schema)
-    # array_compact keeps this projection out of whole-stage code generation, which would put the
-    # code of all features into one method that is too large for the JVM to compile.
-    damage = violation("string(NULL)", "get(array_compact(array(fault)), 0)")
-    wrong_kind = violation("features.wrong_kind", "'wrong_kind'")
-    fault = (
-        f"CASE WHEN record_no IS NULL THEN if(fault IS NULL, NULL, {damage}) "
-        f"WHEN features.wrong_kind IS NOT NULL THEN {wrong_kind} "
-        f"ELSE {first_violation(schema.features, prefix)} END"
-    )
-    return scanned.selectExpr(
-        *ORIGIN, "payload_bytes", f"{fault} AS fault", f"named_struct({values}) AS features"
-    )
+    located = scanned.withColumns({"positions": F.expr(_positions(schema)), "fault": F.expr(_FAULT_APART)})
+    # An array of one element makes Spark parse a record once, not again for each filter on the result.
+    parsed = located.selectExpr(*ORIGIN, "payload_bytes", f"array({_parsed(schema)}) AS parsed")
+    return parsed.selectExpr(*ORIGIN, "payload_bytes", "inline_outer(parsed)")
