@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from functools import cache
 
 import pytest
@@ -9,7 +10,8 @@ from hypothesis import given as for_all
 from hypothesis import strategies as st
 
 from tests.llm.support import table, thorough
-from trainyard.llm import queries
+from tests.support.plans import settings, shuffled_columns
+from trainyard.llm import page_differencing, queries
 from trainyard.llm.alignment import common_positions, leaves_less_than
 from trainyard.llm.page_differencing import extract_main_text, main_lines
 from trainyard.llm.page_lines import page_lines
@@ -189,6 +191,47 @@ def test_odd_rows(spark):
     assert texts_of(spark, []) == {}
 
 
+def test_rows_with_null_or_repeated_keys_each_get_their_own_text_and_partner(spark):
+    first, second, third = (unmarked_page("a", story(n)) for n in (1, 2, 3))
+    rows = [
+        *[(1, "//a.example/1", first)] * 2,
+        *[(1, "//a.example/2", second), (None, "//a.example/3", third), (None, None, None)],
+        *[(4, "//a.example/4", None), (5, None, first)],
+    ]
+    whole = ["Welcome to a", *story(1), "Share this story", "Imprint"]
+    expected = [
+        *[(1, "//a.example/1", "\n".join(story(1)), 1, 6, 3)] * 2,
+        (1, "//a.example/2", "\n".join(story(2)), 1, 6, 3),
+        (None, "//a.example/3", "\n".join(story(3)), 1, 6, 3),
+        (None, None, "", None, 0, 0),
+        (4, "//a.example/4", "", None, 0, 0),
+        (5, None, "\n".join(whole), None, 6, 0),
+    ]
+    found = extract_main_text(table(spark, COLUMNS, rows).repartition(3)).collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
+def test_each_page_is_parsed_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counting(page):
+        parsed.add(1)
+        return page_lines(page)
+
+    monkeypatch.setattr(page_differencing, "page_lines", counting)
+    rows = [(n, f"//a.example/{n}", unmarked_page("a", story(n))) for n in range(20)]
+    assert len(texts_of(spark, rows, ranges=1)) == parsed.value == len(rows)
+
+
+def test_no_text_is_shuffled_when_the_partners_cannot_be_broadcast(spark):
+    rows = [(n, f"//a.example/{n}", unmarked_page("a", story(n))) for n in range(20)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = extract_main_text(table(spark, COLUMNS, rows), ranges=1)
+        texts = {row.page_id: row.text.split("\n") for row in found.collect()}
+    assert texts == {n: story(n) for n in range(20)}
+    assert all({"html", "texts", "url"}.isdisjoint(names) for names in shuffled_columns(found))
+
+
 def test_the_query_gives_each_article(spark, corpus_folder, given):
     def article(page):
         blocks = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page, re.S)[1])

op4: keep parsed page text in place instead of shuffling it

Symptom: Main-text extraction shuffled 9 MB for 0.03 GB of pages but 163 MB for 0.14 GB.
Evidence: Once the partners outgrew the broadcast limit, the last join shuffled the text of every page (101 MB), and parsing the HTML again to feed that join took 48 of 125 task seconds.
Fix: Pages are parsed once into a staged table. Only digests and row numbers are joined, and each partner goes to the task that streams its page's file from the shared folder through PyArrow.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 424 -> 344 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1858 -> 1202 s, shuffle 2.29 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.11 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 138 -> 71 MB; with hot keys, at 0.6 GB of input CPU 437 -> 351 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.08 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -5,29 +5,31 @@ are the template's. Differencing alone misses furniture that changes from page t
 adverts, and would delete a paragraph that two articles quote. Where the markup says which of the
 two a line is, it therefore has the last word.
 
-Partners are found from outlines of the pages; see ``page_partners``. The HTML is then parsed a second
-time, so that the text is never stored and is shuffled only once, to meet the result.
+The HTML is parsed once, into a staged table. Partners are found from the outlines in that table; see
+``page_partners``. They are then sent to where the lines are stored, so the text is never shuffled.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
+from trainyard.execution import stage
 from trainyard.llm.batches import map_rows
 from trainyard.llm.columns import as_key, as_text
 from trainyard.llm.page_lines import ARTICLE, FURNITURE, PROSE, Line, page_lines
 from trainyard.llm.page_partners import OUTLINE, find_partners, outline
+from trainyard.llm.stored_join import map_joined_rows
 from trainyard.session import shuffle_partitions
 
 # Group 1 is the host without user and port, and group 2 the path with its query.
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#\s]*?)(?::[0-9]*)?((?=[/?#\s]|$)[^#]*)"
 
-_PARSED = "digest binary, page_id long, url string, texts binary, kinds binary, containers array<int>"
+_PARSED = f"{OUTLINE}, url string, texts string, kinds array<tinyint>, containers array<int>"
 _EXTRACTED = "page_id long, url string, text string, partner_id long, n_lines long, n_shared_lines long"
 
 
@@ -52,10 +54,10 @@ def extract_main_text(
         .withColumn("host", F.lower(F.regexp_extract("url", _URL, 1)))
         .withColumn("path", F.regexp_extract("url", _URL, 2))
     )
-    outlines = map_rows(addressed.where("host != ''"), _outlines, OUTLINE)
-    partners = find_partners(outlines, ranges or shuffle_partitions(pages.sparkSession))
-    parsed = map_rows(addressed, _packed_lines, _PARSED)
-    return map_rows(parsed.join(partners, "digest", "left"), _extract, _EXTRACTED)
+    parsed = stage(map_rows(addressed, _packed_lines, _PARSED))
+    partners = find_partners(_outlines(parsed), ranges or shuffle_partitions(pages.sparkSession))
+    lines = parsed.select("digest", "page_id", "url", "texts", "kinds", "containers")
+    return map_joined_rows(lines, partners, "digest", _extract, _EXTRACTED)
 
 
 def main_lines(lines: list[Line], shared: set[int]) -> list[str]:
@@ -85,24 +87,24 @@ def _parse(pages: Iterator[dict]) -> Iterator[tuple[dict, list[Line]]]:
         yield page | {"digest": xxh3_128_digest("\n".join(parts).encode())}, lines
 
 
-def _outlines(pages: Iterator[dict]) -> Iterator[dict]:
-    return (page | outline(lines) for page, lines in _parse(pages) if lines)
+def _outlines(parsed: DataFrame) -> DataFrame:
+    """The outlines of the pages that have a host and any lines."""
+    return parsed.where("host != '' AND length(hashes) > 0").select(*StructType.fromDDL(OUTLINE).names)
 
 
 def _packed_lines(pages: Iterator[dict]) -> Iterator[dict]:
-    """The lines as they are shuffled: compressed, and without the text of furniture, which never stays."""
+    """The outline and the lines as they are stored: without the text of furniture, which never stays."""
     for page, lines in _parse(pages):
-        texts = "\n".join("" if line.kind == FURNITURE else line.text for line in lines)
-        yield page | {
-            "texts": zlib.compress(texts.encode(), zlib.Z_BEST_SPEED),
-            "kinds": bytes(line.kind for line in lines),
+        yield page | outline(lines) | {
+            "texts": "\n".join("" if line.kind == FURNITURE else line.text for line in lines),
+            "kinds": [line.kind for line in lines],
             "containers": [line.container for line in lines],
         }
 
 
 def _extract(pages: Iterator[dict]) -> Iterator[dict]:
     for page in pages:
-        texts = zlib.decompress(page["texts"]).decode().split("\n")
+        texts = page["texts"].split("\n")
         lines, shared = list(map(Line, texts, page["kinds"], page["containers"])), set(page["shared"] or ())
         yield {
             "page_id": page["page_id"],

@@ -50,9 +50,12 @@ def outline(lines: list[Line]) -> dict[str, bytes]:
 
 
 def find_partners(outlines: DataFrame, ranges: int) -> DataFrame:
-    """For each ``digest`` with a usable sibling, its ``partner_id`` and the ``shared`` line positions."""
+    """For each ``digest`` with a usable sibling, its ``partner_id`` and the ``shared`` line positions.
+
+    The outlines are read several times, so they should come from a stored table.
+    """
     context = outlines.sparkSession.sparkContext
-    pages = _distinct_pages(stage(outlines)).repartitionByRange(ranges, *_ORDER).sortWithinPartitions(*_ORDER)
+    pages = _distinct_pages(outlines).repartitionByRange(ranges, *_ORDER).sortWithinPartitions(*_ORDER)
     pages = materialize(pages.withColumn("range", F.spark_partition_id()), free_shuffles=True)
     # The end of a range cuts at most one host, so only a few rows per range are collected.
     cut = pages.groupBy("host").agg(F.expr("min(range) < max(range) AS cut")).where("cut")
