@@ -6,12 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.plans import shuffled_columns
 from trainyard.operators.columns import discard_columns, map_rows, to_example_columns
 from trainyard.operators.conformance import conform, schema_violations
 from trainyard.operators.sampling import KEY_HASHES, HashSplit, range_split
 from trainyard.operators.shuffling import assign_batches, number_shards, shuffle_rows
 from trainyard.presets.births import SPLIT_YEARS
 from trainyard.schema import BYTES, FLOAT, INT, Feature, FeatureSchema
+from trainyard.session import shuffle_partitions
 
 
 def test_discarding_an_absent_column_is_an_error(spark):
@@ -105,3 +107,19 @@ def test_copies_of_one_row_are_spread_over_shards_and_batches(spark):
     by_batch = assign_batches(rows, batch_size=1000).groupBy("batch").agg(hot_share)
     for groups in (by_shard, by_batch):
         assert [share for _, share in groups.collect()] == pytest.approx([1 / 3] * 6, abs=0.06)
+
+
+def test_batching_shuffles_a_row_with_nothing_but_its_id_and_epoch(spark):
+    batches = assign_batches(spark.range(100).toDF("key"), batch_size=7, epochs=2)
+    assert shuffled_columns(batches) == [["key", "_id", "epoch"]]
+
+
+@pytest.mark.parametrize("keys", [[], [None], [None, "a", "a", "", None, "b"] * 9])
+def test_null_and_repeated_rows_are_batched_in_the_order_of_their_draws(spark, keys):
+    rows = spark.createDataFrame([(key,) for key in keys], "key string").coalesce(1)
+    lanes, expected = 4 * shuffle_partitions(spark), []
+    for epoch in range(3):
+        draws = spark.range(len(keys)).selectExpr("id", f"xxhash64(id, {epoch}L, 5L) AS draw").collect()
+        draws.sort(key=lambda row: (row.draw % lanes, row.draw))
+        expected += [(epoch, *divmod(number, 4), keys[row.id]) for number, row in enumerate(draws)]
+    assert sorted(assign_batches(rows, batch_size=4, epochs=3, seed=5).collect()) == expected

@@ -46,21 +46,23 @@ def assign_batches(
     """
     if batch_size < 1 or epochs < 1:
         raise ValueError("the batch size and the number of epochs must be positive")
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    partitions = shuffle_partitions(df.sparkSession)
     # Stored ids tell copies of a row apart and are the same for both readers below.
     rows = materialize(df.withColumn("_id", F.monotonically_increasing_id()))
-    drawn = (
-        rows.selectExpr("*", f"explode(sequence(0L, {epochs - 1}L)) AS epoch")
-        .selectExpr("*", f"xxhash64(_id, epoch, {int(seed)}L) AS _draw")
-        .selectExpr("*", f"pmod(_draw, {lanes}) AS _lane")
-    )
+    repeated = rows.selectExpr("*", f"explode(sequence(0L, {epochs - 1}L)) AS epoch")
+    draw = F.expr(f"xxhash64(_id, epoch, {int(seed)}L)")
+    lane = F.pmod(draw, _LANES_PER_PARTITION * partitions)
     earlier_lanes = Window.partitionBy("epoch").orderBy("_lane")
     lane_starts = (
-        drawn.groupBy("epoch", "_lane")
+        repeated.groupBy("epoch", lane.alias("_lane"))
         .count()
         .withColumn("_start", F.sum("count").over(earlier_lanes) - F.col("count"))
         .drop("count")
     )
+    # Draws do not compress, so they are computed again after the shuffle instead of going through it.
+    # The fixed count keeps adaptive execution from packing more of the lighter rows into one sort.
+    dealt = repeated.repartition(partitions, "epoch", lane)
+    drawn = dealt.select("*", draw.alias("_draw"), lane.alias("_lane"))
     in_lane = Window.partitionBy("epoch", "_lane").orderBy("_draw", "_id")
     return (
         drawn.withColumn("_rank", F.row_number().over(in_lane))
