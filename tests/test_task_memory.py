@@ -91,6 +91,23 @@ def test_a_larger_batch_of_long_lists_is_written_with_no_more_memory(monkeypatch
     assert peak(4000) < 1.5 * peak(500)
 
 
+def test_a_larger_batch_of_long_lists_is_encoded_for_a_shuffle_with_no_more_memory():
+    values = np.arange(500) << 40
+
+    def peak(rows):
+        lists = pa.ListArray.from_arrays(np.arange(rows + 1) * len(values), np.tile(values, rows))
+        features = pa.StructArray.from_arrays([lists], ["ids"])
+        batch = pa.record_batch({"split": ["train"] * rows, "features": features})
+        tracemalloc.start()
+        try:
+            assert sum(map(len, example_writer._encode_partition([batch]))) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(4000) < 1.5 * peak(500)
+
+
 @pytest.mark.parametrize("shape", [all_features, merged_features])
 @pytest.mark.parametrize("records", [20, 2000])
 def test_decoding_work_is_in_proportion_to_the_records(monkeypatch, shape, records):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,9 @@ from trainyard.operators.columns import discard_columns, to_example_columns
 from trainyard.operators.sampling import EVAL, TRAIN, HashSplit
 from trainyard.operators.shuffling import number_shards, shuffle_rows
 from trainyard.plans.profiling import SavedProfile, profile_examples
+from trainyard.session import partitions_for
 from trainyard.sources.example_folder import ExampleFolder
-from trainyard.sources.example_writer import write_split_shards
+from trainyard.sources.example_writer import estimate_payload_bytes, to_payloads, write_split_shards
 from trainyard.sources.identity import table_identity
 from trainyard.sources.publish import publish
 from trainyard.sources.tables import load_table, run_query, save_table
@@ -44,9 +46,8 @@ def generate_examples(
     split = HashSplit(sample_rate, train_fraction, key_hash)
     rows = run_query(spark, source) if isinstance(source, str) else source
     examples = sample_examples(rows, split)
-    return _export(
-        examples, output_folder, (TRAIN, EVAL), shards, input=table_identity(rows), **asdict(split)
-    )
+    write = partial(_shuffle_and_encode, examples, shards)
+    return _export(examples, output_folder, (TRAIN, EVAL), write, input=table_identity(rows), **asdict(split))
 
 
 def export_examples(
@@ -56,18 +57,42 @@ def export_examples(
     splits: Sequence[str] = (TRAIN, EVAL),
     shards: int | None = None,
 ) -> ExampleFolder:
-    """Write a table that has a ``split`` column as shuffled example files, a folder per split."""
-    examples = to_example_columns(discard_columns(table, discard), ["split"])
-    return _export(examples, output_folder, splits, shards, input=table_identity(table))
+    """Write a table that has a ``split`` column as shuffled example files, a folder per split.
+
+    Without ``shards``, a table whose features are mostly lists is read once more, to size them.
+    """
+    rows = discard_columns(table, discard)
+    examples = to_example_columns(rows, ["split"])
+    # Lists are smaller in a payload than in a Spark row. Scalars are larger, as each gains its name.
+    is_list = [kind.startswith("array") for name, kind in examples.dtypes if name != "split"]
+    if 2 * sum(is_list) > len(is_list):
+        write = partial(_encode_and_shuffle, rows, shards)
+    else:
+        write = partial(_shuffle_and_encode, examples, shards)
+    return _export(examples, output_folder, splits, write, input=table_identity(table))
+
+
+def _shuffle_and_encode(rows: DataFrame, shards: int | None, folder: str, splits: Sequence[str]) -> dict:
+    return write_split_shards(shuffle_rows(rows, shards), folder, splits)
+
+
+def _encode_and_shuffle(rows: DataFrame, shards: int | None, folder: str, splits: Sequence[str]) -> dict:
+    # Adaptive execution goes by compressed bytes, and would give each task more records to hold and mix.
+    shards = shards or partitions_for(rows.sparkSession, estimate_payload_bytes(rows.drop("split")))
+    return write_split_shards(shuffle_rows(to_payloads(rows), shards), folder, splits, encoded=True)
 
 
 def _export(
-    examples: DataFrame, folder: str, splits: Sequence[str], shards: int | None, **settings: object
+    examples: DataFrame,
+    folder: str,
+    splits: Sequence[str],
+    write: Callable[[str, Sequence[str]], dict],
+    **settings: object,
 ) -> ExampleFolder:
     records = publish(
         examples.sparkSession,
         folder,
-        lambda draft: write_split_shards(shuffle_rows(examples, shards), draft, splits),
+        lambda draft: write(draft, splits),
         {"columns": examples.dtypes, "splits": splits, **settings},
     )
     return ExampleFolder.written_from(examples, folder, splits, records)

@@ -15,9 +15,11 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
 from trainyard.functions.syntax import quote
 from trainyard.operators.columns import to_example_columns
+from trainyard.schema import BYTES, kind_of
 from trainyard.sources import files
 from trainyard.sources.formats import file_access, spans, tfrecord
 from trainyard.sources.formats.example_encoder import encode_examples
@@ -26,6 +28,8 @@ from trainyard.sources.task_memory import in_slices, release_memory
 _GZIP_LEVEL = 3
 # Encoding takes many times the memory of its input, and a batch grows with the length of its lists.
 _ENCODED_AT_ONCE = 2 << 20
+# Roughly what a number takes in a payload, or the tags and lengths around a feature or a string.
+_ITEM_BYTES = 8
 
 
 def serialize(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -48,6 +52,33 @@ def serialize(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def to_payloads(df: DataFrame) -> DataFrame:
+    """The ``split`` of each row, and its other columns as the Example ``payload`` that a shard holds."""
+    features = F.struct(*(quote(name) for name in df.columns if name != "split")).alias("features")
+    rows = to_example_columns(df, ["split"]).select(F.col("split").cast("string"), features)
+    return rows.mapInArrow(_encode_partition, "split string, payload binary")
+
+
+def _encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, _ENCODED_AT_ONCE):
+        payloads = encode_examples(batch["features"]).cast(pa.binary())
+        yield pa.record_batch({"split": batch["split"], "payload": payloads})
+    release_memory()
+
+
+def estimate_payload_bytes(features: DataFrame) -> int:
+    """About how large all rows together are as payloads. This reads the table but encodes nothing."""
+
+    def size(field: StructField) -> Column:
+        column = F.col(quote(field.name))
+        values = F.coalesce(F.array_size(column), F.lit(0)) if isinstance(field.dataType, ArrayType) else 1
+        text = F.octet_length(F.concat_ws("", column)) if kind_of(field) == BYTES else 0
+        return F.lit(len(field.name.encode())) + _ITEM_BYTES * (1 + values) + text
+
+    totals = features.agg(*(F.sum(size(field)) for field in features.schema)).first()
+    return sum(total or 0 for total in totals)
+
+
 @dataclass(frozen=True)
 class SideTable:
     """Where the struct ``rows`` is not null, it goes to a Parquet table in place of an example."""
@@ -71,10 +102,14 @@ def write_split_shards(
     split_column: str = "split",
     skip: Sequence[str] = (),
     aside: SideTable | None = None,
+    encoded: bool = False,
 ) -> dict[str, int]:
-    """Write all splits in one pass, each to its subfolder; returns their numbers of records."""
+    """Write all splits in one pass, each to its subfolder; returns their numbers of records.
+
+    Rows that are already ``encoded`` have a ``payload`` in place of features; see ``to_payloads``.
+    """
     targets = {split: f"{folder}/{split}" for split in splits}
-    return _write(df, F.col(quote(split_column)), [split_column, *skip], folder, targets, aside)
+    return _write(df, F.col(quote(split_column)), [split_column, *skip], folder, targets, aside, encoded)
 
 
 def _write(
@@ -84,11 +119,15 @@ def _write(
     folder: str,
     targets: Mapping[str, str],
     aside: SideTable | None,
+    encoded: bool = False,
 ) -> dict[str, int]:
     spark = df.sparkSession
-    features = F.struct(*(quote(name) for name in df.columns if name not in skip))
-    columns = [target.alias("target"), features.alias("features")]
-    rows = to_example_columns(df, skip).select(*columns, *([aside.rows.alias("aside")] if aside else []))
+    if encoded:
+        content = F.col("payload")
+    else:
+        content = F.struct(*(quote(name) for name in df.columns if name not in skip)).alias("features")
+        df = to_example_columns(df, skip)
+    rows = df.select(target.alias("target"), content, *([aside.rows.alias("aside")] if aside else []))
     targets = {name: files.qualify(spark, path) for name, path in targets.items()}
     side_folder = aside and files.qualify(spark, aside.folder)
     for path in filter(None, [*targets.values(), side_folder]):
@@ -123,7 +162,7 @@ def _write_partition(
     shards, records = {}, Counter()
     with ExitStack() as open_files:
         for batch in in_slices(batches, _ENCODED_AT_ONCE):
-            framed = tfrecord.frame(encode_examples(batch["features"]))
+            framed = tfrecord.frame(_payloads(batch))
             for name in batch["target"].unique().to_pylist():
                 if name not in targets:
                     raise ValueError(f"a row's split is {name!r}, not one of {list(targets)}")
@@ -141,6 +180,12 @@ def _write_partition(
         yield pa.record_batch({"target": [name], "records": [records[name]]})
 
 
+def _payloads(batch: pa.RecordBatch) -> pa.Array:
+    if "payload" in batch.schema.names:
+        return batch["payload"].cast(pa.large_binary())
+    return encode_examples(batch["features"])
+
+
 def _divert(batches: Iterator[pa.RecordBatch], folder: str, drafts: str) -> Iterator[pa.RecordBatch]:
     """Write the partition's rows of the side table, and pass the others on."""
     task, writer = TaskContext.get(), None
