@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import table, thorough
 from tests.support.plans import settings, shuffled_columns
-from trainyard.llm import page_differencing, queries
+from trainyard.llm import page_differencing, page_partners, queries
 from trainyard.llm.alignment import common_positions, leaves_less_than
 from trainyard.llm.page_differencing import extract_main_text, main_lines
 from trainyard.llm.page_lines import page_lines
@@ -232,6 +232,21 @@ def test_no_text_is_shuffled_when_the_partners_cannot_be_broadcast(spark):
     assert all({"html", "texts", "url"}.isdisjoint(names) for names in shuffled_columns(found))
 
 
+def test_a_search_in_other_ranges_shuffles_outlines_only_once(spark, monkeypatch):
+    shuffles, search_elsewhere = [], page_partners._search_elsewhere
+
+    def recording(*arguments):
+        tried = search_elsewhere(*arguments)
+        shuffles.append(sum("hashes" in names for names in shuffled_columns(tried)))
+        return tried
+
+    monkeypatch.setattr(page_partners, "_search_elsewhere", recording)
+    rows = [(n, f"//a.example/{n}", unmarked_page("a", story(n))) for n in range(20)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert texts_of(spark, rows, ranges=4) == texts_of(spark, rows, ranges=1)
+    assert shuffles == [1]
+
+
 def test_the_query_gives_each_article(spark, corpus_folder, given):
     def article(page):
         blocks = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page, re.S)[1])

op4: pick the visited ranges without shuffling every outline

Symptom: The search for partner pages still shuffled 63 MB for 0.14 GB of pages, and each further pass of the search would move all outlines again.
Evidence: To pick the ranges that open searches visit, Spark shuffled all 64,018 outlines (13.5 MB) and only then saw that the other side had 26 rows.
Fix: The list of visited ranges, one row per pair of ranges, is measured first and broadcast if it is small. A large one is still joined by a shuffle.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 424 -> 344 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1858 -> 1202 s, shuffle 2.29 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.11 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 138 -> 71 MB; with hot keys, at 0.6 GB of input CPU 437 -> 351 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.08 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from trainyard.execution import materialize, stage
+from trainyard.execution import broadcast_if_small, materialize, stage
 from trainyard.llm.alignment import common_positions, leaves_less_than
 from trainyard.llm.batches import map_rows
 from trainyard.llm.page_lines import FURNITURE, Line
@@ -204,6 +204,8 @@ def _search_elsewhere(pages: DataFrame, visits: DataFrame, ranges: int) -> DataF
                 sibling = next(lineup.candidates(page, start, step), None)
                 yield _aligned(page, sibling, step) if sibling else page
 
-    visited = pages.join(visits.select(*meeting).distinct(), ["range", "host"]).withColumn("step", F.lit(0))
+    # There is a row per pair of ranges, not per page. Spark would find that out after shuffling all pages.
+    meetings = broadcast_if_small(visits.select(*meeting).distinct())
+    visited = pages.join(meetings, ["range", "host"]).withColumn("step", F.lit(0))
     together = visited.unionByName(visits, allowMissingColumns=True).repartition(ranges, *meeting)
     return map_rows(together.sortWithinPartitions(*meeting, F.abs("step"), *_ORDER), search, _SEARCH)
