@@ -32,6 +32,12 @@ def test_the_rows_are_those_of_a_left_join(spark, folder, layout):
     assert Counter(found) == Counter(wide.join(narrow, "key", "left").collect())
 
 
+def test_the_narrow_table_is_neither_sorted_nor_broadcast(spark, capsys):
+    wide, narrow = (spark.range(9).selectExpr("id AS key", f"'a' AS {name}") for name in ("text", "label"))
+    unchanged(stage(wide), narrow).explain()
+    assert "ShuffledHashJoin [key" in capsys.readouterr().out
+
+
 def test_either_table_may_be_empty(spark):
     wide, narrow = spark.sql("SELECT 1L AS key, 'a' AS text"), spark.sql("SELECT 1L AS key, 'b' AS label")
     assert unchanged(stage(wide.limit(0)), narrow).collect() == []

op4: match pages to their partners without two sorts

Symptom: The join that matches stored pages to their partners was among the tasks of main-text extraction that held the most memory.
Evidence: It sorted both sides and held 36 MB in a task at 0.14 GB of pages, although its result is ordered by file afterwards.
Fix: The partners, one narrow row per distinct page, are hashed per shuffle partition. The guide now says that executors read the staged pages through PyArrow.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 424 -> 344 s, shuffle 0.08 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1858 -> 1202 s, shuffle 2.29 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.11 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 138 -> 71 MB; with hot keys, at 0.6 GB of input CPU 437 -> 351 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.08 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -44,10 +44,11 @@ def map_joined_rows(
             "_file": pa.array(range(len(paths)), pa.int32()),
         }
     )
+    # With one row per key the narrow side spreads evenly. Hashing it takes less memory than two sorts.
     matches = (
         staged.select(key, F.expr("_metadata.file_name AS _name"), F.expr("_metadata.row_index AS _row"))
         .join(F.broadcast(staged.sparkSession.createDataFrame(files)), "_name")
-        .join(narrow, key, "left")
+        .join(narrow.hint("shuffle_hash"), key, "left")
         .drop(key, "_name")
         .repartitionById(len(paths) or 1, "_file")
         .sortWithinPartitions("_file", "_row")
